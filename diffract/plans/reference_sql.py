@@ -1,0 +1,166 @@
+"""Plain-SQL statements of what the main jobs compute, for cross-checking.
+
+They run on any SQL engine with struct field access (tested with DuckDB) over
+tables registered under their names (``rp_events``, ``runs``, ...).  Each is
+written independently of the DataFrame code, with the same order of floating
+point operations, so both give the same doubles.  Literals carry an exponent
+so that they are doubles rather than decimals.
+"""
+
+from __future__ import annotations
+
+from diffract.config import DEFAULT_OPTICS, STANDARD_CUTS, TIME_ORIGIN
+
+
+def _d(value: float) -> str:
+    text = repr(float(value))
+    return text if ("e" in text or "inf" in text or "nan" in text) else f"{text}e0"
+
+
+_N, _F = DEFAULT_OPTICS.L_2_N, DEFAULT_OPTICS.L_2_F
+_RN, _RF = DEFAULT_OPTICS.R_2_N, DEFAULT_OPTICS.R_2_F
+
+# Distilled rows of diagonal 45b_56t: both arms with two of three valid pots
+# (a NULL flag drops the row), all four reconstruction pots valid.
+DISTILLED_CTE = f"""
+distilled AS (
+  SELECT event_id, file_id,
+         event_info_.run_no AS run_no,
+         event_info_.event_no AS event_no,
+         event_info_."timestamp" AS raw_timestamp,
+         event_info_."timestamp" - {TIME_ORIGIN} AS "timestamp",
+         track_rp_5_ AS L_1_F, track_rp_21_ AS L_2_N, track_rp_25_ AS L_2_F,
+         track_rp_104_ AS R_1_F, track_rp_120_ AS R_2_N, track_rp_124_ AS R_2_F
+  FROM rp_events
+  WHERE CAST(track_rp_5_.valid AS INTEGER) + CAST(track_rp_21_.valid AS INTEGER)
+        + CAST(track_rp_25_.valid AS INTEGER) >= 2
+    AND CAST(track_rp_104_.valid AS INTEGER) + CAST(track_rp_120_.valid AS INTEGER)
+        + CAST(track_rp_124_.valid AS INTEGER) >= 2
+    AND coalesce(track_rp_21_.valid, false) AND coalesce(track_rp_25_.valid, false)
+    AND coalesce(track_rp_120_.valid, false) AND coalesce(track_rp_124_.valid, false)
+)"""
+
+_ALL8 = (
+    "L_2_N.x IS NOT NULL AND L_2_N.y IS NOT NULL AND L_2_F.x IS NOT NULL AND L_2_F.y IS NOT NULL "
+    "AND R_2_N.x IS NOT NULL AND R_2_N.y IS NOT NULL AND R_2_F.x IS NOT NULL AND R_2_F.y IS NOT NULL"
+)
+
+
+def _arm(near: str, far: str, on, of, sign: str) -> dict[str, str]:
+    dx = f"({_d(on.v_x)} * {_d(of.L_x)} - {_d(of.v_x)} * {_d(on.L_x)})"
+    dy = f"({_d(on.v_y)} * {_d(of.L_y)} - {_d(of.v_y)} * {_d(on.L_y)})"
+    th_x = f"({_d(on.v_x)} * {far}.x - {_d(of.v_x)} * {near}.x) / {dx}"
+    vtx_x = f"({near}.x * {_d(of.L_x)} - {far}.x * {_d(on.L_x)}) / {dx}"
+    th_y = f"({near}.y / {_d(on.L_y)} + {far}.y / {_d(of.L_y)}) / 2e0"
+    vtx_y = f"({near}.y * {_d(of.L_y)} - {far}.y * {_d(on.L_y)}) / {dy}"
+    if sign == "-":
+        th_x, th_y = f"-({th_x})", f"-({th_y})"
+    return {"th_x": th_x, "th_y": th_y, "vtx_x": vtx_x, "vtx_y": vtx_y}
+
+
+_LEFT = _arm("L_2_N", "L_2_F", _N, _F, "-")
+_RIGHT = _arm("R_2_N", "R_2_F", _RN, _RF, "+")
+
+# The 17 kinematics columns of every distilled row (NULL when any of the
+# eight coordinates is NULL), default optics, p = 6500 GeV.
+KINEMATICS_CTE = (
+    DISTILLED_CTE
+    + """,
+arms AS (
+  SELECT *,
+"""
+    + ",\n".join(
+        [f"    CASE WHEN {_ALL8} THEN {e} END AS left_{k}" for k, e in _LEFT.items()]
+        + [f"    CASE WHEN {_ALL8} THEN {e} END AS right_{k}" for k, e in _RIGHT.items()]
+    )
+    + """
+  FROM distilled
+),
+dbl AS (
+  SELECT *,
+    (left_th_x + right_th_x) / 2e0 AS double_th_x,
+    (left_th_y + right_th_y) / 2e0 AS double_th_y,
+    (left_vtx_x + right_vtx_x) / 2e0 AS double_vtx_x,
+    (left_vtx_y + right_vtx_y) / 2e0 AS double_vtx_y
+  FROM arms
+),
+kin AS (
+  SELECT *,
+    sqrt(double_th_x * double_th_x + double_th_y * double_th_y) AS th,
+    atan2(double_th_y, double_th_x) AS phi,
+    6500e0 * 6500e0 * double_th_x * double_th_x AS t_x,
+    6500e0 * 6500e0 * double_th_y * double_th_y AS t_y,
+    6500e0 * 6500e0 * double_th_x * double_th_x + 6500e0 * 6500e0 * double_th_y * double_th_y AS t
+  FROM dbl
+)"""
+)
+
+
+def _residual(cut) -> str:
+    def q(name: str) -> str:
+        parts = [p.strip() for p in name.split(" - ")]
+        return parts[0] if len(parts) == 1 else f"({parts[0]} - {parts[1]})"
+
+    return f"{_d(cut.a)} * {q(cut.qa)} + {_d(cut.b)} * {q(cut.qb)} + {_d(cut.c)}"
+
+
+def _pass(res: str, si: float, n_sigma: float = 4.0) -> str:
+    return f"coalesce(NOT isnan({res}) AND abs({res}) <= {_d(n_sigma)} * {_d(si)}, false)"
+
+
+# Kinematics plus residuals r1, r2, r7 and flags cut1, cut2, cut7.
+FLAGGED_CTE = (
+    KINEMATICS_CTE
+    + """,
+resid AS (
+  SELECT *,
+"""
+    + ",\n".join(f"    {_residual(c)} AS r{c.cut_id}" for c in STANDARD_CUTS)
+    + """
+  FROM kin
+),
+flagged AS (
+  SELECT *,
+"""
+    + ",\n".join(f"    {_pass(f'r{c.cut_id}', c.si)} AS cut{c.cut_id}" for c in STANDARD_CUTS)
+    + """
+  FROM resid
+)"""
+)
+
+
+def dense_histogram_sql(value: str, bins: int, low: float, high: float, source: str, counts: dict[str, str]) -> str:
+    """SQL for a dense histogram of ``value`` over ``source`` with conditional counts."""
+    span = f"({_d(high)} - {_d(low)})"
+    width = f"({span} / {bins})"
+    bin_expr = (
+        f"CASE WHEN {value} IS NULL OR isnan(CAST({value} AS DOUBLE)) THEN {bins + 1} "
+        f"WHEN CAST({value} AS DOUBLE) < {_d(low)} THEN -1 "
+        f"WHEN CAST({value} AS DOUBLE) >= {_d(high)} THEN {bins} "
+        f"ELSE least(CAST(floor({bins} * (CAST({value} AS DOUBLE) - {_d(low)}) / {span}) AS BIGINT), {bins - 1}) END"
+    )
+    count_cols = ",\n    ".join(
+        f"CAST(count(*) FILTER (WHERE {cond}) AS BIGINT) AS {name}" for name, cond in counts.items()
+    )
+    zero_cols = ",\n  ".join(f"coalesce(c.{name}, 0) AS {name}" for name in counts)
+    return f"""
+binned AS (
+  SELECT {bin_expr} AS bin, * FROM {source}
+),
+counted AS (
+  SELECT bin,
+    {count_cols}
+  FROM binned GROUP BY bin
+),
+slots AS (
+  SELECT CAST(range AS BIGINT) AS bin FROM range(-1, {bins + 2})
+)
+SELECT
+  CASE WHEN s.bin = -1 THEN 'underflow' WHEN s.bin = {bins} THEN 'overflow'
+       WHEN s.bin = {bins + 1} THEN 'missing' ELSE 'bin' END AS slot,
+  s.bin,
+  CASE WHEN s.bin >= 0 AND s.bin < {bins} THEN {_d(low)} + s.bin * {width} END AS low,
+  CASE WHEN s.bin >= 0 AND s.bin < {bins} THEN {_d(low)} + (s.bin + 1) * {width} END AS high,
+  {zero_cols}
+FROM slots s LEFT JOIN counted c ON s.bin = c.bin
+ORDER BY s.bin"""
