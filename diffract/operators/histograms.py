@@ -78,26 +78,40 @@ def fill_by(
     value: Column,
     axis: Axis,
     counts: Mapping[str, Column | None] | None = None,
+    known_groups: Sequence[tuple] | None = None,
 ) -> DataFrame:
-    """One dense histogram per group of ``keys`` that has at least one row.
-
-    Counts are aggregated per (group, slot) first; the groups found are then
-    expanded to all slots and merged with the counts by a second, small
-    aggregation, so NULL group keys need no special join handling.
+    """One dense histogram per group of ``keys``.
+
+    With ``known_groups`` (key tuples known up front) their skeletons are
+    unioned in before a single aggregation, and every listed group appears
+    even without rows.  Otherwise the groups that have rows are found first:
+    counts are aggregated per (group, slot), the groups found are expanded to
+    all slots, and a second, small aggregation merges the two, so NULL group
+    keys need no special join handling.
     """
     counts = dict(counts or {"entries": None})
     names = list(counts)
     key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
     rows = df.select(*key_cols, axis.bin_of(value).alias("bin"), *[_weight(s).alias(n) for n, s in counts.items()])
     key_names = rows.columns[: len(key_cols)]
-    counted = rows.groupBy(*key_names, "bin").agg(*[F.sum(n).alias(n) for n in names])
+    sums = [F.sum(n).alias(n) for n in names]
+    if known_groups is not None:
+        skeleton = None
+        for group in known_groups:
+            sk = _skeleton(df.sparkSession, axis, names).select(
+                *[F.lit(v).cast(rows.schema[k].dataType).alias(k) for k, v in zip(key_names, group)], "bin", *names
+            )
+            skeleton = sk if skeleton is None else skeleton.unionByName(sk)
+        dense = rows.unionByName(skeleton).groupBy(*key_names, "bin").agg(*sums)
+        return _finish(dense, axis, key_names, names)
+    counted = rows.groupBy(*key_names, "bin").agg(*sums)
     groups = counted.select(*key_names).distinct()
     skeleton = groups.select(
         *key_names,
         F.explode(F.sequence(F.lit(-1).cast("long"), F.lit(axis.bins + 1).cast("long"))).alias("bin"),
         *[F.lit(0).cast("long").alias(n) for n in names],
     )
-    dense = counted.unionByName(skeleton).groupBy(*key_names, "bin").agg(*[F.sum(n).alias(n) for n in names])
+    dense = counted.unionByName(skeleton).groupBy(*key_names, "bin").agg(*sums)
     return _finish(dense, axis, key_names, names)
 
 
@@ -226,43 +240,53 @@ def histogram_auto(df: DataFrame, value: Column, bins: int) -> DataFrame:
     """Histogram whose range is the smallest to largest non-null value.
 
     ``bins`` equal bins over [m, M], the last bin including M; constant input
-    gives one bin [m, m].  The range is computed by a global aggregate and
-    joined back as a single row, so no value passes through the driver.
+    gives one bin [m, m]; no values give no rows.  The range is a global
+    aggregate of one row, joined back on a constant key (so no value passes
+    through the driver and no cross join is planned).
     """
     if int(bins) != bins or bins < 1:
         raise ValueError(f"bins must be a positive integer, got {bins}")
     v = value.cast("double")
     values = df.select(v.alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
-    rng = values.agg(F.min("v").alias("m"), F.max("v").alias("M")).where(F.col("m").isNotNull())
-    rng = rng.select(
-        F.lit(1).alias("one"),
-        "m",
-        "M",
-        F.when(F.col("M") > F.col("m"), F.lit(bins)).otherwise(F.lit(1)).alias("nb"),
-        ((F.col("M") - F.col("m")) / F.lit(float(bins))).alias("w"),
+    rng = (
+        values.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+        .where(F.col("lo").isNotNull())
+        .select(
+            F.lit(1).alias("one"),
+            "lo",
+            "hi",
+            F.when(F.col("hi") > F.col("lo"), F.lit(bins)).otherwise(F.lit(1)).cast("long").alias("nb"),
+            ((F.col("hi") - F.col("lo")) / F.lit(float(bins))).alias("w"),
+        )
     )
-    # The range is exactly one row, so broadcasting it is bounded; the constant
-    # key makes this an equi-join rather than a cross join.
+    # The range is exactly one row, so broadcasting it is bounded.
     binned = values.withColumn("one", F.lit(1)).join(F.broadcast(rng), "one").select(
         F.when(
-            F.col("M") > F.col("m"),
-            F.least(F.floor((F.col("v") - F.col("m")) / F.col("w")), F.lit(bins - 1).cast("long")),
+            F.col("hi") > F.col("lo"),
+            F.least(F.floor((F.col("v") - F.col("lo")) / F.col("w")), F.lit(bins - 1).cast("long")),
         )
         .otherwise(F.lit(0).cast("long"))
         .alias("bin"),
         F.lit(1).cast("long").alias("entries"),
+        "lo",
+        "hi",
+        "w",
     )
     skeleton = rng.select(
-        F.explode(F.sequence(F.lit(0).cast("long"), (F.col("nb") - 1).cast("long"))).alias("bin"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("nb") - 1)).alias("bin"),
         F.lit(0).cast("long").alias("entries"),
+        "lo",
+        "hi",
+        "w",
+    )
+    counted = binned.unionByName(skeleton).groupBy("bin").agg(
+        F.sum("entries").alias("entries"), F.max("lo").alias("lo"), F.max("hi").alias("hi"), F.max("w").alias("w")
     )
-    counted = binned.unionByName(skeleton).groupBy("bin").agg(F.sum("entries").alias("entries"))
-    return counted.withColumn("one", F.lit(1)).join(F.broadcast(rng), "one").select(
-        F.col("bin"),
-        F.when(F.col("M") > F.col("m"), F.col("m") + F.col("bin") * F.col("w")).otherwise(F.col("m")).alias("low"),
-        F.when(F.col("M") > F.col("m"), F.col("m") + (F.col("bin") + 1) * F.col("w"))
-        .otherwise(F.col("M"))
-        .alias("high"),
+    spread = F.col("hi") > F.col("lo")
+    return counted.select(
+        "bin",
+        F.when(spread, F.col("lo") + F.col("bin") * F.col("w")).otherwise(F.col("lo")).alias("low"),
+        F.when(spread, F.col("lo") + (F.col("bin") + 1) * F.col("w")).otherwise(F.col("hi")).alias("high"),
         "entries",
     )
 

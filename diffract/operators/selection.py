@@ -137,3 +137,55 @@ def preview(df: DataFrame, n: int = 10, order_by: Iterable[Column | str] | None
     if order_by is not None:
         df = df.orderBy(*order_by)
     return df.limit(n)
+
+
+def distill_diagonals(
+    df: DataFrame,
+    diagonals: Iterable[str],
+    origin: int = TIME_ORIGIN,
+) -> DataFrame:
+    """Distill several diagonals in one pass, with a ``diagonal`` column.
+
+    Each event row yields one row per diagonal that keeps it (a row may be
+    kept by several), built by ``inline`` of an array of per-diagonal
+    structs: one scan and one narrow stage however many diagonals.
+    """
+    candidates = []
+    for name in diagonals:
+        pots = diagonal_pots(name)
+        source = {role: pot_column(pot) for role, pot in pots.items()}
+        _check_columns(df, source.values())
+        roles = {role: F.col(src) for role, src in source.items()}
+        left = sum_valid([roles["L_1_F"], roles["L_2_N"], roles["L_2_F"]])
+        right = sum_valid([roles["R_1_F"], roles["R_2_N"], roles["R_2_F"]])
+        both = None
+        for role in COINCIDENCE_ROLES:
+            term = F.coalesce(roles[role].getField("valid"), F.lit(False))
+            both = term if both is None else both & term
+        keep = F.coalesce((left >= 2) & (right >= 2) & both, F.lit(False))
+        candidates.append(
+            F.struct(F.lit(name).alias("diagonal"), keep.alias("keep"), *[c.alias(r) for r, c in roles.items()])
+        )
+    kept = F.filter(F.array(*candidates), lambda c: c.getField("keep"))
+    exploded = df.select(
+        "event_id",
+        "file_id",
+        F.col("event_info_.run_no").alias("run_no"),
+        F.col("event_info_.event_no").alias("event_no"),
+        F.col("event_info_.timestamp").alias("raw_timestamp"),
+        (F.col("event_info_.timestamp") - F.lit(int(origin)).cast("long")).alias("timestamp"),
+        F.explode(kept).alias("d"),
+    )
+    return exploded.select(
+        "event_id", "file_id", "run_no", "event_no", "raw_timestamp", "timestamp",
+        F.col("d.diagonal").alias("diagonal"), *[F.col(f"d.{r}").alias(r) for r in ROLES],
+    )
+
+
+def sum_valid(tracks: Iterable[Column]) -> Column:
+    """Number of valid tracks among pot struct columns; NULL if any flag is NULL."""
+    total = None
+    for t in tracks:
+        term = t.getField("valid").cast("int")
+        total = term if total is None else total + term
+    return total

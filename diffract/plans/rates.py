@@ -14,9 +14,9 @@ from pyspark.sql.window import Window
 
 from diffract.config import DIAGONALS, TIME_ORIGIN, TIMESTAMP_MIN
 from diffract.functions.binning import Axis
-from diffract.operators.histograms import Series, fill, fill_set
+from diffract.operators.histograms import fill, fill_by
 from diffract.operators.kinematics import reconstruct
-from diffract.operators.selection import distill
+from diffract.operators.selection import distill, distill_diagonals
 from diffract.plans.common import RATE_AXIS, cut1_flag, flagged
 from diffract.plans.reference_sql import FLAGGED_CTE, dense_histogram_sql
 from diffract.sources.events import events_in
@@ -94,36 +94,18 @@ RATE_COMPARISON_ALL_CUTS_SQL = (
 def diagonal_rate_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rate comparison for each of the four declared diagonals.
 
-    One scan: every event row is distilled once per diagonal (a row may count
-    in several), then a single aggregation keyed by (diagonal, slot) fills all
-    eight series.
+    One scan: each event row is distilled for every diagonal at once (a row
+    may count in several), then one aggregation keyed by (diagonal, slot)
+    fills all eight series.
     """
-    events = events_in(spark, tables_dir)
-    per_diagonal = None
-    for name in DIAGONALS:
-        kin = reconstruct(distill(events, name))
-        part = kin.select(F.lit(name).alias("diagonal"), "timestamp", cut1_flag().alias("pass1"))
-        per_diagonal = part if per_diagonal is None else per_diagonal.unionByName(part)
-    series = [
-        Series((name, "all"), F.col("timestamp"), RATE_AXIS, F.col("diagonal") == name) for name in DIAGONALS
-    ] + [
-        Series((name, "cut1"), F.col("timestamp"), RATE_AXIS, (F.col("diagonal") == name) & F.col("pass1"))
-        for name in DIAGONALS
-    ]
-    long = fill_set(per_diagonal, ["diagonal", "series"], series)
-    return (
-        long.groupBy("diagonal", "slot", "bin", "low", "high")
-        .pivot("series", ["all", "cut1"])
-        .agg(F.sum("entries"))
-        .select(
-            "diagonal",
-            "slot",
-            "bin",
-            "low",
-            "high",
-            F.col("all").alias("all_events"),
-            F.col("cut1").alias("cut1_events"),
-        )
+    rows = reconstruct(distill_diagonals(events_in(spark, tables_dir), DIAGONALS))
+    return fill_by(
+        rows,
+        ["diagonal"],
+        F.col("timestamp"),
+        RATE_AXIS,
+        {"all_events": None, "cut1_events": cut1_flag()},
+        known_groups=[(name,) for name in DIAGONALS],
     )
 
 

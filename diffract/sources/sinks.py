@@ -73,3 +73,33 @@ def publish_histogram(hist: DataFrame, name: str) -> DataFrame:
 def write_histogram(hist: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Store a histogram table and return it read back from storage."""
     return write_and_read(hist.coalesce(1), path, fmt)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can reach."""
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty if it does not exist)."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
+
+
+def is_committed(spark: SparkSession, table_path: str) -> bool:
+    """A table written by a Spark job is complete once the job wrote ``_SUCCESS``."""
+    return path_exists(spark, f"{table_path.rstrip('/')}/_SUCCESS")
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
