@@ -23,6 +23,14 @@ from diffract.operators.selection import (
     valid_count,
 )
 from diffract.plans.common import cut1_flag, elastic_flag, flagged, kinematics
+from diffract.plans.reference_sql import (
+    DISTILLED_CTE,
+    FLAGGED_CTE,
+    KINEMATICS_CTE,
+    STAGED_FLAGGED_CTE,
+    distilled_cte,
+    kinematics_cte,
+)
 from diffract.sources.events import events_in
 from diffract.sources.sinks import fresh_folder, publish_view, write_and_read
 
@@ -158,3 +166,133 @@ def validity_pattern_counts(spark: SparkSession, tables_dir: str, diagonal: str
         (at(2) == "1") & (at(3) == "1") & (at(5) == "1") & (at(6) == "1") & (at(1) != "n") & (at(4) != "n")
     )
     return counted.select("pattern", "rows", kept.alias("kept"))
+
+
+# ------------------------------------------------------------------ reference SQL
+# Each statement computes the same result as the job above it, over tables
+# registered under their names; tests compare the two.
+
+_TRACKS = ", ".join(f"track_rp_{p}_" for p in (4, 5, 20, 21, 24, 25, 104, 105, 120, 121, 124, 125))
+_ROLE_COLUMNS = "L_1_F, L_2_N, L_2_F, R_1_F, R_2_N, R_2_F"
+_KINEMATICS = (
+    "left_th_x, left_th_y, left_vtx_x, left_vtx_y, right_th_x, right_th_y, right_vtx_x, right_vtx_y, "
+    "double_th_x, double_th_y, double_vtx_x, double_vtx_y, th, phi, t_x, t_y, t"
+)
+
+SCAN_EVENTS_SQL = f"SELECT event_id, file_id, event_info_, trigger_data_, {_TRACKS} FROM rp_events"
+
+SELECT_DIAGONAL_SQL = (
+    "SELECT event_id, file_id, event_info_, track_rp_5_ AS L_1_F, track_rp_21_ AS L_2_N, "
+    "track_rp_25_ AS L_2_F, track_rp_104_ AS R_1_F, track_rp_120_ AS R_2_N, track_rp_124_ AS R_2_F "
+    "FROM rp_events"
+)
+
+REQUIRE_ARM_HITS_SQL = """
+SELECT * FROM (
+  SELECT event_id, file_id,
+    CAST(track_rp_5_.valid AS INTEGER) + CAST(track_rp_21_.valid AS INTEGER)
+      + CAST(track_rp_25_.valid AS INTEGER) AS n_left,
+    CAST(track_rp_104_.valid AS INTEGER) + CAST(track_rp_120_.valid AS INTEGER)
+      + CAST(track_rp_124_.valid AS INTEGER) AS n_right
+  FROM rp_events
+) WHERE n_left >= 2 AND n_right >= 2"""
+
+REQUIRE_COINCIDENCE_SQL = """
+SELECT event_id, file_id, event_info_.run_no AS run_no FROM rp_events
+WHERE coalesce(track_rp_21_.valid, false) AND coalesce(track_rp_25_.valid, false)
+  AND coalesce(track_rp_120_.valid, false) AND coalesce(track_rp_124_.valid, false)"""
+
+REBASE_TIME_SQL = """
+SELECT event_id, file_id, event_info_."timestamp" AS raw_timestamp,
+       event_info_."timestamp" - 1444860000 AS "timestamp"
+FROM rp_events"""
+
+DISTILL_EVENTS_SQL = (
+    "WITH"
+    + DISTILLED_CTE
+    + f'\nSELECT event_id, file_id, run_no, event_no, raw_timestamp, "timestamp", {_ROLE_COLUMNS} FROM distilled'
+)
+
+RECONSTRUCT_KINEMATICS_SQL = (
+    "WITH" + KINEMATICS_CTE + f'\nSELECT event_id, run_no, "timestamp", {_KINEMATICS} FROM kin'
+)
+
+FLAG_STANDARD_CUTS_SQL = (
+    "WITH" + FLAGGED_CTE + '\nSELECT event_id, run_no, "timestamp", r1, r2, r7, cut1, cut2, cut7 FROM flagged'
+)
+
+SELECT_ELASTIC_EVENTS_SQL = (
+    "WITH"
+    + FLAGGED_CTE
+    + '\nSELECT event_id, run_no, event_no, "timestamp", double_th_x, double_th_y, th, phi, t'
+    + "\nFROM flagged WHERE cut1 AND cut2 AND cut7"
+)
+
+SINGLE_ARM_RECONSTRUCTION_SQL = (
+    "WITH"
+    + distilled_cte()
+    + ","
+    + kinematics_cte("distilled").replace(
+        "CASE WHEN L_2_N.x IS NOT NULL AND L_2_N.y IS NOT NULL AND L_2_F.x IS NOT NULL AND L_2_F.y IS NOT NULL "
+        "AND R_2_N.x IS NOT NULL AND R_2_N.y IS NOT NULL AND R_2_F.x IS NOT NULL AND R_2_F.y IS NOT NULL THEN",
+        "CASE WHEN true THEN",
+    )
+    + """
+SELECT event_id, 'L' AS arm,
+  CASE WHEN L_2_N.x IS NOT NULL AND L_2_N.y IS NOT NULL AND L_2_F.x IS NOT NULL AND L_2_F.y IS NOT NULL
+       THEN left_th_x END AS th_x,
+  CASE WHEN L_2_N.x IS NOT NULL AND L_2_N.y IS NOT NULL AND L_2_F.x IS NOT NULL AND L_2_F.y IS NOT NULL
+       THEN left_th_y END AS th_y,
+  CASE WHEN L_2_N.x IS NOT NULL AND L_2_N.y IS NOT NULL AND L_2_F.x IS NOT NULL AND L_2_F.y IS NOT NULL
+       THEN left_vtx_x END AS vtx_x,
+  CASE WHEN L_2_N.x IS NOT NULL AND L_2_N.y IS NOT NULL AND L_2_F.x IS NOT NULL AND L_2_F.y IS NOT NULL
+       THEN left_vtx_y END AS vtx_y
+FROM kin
+UNION ALL
+SELECT event_id, 'R' AS arm,
+  CASE WHEN R_2_N.x IS NOT NULL AND R_2_N.y IS NOT NULL AND R_2_F.x IS NOT NULL AND R_2_F.y IS NOT NULL
+       THEN right_th_x END,
+  CASE WHEN R_2_N.x IS NOT NULL AND R_2_N.y IS NOT NULL AND R_2_F.x IS NOT NULL AND R_2_F.y IS NOT NULL
+       THEN right_th_y END,
+  CASE WHEN R_2_N.x IS NOT NULL AND R_2_N.y IS NOT NULL AND R_2_F.x IS NOT NULL AND R_2_F.y IS NOT NULL
+       THEN right_vtx_x END,
+  CASE WHEN R_2_N.x IS NOT NULL AND R_2_N.y IS NOT NULL AND R_2_F.x IS NOT NULL AND R_2_F.y IS NOT NULL
+       THEN right_vtx_y END
+FROM kin"""
+)
+
+PREVIEW_DISTILLED_SQL = (
+    "WITH"
+    + DISTILLED_CTE
+    + '\nSELECT event_id, file_id, run_no, "timestamp" FROM distilled'
+    + '\nORDER BY event_id, file_id, "timestamp" NULLS FIRST LIMIT 10'
+)
+
+COUNT_EVENTS_SQL = (
+    "WITH"
+    + STAGED_FLAGGED_CTE
+    + """
+SELECT CAST(count(*) AS BIGINT) AS raw_rows,
+  CAST(count(DISTINCT event_id) AS BIGINT) AS distinct_events,
+  CAST(count(*) FILTER (WHERE left_ok AND right_ok AND coincident) AS BIGINT) AS distilled_rows,
+  CAST(count(*) FILTER (WHERE left_ok AND right_ok AND coincident AND t IS NOT NULL) AS BIGINT)
+    AS reconstructed_rows,
+  CAST(count(*) FILTER (WHERE left_ok AND right_ok AND coincident AND cut1) AS BIGINT) AS cut1_rows
+FROM sflag"""
+)
+
+VALIDITY_PATTERN_COUNTS_SQL = """
+WITH p AS (
+  SELECT concat(
+    CASE WHEN track_rp_5_.valid IS NULL THEN 'n' WHEN track_rp_5_.valid THEN '1' ELSE '0' END,
+    CASE WHEN track_rp_21_.valid IS NULL THEN 'n' WHEN track_rp_21_.valid THEN '1' ELSE '0' END,
+    CASE WHEN track_rp_25_.valid IS NULL THEN 'n' WHEN track_rp_25_.valid THEN '1' ELSE '0' END,
+    CASE WHEN track_rp_104_.valid IS NULL THEN 'n' WHEN track_rp_104_.valid THEN '1' ELSE '0' END,
+    CASE WHEN track_rp_120_.valid IS NULL THEN 'n' WHEN track_rp_120_.valid THEN '1' ELSE '0' END,
+    CASE WHEN track_rp_124_.valid IS NULL THEN 'n' WHEN track_rp_124_.valid THEN '1' ELSE '0' END
+  ) AS pattern FROM rp_events
+)
+SELECT pattern, CAST(count(*) AS BIGINT) AS rows,
+  substr(pattern, 2, 1) = '1' AND substr(pattern, 3, 1) = '1' AND substr(pattern, 5, 1) = '1'
+  AND substr(pattern, 6, 1) = '1' AND substr(pattern, 1, 1) <> 'n' AND substr(pattern, 4, 1) <> 'n' AS kept
+FROM p GROUP BY pattern"""
