@@ -18,7 +18,14 @@ from diffract.operators.histograms import fill, fill_by
 from diffract.operators.kinematics import reconstruct
 from diffract.operators.selection import distill, distill_diagonals
 from diffract.plans.common import RATE_AXIS, cut1_flag, flagged
-from diffract.plans.reference_sql import FLAGGED_CTE, dense_histogram_sql
+from diffract.plans.reference_sql import (
+    FLAGGED_CTE,
+    dense_histogram_sql,
+    distilled_cte,
+    flagged_cte,
+    keyed_histogram_sql,
+    kinematics_cte,
+)
 from diffract.sources.events import events_in
 from diffract.sources.sinks import fresh_folder, write_histogram
 
@@ -134,3 +141,50 @@ def top_rate_seconds(spark: SparkSession, tables_dir: str, k: int = 20) -> DataF
         "all_events",
         "cut1_events",
     )
+
+
+# ------------------------------------------------------------------ reference SQL
+
+_RATE_HISTOGRAM = (
+    "WITH"
+    + FLAGGED_CTE
+    + ",\nrated AS (SELECT 1 AS one, * FROM flagged),"
+    + keyed_histogram_sql(
+        "rated", ["one"], '"timestamp"', 10601, 20899.5, 31500.5,
+        {"all_events": "true", "cut1_events": "cut1"}, "SELECT 1 AS one",
+    )
+)
+
+RATE_RATIO_SQL = (
+    _RATE_HISTOGRAM
+    + """
+SELECT 20900 + bin AS second, all_events, cut1_events, cut1_events / all_events AS ratio
+FROM h WHERE slot = 'bin' AND all_events > 0"""
+)
+
+TOP_RATE_SECONDS_SQL = (
+    _RATE_HISTOGRAM
+    + """
+SELECT CAST(row_number() OVER (ORDER BY all_events DESC, 20900 + bin) AS INTEGER) AS rank,
+  20900 + bin AS second, all_events, cut1_events
+FROM h WHERE slot = 'bin' AND all_events > 0
+ORDER BY all_events DESC, second LIMIT 20"""
+)
+
+DIAGONAL_RATE_COMPARISON_SQL = (
+    "WITH"
+    + ",".join(
+        distilled_cte(name, f"d_{name}") + "," + kinematics_cte(f"d_{name}", f"k_{name}") + ","
+        + flagged_cte(f"k_{name}", f"f_{name}")
+        for name in DIAGONALS
+    )
+    + ",\nall_diagonals AS ("
+    + "\n  UNION ALL ".join(f"SELECT '{name}' AS diagonal, \"timestamp\", cut1 FROM f_{name}" for name in DIAGONALS)
+    + "\n),"
+    + keyed_histogram_sql(
+        "all_diagonals", ["diagonal"], '"timestamp"', 10601, 20899.5, 31500.5,
+        {"all_events": "true", "cut1_events": "cut1"},
+        "SELECT * FROM (VALUES " + ", ".join(f"('{n}')" for n in DIAGONALS) + ") g(diagonal)",
+    )
+    + "\nSELECT * FROM h"
+)

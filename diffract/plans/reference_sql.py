@@ -12,7 +12,8 @@ from __future__ import annotations
 from diffract.config import DEFAULT_OPTICS, DIAGONALS, STANDARD_CUTS, TIME_ORIGIN
 
 
-def _d(value: float) -> str:
+def sql_double(value: float) -> str:
+    """A double literal (with an exponent, so never read as a decimal)."""
     text = repr(float(value))
     return text if ("e" in text or "inf" in text or "nan" in text) else f"{text}e0"
 
@@ -67,12 +68,12 @@ _ALL8 = (
 
 
 def _arm(near: str, far: str, on, of, sign: str) -> dict[str, str]:
-    dx = f"({_d(on.v_x)} * {_d(of.L_x)} - {_d(of.v_x)} * {_d(on.L_x)})"
-    dy = f"({_d(on.v_y)} * {_d(of.L_y)} - {_d(of.v_y)} * {_d(on.L_y)})"
-    th_x = f"({_d(on.v_x)} * {far}.x - {_d(of.v_x)} * {near}.x) / {dx}"
-    vtx_x = f"({near}.x * {_d(of.L_x)} - {far}.x * {_d(on.L_x)}) / {dx}"
-    th_y = f"({near}.y / {_d(on.L_y)} + {far}.y / {_d(of.L_y)}) / 2e0"
-    vtx_y = f"({near}.y * {_d(of.L_y)} - {far}.y * {_d(on.L_y)}) / {dy}"
+    dx = f"({sql_double(on.v_x)} * {sql_double(of.L_x)} - {sql_double(of.v_x)} * {sql_double(on.L_x)})"
+    dy = f"({sql_double(on.v_y)} * {sql_double(of.L_y)} - {sql_double(of.v_y)} * {sql_double(on.L_y)})"
+    th_x = f"({sql_double(on.v_x)} * {far}.x - {sql_double(of.v_x)} * {near}.x) / {dx}"
+    vtx_x = f"({near}.x * {sql_double(of.L_x)} - {far}.x * {sql_double(on.L_x)}) / {dx}"
+    th_y = f"({near}.y / {sql_double(on.L_y)} + {far}.y / {sql_double(of.L_y)}) / 2e0"
+    vtx_y = f"({near}.y * {sql_double(of.L_y)} - {far}.y * {sql_double(on.L_y)}) / {dy}"
     if sign == "-":
         th_x, th_y = f"-({th_x})", f"-({th_y})"
     return {"th_x": th_x, "th_y": th_y, "vtx_x": vtx_x, "vtx_y": vtx_y}
@@ -122,11 +123,11 @@ def _residual(cut) -> str:
         parts = [p.strip() for p in name.split(" - ")]
         return parts[0] if len(parts) == 1 else f"({parts[0]} - {parts[1]})"
 
-    return f"{_d(cut.a)} * {q(cut.qa)} + {_d(cut.b)} * {q(cut.qb)} + {_d(cut.c)}"
+    return f"{sql_double(cut.a)} * {q(cut.qa)} + {sql_double(cut.b)} * {q(cut.qb)} + {sql_double(cut.c)}"
 
 
 def _pass(res: str, si: float, n_sigma: float = 4.0) -> str:
-    return f"coalesce(NOT isnan({res}) AND abs({res}) <= {_d(n_sigma)} * {_d(si)}, false)"
+    return f"coalesce(NOT isnan({res}) AND abs({res}) <= {sql_double(n_sigma)} * {sql_double(si)}, false)"
 
 
 def flagged_cte(source: str, name: str = "flagged") -> str:
@@ -155,13 +156,13 @@ STAGED_FLAGGED_CTE = staged_cte() + "," + kinematics_cte("staged", "staged_kin")
 
 def dense_histogram_sql(value: str, bins: int, low: float, high: float, source: str, counts: dict[str, str]) -> str:
     """SQL for a dense histogram of ``value`` over ``source`` with conditional counts."""
-    span = f"({_d(high)} - {_d(low)})"
+    span = f"({sql_double(high)} - {sql_double(low)})"
     width = f"({span} / {bins})"
     bin_expr = (
         f"CASE WHEN {value} IS NULL OR isnan(CAST({value} AS DOUBLE)) THEN {bins + 1} "
-        f"WHEN CAST({value} AS DOUBLE) < {_d(low)} THEN -1 "
-        f"WHEN CAST({value} AS DOUBLE) >= {_d(high)} THEN {bins} "
-        f"ELSE least(CAST(floor({bins} * (CAST({value} AS DOUBLE) - {_d(low)}) / {span}) AS BIGINT), {bins - 1}) END"
+        f"WHEN CAST({value} AS DOUBLE) < {sql_double(low)} THEN -1 "
+        f"WHEN CAST({value} AS DOUBLE) >= {sql_double(high)} THEN {bins} "
+        f"ELSE least(CAST(floor({bins} * (CAST({value} AS DOUBLE) - {sql_double(low)}) / {span}) AS BIGINT), {bins - 1}) END"
     )
     count_cols = ",\n    ".join(
         f"CAST(count(*) FILTER (WHERE {cond}) AS BIGINT) AS {name}" for name, cond in counts.items()
@@ -183,8 +184,8 @@ SELECT
   CASE WHEN s.bin = -1 THEN 'underflow' WHEN s.bin = {bins} THEN 'overflow'
        WHEN s.bin = {bins + 1} THEN 'missing' ELSE 'bin' END AS slot,
   s.bin,
-  CASE WHEN s.bin >= 0 AND s.bin < {bins} THEN {_d(low)} + s.bin * {width} END AS low,
-  CASE WHEN s.bin >= 0 AND s.bin < {bins} THEN {_d(low)} + (s.bin + 1) * {width} END AS high,
+  CASE WHEN s.bin >= 0 AND s.bin < {bins} THEN {sql_double(low)} + s.bin * {width} END AS low,
+  CASE WHEN s.bin >= 0 AND s.bin < {bins} THEN {sql_double(low)} + (s.bin + 1) * {width} END AS high,
   {zero_cols}
 FROM slots s LEFT JOIN counted c ON s.bin = c.bin
 ORDER BY s.bin"""
@@ -194,12 +195,12 @@ ORDER BY s.bin"""
 def bin_sql(value: str, bins: int, low: float, high: float) -> str:
     """Slot number of ``value`` (NaN/NULL, underflow, overflow, in range)."""
     v = f"CAST({value} AS DOUBLE)"
-    span = f"({_d(high)} - {_d(low)})"
+    span = f"({sql_double(high)} - {sql_double(low)})"
     return (
         f"CASE WHEN {value} IS NULL OR isnan({v}) THEN {bins + 1} "
-        f"WHEN {v} < {_d(low)} THEN -1 "
-        f"WHEN {v} >= {_d(high)} THEN {bins} "
-        f"ELSE least(CAST(floor({bins} * ({v} - {_d(low)}) / {span}) AS BIGINT), {bins - 1}) END"
+        f"WHEN {v} < {sql_double(low)} THEN -1 "
+        f"WHEN {v} >= {sql_double(high)} THEN {bins} "
+        f"ELSE least(CAST(floor({bins} * ({v} - {sql_double(low)}) / {span}) AS BIGINT), {bins - 1}) END"
     )
 
 
@@ -220,7 +221,7 @@ def keyed_histogram_sql(
     the groups present in ``source``.
     """
     key_list = ", ".join(keys)
-    width = f"(({_d(high)} - {_d(low)}) / {bins})"
+    width = f"(({sql_double(high)} - {sql_double(low)}) / {bins})"
     count_cols = ",\n    ".join(
         f"CAST(count(*) FILTER (WHERE {cond}) AS BIGINT) AS {name}" for name, cond in counts.items()
     )
@@ -242,8 +243,8 @@ def keyed_histogram_sql(
     CASE WHEN s.bin = -1 THEN 'underflow' WHEN s.bin = {bins} THEN 'overflow'
          WHEN s.bin = {bins + 1} THEN 'missing' ELSE 'bin' END AS slot,
     s.bin,
-    CASE WHEN s.bin >= 0 AND s.bin < {bins} THEN {_d(low)} + s.bin * {width} END AS low,
-    CASE WHEN s.bin >= 0 AND s.bin < {bins} THEN {_d(low)} + (s.bin + 1) * {width} END AS high,
+    CASE WHEN s.bin >= 0 AND s.bin < {bins} THEN {sql_double(low)} + s.bin * {width} END AS low,
+    CASE WHEN s.bin >= 0 AND s.bin < {bins} THEN {sql_double(low)} + (s.bin + 1) * {width} END AS high,
     {zero_cols}
   FROM {prefix}_groups g
   CROSS JOIN (SELECT CAST(range AS BIGINT) AS bin FROM range(-1, {bins + 2})) s
