@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from diffract.config import ALL_POTS, pot_column
 from diffract.operators.lookup import bounded_broadcast
-from diffract.plans.cut_studies import cut_flow_table
+from diffract.plans.cut_studies import CUT_FLOW_PER_RUN_SQL, cut_flow_table
 from diffract.sources.events import events_in, table_in
 
 RUN = F.col("event_info_.run_no")
@@ -218,3 +218,118 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).withColumn(
         "elastic_rate", F.when(F.col("duration_s") > 0, F.col("cut127") / F.col("duration_s"))
     )
+
+
+# ------------------------------------------------------------------ reference SQL
+
+_POT_ROWS = "\n  UNION ALL ".join(
+    f"SELECT event_info_.run_no AS run_no, {p} AS pot_id, track_rp_{p}_.valid AS valid, "
+    f"track_rp_{p}_.x AS x, track_rp_{p}_.y AS y FROM rp_events"
+    for p in ALL_POTS
+)
+
+POT_VALIDITY_RATES_SQL = f"""
+WITH pots AS (
+  {_POT_ROWS}
+)
+SELECT run_no, CAST(pot_id AS INTEGER) AS pot_id, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(*) FILTER (WHERE valid) AS BIGINT) AS valid_true,
+  CAST(count(*) FILTER (WHERE NOT valid) AS BIGINT) AS valid_false,
+  CAST(count(*) FILTER (WHERE valid IS NULL) AS BIGINT) AS valid_null,
+  count(*) FILTER (WHERE valid) / count(*) AS valid_fraction
+FROM pots GROUP BY run_no, pot_id"""
+
+POT_ALIGNMENT_STATS_SQL = f"""
+WITH pots AS (
+  {_POT_ROWS}
+), v AS (
+  SELECT run_no, pot_id, CASE WHEN NOT isnan(x) THEN x END AS x, CASE WHEN NOT isnan(y) THEN y END AS y
+  FROM pots WHERE valid
+)
+SELECT run_no, CAST(pot_id AS INTEGER) AS pot_id, CAST(count(*) AS BIGINT) AS n_valid,
+  CAST(count(x) AS BIGINT) AS n_x, avg(x) AS mean_x, stddev_samp(x) AS std_x,
+  CAST(count(y) AS BIGINT) AS n_y, avg(y) AS mean_y, stddev_samp(y) AS std_y
+FROM v GROUP BY run_no, pot_id"""
+
+_ANY_POT_NULL = " OR ".join(f"track_rp_{p}_ IS NULL" for p in ALL_POTS)
+_ANY_VALID_NULL = " OR ".join(f"(track_rp_{p}_ IS NOT NULL AND track_rp_{p}_.valid IS NULL)" for p in ALL_POTS)
+_ANY_BAD_HIT = " OR ".join(
+    f"coalesce(track_rp_{p}_.valid AND (track_rp_{p}_.x IS NULL OR isnan(track_rp_{p}_.x) "
+    f"OR track_rp_{p}_.y IS NULL OR isnan(track_rp_{p}_.y)), false)"
+    for p in ALL_POTS
+)
+
+EVENT_DEFECT_COUNTS_SQL = f"""
+WITH c AS (
+  SELECT event_info_.run_no AS run_no,
+    count(*) FILTER (WHERE event_info_ IS NULL) AS no_event_info,
+    count(*) FILTER (WHERE event_info_ IS NOT NULL AND event_info_."timestamp" IS NULL) AS no_timestamp,
+    count(*) FILTER (WHERE coalesce(event_info_.daq_error <> 0, false)) AS daq_error,
+    count(*) FILTER (WHERE {_ANY_POT_NULL}) AS pot_missing,
+    count(*) FILTER (WHERE {_ANY_VALID_NULL}) AS valid_null,
+    count(*) FILTER (WHERE {_ANY_BAD_HIT}) AS bad_hit
+  FROM rp_events GROUP BY event_info_.run_no
+)
+""" + "\nUNION ALL\n".join(
+    f"SELECT run_no, '{d}' AS defect, CAST({d} AS BIGINT) AS rows FROM c" for d in DEFECTS
+)
+
+DUPLICATE_EVENT_REPORT_SQL = """
+SELECT event_id, CAST(count(*) AS BIGINT) AS copies, CAST(count(DISTINCT file_id) AS BIGINT) AS files,
+  CAST(count(*) - count(DISTINCT file_id) AS BIGINT) AS same_file_copies, min(event_info_.run_no) AS run_no
+FROM rp_events GROUP BY event_id HAVING count(*) > 1"""
+
+LATE_FILE_REPORT_SQL = """
+WITH f AS (
+  SELECT file_id, min(run_no) AS run_no, min(arrived_at) AS first_arrived_at
+  FROM ntuple_files WHERE arrived_at IS NOT NULL GROUP BY file_id
+), j AS (
+  SELECT f.file_id, f.run_no, r.end_time, f.first_arrived_at,
+    CAST(floor((epoch_us(f.first_arrived_at) - epoch_us(r.end_time)) / 1000000) AS BIGINT) AS lag_seconds
+  FROM f JOIN runs r ON f.run_no = r.run_no
+)
+SELECT * FROM j WHERE lag_seconds > 86400"""
+
+FILE_EVENT_RECONCILIATION_SQL = """
+WITH f AS (
+  SELECT file_id, count(*) AS registrations, min(n_events) AS declared_min, max(n_events) AS declared_max,
+    min(run_no) AS file_run
+  FROM ntuple_files GROUP BY file_id
+), e AS (
+  SELECT file_id, count(*) AS rows, count(DISTINCT event_id) AS distinct_events, min(event_info_.run_no) AS event_run
+  FROM rp_events GROUP BY file_id
+), j AS (
+  SELECT coalesce(f.file_id, e.file_id) AS file_id, coalesce(f.file_run, e.event_run) AS run_no,
+    CAST(coalesce(f.registrations, 0) AS BIGINT) AS registrations, f.declared_min, f.declared_max,
+    CAST(coalesce(e.rows, 0) AS BIGINT) AS rows, CAST(coalesce(e.distinct_events, 0) AS BIGINT) AS distinct_events
+  FROM f FULL OUTER JOIN e ON f.file_id = e.file_id
+)
+SELECT *, CASE WHEN registrations = 0 THEN 'unregistered' WHEN rows = 0 THEN 'empty'
+  WHEN declared_min = declared_max AND declared_min = distinct_events THEN 'ok' ELSE 'mismatch' END AS status
+FROM j"""
+
+RUN_TIME_COVERAGE_SQL = """
+SELECT event_info_.run_no AS run_no, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(*) FILTER (WHERE event_info_."timestamp" IS NULL) AS BIGINT) AS null_time_rows,
+  min(event_info_."timestamp") AS first_time, max(event_info_."timestamp") AS last_time,
+  CAST(count(DISTINCT event_info_."timestamp") AS BIGINT) AS distinct_seconds,
+  max(event_info_."timestamp") - min(event_info_."timestamp") + 1 - count(DISTINCT event_info_."timestamp")
+    AS empty_seconds
+FROM rp_events GROUP BY event_info_.run_no"""
+
+DISTINCT_EVENTS_EXACT_SQL = """
+SELECT event_info_.run_no AS run_no, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(DISTINCT event_id) AS BIGINT) AS distinct_events
+FROM rp_events GROUP BY event_info_.run_no"""
+
+RUN_SUMMARY_SQL = (
+    CUT_FLOW_PER_RUN_SQL.replace("\nSELECT run_no,\n  CAST(count(*) AS BIGINT) AS raw_rows,", ",\nflow AS (SELECT run_no,\n  CAST(count(*) AS BIGINT) AS raw_rows,", 1)
+    + """)
+SELECT r.run_no, r.dataset, r.fill_no,
+  CAST(floor((epoch_us(r.end_time) - epoch_us(r.start_time)) / 1000000) AS BIGINT) AS duration_s,
+  coalesce(f.raw_rows, 0) AS raw_rows, coalesce(f.distilled, 0) AS distilled, coalesce(f.cut127, 0) AS cut127,
+  CASE WHEN floor((epoch_us(r.end_time) - epoch_us(r.start_time)) / 1000000) > 0
+       THEN coalesce(f.cut127, 0) / CAST(floor((epoch_us(r.end_time) - epoch_us(r.start_time)) / 1000000) AS BIGINT)
+  END AS elastic_rate
+FROM runs r LEFT JOIN flow f ON r.run_no = f.run_no"""
+)
