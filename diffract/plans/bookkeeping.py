@@ -22,12 +22,21 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from diffract.config import ALL_POTS
 from diffract.operators.histograms import HISTOGRAM_COLUMNS, fill_by
 from diffract.operators.kinematics import reconstruct
 from diffract.operators.lookup import bounded_broadcast
 from diffract.operators.selection import distill
 from diffract.plans.common import RATE_AXIS, cut1_flag
 from diffract.plans.rates import rate_comparison_table
+from diffract.plans.reference_sql import (
+    FLAGGED_CTE,
+    dense_histogram_sql,
+    distilled_cte,
+    flagged_cte,
+    keyed_histogram_sql,
+    kinematics_cte,
+)
 from diffract.sources.events import EVENT_COLUMNS, EVENT_SCHEMA, events_in, table_in
 from diffract.sources.sinks import fresh_folder, is_committed, list_folders
 
@@ -262,3 +271,58 @@ def merge_run_histograms(spark: SparkSession, tables_dir: str, store: str | None
     return joined.groupBy("dataset", *HISTOGRAM_COLUMNS).agg(
         F.sum("all_events").cast("long").alias("all_events"), F.sum("cut1_events").cast("long").alias("cut1_events")
     )
+
+
+# ------------------------------------------------------------------ reference SQL
+
+CLEAN_EVENTS_CTE = """
+clean AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY file_id) AS rn FROM rp_events
+    WHERE event_info_ IS NOT NULL AND event_info_."timestamp" IS NOT NULL
+      AND event_info_.run_no IN (SELECT run_no FROM runs)
+  ) WHERE rn = 1
+)"""
+
+INGEST_EVENTS_SQL = (
+    "WITH" + CLEAN_EVENTS_CTE + "\nSELECT event_id, file_id, event_info_, trigger_data_, "
+    + ", ".join(f"track_rp_{p}_" for p in ALL_POTS)
+    + " FROM clean"
+)
+
+RATE_COMPARISON_UNIQUE_EVENTS_SQL = (
+    "WITH"
+    + CLEAN_EVENTS_CTE
+    + ","
+    + distilled_cte(source="clean")
+    + ","
+    + kinematics_cte("distilled")
+    + ","
+    + flagged_cte("kin")
+    + ","
+    + dense_histogram_sql('"timestamp"', 10601, 20899.5, 31500.5, "flagged", {"all_events": "true", "cut1_events": "cut1"})
+)
+
+RATE_HISTOGRAM_UPSERT_SQL = (
+    "WITH"
+    + FLAGGED_CTE
+    + ","
+    + keyed_histogram_sql(
+        "flagged", ["run_no"], '"timestamp"', 10601, 20899.5, 31500.5, {"all_events": "true", "cut1_events": "cut1"}
+    )
+    + "\nSELECT * FROM h"
+)
+
+MERGE_RUN_HISTOGRAMS_SQL = (
+    "WITH"
+    + FLAGGED_CTE
+    + ","
+    + keyed_histogram_sql(
+        "flagged", ["run_no"], '"timestamp"', 10601, 20899.5, 31500.5, {"all_events": "true", "cut1_events": "cut1"}
+    )
+    + """
+SELECT r.dataset, h.slot, h.bin, h.low, h.high,
+  CAST(sum(h.all_events) AS BIGINT) AS all_events, CAST(sum(h.cut1_events) AS BIGINT) AS cut1_events
+FROM h LEFT JOIN runs r ON h.run_no = r.run_no
+GROUP BY r.dataset, h.slot, h.bin, h.low, h.high"""
+)

@@ -20,6 +20,7 @@ from diffract.operators.kinematics import OpticsColumns, reconstruct
 from diffract.operators.lookup import bounded_broadcast
 from diffract.operators.selection import distill
 from diffract.plans.analysis import elastic_events
+from diffract.plans.reference_sql import DISTILLED_CTE, FLAGGED_CTE
 from diffract.sources.events import events_in, table_in
 
 # Pot ids of the reconstruction roles of diagonal 45b_56t.
@@ -232,3 +233,169 @@ def event_rate_per_run(spark: SparkSession, tables_dir: str, chunk: int = 4096)
         F.lit(0).cast("long").alias("events"),
     )
     return counted.unionByName(seconds).groupBy("run_no", "second").agg(F.sum("events").alias("events"))
+
+
+# ------------------------------------------------------------------ reference SQL
+
+
+def _per_row_arm(near: str, far: str, pn: str, pf: str, sign: str) -> dict[str, str]:
+    dx = f"({pn}_v_x * {pf}_L_x - {pf}_v_x * {pn}_L_x)"
+    dy = f"({pn}_v_y * {pf}_L_y - {pf}_v_y * {pn}_L_y)"
+    th_x = f"({pn}_v_x * {far}.x - {pf}_v_x * {near}.x) / {dx}"
+    vtx_x = f"({near}.x * {pf}_L_x - {far}.x * {pn}_L_x) / {dx}"
+    th_y = f"({near}.y / {pn}_L_y + {far}.y / {pf}_L_y) / 2e0"
+    vtx_y = f"({near}.y * {pf}_L_y - {far}.y * {pn}_L_y) / {dy}"
+    if sign == "-":
+        th_x, th_y = f"-({th_x})", f"-({th_y})"
+    return {"th_x": th_x, "th_y": th_y, "vtx_x": vtx_x, "vtx_y": vtx_y}
+
+
+_ALL8 = " AND ".join(f"{r}.{a} IS NOT NULL" for r in ("L_2_N", "L_2_F", "R_2_N", "R_2_F") for a in ("x", "y"))
+_SPREAD = ", ".join(
+    f"max(CASE WHEN pot_id = {pot} THEN {f} END) AS {role}_{f}"
+    for role, pot in RECONSTRUCTION_POTS.items()
+    for f in ("v_x", "L_x", "v_y", "L_y")
+)
+_L = _per_row_arm("L_2_N", "L_2_F", "L_2_N", "L_2_F", "-")
+_R = _per_row_arm("R_2_N", "R_2_F", "R_2_N", "R_2_F", "+")
+
+DATASET_KINEMATICS_CTE = (
+    DISTILLED_CTE
+    + f""",
+opt AS (SELECT dataset, {_SPREAD} FROM optics GROUP BY dataset),
+params AS (
+  SELECT r.run_no, r.dataset, d.* EXCLUDE (dataset), o.* EXCLUDE (dataset)
+  FROM runs r LEFT JOIN datasets d ON r.dataset = d.dataset LEFT JOIN opt o ON r.dataset = o.dataset
+),
+dj AS (SELECT e.*, p.* EXCLUDE (run_no) FROM distilled e JOIN params p ON e.run_no = p.run_no),
+darms AS (
+  SELECT *,
+"""
+    + ",\n".join(
+        [f"    CASE WHEN {_ALL8} THEN {e} END AS left_{k}" for k, e in _L.items()]
+        + [f"    CASE WHEN {_ALL8} THEN {e} END AS right_{k}" for k, e in _R.items()]
+    )
+    + """
+  FROM dj
+),
+dkin AS (
+  SELECT *,
+    (left_th_x + right_th_x) / 2e0 AS double_th_x,
+    (left_th_y + right_th_y) / 2e0 AS double_th_y,
+    (left_vtx_x + right_vtx_x) / 2e0 AS double_vtx_x,
+    (left_vtx_y + right_vtx_y) / 2e0 AS double_vtx_y,
+    raw_timestamp - time_origin AS ds_timestamp
+  FROM darms
+),
+dfull AS (
+  SELECT *,
+    sqrt(double_th_x * double_th_x + double_th_y * double_th_y) AS th,
+    atan2(double_th_y, double_th_x) AS phi,
+    beam_momentum * beam_momentum * double_th_x * double_th_x
+      + beam_momentum * beam_momentum * double_th_y * double_th_y AS t
+  FROM dkin
+)"""
+)
+
+RECONSTRUCT_WITH_DATASET_OPTICS_SQL = (
+    "WITH"
+    + DATASET_KINEMATICS_CTE
+    + """
+SELECT event_id, run_no, dataset, ds_timestamp AS "timestamp", double_th_x, double_th_y, double_vtx_x,
+  double_vtx_y, th, phi, t
+FROM dfull"""
+)
+
+_QUANTITY_CASES = {
+    "right.th_x": "right_th_x",
+    "left.th_x": "left_th_x",
+    "right.th_y": "right_th_y",
+    "left.th_y": "left_th_y",
+    "double.th_x": "double_th_x",
+    "right.vtx_x - left.vtx_x": "(right_vtx_x - left_vtx_x)",
+}
+
+
+def _case(name: str) -> str:
+    return "CASE " + " ".join(f"WHEN {name} = '{k}' THEN {v}" for k, v in _QUANTITY_CASES.items()) + " END"
+
+
+RATE_COMPARISON_PER_DATASET_SQL = (
+    "WITH"
+    + DATASET_KINEMATICS_CTE
+    + f""",
+c1 AS (SELECT * FROM cut_params WHERE cut_id = 1),
+flagged AS (
+  SELECT f.dataset, f.ds_timestamp AS v,
+    f.timestamp_max - f.timestamp_min + 1 AS bins,
+    CAST(f.timestamp_min AS DOUBLE) - 5e-1 AS lo, CAST(f.timestamp_max AS DOUBLE) + 5e-1 AS hi,
+    coalesce(NOT isnan(c.a * {_case("c.qa")} + c.b * {_case("c.qb")} + c.c)
+      AND abs(c.a * {_case("c.qa")} + c.b * {_case("c.qb")} + c.c) <= 4e0 * c.si, false) AS pass1
+  FROM dfull f LEFT JOIN c1 c ON f.dataset = c.dataset
+),
+binned AS (
+  SELECT dataset, CASE WHEN v IS NULL OR isnan(CAST(v AS DOUBLE)) THEN bins + 1
+    WHEN CAST(v AS DOUBLE) < lo THEN -1 WHEN CAST(v AS DOUBLE) >= hi THEN bins
+    ELSE least(CAST(floor(bins * (CAST(v AS DOUBLE) - lo) / (hi - lo)) AS BIGINT), bins - 1) END AS bin, pass1
+  FROM flagged
+),
+counted AS (
+  SELECT dataset, bin, CAST(count(*) AS BIGINT) AS all_events,
+    CAST(count(*) FILTER (WHERE pass1) AS BIGINT) AS cut1_events
+  FROM binned GROUP BY dataset, bin
+),
+axes AS (
+  SELECT dataset, timestamp_max - timestamp_min + 1 AS bins,
+    CAST(timestamp_min AS DOUBLE) - 5e-1 AS lo, CAST(timestamp_max AS DOUBLE) + 5e-1 AS hi
+  FROM datasets WHERE dataset IN (SELECT dataset FROM counted)
+),
+slots AS (SELECT a.*, CAST(s.range AS BIGINT) AS bin FROM axes a, range(-1, 100000000) s WHERE s.range <= a.bins + 1)
+SELECT s.dataset,
+  CASE WHEN s.bin = -1 THEN 'underflow' WHEN s.bin = s.bins THEN 'overflow'
+       WHEN s.bin = s.bins + 1 THEN 'missing' ELSE 'bin' END AS slot,
+  s.bin,
+  CASE WHEN s.bin >= 0 AND s.bin < s.bins THEN s.lo + s.bin * ((s.hi - s.lo) / s.bins) END AS low,
+  CASE WHEN s.bin >= 0 AND s.bin < s.bins THEN s.lo + (s.bin + 1) * ((s.hi - s.lo) / s.bins) END AS high,
+  coalesce(c.all_events, 0) AS all_events, coalesce(c.cut1_events, 0) AS cut1_events
+FROM slots s LEFT JOIN counted c ON s.dataset = c.dataset AND s.bin = c.bin"""
+)
+
+OPTICS_CHECK_SQL = """
+WITH pairs AS (
+  SELECT * FROM (VALUES (20, 24, 'L'), (21, 25, 'L'), (120, 124, 'R'), (121, 125, 'R')) p(near_pot, far_pot, arm)
+), ds AS (SELECT DISTINCT dataset FROM optics),
+w AS (
+  SELECT ds.dataset, p.near_pot, p.far_pot, p.arm,
+    n.v_x AS nvx, n.L_x AS nlx, n.v_y AS nvy, n.L_y AS nly, f.v_x AS fvx, f.L_x AS flx, f.v_y AS fvy, f.L_y AS fly
+  FROM ds CROSS JOIN pairs p
+  LEFT JOIN optics n ON n.dataset = ds.dataset AND n.pot_id = p.near_pot
+  LEFT JOIN optics f ON f.dataset = ds.dataset AND f.pot_id = p.far_pot
+)
+SELECT dataset, CAST(near_pot AS INTEGER) AS near_pot, CAST(far_pot AS INTEGER) AS far_pot, arm,
+  nvx * flx - fvx * nlx AS d_x, nvy * fly - fvy * nly AS d_y,
+  coalesce(nvx * flx - fvx * nlx IS NOT NULL AND nvy * fly - fvy * nly IS NOT NULL
+    AND abs(nvx * flx - fvx * nlx) > 0 AND abs(nvy * fly - fvy * nly) > 0 AND nly <> 0 AND fly <> 0, false) AS usable
+FROM w"""
+
+VERTEX_DRIFT_SQL = (
+    "WITH"
+    + FLAGGED_CTE
+    + """
+SELECT run_no, CAST(floor(raw_timestamp / 600) * 600 AS BIGINT) AS block, CAST(count(*) AS BIGINT) AS n,
+  avg(CASE WHEN NOT isnan(double_vtx_x) THEN double_vtx_x END) AS mean_vtx_x,
+  avg(CASE WHEN NOT isnan(double_vtx_y) THEN double_vtx_y END) AS mean_vtx_y
+FROM flagged WHERE cut1 AND cut2 AND cut7 AND raw_timestamp IS NOT NULL
+GROUP BY run_no, floor(raw_timestamp / 600)"""
+)
+
+EVENT_RATE_PER_RUN_SQL = (
+    "WITH"
+    + DISTILLED_CTE
+    + """,
+c AS (SELECT run_no, "timestamp" AS second, count(*) AS n FROM distilled WHERE "timestamp" IS NOT NULL
+      GROUP BY run_no, "timestamp"),
+spans AS (SELECT run_no, min(second) AS first, max(second) AS last FROM c GROUP BY run_no),
+seconds AS (SELECT s.run_no, CAST(g.range AS BIGINT) AS second FROM spans s, range(s.first, s.last + 1) g)
+SELECT s.run_no, s.second, CAST(coalesce(c.n, 0) AS BIGINT) AS events
+FROM seconds s LEFT JOIN c ON s.run_no IS NOT DISTINCT FROM c.run_no AND s.second = c.second"""
+)

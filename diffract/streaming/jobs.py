@@ -26,6 +26,10 @@ from diffract.operators.selection import distill, distilled_condition, select_di
 from diffract.plans.common import RATE_AXIS, cut1_flag
 from diffract.plans.cut_studies import cut_flow_aggregates
 from diffract.plans.monitoring import pot_rows
+from diffract.plans.cut_studies import CUT_FLOW_PER_RUN_SQL
+from diffract.plans.monitoring import POT_VALIDITY_RATES_SQL
+from diffract.plans.rates import RATE_COMPARISON_SQL
+from diffract.plans.reference_sql import FLAGGED_CTE
 from diffract.sources.events import EVENT_SCHEMA, table_path
 from diffract.sources.sinks import fresh_folder, is_committed, is_folder
 
@@ -185,3 +189,21 @@ def windowed_rate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_to_end(
         spark, table_path(tables_dir, "rp_events"), minute_rate_counts, fresh_folder(spark, "windowed_rate_stream")
     )
+
+
+# ------------------------------------------------------------------ reference SQL
+# Once every file is processed, the streams equal their batch counterparts.
+
+RATE_COMPARISON_STREAM_SQL = RATE_COMPARISON_SQL
+POT_VALIDITY_STREAM_SQL = POT_VALIDITY_RATES_SQL
+CUT_FLOW_STREAM_SQL = CUT_FLOW_PER_RUN_SQL
+
+WINDOWED_RATE_STREAM_SQL = (
+    "WITH"
+    + FLAGGED_CTE
+    + """
+SELECT run_no, make_timestamp(CAST(floor(raw_timestamp / 60) * 60 AS BIGINT) * 1000000) AS window_start,
+  CAST(count(*) AS BIGINT) AS events, CAST(count(*) FILTER (WHERE cut1) AS BIGINT) AS cut1_events
+FROM flagged WHERE raw_timestamp IS NOT NULL
+GROUP BY run_no, floor(raw_timestamp / 60)"""
+)
