@@ -16,7 +16,9 @@ from diffract.operators.lookup import bounded_broadcast
 from diffract.plans.cut_studies import CUT_FLOW_PER_RUN_SQL, cut_flow_table
 from diffract.sources.events import events_in, table_in
 
-RUN = F.col("event_info_.run_no")
+def _run() -> Column:
+    """Run number of a raw event row (NULL when the event info is missing)."""
+    return F.col("event_info_.run_no")
 
 
 def pot_rows(events: DataFrame, fields: tuple[str, ...] = ("valid",), pots: tuple[int, ...] = ALL_POTS) -> DataFrame:
@@ -30,7 +32,7 @@ def pot_rows(events: DataFrame, fields: tuple[str, ...] = ("valid",), pots: tupl
             for p in pots
         ]
     )
-    return events.select(RUN.alias("run_no"), F.inline(arr))
+    return events.select(_run().alias("run_no"), F.inline(arr))
 
 
 def pot_validity_table(events: DataFrame) -> DataFrame:
@@ -97,7 +99,7 @@ def defect_flags() -> dict[str, Column]:
 def event_defect_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run, raw rows with each kind of defect; all six defects listed."""
     flags = defect_flags()
-    counts = events_in(spark, tables_dir).groupBy(RUN.alias("run_no")).agg(
+    counts = events_in(spark, tables_dir).groupBy(_run().alias("run_no")).agg(
         *[F.count_if(F.coalesce(flags[d], F.lit(False))).alias(d) for d in DEFECTS]
     )
     arr = F.array(*[F.struct(F.lit(d).alias("defect"), F.col(d).alias("rows")) for d in DEFECTS])
@@ -107,7 +109,7 @@ def event_defect_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events stored more than once: copies, files holding them, copies within a file."""
     per_file = events_in(spark, tables_dir).groupBy("event_id", "file_id").agg(
-        F.count(F.lit(1)).alias("n"), F.min(RUN).alias("run_no")
+        F.count(F.lit(1)).alias("n"), F.min(_run()).alias("run_no")
     )
     per_event = per_file.groupBy("event_id").agg(
         F.sum("n").alias("copies"), F.count(F.lit(1)).alias("files"), F.min("run_no").alias("run_no")
@@ -140,7 +142,7 @@ def file_event_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame
         F.min("run_no").alias("file_run"),
     )
     per_event = events_in(spark, tables_dir).groupBy("file_id", "event_id").agg(
-        F.count(F.lit(1)).alias("n"), F.min(RUN).alias("run_no")
+        F.count(F.lit(1)).alias("n"), F.min(_run()).alias("run_no")
     )
     found = per_event.groupBy("file_id").agg(
         F.sum("n").alias("rows"), F.count("event_id").alias("distinct_events"), F.min("run_no").alias("event_run")
@@ -169,7 +171,7 @@ def file_event_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def distinct_events_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Per run, exact rows and an approximate distinct event count (HyperLogLog++)."""
-    return events_in(spark, tables_dir).groupBy(RUN.alias("run_no")).agg(
+    return events_in(spark, tables_dir).groupBy(_run().alias("run_no")).agg(
         F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("event_id", rsd).alias("distinct_events")
     )
 
@@ -177,7 +179,7 @@ def distinct_events_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.
 def run_time_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run, the span of raw event times and how many of its seconds hold events."""
     ts = F.col("event_info_.timestamp")
-    per_second = events_in(spark, tables_dir).groupBy(RUN.alias("run_no"), ts.alias("ts")).agg(
+    per_second = events_in(spark, tables_dir).groupBy(_run().alias("run_no"), ts.alias("ts")).agg(
         F.count(F.lit(1)).alias("n")
     )
     per_run = per_second.groupBy("run_no").agg(

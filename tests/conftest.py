@@ -111,3 +111,47 @@ def compare_with_sql(spark_df, tables_dir: str, sql: str, rel: float = 1e-12):
     want, columns = rows_of_duck(con, sql)
     assert list(spark_df.columns) == list(columns), f"{spark_df.columns} != {columns}"
     assert_same_rows(rows_of_spark(spark_df), want, rel)
+
+
+def track(valid=True, x=0.0, y=0.0, chi2ndf=1.0):
+    """A pot track struct value."""
+    return {"valid": valid, "x": x, "y": y, "chi2ndf": chi2ndf}
+
+
+def event_row(event_id, file_id=1, run_no=10401, timestamp=1444880900, pots=None, event_info=True, daq_error=0):
+    """One event row in the declared schema; pots maps pot id -> track dict or None.
+
+    Pots not given are invalid tracks at the origin.
+    """
+    from diffract.config import ALL_POTS, pot_column
+
+    pots = pots or {}
+    row = {
+        "event_id": event_id,
+        "file_id": file_id,
+        "event_info_": (
+            {"run_no": run_no, "event_no": event_id, "timestamp": timestamp, "daq_error": daq_error}
+            if event_info
+            else None
+        ),
+        "trigger_data_": {"bunch_num": 1, "event_num": event_id, "input_status_bits": 0},
+    }
+    for p in ALL_POTS:
+        row[pot_column(p)] = pots.get(p, track(False)) if p in pots else track(False)
+    return row
+
+
+def events_frame(spark, rows):
+    from diffract.sources.events import EVENT_SCHEMA
+
+    ordered = [tuple(r[f.name] for f in EVENT_SCHEMA.fields) for r in rows]
+    return spark.createDataFrame(ordered, EVENT_SCHEMA)
+
+
+def write_tables(spark, folder, events_rows, extra: dict | None = None, source_dir: str | None = None):
+    """Write a table folder: the given events plus the bookkeeping tables of ``source_dir``."""
+    events_frame(spark, events_rows).coalesce(1).write.parquet(f"{folder}/rp_events.parquet")
+    if source_dir:
+        for name in ("ntuple_files", "runs", "datasets", "optics", "cut_params"):
+            spark.read.parquet(f"{source_dir}/{name}.parquet").coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    return folder
