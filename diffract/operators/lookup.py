@@ -2,9 +2,13 @@
 
 The bookkeeping tables (runs, datasets, optics, cut parameters) hold a few
 rows per run, however many events there are.  They are broadcast only after
-their size is checked: a cheap count of at most ``max_rows + 1`` rows of the
-small side.  Above the bound the hint is left off and Spark picks a
-shuffle join, so a larger table never reaches every executor whole.
+their size is checked against a bound: the optimizer's size estimate of the
+small side (from file sizes and the columns read, the same figure Spark's own
+broadcast threshold uses; no job is run).  Above the bound, or when no
+estimate is available, the hint is left off and Spark decides -- with
+adaptive execution it still broadcasts a side whose shuffled size turns out
+small, and otherwise keeps a shuffle join, so a large table never reaches
+every executor whole.
 """
 
 from __future__ import annotations
@@ -12,15 +16,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if it has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` in bytes, if it has one."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``df`` with a broadcast hint if its estimated size is at most ``max_bytes``."""
+    size = estimated_bytes(df)
+    return F.broadcast(df) if size is not None and size <= max_bytes else df
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Join an event table with a small lookup table, broadcasting it if small."""
-    return big.join(bounded_broadcast(small, max_rows), on, how)
+    return big.join(bounded_broadcast(small, max_bytes), on, how)

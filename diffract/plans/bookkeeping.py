@@ -182,7 +182,7 @@ def process_next_files(
     batch.write.parquet(f"{target}/files")
     batch = spark.read.schema(LEDGER_SCHEMA).parquet(f"{target}/files")
     n = batch.count()
-    new_rows = events.join(bounded_broadcast(batch.select("file_id"), max_files), "file_id", "left_semi")
+    new_rows = events.join(bounded_broadcast(batch.select("file_id")), "file_id", "left_semi")
     counts = rate_comparison_table(new_rows)
     if versions:
         previous = spark.read.parquet(f"{versions[-1][1]}/histogram")

@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, rows_of_spark
+from support import assert_same_rows, rows_of_spark
 from diffract.plans.bookkeeping import (
     arrival_order,
     clean_events,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from conftest import event_row, events_frame, track
+from support import event_row, events_frame, track
 from diffract.config import DEFAULT_OPTICS, DIAGONALS
 from diffract.operators.kinematics import determinants, reconstruct, single_arm
 from diffract.operators.selection import distill

@@ -7,7 +7,7 @@ import itertools
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import event_row, events_frame, track
+from support import event_row, events_frame, track
 from diffract.config import DIAGONALS
 from diffract.operators.selection import distill, distill_diagonals, select_diagonal
 from diffract.sources.events import EVENT_SCHEMA, scan_events
