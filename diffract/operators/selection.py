@@ -147,15 +147,20 @@ def distill_diagonals(
     """Distill several diagonals in one pass, with a ``diagonal`` column.
 
     Each event row yields one row per diagonal that keeps it (a row may be
-    kept by several), built by ``inline`` of an array of per-diagonal
-    structs: one scan and one narrow stage however many diagonals.
+    kept by several), built by exploding an array of per-diagonal structs:
+    one scan and one narrow stage however many diagonals.  The role columns
+    carry ``valid``, ``x`` and ``y`` only.
     """
     candidates = []
     for name in diagonals:
         pots = diagonal_pots(name)
         source = {role: pot_column(pot) for role, pot in pots.items()}
         _check_columns(df, source.values())
-        roles = {role: F.col(src) for role, src in source.items()}
+        # Only the fields the analysis reads, so the scan prunes the rest.
+        roles = {
+            role: F.struct(*[F.col(f"{src}.{f}").alias(f) for f in ("valid", "x", "y")])
+            for role, src in source.items()
+        }
         left = sum_valid([roles["L_1_F"], roles["L_2_N"], roles["L_2_F"]])
         right = sum_valid([roles["R_1_F"], roles["R_2_N"], roles["R_2_F"]])
         both = None

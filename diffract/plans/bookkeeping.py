@@ -1,12 +1,14 @@
 """Stored tables kept up to date: the clean event table, incremental and per-run histograms.
 
-Each job writes new, complete tables next to the old ones and treats a table
-as committed only once Spark has written its ``_SUCCESS`` marker, so a job
-interrupted at any point leaves the previously committed state intact, and
-a rerun resumes from it.  Nothing is deleted.
+Each job either writes new, complete tables next to the old ones and treats
+a table as committed only once Spark has written its ``_SUCCESS`` marker, or
+replaces whole partitions with idempotent results, so a job interrupted at
+any point is completed by running it again.  Nothing is removed beyond the
+partitions being replaced.
 
 * :func:`ingest` -- validate raw rows, quarantine the bad ones with a reason,
-  keep one row per event and upsert by ``event_id`` into a versioned table.
+  keep one row per event and upsert by ``event_id`` into a table partitioned
+  by run, replacing only the runs a load touches.
 * :func:`process_next_files` -- fold the next ntuple files, in order of
   arrival, into a stored rate histogram; the processed-file ledger and the
   histogram are committed together.
@@ -21,6 +23,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from diffract.config import ALL_POTS
 from diffract.operators.histograms import HISTOGRAM_COLUMNS, fill_by
@@ -38,7 +41,7 @@ from diffract.plans.reference_sql import (
     kinematics_cte,
 )
 from diffract.sources.events import EVENT_COLUMNS, EVENT_SCHEMA, events_in, table_in
-from diffract.sources.sinks import fresh_folder, is_committed, list_folders
+from diffract.sources.sinks import fresh_folder, is_committed, list_folders, path_exists
 
 # ---------------------------------------------------------------- versions
 
@@ -94,38 +97,85 @@ def one_row_per_event(rows: DataFrame) -> DataFrame:
     return kept.select("event_id", *[F.col(f"row.{c}").alias(c) for c in rest])
 
 
+def _replace_partitions(spark: SparkSession, rows: DataFrame, table: str, staging: str) -> None:
+    """Replace the ``run_no`` partitions of ``table`` present in ``rows``.
+
+    The rows are first written to a staging table, then copied over with a
+    dynamic partition overwrite, so the job never overwrites what it reads.
+    Other runs' partitions are left untouched.
+    """
+    rows.repartition("run_no").write.partitionBy("run_no").parquet(staging)
+    (
+        spark.read.parquet(staging)
+        .repartition("run_no")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run_no")
+        .parquet(table)
+    )
+
+
+def _stored(spark: SparkSession, table: str, schema, runs: list) -> DataFrame | None:
+    """Rows of the given runs of a run-partitioned table, or None if it does not exist."""
+    if not path_exists(spark, table):
+        return None
+    stored = spark.read.schema(schema).parquet(table)
+    known = [r for r in runs if r is not None]
+    cond = F.col("run_no").isin(known) if known else F.lit(False)
+    if None in runs:
+        cond = cond | F.col("run_no").isNull()
+    return stored.where(cond)
+
+
+CLEAN_SCHEMA = StructType(EVENT_SCHEMA.fields + [StructField("run_no", IntegerType())])
+QUARANTINE_SCHEMA = StructType(
+    EVENT_SCHEMA.fields + [StructField("reason", StringType()), StructField("run_no", IntegerType())]
+)
+
+
 def ingest(spark: SparkSession, events: DataFrame, runs: DataFrame, store: str) -> tuple[DataFrame, DataFrame]:
     """Load raw rows into the clean event table at ``store`` and quarantine bad rows.
 
-    Upsert: the new version is the old clean table plus the new good rows,
-    reduced to one row per event by the same rule, so loading the same rows
-    again, or loads in any order, give the same table.  Returns the clean and
-    quarantine tables of the new version.
+    The clean table is partitioned by run.  Upsert: for each run the load
+    touches, the stored rows and the new good rows are reduced to one row per
+    event by the same rule, and only those runs' partitions are replaced, so
+    a load costs in proportion to the runs it touches, and loading the same
+    rows again, or loads in any order, give the same table.  Bad rows go to a
+    quarantine table, also per run and without repeats.  Returns the clean
+    and quarantine tables.
     """
     good, bad = split_bad_rows(events, runs)
-    versions = _versions(spark, store, "clean")
-    number = versions[-1][0] + 1 if versions else 1
-    if versions:
-        previous = versions[-1][1]
-        old_clean = spark.read.schema(EVENT_SCHEMA).parquet(f"{previous}/clean")
-        old_bad = spark.read.parquet(f"{previous}/quarantine")
-        good = old_clean.unionByName(good)
-        bad = old_bad.unionByName(bad)
-    target = _new_version(store, number)
-    bad.distinct().write.parquet(f"{target}/quarantine")
-    one_row_per_event(good).write.parquet(f"{target}/clean")
-    return (
-        spark.read.schema(EVENT_SCHEMA).parquet(f"{target}/clean"),
-        spark.read.parquet(f"{target}/quarantine"),
-    )
+    good = good.withColumn("run_no", F.col("event_info_.run_no"))
+    bad = bad.withColumn("run_no", F.col("event_info_.run_no"))
+    clean_path, bad_path = f"{store}/clean", f"{store}/quarantine"
+    # The run lists are bounded by the number of runs, not by the events.
+    touched = [r.run_no for r in good.select("run_no").distinct().collect()]
+    touched_bad = [r.run_no for r in bad.select("run_no").distinct().collect()]
+    stage = f"{store}/staging-{uuid.uuid4().hex[:12]}"
+    if touched:
+        old = _stored(spark, clean_path, CLEAN_SCHEMA, touched)
+        rows = good if old is None else old.unionByName(good)
+        merged = one_row_per_event(rows.drop("run_no")).withColumn("run_no", F.col("event_info_.run_no"))
+        _replace_partitions(spark, merged, clean_path, f"{stage}/clean")
+    if touched_bad:
+        old_bad = _stored(spark, bad_path, QUARANTINE_SCHEMA, touched_bad)
+        all_bad = bad if old_bad is None else old_bad.unionByName(bad)
+        _replace_partitions(spark, all_bad.distinct(), bad_path, f"{stage}/quarantine")
+    return clean_events(spark, store), quarantine(spark, store)
 
 
 def clean_events(spark: SparkSession, store: str) -> DataFrame:
-    """The latest committed clean event table of ``store``."""
-    versions = _versions(spark, store, "clean")
-    if not versions:
-        raise FileNotFoundError(f"no committed clean table in {store}")
-    return spark.read.schema(EVENT_SCHEMA).parquet(f"{versions[-1][1]}/clean")
+    """The clean event table of ``store`` (one row per event)."""
+    if not path_exists(spark, f"{store}/clean"):
+        return spark.createDataFrame([], EVENT_SCHEMA)
+    return spark.read.schema(CLEAN_SCHEMA).parquet(f"{store}/clean").select(*EVENT_COLUMNS)
+
+
+def quarantine(spark: SparkSession, store: str) -> DataFrame:
+    """Quarantined rows of ``store`` with the reason they were rejected."""
+    if not path_exists(spark, f"{store}/quarantine"):
+        return spark.createDataFrame([], StructType(QUARANTINE_SCHEMA.fields[:-1]))
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{store}/quarantine").select(*EVENT_COLUMNS, "reason")
 
 
 def ingest_events(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
@@ -181,8 +231,11 @@ def process_next_files(
     target = _new_version(state, number)
     batch.write.parquet(f"{target}/files")
     batch = spark.read.schema(LEDGER_SCHEMA).parquet(f"{target}/files")
-    n = batch.count()
-    new_rows = events.join(bounded_broadcast(batch.select("file_id")), "file_id", "left_semi")
+    # At most max_files ids: as a literal IN list the filter reaches the
+    # Parquet reader, which skips row groups (and partitions) of other files.
+    file_ids = [r.file_id for r in batch.select("file_id").collect()]
+    n = len(file_ids)
+    new_rows = events.where(F.col("file_id").isin(file_ids))
     counts = rate_comparison_table(new_rows)
     if versions:
         previous = spark.read.parquet(f"{versions[-1][1]}/histogram")

@@ -29,15 +29,18 @@ def test_ingest_twice_and_in_any_order_gives_the_same_table(spark, odd):
     once = scratch()
     clean, bad = ingest(spark, events, runs, once)
     first = rows_of_spark(clean)
-    ingest(spark, events, runs, once)
+    reasons = {r.reason for r in bad.select("reason").distinct().collect()}
+    assert reasons <= {"no_event_info", "no_timestamp", "unknown_run"} and reasons
+    assert clean.groupBy("event_id").count().where(F.col("count") > 1).count() == 0
+    quarantined = bad.count()
+    # A load replaces the partitions it touches: tables are read again after it.
+    _, bad_again = ingest(spark, events, runs, once)
     assert_same_rows(rows_of_spark(clean_events(spark, once)), first)
+    assert bad_again.count() == quarantined
     split = scratch()
     ingest(spark, events.where(F.col("file_id") % 2 == 1), runs, split)
     ingest(spark, events.where(F.col("file_id") % 2 == 0), runs, split)
     assert_same_rows(rows_of_spark(clean_events(spark, split)), first)
-    assert clean.groupBy("event_id").count().where(F.col("count") > 1).count() == 0
-    reasons = {r.reason for r in bad.select("reason").distinct().collect()}
-    assert reasons <= {"no_event_info", "no_timestamp", "unknown_run"} and reasons
 
 
 def test_incremental_steps_with_restarts_equal_one_pass(spark, odd):
