@@ -96,12 +96,21 @@ def fill_by(
     key_names = rows.columns[: len(key_cols)]
     sums = [F.sum(n).alias(n) for n in names]
     if known_groups is not None:
-        skeleton = None
-        for group in known_groups:
-            sk = _skeleton(df.sparkSession, axis, names).select(
-                *[F.lit(v).cast(rows.schema[k].dataType).alias(k) for k, v in zip(key_names, group)], "bin", *names
+        groups = F.array(
+            *[
+                F.struct(*[F.lit(v).cast(rows.schema[k].dataType).alias(k) for k, v in zip(key_names, group)])
+                for group in known_groups
+            ]
+        )
+        skeleton = (
+            df.sparkSession.range(1)
+            .select(F.inline(groups))
+            .select(
+                *key_names,
+                F.explode(F.sequence(F.lit(-1).cast("long"), F.lit(axis.bins + 1).cast("long"))).alias("bin"),
+                *[F.lit(0).cast("long").alias(n) for n in names],
             )
-            skeleton = sk if skeleton is None else skeleton.unionByName(sk)
+        )
         dense = rows.unionByName(skeleton).groupBy(*key_names, "bin").agg(*sums)
         return _finish(dense, axis, key_names, names)
     counted = rows.groupBy(*key_names, "bin").agg(*sums)
@@ -140,36 +149,47 @@ class Series:
 def fill_set(df: DataFrame, key_names: Sequence[str], series: Sequence[Series], count_name: str = "entries") -> DataFrame:
     """Fill several labelled histograms, each with its own axis, in one pass.
 
-    Every input row emits one (key, slot) entry per series whose selection
-    holds (``inline`` of an array of structs), then one ``groupBy`` counts
-    them all.  Series with different axes stay in long form.
+    Every input row emits one (key, value) entry per series whose selection
+    holds (an array of structs, filtered, then ``inline``), and one
+    ``groupBy`` on (key, slot) counts them all.  When the series share one
+    axis the slot is computed once after the explode.  The empty skeletons
+    of all series come from one small generated table.  Series with
+    different axes stay in long form.
     """
     if not series:
         raise ValueError("no series to fill")
     spark = df.sparkSession
-    entry_type_cols = []
+    shared = len({s.axis for s in series}) == 1
+    entry_cols = []
     for s in series:
         sel = F.lit(True) if s.selection is None else F.coalesce(s.selection, F.lit(False))
-        entry_type_cols.append(
+        measured = s.value.cast("double") if shared else s.axis.bin_of(s.value).cast("double")
+        entry_cols.append(
             F.struct(
                 *[F.lit(v).alias(k) for k, v in zip(key_names, s.key)],
-                s.axis.bin_of(s.value).alias("bin"),
+                measured.alias("measured"),
                 sel.alias("keep"),
             )
         )
-    entries = (
-        df.select(F.inline(F.array(*entry_type_cols)))
-        .where(F.col("keep"))
-        .select(*key_names, "bin", F.lit(1).cast("long").alias(count_name))
+    selected = F.filter(F.array(*entry_cols), lambda e: e.getField("keep"))
+    exploded = df.select(F.inline(selected))
+    bin_col = series[0].axis.bin_of(F.col("measured")) if shared else F.col("measured").cast("long")
+    entries = exploded.select(*key_names, bin_col.alias("bin"), F.lit(1).cast("long").alias(count_name))
+    keys = F.array(
+        *[
+            F.struct(*[F.lit(v).alias(k) for k, v in zip(key_names, s.key)], F.lit(s.axis.bins).alias("nb"))
+            for s in series
+        ]
     )
-    skeletons = None
-    for s in series:
-        sk = spark.range(-1, s.axis.bins + 2, numPartitions=1).select(
-            *[F.lit(v).alias(k) for k, v in zip(key_names, s.key)],
-            F.col("id").alias("bin"),
+    skeletons = (
+        spark.range(1)
+        .select(F.inline(keys))
+        .select(
+            *key_names,
+            F.explode(F.sequence(F.lit(-1).cast("long"), (F.col("nb") + 1).cast("long"))).alias("bin"),
             F.lit(0).cast("long").alias(count_name),
         )
-        skeletons = sk if skeletons is None else skeletons.unionByName(sk)
+    )
     agg = entries.unionByName(skeletons).groupBy(*key_names, "bin").agg(F.sum(count_name).alias(count_name))
     return _edges_by_series(agg, key_names, series, count_name)
 

@@ -102,12 +102,14 @@ def _replace_partitions(spark: SparkSession, rows: DataFrame, table: str, stagin
 
     The rows are first written to a staging table, then copied over with a
     dynamic partition overwrite, so the job never overwrites what it reads.
-    Other runs' partitions are left untouched.
+    Other runs' partitions are left untouched.  The ``rebalance`` hint groups
+    rows by run for the write but lets adaptive execution split a run that
+    holds a large share of the rows over several tasks (and files).
     """
-    rows.repartition("run_no").write.partitionBy("run_no").parquet(staging)
+    rows.hint("rebalance", "run_no").write.partitionBy("run_no").parquet(staging)
     (
         spark.read.parquet(staging)
-        .repartition("run_no")
+        .hint("rebalance", "run_no")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_no")
@@ -127,6 +129,10 @@ def _stored(spark: SparkSession, table: str, schema, runs: list) -> DataFrame |
     return stored.where(cond)
 
 
+def _one_row_per_event_by_run(rows: DataFrame) -> DataFrame:
+    return one_row_per_event(rows.drop("run_no")).withColumn("run_no", F.col("event_info_.run_no"))
+
+
 CLEAN_SCHEMA = StructType(EVENT_SCHEMA.fields + [StructField("run_no", IntegerType())])
 QUARANTINE_SCHEMA = StructType(
     EVENT_SCHEMA.fields + [StructField("reason", StringType()), StructField("run_no", IntegerType())]
@@ -147,20 +153,20 @@ def ingest(spark: SparkSession, events: DataFrame, runs: DataFrame, store: str)
     good, bad = split_bad_rows(events, runs)
     good = good.withColumn("run_no", F.col("event_info_.run_no"))
     bad = bad.withColumn("run_no", F.col("event_info_.run_no"))
-    clean_path, bad_path = f"{store}/clean", f"{store}/quarantine"
-    # The run lists are bounded by the number of runs, not by the events.
-    touched = [r.run_no for r in good.select("run_no").distinct().collect()]
-    touched_bad = [r.run_no for r in bad.select("run_no").distinct().collect()]
     stage = f"{store}/staging-{uuid.uuid4().hex[:12]}"
-    if touched:
-        old = _stored(spark, clean_path, CLEAN_SCHEMA, touched)
-        rows = good if old is None else old.unionByName(good)
-        merged = one_row_per_event(rows.drop("run_no")).withColumn("run_no", F.col("event_info_.run_no"))
-        _replace_partitions(spark, merged, clean_path, f"{stage}/clean")
-    if touched_bad:
-        old_bad = _stored(spark, bad_path, QUARANTINE_SCHEMA, touched_bad)
-        all_bad = bad if old_bad is None else old_bad.unionByName(bad)
-        _replace_partitions(spark, all_bad.distinct(), bad_path, f"{stage}/quarantine")
+    for rows, table, schema, reduce in (
+        (good, f"{store}/clean", CLEAN_SCHEMA, _one_row_per_event_by_run),
+        (bad, f"{store}/quarantine", QUARANTINE_SCHEMA, DataFrame.distinct),
+    ):
+        if not path_exists(spark, table):
+            # First load: nothing stored to merge with, write the table directly.
+            reduce(rows).hint("rebalance", "run_no").write.partitionBy("run_no").parquet(table)
+            continue
+        # The run list is bounded by the number of runs, not by the events.
+        touched = [r.run_no for r in rows.select("run_no").distinct().collect()]
+        if touched:
+            merged = reduce(_stored(spark, table, schema, touched).unionByName(rows))
+            _replace_partitions(spark, merged, table, f"{stage}/{table.rsplit('/', 1)[1]}")
     return clean_events(spark, store), quarantine(spark, store)
 
 
@@ -295,7 +301,7 @@ def upsert_run_histograms(events: DataFrame, store: str) -> None:
     """
     (
         run_histograms(events)
-        .repartition("run_no")
+        .hint("rebalance", "run_no")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_no")
