@@ -224,6 +224,24 @@ def _edges_by_series(df: DataFrame, key_names: Sequence[str], series: Sequence[S
     )
 
 
+def histogram_shifted(
+    df: DataFrame, value: Column, shift: float, bins: int, low: float, high: float
+) -> DataFrame:
+    """Counts of ``value - shift`` on its own axis (whose width need not be whole)."""
+    return fill(df, value - F.lit(shift), Axis(bins, low, high))
+
+
+def histogram_set(df: DataFrame, specs: Mapping[str, Series], label: str = "label") -> DataFrame:
+    """Several labelled histograms -- own value, axis and selection each -- in one pass."""
+    keyed = [Series((name,), s.value, s.axis, s.selection) for name, s in specs.items()]
+    return fill_set(df, [label], keyed)
+
+
+def count_events(df: DataFrame) -> DataFrame:
+    """One row with the number of rows."""
+    return df.agg(F.count(F.lit(1)).alias("events"))
+
+
 def event_rate(df: DataFrame, time: Column, first: int, last: int, counts: Mapping[str, Column | None] | None = None) -> DataFrame:
     """Events per whole second from ``first`` to ``last``: one bin per second."""
     from diffract.functions.binning import rate_axis

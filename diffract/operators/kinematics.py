@@ -24,7 +24,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from diffract.config import DEFAULT_ENVIRONMENT, Environment, UnitOptics
+from diffract.config import DEFAULT_ENVIRONMENT, Environment, Optics, UnitOptics
 
 ARM_FIELDS = ("th_x", "th_y", "vtx_x", "vtx_y")
 KINEMATICS_COLUMNS = (
@@ -157,7 +157,7 @@ def reconstruct(
         safe = False
     else:
         safe = True
-    p = F.lit(float(environment.momentum.p)) if momentum is None else momentum.cast("double")
+    p = float(environment.momentum.p) if momentum is None else momentum
     left = arm_reconstruction("L_2_N", "L_2_F", optics_columns["L_2_N"], optics_columns["L_2_F"], -1, safe)
     right = arm_reconstruction("R_2_N", "R_2_F", optics_columns["R_2_N"], optics_columns["R_2_F"], 1, safe)
     guard = _all_present(COORDINATES)
@@ -165,19 +165,7 @@ def reconstruct(
     for k in ARM_FIELDS:
         out[f"left_{k}"] = F.when(guard, left[k])
         out[f"right_{k}"] = F.when(guard, right[k])
-    df = df.withColumns(out)
-    df = df.withColumns(
-        {f"double_{k}": (F.col(f"left_{k}") + F.col(f"right_{k}")) / F.lit(2.0) for k in ARM_FIELDS}
-    )
-    th_x, th_y = F.col("double_th_x"), F.col("double_th_y")
-    return df.withColumns(
-        {
-            "th": F.sqrt(th_x * th_x + th_y * th_y),
-            "phi": F.atan2(th_y, th_x),
-            "t_x": p * p * th_x * th_x,
-            "t_y": p * p * th_y * th_y,
-        }
-    ).withColumn("t", F.col("t_x") + F.col("t_y"))
+    return momentum_transfer(polar_angles(combine_arms(df.withColumns(out))), p)
 
 
 def combine_arms(df: DataFrame) -> DataFrame:
@@ -185,3 +173,53 @@ def combine_arms(df: DataFrame) -> DataFrame:
     return df.withColumns(
         {f"double_{k}": (F.col(f"left_{k}") + F.col(f"right_{k}")) / F.lit(2.0) for k in ARM_FIELDS}
     )
+
+
+def _arm_parts(arm: str, optics: Optics) -> tuple[str, str, int, OpticsColumns, OpticsColumns]:
+    if arm not in ("L", "R"):
+        raise ValueError(f"arm must be 'L' or 'R', got {arm!r}")
+    near, far = ("L_2_N", "L_2_F") if arm == "L" else ("R_2_N", "R_2_F")
+    check_pair(optics.role(near), optics.role(far), f"{near}/{far}")
+    return near, far, (-1 if arm == "L" else 1), OpticsColumns.of(optics.role(near)), OpticsColumns.of(optics.role(far))
+
+
+def _arm_quantity(df: DataFrame, arm: str, optics: Optics, field: str) -> DataFrame:
+    near, far, sign, o_n, o_f = _arm_parts(arm, optics)
+    value = arm_reconstruction(near, far, o_n, o_f, sign)[field]
+    prefix = "left" if arm == "L" else "right"
+    return df.withColumn(f"{prefix}_{field}", value)
+
+
+def arm_angle_x(df: DataFrame, arm: str, optics: Optics = DEFAULT_ENVIRONMENT.optics) -> DataFrame:
+    """Add ``<arm>_th_x = s*(v_xN*x_F - v_xF*x_N)/D_x`` for arm 'L' or 'R'."""
+    return _arm_quantity(df, arm, optics, "th_x")
+
+
+def arm_vertex_x(df: DataFrame, arm: str, optics: Optics = DEFAULT_ENVIRONMENT.optics) -> DataFrame:
+    """Add ``<arm>_vtx_x = (x_N*L_xF - x_F*L_xN)/D_x``."""
+    return _arm_quantity(df, arm, optics, "vtx_x")
+
+
+def arm_angle_y(df: DataFrame, arm: str, optics: Optics = DEFAULT_ENVIRONMENT.optics) -> DataFrame:
+    """Add ``<arm>_th_y = s*(y_N/L_yN + y_F/L_yF)/2``, the mean of two single-pot estimates."""
+    return _arm_quantity(df, arm, optics, "th_y")
+
+
+def arm_vertex_y(df: DataFrame, arm: str, optics: Optics = DEFAULT_ENVIRONMENT.optics) -> DataFrame:
+    """Add ``<arm>_vtx_y = (y_N*L_yF - y_F*L_yN)/D_y``."""
+    return _arm_quantity(df, arm, optics, "vtx_y")
+
+
+def polar_angles(df: DataFrame) -> DataFrame:
+    """Add ``th`` and ``phi`` from the double-arm angles."""
+    th_x, th_y = F.col("double_th_x"), F.col("double_th_y")
+    return df.withColumns({"th": F.sqrt(th_x * th_x + th_y * th_y), "phi": F.atan2(th_y, th_x)})
+
+
+def momentum_transfer(df: DataFrame, p: float | Column = DEFAULT_ENVIRONMENT.momentum.p) -> DataFrame:
+    """Add ``t_x = p^2*th_x^2``, ``t_y = p^2*th_y^2`` and ``t = t_x + t_y`` (never negative)."""
+    pc = p.cast("double") if isinstance(p, Column) else F.lit(float(p))
+    th_x, th_y = F.col("double_th_x"), F.col("double_th_y")
+    return df.withColumns({"t_x": pc * pc * th_x * th_x, "t_y": pc * pc * th_y * th_y}).withColumn(
+        "t", F.col("t_x") + F.col("t_y")
+    )

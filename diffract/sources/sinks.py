@@ -65,6 +65,11 @@ def publish_view(df: DataFrame, name: str, cache: bool = False) -> DataFrame:
     return df
 
 
+def cache_events(df: DataFrame, name: str) -> DataFrame:
+    """Name a table for SQL and cache it for repeated passes over it."""
+    return publish_view(df, name, cache=True)
+
+
 def publish_histogram(hist: DataFrame, name: str) -> DataFrame:
     """Expose a histogram table as a SQL view."""
     return publish_view(hist, name)

@@ -90,3 +90,25 @@ def test_single_arm_null_only_affects_that_arm(spark):
     d = distill(events_frame(spark, [event_row(1, pots=pots)]))
     r = single_arm(single_arm(d, "L"), "R").first()
     assert math.isclose(r.left_th_x, 3e-5, rel_tol=1e-9) and r.right_th_x is None
+
+
+def test_single_quantity_operators_agree_with_reconstruct(spark):
+    from diffract.operators.kinematics import (
+        arm_angle_x,
+        arm_angle_y,
+        arm_vertex_x,
+        arm_vertex_y,
+        combine_arms,
+        momentum_transfer,
+        polar_angles,
+    )
+
+    d = distill(events_frame(spark, [event_row(1, pots=hits(3e-5, 0.01, 4e-5, 0.02))]))
+    built = d
+    for arm in ("L", "R"):
+        for op in (arm_angle_x, arm_angle_y, arm_vertex_x, arm_vertex_y):
+            built = op(built, arm)
+    built = momentum_transfer(polar_angles(combine_arms(built))).first()
+    full = reconstruct(d).first()
+    for name in ("left_th_x", "right_vtx_y", "double_th_y", "th", "phi", "t"):
+        assert built[name] == full[name]
