@@ -65,6 +65,21 @@ class Axis:
             .otherwise(inside)
         )
 
+    def bin_sql(self, name: str) -> str:
+        """The same slot number as a SQL expression over column ``name``.
+
+        One expression string costs a single call to build, which matters
+        when a plan holds many axes.
+        """
+        v = f"CAST(`{name}` AS DOUBLE)"
+        low, high, span = _sql_double(self.low), _sql_double(self.high), _sql_double(self.span)
+        return (
+            f"CASE WHEN {v} IS NULL OR isnan({v}) THEN CAST({self.bins + 1} AS BIGINT) "
+            f"WHEN {v} < {low} THEN CAST(-1 AS BIGINT) "
+            f"WHEN {v} >= {high} THEN CAST({self.bins} AS BIGINT) "
+            f"ELSE least(FLOOR({self.bins} * ({v} - {low}) / {span}), CAST({self.bins - 1} AS BIGINT)) END"
+        )
+
     def slot_of(self, bin_col: Column) -> Column:
         return slot_name(bin_col, F.lit(self.bins))
 
@@ -79,6 +94,13 @@ class Axis:
         )
 
 
+def _sql_double(value: float) -> str:
+    text = repr(float(value))
+    if "e" not in text and "inf" not in text and "nan" not in text:
+        text += "e0"
+    return f"({text})"
+
+
 def slot_name(bin_col: Column, bins: Column) -> Column:
     """Slot label of a bin number for an axis of ``bins`` bins."""
     return (

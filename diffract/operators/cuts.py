@@ -54,11 +54,41 @@ def attach_cuts(df: DataFrame, cuts: Iterable[Cut] = STANDARD_CUTS) -> DataFrame
     )
 
 
+def _double(value: float) -> str:
+    text = repr(float(value))
+    if "e" not in text and "inf" not in text and "nan" not in text:
+        text += "e0"
+    return f"({text})"
+
+
+def _quantity_sql(expr: str) -> str:
+    parts = [p.strip() for p in expr.split(" - ")]
+    if len(parts) == 1:
+        return f"`{parts[0]}`"
+    if len(parts) == 2:
+        return f"(`{parts[0]}` - `{parts[1]}`)"
+    raise ValueError(f"cannot read quantity {expr!r}")
+
+
+def residual_sql(cut: Cut) -> str:
+    """``a*qa + b*qb + c`` of one cut as a SQL expression."""
+    return f"{_double(cut.a)} * {_quantity_sql(cut.qa)} + {_double(cut.b)} * {_quantity_sql(cut.qb)} + {_double(cut.c)}"
+
+
+def passes_sql(res: str, si: float, n_sigma: float = N_SIGMA) -> str:
+    """The pass flag of a residual (a SQL expression) as SQL; never NULL."""
+    return f"coalesce(NOT isnan({res}) AND abs({res}) <= {_double(n_sigma)} * {_double(si)}, false)"
+
+
 def flag_cuts(df: DataFrame, cuts: Iterable[Cut] = STANDARD_CUTS, n_sigma: float = N_SIGMA) -> DataFrame:
-    """Add ``r<id>`` residuals and ``cut<id>`` pass flags; no row is dropped."""
+    """Add ``r<id>`` residuals and ``cut<id>`` pass flags; no row is dropped.
+
+    Each residual and flag is one SQL expression, so building them costs a
+    call each; they equal :func:`residual` and :func:`passes`.
+    """
     cuts = tuple(cuts)
-    df = df.withColumns({f"r{c.cut_id}": residual(c) for c in cuts})
-    return df.withColumns({f"cut{c.cut_id}": passes(F.col(f"r{c.cut_id}"), c.si, n_sigma) for c in cuts})
+    df = df.withColumns({f"r{c.cut_id}": F.expr(residual_sql(c)) for c in cuts})
+    return df.withColumns({f"cut{c.cut_id}": F.expr(passes_sql(f"`r{c.cut_id}`", c.si, n_sigma)) for c in cuts})
 
 
 def standard_cuts(df: DataFrame, n_sigma: float = N_SIGMA) -> DataFrame:

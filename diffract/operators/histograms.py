@@ -66,7 +66,9 @@ def fill(
     """
     counts = dict(counts or {"entries": None})
     names = list(counts)
-    rows = df.select(axis.bin_of(value).alias("bin"), *[_weight(s).alias(n) for n, s in counts.items()])
+    rows = df.select(value.alias("value"), *[_weight(s).alias(n) for n, s in counts.items()]).select(
+        F.expr(axis.bin_sql("value")).alias("bin"), *names
+    )
     skeleton = _skeleton(df.sparkSession, axis, names)
     agg = rows.unionByName(skeleton).groupBy("bin").agg(*[F.sum(n).alias(n) for n in names])
     return _finish(agg, axis, [], names)
@@ -92,8 +94,9 @@ def fill_by(
     counts = dict(counts or {"entries": None})
     names = list(counts)
     key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
-    rows = df.select(*key_cols, axis.bin_of(value).alias("bin"), *[_weight(s).alias(n) for n, s in counts.items()])
+    rows = df.select(*key_cols, value.alias("value"), *[_weight(s).alias(n) for n, s in counts.items()])
     key_names = rows.columns[: len(key_cols)]
+    rows = rows.select(*key_names, F.expr(axis.bin_sql("value")).alias("bin"), *names)
     sums = [F.sum(n).alias(n) for n in names]
     if known_groups is not None:
         groups = F.array(
@@ -173,7 +176,7 @@ def fill_set(df: DataFrame, key_names: Sequence[str], series: Sequence[Series],
         )
     selected = F.filter(F.array(*entry_cols), lambda e: e.getField("keep"))
     exploded = df.select(F.inline(selected))
-    bin_col = series[0].axis.bin_of(F.col("measured")) if shared else F.col("measured").cast("long")
+    bin_col = F.expr(series[0].axis.bin_sql("measured")) if shared else F.col("measured").cast("long")
     entries = exploded.select(*key_names, bin_col.alias("bin"), F.lit(1).cast("long").alias(count_name))
     keys = F.array(
         *[

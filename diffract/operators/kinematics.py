@@ -136,6 +136,30 @@ def single_arm(
     return _arm_columns(df, prefix, cols, guard)
 
 
+def _lit(value: float) -> str:
+    """A Spark SQL double literal that reads back as exactly ``value``."""
+    text = repr(float(value))
+    if "e" not in text and "inf" not in text and "nan" not in text:
+        text += "e0"
+    return f"({text})"
+
+
+def arm_expressions(near: str, far: str, o_near: UnitOptics, o_far: UnitOptics, sign: int) -> dict[str, str]:
+    """SQL expressions of th_x, th_y, vtx_x, vtx_y of one arm with fixed optics.
+
+    The determinants are folded here, once; each expression then costs one
+    call to build, however many events it is applied to.
+    """
+    d_x, d_y = determinants(o_near, o_far)
+    th_x = f"({_lit(o_near.v_x)} * {far}.x - {_lit(o_far.v_x)} * {near}.x) / {_lit(d_x)}"
+    vtx_x = f"({near}.x * {_lit(o_far.L_x)} - {far}.x * {_lit(o_near.L_x)}) / {_lit(d_x)}"
+    th_y = f"({near}.y / {_lit(o_near.L_y)} + {far}.y / {_lit(o_far.L_y)}) / 2.0e0"
+    vtx_y = f"({near}.y * {_lit(o_far.L_y)} - {far}.y * {_lit(o_near.L_y)}) / {_lit(d_y)}"
+    if sign < 0:
+        th_x, th_y = f"-({th_x})", f"-({th_y})"
+    return {"th_x": th_x, "th_y": th_y, "vtx_x": vtx_x, "vtx_y": vtx_y}
+
+
 def reconstruct(
     df: DataFrame,
     environment: Environment = DEFAULT_ENVIRONMENT,
@@ -153,18 +177,23 @@ def reconstruct(
         o = environment.optics
         check_pair(o.L_2_N, o.L_2_F, "L_2_N/L_2_F")
         check_pair(o.R_2_N, o.R_2_F, "R_2_N/R_2_F")
-        optics_columns = {r: OpticsColumns.of(o.role(r)) for r in ("L_2_N", "L_2_F", "R_2_N", "R_2_F")}
-        safe = False
-    else:
-        safe = True
+        guard = " AND ".join(f"{c} IS NOT NULL" for c in COORDINATES)
+        left = arm_expressions("L_2_N", "L_2_F", o.L_2_N, o.L_2_F, -1)
+        right = arm_expressions("R_2_N", "R_2_F", o.R_2_N, o.R_2_F, 1)
+        out = {}
+        for k in ARM_FIELDS:
+            out[f"left_{k}"] = F.expr(f"CASE WHEN {guard} THEN {left[k]} END")
+            out[f"right_{k}"] = F.expr(f"CASE WHEN {guard} THEN {right[k]} END")
+        p = float(environment.momentum.p) if momentum is None else momentum
+        return momentum_transfer(polar_angles(combine_arms(df.withColumns(out))), p)
     p = float(environment.momentum.p) if momentum is None else momentum
-    left = arm_reconstruction("L_2_N", "L_2_F", optics_columns["L_2_N"], optics_columns["L_2_F"], -1, safe)
-    right = arm_reconstruction("R_2_N", "R_2_F", optics_columns["R_2_N"], optics_columns["R_2_F"], 1, safe)
-    guard = _all_present(COORDINATES)
+    left_c = arm_reconstruction("L_2_N", "L_2_F", optics_columns["L_2_N"], optics_columns["L_2_F"], -1, True)
+    right_c = arm_reconstruction("R_2_N", "R_2_F", optics_columns["R_2_N"], optics_columns["R_2_F"], 1, True)
+    guard_c = _all_present(COORDINATES)
     out = {}
     for k in ARM_FIELDS:
-        out[f"left_{k}"] = F.when(guard, left[k])
-        out[f"right_{k}"] = F.when(guard, right[k])
+        out[f"left_{k}"] = F.when(guard_c, left_c[k])
+        out[f"right_{k}"] = F.when(guard_c, right_c[k])
     return momentum_transfer(polar_angles(combine_arms(df.withColumns(out))), p)
 
 

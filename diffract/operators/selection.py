@@ -75,12 +75,15 @@ def require_coincidence(df: DataFrame, roles: Iterable[str] = COINCIDENCE_ROLES)
 
 
 def distilled_condition() -> Column:
-    """Both arm-hit tests and the coincidence test as one predicate."""
-    return (
-        (valid_count(arm_roles("L")) >= 2)
-        & (valid_count(arm_roles("R")) >= 2)
-        & coincidence()
-    )
+    """Both arm-hit tests and the coincidence test as one predicate.
+
+    Equal to ``valid_count(L) >= 2 & valid_count(R) >= 2 & coincidence()``,
+    written as one SQL expression so that it costs a single call to build.
+    """
+    left = " + ".join(f"CAST({r}.valid AS INT)" for r in arm_roles("L"))
+    right = " + ".join(f"CAST({r}.valid AS INT)" for r in arm_roles("R"))
+    both = " AND ".join(f"coalesce({r}.valid, false)" for r in COINCIDENCE_ROLES)
+    return F.expr(f"({left}) >= 2 AND ({right}) >= 2 AND {both}")
 
 
 def rebase_time(df: DataFrame, origin: int | Column = TIME_ORIGIN, name: str = "timestamp") -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from diffract.config import DEFAULT_DIAGONAL, TIME_ORIGIN, TIMESTAMP_MAX, TIMESTAMP_MIN, standard_cut
 from diffract.functions.binning import Axis, rate_axis
-from diffract.operators.cuts import passes, residual, standard_cuts
+from diffract.operators.cuts import passes_sql, residual_sql, standard_cuts
 from diffract.operators.kinematics import reconstruct
 from diffract.operators.selection import distill
 from diffract.sources.events import events_in
@@ -34,7 +34,7 @@ def flagged(spark: SparkSession, tables_dir: str, diagonal: str = DEFAULT_DIAGON
 def cut1_flag() -> Column:
     """Pass flag of the standard cut 1 on a reconstructed table."""
     c = standard_cut(1)
-    return passes(residual(c), c.si)
+    return F.expr(passes_sql(f"({residual_sql(c)})", c.si))
 
 
 def elastic_flag() -> Column:

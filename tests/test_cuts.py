@@ -60,3 +60,21 @@ def test_named_quantity_rejects_unknown_names(spark):
 def test_passes_with_column_width(spark):
     df = spark.createDataFrame([(0.5, 0.1), (0.5, 0.2)], "r double, si double")
     assert [r.p for r in df.select(passes(F.col("r"), F.col("si"), 4.0).alias("p")).collect()] == [False, True]
+
+
+def test_sql_and_column_forms_agree(spark):
+    from diffract.operators.cuts import residual
+
+    rows = [(a * 1e-6, b * 1e-6, c * 1e-3, d * 1e-3, e * 1e-6) for a, b, c, d, e in
+            [(1, 2, 3, 4, 5), (-40, 1, 0, 0, 0), (0, 0, 0, 0, 0), (float("nan"), 1, 1, 1, 1)]]
+    df = spark.createDataFrame(rows, "left_th_x double, right_th_x double, right_vtx_x double, left_vtx_y double, "
+                               "double_th_x double")
+    df = df.union(spark.createDataFrame([(None, 1.0, 1.0, 1.0, 1.0)], df.schema))
+    flagged = flag_cuts(df, STANDARD_CUTS)
+    check = flagged.select(
+        *[(F.col(f"r{c.cut_id}").eqNullSafe(residual(c))).alias(f"same_r{c.cut_id}") for c in STANDARD_CUTS],
+        *[(F.col(f"cut{c.cut_id}") == passes(residual(c), c.si)).alias(f"same_p{c.cut_id}") for c in STANDARD_CUTS],
+    ).collect()
+    for r in check:
+        assert all(v in (True,) or v is None for v in r)
+        assert all(r[f"same_p{c.cut_id}"] for c in STANDARD_CUTS)

@@ -118,3 +118,11 @@ def test_two_dimensional_cells(spark):
 def test_shifted_axis_width_is_not_whole(spark):
     axis = Axis(10601, 19899.5, 32500.5)
     assert not math.isclose(axis.width, round(axis.width))
+
+
+def test_sql_slot_expression_equals_column_expression(spark):
+    values = [(v,) for v in (-1e9, -10.0, -0.0, 0.0, 1e-12, 2.5, 9.999999999, 10.0, 1e9, float("nan"), None)]
+    df = spark.createDataFrame(values, "v double")
+    axis = Axis(7, -3.3, 10.0)
+    rows = df.select(axis.bin_of(F.col("v")).alias("a"), F.expr(axis.bin_sql("v")).alias("b")).collect()
+    assert all(r.a == r.b for r in rows)
