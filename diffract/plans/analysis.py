@@ -23,7 +23,7 @@ from diffract.operators.selection import (
     valid_count,
 )
 from diffract.plans.common import cut1_flag, elastic_flag, flagged, kinematics
-from diffract.plans.reference_sql import (
+from diffract.plans.sql_statements import (
     DISTILLED_CTE,
     FLAGGED_CTE,
     KINEMATICS_CTE,
@@ -168,7 +168,7 @@ def validity_pattern_counts(spark: SparkSession, tables_dir: str, diagonal: str
     return counted.select("pattern", "rows", kept.alias("kept"))
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ the same results in plain SQL
 # Each statement computes the same result as the job above it, over tables
 # registered under their names; tests compare the two.
 

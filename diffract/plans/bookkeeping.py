@@ -32,7 +32,7 @@ from diffract.operators.lookup import bounded_broadcast
 from diffract.operators.selection import distill
 from diffract.plans.common import RATE_AXIS, cut1_flag
 from diffract.plans.rates import rate_comparison_table
-from diffract.plans.reference_sql import (
+from diffract.plans.sql_statements import (
     FLAGGED_CTE,
     dense_histogram_sql,
     distilled_cte,
@@ -332,7 +332,7 @@ def merge_run_histograms(spark: SparkSession, tables_dir: str, store: str | None
     )
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ the same results in plain SQL
 
 CLEAN_EVENTS_CTE = """
 clean AS (

@@ -20,7 +20,7 @@ from diffract.operators.kinematics import OpticsColumns, reconstruct
 from diffract.operators.lookup import bounded_broadcast
 from diffract.operators.selection import distill
 from diffract.plans.analysis import elastic_events
-from diffract.plans.reference_sql import DISTILLED_CTE, FLAGGED_CTE
+from diffract.plans.sql_statements import DISTILLED_CTE, FLAGGED_CTE
 from diffract.sources.events import events_in, table_in
 
 # Pot ids of the reconstruction roles of diagonal 45b_56t.
@@ -235,7 +235,7 @@ def event_rate_per_run(spark: SparkSession, tables_dir: str, chunk: int = 4096)
     return counted.unionByName(seconds).groupBy("run_no", "second").agg(F.sum("events").alias("events"))
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ the same results in plain SQL
 
 
 def _per_row_arm(near: str, far: str, pn: str, pf: str, sign: str) -> dict[str, str]:

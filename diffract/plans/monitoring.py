@@ -222,7 +222,7 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ the same results in plain SQL
 
 _POT_ROWS = "\n  UNION ALL ".join(
     f"SELECT event_info_.run_no AS run_no, {p} AS pot_id, track_rp_{p}_.valid AS valid, "

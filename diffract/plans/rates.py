@@ -18,7 +18,7 @@ from diffract.operators.histograms import fill, fill_by
 from diffract.operators.kinematics import reconstruct
 from diffract.operators.selection import distill, distill_diagonals
 from diffract.plans.common import RATE_AXIS, cut1_flag, flagged
-from diffract.plans.reference_sql import (
+from diffract.plans.sql_statements import (
     FLAGGED_CTE,
     dense_histogram_sql,
     distilled_cte,
@@ -143,7 +143,7 @@ def top_rate_seconds(spark: SparkSession, tables_dir: str, k: int = 20) -> DataF
     )
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ the same results in plain SQL
 
 _RATE_HISTOGRAM = (
     "WITH"

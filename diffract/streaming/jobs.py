@@ -29,7 +29,7 @@ from diffract.plans.monitoring import pot_rows
 from diffract.plans.cut_studies import CUT_FLOW_PER_RUN_SQL
 from diffract.plans.monitoring import POT_VALIDITY_RATES_SQL
 from diffract.plans.rates import RATE_COMPARISON_SQL
-from diffract.plans.reference_sql import FLAGGED_CTE
+from diffract.plans.sql_statements import FLAGGED_CTE
 from diffract.sources.events import EVENT_SCHEMA, table_path
 from diffract.sources.sinks import fresh_folder, is_committed, is_folder
 
@@ -191,7 +191,7 @@ def windowed_rate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------------ reference SQL
+# ------------------------------------------------------------------ the same results in plain SQL
 # Once every file is processed, the streams equal their batch counterparts.
 
 RATE_COMPARISON_STREAM_SQL = RATE_COMPARISON_SQL
