@@ -118,3 +118,12 @@ def named_quantity(name: Column, quantities: Mapping[str, str] = CUT_QUANTITIES)
     return expr.otherwise(
         F.raise_error(F.concat(F.lit("unknown cut quantity: "), F.coalesce(name, F.lit("NULL"))))
     ).cast("double")
+
+
+def named_quantity_sql(name_column: str, quantities: Mapping[str, str] = CUT_QUANTITIES) -> str:
+    """SQL form of :func:`named_quantity` over the string column ``name_column``."""
+    branches = " ".join(
+        f"WHEN `{name_column}` = '{key}' THEN {_quantity_sql(expr)}" for key, expr in quantities.items()
+    )
+    fail = f"raise_error(concat('unknown cut quantity: ', coalesce(`{name_column}`, 'NULL')))"
+    return f"CAST(CASE {branches} ELSE {fail} END AS DOUBLE)"

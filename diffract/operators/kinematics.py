@@ -160,19 +160,50 @@ def arm_expressions(near: str, far: str, o_near: UnitOptics, o_far: UnitOptics,
     return {"th_x": th_x, "th_y": th_y, "vtx_x": vtx_x, "vtx_y": vtx_y}
 
 
+def arm_expressions_per_row(near: str, far: str, near_prefix: str, far_prefix: str, sign: int) -> dict[str, str]:
+    """SQL expressions of one arm with optics read from per-row columns.
+
+    ``<prefix>v_x`` ... ``<prefix>L_y`` hold each pot's optics (joined in per
+    run); determinants are formed per row and a zero one gives NULL.
+    """
+    n, f = near_prefix, far_prefix
+    d_x = f"(`{n}v_x` * `{f}L_x` - `{f}v_x` * `{n}L_x`)"
+    d_y = f"(`{n}v_y` * `{f}L_y` - `{f}v_y` * `{n}L_y`)"
+    th_x = f"try_divide(`{n}v_x` * {far}.x - `{f}v_x` * {near}.x, {d_x})"
+    vtx_x = f"try_divide({near}.x * `{f}L_x` - {far}.x * `{n}L_x`, {d_x})"
+    th_y = f"(try_divide({near}.y, `{n}L_y`) + try_divide({far}.y, `{f}L_y`)) / 2.0e0"
+    vtx_y = f"try_divide({near}.y * `{f}L_y` - {far}.y * `{n}L_y`, {d_y})"
+    if sign < 0:
+        th_x, th_y = f"-({th_x})", f"-({th_y})"
+    return {"th_x": th_x, "th_y": th_y, "vtx_x": vtx_x, "vtx_y": vtx_y}
+
+
 def reconstruct(
     df: DataFrame,
     environment: Environment = DEFAULT_ENVIRONMENT,
     optics_columns: dict[str, OpticsColumns] | None = None,
     momentum: Column | None = None,
+    optics_prefixes: dict[str, str] | None = None,
 ) -> DataFrame:
     """Add the 17 flat kinematics columns to a distilled table.
 
     Any NULL among the eight coordinates makes all seventeen NULL, as for a
     per-event function of the eight values; NaN propagates.  By default the
-    optics and momentum of ``environment`` are used; ``optics_columns`` (role
-    -> OpticsColumns) and ``momentum`` take per-row values instead.
+    optics and momentum of ``environment`` are used.  Per-row optics come
+    either as ``optics_prefixes`` (role -> prefix of its ``v_x`` ... ``L_y``
+    columns) or as ``optics_columns`` (role -> OpticsColumns); ``momentum``
+    takes a per-row beam momentum.
     """
+    if optics_prefixes is not None:
+        guard = " AND ".join(f"{c} IS NOT NULL" for c in COORDINATES)
+        left = arm_expressions_per_row("L_2_N", "L_2_F", optics_prefixes["L_2_N"], optics_prefixes["L_2_F"], -1)
+        right = arm_expressions_per_row("R_2_N", "R_2_F", optics_prefixes["R_2_N"], optics_prefixes["R_2_F"], 1)
+        out = {}
+        for k in ARM_FIELDS:
+            out[f"left_{k}"] = F.expr(f"CASE WHEN {guard} THEN {left[k]} END")
+            out[f"right_{k}"] = F.expr(f"CASE WHEN {guard} THEN {right[k]} END")
+        p = float(environment.momentum.p) if momentum is None else momentum
+        return momentum_transfer(polar_angles(combine_arms(df.withColumns(out))), p)
     if optics_columns is None:
         o = environment.optics
         check_pair(o.L_2_N, o.L_2_F, "L_2_N/L_2_F")

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from diffract.config import N_SIGMA
 from diffract.functions.binning import slot_name
-from diffract.operators.cuts import named_quantity, passes
-from diffract.operators.kinematics import OpticsColumns, reconstruct
+from diffract.operators.cuts import named_quantity_sql, passes
+from diffract.operators.kinematics import reconstruct
 from diffract.operators.lookup import bounded_broadcast
 from diffract.operators.selection import distill
 from diffract.plans.analysis import elastic_events
@@ -57,8 +57,8 @@ def kinematics_with_dataset_optics(spark: SparkSession, tables_dir: str) -> Data
     d = distill(events_in(spark, tables_dir))
     params = bounded_broadcast(run_parameters(spark, tables_dir))
     joined = d.join(params, "run_no")
-    optics = {role: OpticsColumns.from_prefix(f"{role}_") for role in RECONSTRUCTION_POTS}
-    kin = reconstruct(joined, optics_columns=optics, momentum=F.col("beam_momentum"))
+    prefixes = {role: f"{role}_" for role in RECONSTRUCTION_POTS}
+    kin = reconstruct(joined, optics_prefixes=prefixes, momentum=F.col("beam_momentum"))
     return kin.withColumn("timestamp", F.col("raw_timestamp") - F.col("time_origin"))
 
 
@@ -108,11 +108,7 @@ def rate_comparison_per_dataset(spark: SparkSession, tables_dir: str, n_sigma: f
         F.col("si").alias("cut_si"),
     )
     rows = kin.join(bounded_broadcast(cut1), "dataset", "left")
-    r = (
-        F.col("cut_a") * named_quantity(F.col("cut_qa"))
-        + F.col("cut_b") * named_quantity(F.col("cut_qb"))
-        + F.col("cut_c")
-    )
+    r = F.expr(f"cut_a * {named_quantity_sql('cut_qa')} + cut_b * {named_quantity_sql('cut_qb')} + cut_c")
     axis_bins = (F.col("timestamp_max") - F.col("timestamp_min") + 1).cast("long")
     axis_low = F.col("timestamp_min").cast("double") - F.lit(0.5)
     axis_high = F.col("timestamp_max").cast("double") + F.lit(0.5)

@@ -78,3 +78,15 @@ def test_sql_and_column_forms_agree(spark):
     for r in check:
         assert all(v in (True,) or v is None for v in r)
         assert all(r[f"same_p{c.cut_id}"] for c in STANDARD_CUTS)
+
+
+def test_named_quantity_sql_form(spark):
+    from diffract.operators.cuts import named_quantity_sql
+
+    df = spark.createDataFrame(
+        [("right.vtx_x - left.vtx_x", 0.5, 0.25, 9.0)], "q string, right_vtx_x double, left_vtx_x double, left_th_x double"
+    )
+    assert df.select(F.expr(named_quantity_sql("q")).alias("v")).first().v == 0.25
+    bad = spark.createDataFrame([("left.th_z", 1.0)], "q string, left_th_x double")
+    with pytest.raises(Exception, match="unknown cut quantity"):
+        bad.select(F.expr(named_quantity_sql("q"))).collect()
