@@ -83,10 +83,11 @@ def test_sql_and_column_forms_agree(spark):
 def test_named_quantity_sql_form(spark):
     from diffract.operators.cuts import named_quantity_sql
 
-    df = spark.createDataFrame(
-        [("right.vtx_x - left.vtx_x", 0.5, 0.25, 9.0)], "q string, right_vtx_x double, left_vtx_x double, left_th_x double"
-    )
-    assert df.select(F.expr(named_quantity_sql("q")).alias("v")).first().v == 0.25
-    bad = spark.createDataFrame([("left.th_z", 1.0)], "q string, left_th_x double")
+    cols = "right_th_x double, left_th_x double, right_th_y double, left_th_y double, double_th_x double, " \
+        "right_vtx_x double, left_vtx_x double"
+    df = spark.createDataFrame([(1.0, 2.0, 3.0, 4.0, 5.0, 0.5, 0.25)], cols)
+    for name, want in (("right.vtx_x - left.vtx_x", 0.25), ("left.th_y", 4.0), ("double.th_x", 5.0)):
+        got = df.withColumn("q", F.lit(name)).select(F.expr(named_quantity_sql("q")).alias("v")).first().v
+        assert got == want
     with pytest.raises(Exception, match="unknown cut quantity"):
-        bad.select(F.expr(named_quantity_sql("q"))).collect()
+        df.withColumn("q", F.lit("left.th_z")).select(F.expr(named_quantity_sql("q"))).collect()
