@@ -117,16 +117,32 @@ def fill_by(
         dense = rows.unionByName(skeleton).groupBy(*key_names, "bin").agg(*sums)
         return _finish(dense, axis, key_names, names)
     counted = rows.groupBy(*key_names, "bin").agg(*sums)
-    groups = counted.select(*key_names).distinct()
-    skeleton = groups.select(
-        *key_names,
-        F.explode(F.sequence(F.lit(-1).cast("long"), F.lit(axis.bins + 1).cast("long"))).alias("bin"),
-        *[F.lit(0).cast("long").alias(n) for n in names],
-    )
-    dense = counted.unionByName(skeleton).groupBy(*key_names, "bin").agg(*sums)
+    dense = dense_groups(counted, key_names, names, F.lit(-1).cast("long"), F.lit(axis.bins + 1).cast("long"))
     return _finish(dense, axis, key_names, names)
 
 
+def dense_groups(counted: DataFrame, keys: Sequence[str], names: Sequence[str], first: Column, last: Column) -> DataFrame:
+    """Complete sparse per-group counts to every slot from ``first`` to ``last``.
+
+    ``counted`` holds (keys, bin, counts) for the slots that occurred.  Each
+    group's counts are gathered into a map keyed by slot -- at most one entry
+    per slot of its axis, however many events it had -- and the group is
+    expanded over its slot range, 0 where the map has no entry.  The counts
+    are used once, so the events behind them are read once, and NULL group
+    keys need no special handling.  ``first`` and ``last`` may refer to the
+    map column ``m`` (e.g. its smallest and largest key).
+    """
+    per_group = counted.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col("bin"), F.struct(*names)))).alias("m")
+    )
+    expanded = per_group.select(*keys, "m", F.explode(F.sequence(first, last)).alias("bin"))
+    return expanded.select(
+        *keys,
+        "bin",
+        *[F.coalesce(F.element_at(F.col("m"), F.col("bin")).getField(n), F.lit(0).cast("long")).alias(n) for n in names],
+    )
+
+
 def histogram(df: DataFrame, value: Column, bins: int, low: float, high: float) -> DataFrame:
     """Counts of ``value`` in ``bins`` equal bins over [low, high)."""
     return fill(df, value, Axis(bins, low, high))
@@ -281,53 +297,35 @@ def histogram_auto(df: DataFrame, value: Column, bins: int) -> DataFrame:
     """Histogram whose range is the smallest to largest non-null value.
 
     ``bins`` equal bins over [m, M], the last bin including M; constant input
-    gives one bin [m, m]; no values give no rows.  The range is a global
-    aggregate of one row, joined back on a constant key (so no value passes
-    through the driver and no cross join is planned).
+    gives one bin [m, m]; no values give no rows.  The range is a scalar
+    subquery (one global aggregate, computed once and inlined), so no value
+    passes through the driver and no join is planned; the events are read
+    twice, once for the range and once to count.
     """
     if int(bins) != bins or bins < 1:
         raise ValueError(f"bins must be a positive integer, got {bins}")
     v = value.cast("double")
     values = df.select(v.alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
-    rng = (
-        values.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-        .where(F.col("lo").isNotNull())
-        .select(
-            F.lit(1).alias("one"),
-            "lo",
-            "hi",
-            F.when(F.col("hi") > F.col("lo"), F.lit(bins)).otherwise(F.lit(1)).cast("long").alias("nb"),
-            ((F.col("hi") - F.col("lo")) / F.lit(float(bins))).alias("w"),
-        )
-    )
-    # The range is exactly one row, so broadcasting it is bounded.
-    binned = values.withColumn("one", F.lit(1)).join(F.broadcast(rng), "one").select(
-        F.when(
-            F.col("hi") > F.col("lo"),
-            F.least(F.floor((F.col("v") - F.col("lo")) / F.col("w")), F.lit(bins - 1).cast("long")),
-        )
+    rng = values.agg(F.struct(F.min("v").alias("lo"), F.max("v").alias("hi")).alias("r")).scalar()
+    # Referenced once; the range then travels with the rows as a column.
+    with_range = values.select("v", rng.alias("r"))
+    lo, hi = F.col("r.lo"), F.col("r.hi")
+    w = (hi - lo) / F.lit(float(bins))
+    spread = hi > lo
+    binned = with_range.select(
+        "r",
+        F.when(spread, F.least(F.floor((F.col("v") - lo) / w), F.lit(bins - 1).cast("long")))
         .otherwise(F.lit(0).cast("long"))
         .alias("bin"),
-        F.lit(1).cast("long").alias("entries"),
-        "lo",
-        "hi",
-        "w",
-    )
-    skeleton = rng.select(
-        F.explode(F.sequence(F.lit(0).cast("long"), F.col("nb") - 1)).alias("bin"),
-        F.lit(0).cast("long").alias("entries"),
-        "lo",
-        "hi",
-        "w",
     )
-    counted = binned.unionByName(skeleton).groupBy("bin").agg(
-        F.sum("entries").alias("entries"), F.max("lo").alias("lo"), F.max("hi").alias("hi"), F.max("w").alias("w")
-    )
-    spread = F.col("hi") > F.col("lo")
-    return counted.select(
+    counted = binned.groupBy("r", "bin").agg(F.count(F.lit(1)).alias("entries"))
+    nb = F.when(spread, F.lit(bins)).otherwise(F.lit(1)).cast("long")
+    dense = dense_groups(counted, ["r"], ["entries"], F.lit(0).cast("long"), nb - 1)
+    b = F.col("bin")
+    return dense.select(
         "bin",
-        F.when(spread, F.col("lo") + F.col("bin") * F.col("w")).otherwise(F.col("lo")).alias("low"),
-        F.when(spread, F.col("lo") + (F.col("bin") + 1) * F.col("w")).otherwise(F.col("hi")).alias("high"),
+        F.when(spread, lo + b * w).otherwise(lo).alias("low"),
+        F.when(spread, lo + (b + 1) * w).otherwise(hi).alias("high"),
         "entries",
     )
 

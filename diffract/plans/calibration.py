@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from diffract.config import N_SIGMA
 from diffract.functions.binning import slot_name
+from diffract.operators.histograms import dense_groups
 from diffract.operators.cuts import named_quantity_sql, passes
 from diffract.operators.kinematics import reconstruct
 from diffract.operators.lookup import bounded_broadcast
@@ -124,20 +125,16 @@ def rate_comparison_per_dataset(spark: SparkSession, tables_dir: str, n_sigma: f
     axes = table_in(spark, tables_dir, "datasets").select(
         "dataset", axis_bins.alias("bins"), axis_low.alias("a_low"), axis_high.alias("a_high")
     )
-    present = counted.select("dataset").distinct().join(bounded_broadcast(axes), "dataset")
-    skeleton = present.select(
-        "dataset",
-        F.explode(F.sequence(F.lit(-1).cast("long"), F.col("bins") + 1)).alias("bin"),
-        F.lit(0).cast("long").alias("all_events"),
-        F.lit(0).cast("long").alias("cut1_events"),
-    )
-    dense = counted.unionByName(skeleton).groupBy("dataset", "bin").agg(
-        F.sum("all_events").alias("all_events"), F.sum("cut1_events").alias("cut1_events")
+    # Each dataset's axis (a few rows per dataset) travels with its counts.
+    counted = counted.join(bounded_broadcast(axes), "dataset")
+    dense = dense_groups(
+        counted, ["dataset", "bins", "a_low", "a_high"], ["all_events", "cut1_events"],
+        F.lit(-1).cast("long"), F.col("bins") + 1,
     )
     b = F.col("bin")
     width = (F.col("a_high") - F.col("a_low")) / F.col("bins")
     in_range = (b >= 0) & (b < F.col("bins"))
-    return dense.join(bounded_broadcast(axes), "dataset").select(
+    return dense.select(
         "dataset",
         slot_name(b, F.col("bins")).alias("slot"),
         b.alias("bin"),
@@ -201,34 +198,18 @@ def vertex_drift(spark: SparkSession, tables_dir: str, block_seconds: int = 600)
     )
 
 
-def event_rate_per_run(spark: SparkSession, tables_dir: str, chunk: int = 4096) -> DataFrame:
+def event_rate_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events per second over each run's own span of distilled times, empty seconds included.
 
-    The seconds of a span are generated in chunks of ``chunk`` seconds, each
-    chunk its own row before it is expanded, so a long span is spread over
-    many tasks instead of being expanded by one.
+    Counts per (run, second) are gathered per run into a map -- one entry per
+    second that has events, so bounded by the run's duration, not by its
+    event count -- and each run is expanded over its first to last second.
     """
     d = distill(events_in(spark, tables_dir)).where(F.col("timestamp").isNotNull())
-    counted = d.groupBy("run_no", F.col("timestamp").alias("second")).agg(F.count(F.lit(1)).alias("events"))
-    spans = counted.groupBy("run_no").agg(F.min("second").alias("first"), F.max("second").alias("last"))
-    c = F.lit(chunk).cast("long")
-    chunks = spans.select(
-        "run_no",
-        "first",
-        "last",
-        F.explode(F.sequence(F.floor(F.col("first") / c), F.floor(F.col("last") / c))).alias("chunk"),
-    ).repartition("run_no", "chunk")
-    seconds = chunks.select(
-        "run_no",
-        F.explode(
-            F.sequence(
-                F.greatest(F.col("first"), F.col("chunk") * c),
-                F.least(F.col("last"), F.col("chunk") * c + c - 1),
-            )
-        ).alias("second"),
-        F.lit(0).cast("long").alias("events"),
-    )
-    return counted.unionByName(seconds).groupBy("run_no", "second").agg(F.sum("events").alias("events"))
+    counted = d.groupBy("run_no", F.col("timestamp").alias("bin")).agg(F.count(F.lit(1)).alias("events"))
+    keys = F.map_keys(F.col("m"))
+    dense = dense_groups(counted, ["run_no"], ["events"], F.array_min(keys), F.array_max(keys))
+    return dense.select("run_no", F.col("bin").alias("second"), "events")
 
 
 # ------------------------------------------------------------------ the same results in plain SQL
