@@ -19,3 +19,14 @@ def test_flagship_plan_shape(spark, sf01):
     read_schema = plan[plan.index("ReadSchema"):]
     assert "track_rp_4_" not in read_schema.split("\n")[0] and "chi2ndf" not in read_schema.split("\n")[0]
     assert "trigger_data_" not in read_schema.split("\n")[0]
+
+
+def test_job_table_and_command_line(spark, sf001, tmp_path, capsys):
+    from diffract.__main__ import main
+    from diffract.jobs import JOBS
+
+    assert len(JOBS) == 63 and all(callable(f) for f in JOBS.values())
+    assert main(["--list"]) == 0 and "rate_comparison" in capsys.readouterr().out
+    out = tmp_path / "rate"
+    assert main(["count_events", sf001, "--out", str(out)]) == 0
+    assert spark.read.parquet(str(out)).count() == 1
