@@ -248,7 +248,7 @@ def process_next_files(
         counts = previous.unionByName(counts).groupBy(*HISTOGRAM_COLUMNS).agg(
             F.sum("all_events").alias("all_events"), F.sum("cut1_events").alias("cut1_events")
         )
-    counts.coalesce(1).write.parquet(f"{target}/histogram")
+    counts.repartition(1).write.parquet(f"{target}/histogram")
     return n
 
 

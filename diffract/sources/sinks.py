@@ -77,7 +77,9 @@ def publish_histogram(hist: DataFrame, name: str) -> DataFrame:
 
 def write_histogram(hist: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Store a histogram table and return it read back from storage."""
-    return write_and_read(hist.coalesce(1), path, fmt)
+    # repartition(1), not coalesce(1): the final aggregation stays parallel and
+    # only the finished (bins + 3 rows per key) table is moved into one file.
+    return write_and_read(hist.repartition(1), path, fmt)
 
 
 def _fs(spark: SparkSession, path: str):

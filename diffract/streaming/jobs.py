@@ -118,7 +118,7 @@ def start_aggregation(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         table = finish(batch) if finish else batch
-        table.coalesce(1).write.mode("overwrite").parquet(output)
+        table.repartition(1).write.mode("overwrite").parquet(output)
 
     writer = (
         counts.writeStream.outputMode("complete")
