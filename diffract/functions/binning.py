@@ -19,6 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from diffract.functions.literals import double_literal
+
 SLOT_BIN = "bin"
 SLOT_UNDERFLOW = "underflow"
 SLOT_OVERFLOW = "overflow"
@@ -72,7 +74,7 @@ class Axis:
         when a plan holds many axes.
         """
         v = f"CAST(`{name}` AS DOUBLE)"
-        low, high, span = _sql_double(self.low), _sql_double(self.high), _sql_double(self.span)
+        low, high, span = double_literal(self.low), double_literal(self.high), double_literal(self.span)
         return (
             f"CASE WHEN {v} IS NULL OR isnan({v}) THEN CAST({self.bins + 1} AS BIGINT) "
             f"WHEN {v} < {low} THEN CAST(-1 AS BIGINT) "
@@ -94,13 +96,6 @@ class Axis:
         )
 
 
-def _sql_double(value: float) -> str:
-    text = repr(float(value))
-    if "e" not in text and "inf" not in text and "nan" not in text:
-        text += "e0"
-    return f"({text})"
-
-
 def slot_name(bin_col: Column, bins: Column) -> Column:
     """Slot label of a bin number for an axis of ``bins`` bins."""
     return (

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from diffract.config import CUT_QUANTITIES, N_SIGMA, STANDARD_CUTS, Cut
+from diffract.functions.literals import double_literal
 
 
 def quantity(expr: str) -> Column:
@@ -54,13 +55,6 @@ def attach_cuts(df: DataFrame, cuts: Iterable[Cut] = STANDARD_CUTS) -> DataFrame
     )
 
 
-def _double(value: float) -> str:
-    text = repr(float(value))
-    if "e" not in text and "inf" not in text and "nan" not in text:
-        text += "e0"
-    return f"({text})"
-
-
 def _quantity_sql(expr: str) -> str:
     parts = [p.strip() for p in expr.split(" - ")]
     if len(parts) == 1:
@@ -72,12 +66,12 @@ def _quantity_sql(expr: str) -> str:
 
 def residual_sql(cut: Cut) -> str:
     """``a*qa + b*qb + c`` of one cut as a SQL expression."""
-    return f"{_double(cut.a)} * {_quantity_sql(cut.qa)} + {_double(cut.b)} * {_quantity_sql(cut.qb)} + {_double(cut.c)}"
+    return f"{double_literal(cut.a)} * {_quantity_sql(cut.qa)} + {double_literal(cut.b)} * {_quantity_sql(cut.qb)} + {double_literal(cut.c)}"
 
 
 def passes_sql(res: str, si: float, n_sigma: float = N_SIGMA) -> str:
     """The pass flag of a residual (a SQL expression) as SQL; never NULL."""
-    return f"coalesce(NOT isnan({res}) AND abs({res}) <= {_double(n_sigma)} * {_double(si)}, false)"
+    return f"coalesce(NOT isnan({res}) AND abs({res}) <= {double_literal(n_sigma)} * {double_literal(si)}, false)"
 
 
 def flag_cuts(df: DataFrame, cuts: Iterable[Cut] = STANDARD_CUTS, n_sigma: float = N_SIGMA) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from diffract.config import DEFAULT_ENVIRONMENT, Environment, Optics, UnitOptics
+from diffract.functions.literals import double_literal
 
 ARM_FIELDS = ("th_x", "th_y", "vtx_x", "vtx_y")
 KINEMATICS_COLUMNS = (
@@ -136,14 +137,6 @@ def single_arm(
     return _arm_columns(df, prefix, cols, guard)
 
 
-def _lit(value: float) -> str:
-    """A Spark SQL double literal that reads back as exactly ``value``."""
-    text = repr(float(value))
-    if "e" not in text and "inf" not in text and "nan" not in text:
-        text += "e0"
-    return f"({text})"
-
-
 def arm_expressions(near: str, far: str, o_near: UnitOptics, o_far: UnitOptics, sign: int) -> dict[str, str]:
     """SQL expressions of th_x, th_y, vtx_x, vtx_y of one arm with fixed optics.
 
@@ -151,10 +144,10 @@ def arm_expressions(near: str, far: str, o_near: UnitOptics, o_far: UnitOptics,
     call to build, however many events it is applied to.
     """
     d_x, d_y = determinants(o_near, o_far)
-    th_x = f"({_lit(o_near.v_x)} * {far}.x - {_lit(o_far.v_x)} * {near}.x) / {_lit(d_x)}"
-    vtx_x = f"({near}.x * {_lit(o_far.L_x)} - {far}.x * {_lit(o_near.L_x)}) / {_lit(d_x)}"
-    th_y = f"({near}.y / {_lit(o_near.L_y)} + {far}.y / {_lit(o_far.L_y)}) / 2.0e0"
-    vtx_y = f"({near}.y * {_lit(o_far.L_y)} - {far}.y * {_lit(o_near.L_y)}) / {_lit(d_y)}"
+    th_x = f"({double_literal(o_near.v_x)} * {far}.x - {double_literal(o_far.v_x)} * {near}.x) / {double_literal(d_x)}"
+    vtx_x = f"({near}.x * {double_literal(o_far.L_x)} - {far}.x * {double_literal(o_near.L_x)}) / {double_literal(d_x)}"
+    th_y = f"({near}.y / {double_literal(o_near.L_y)} + {far}.y / {double_literal(o_far.L_y)}) / 2.0e0"
+    vtx_y = f"({near}.y * {double_literal(o_far.L_y)} - {far}.y * {double_literal(o_near.L_y)}) / {double_literal(d_y)}"
     if sign < 0:
         th_x, th_y = f"-({th_x})", f"-({th_y})"
     return {"th_x": th_x, "th_y": th_y, "vtx_x": vtx_x, "vtx_y": vtx_y}
