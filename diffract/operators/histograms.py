@@ -284,13 +284,27 @@ def merge_histograms(*hists: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     ).select(*keys, *HISTOGRAM_COLUMNS, *counts)
 
 
-def overlay_histograms(hists: Mapping[str, DataFrame], count_name: str = "entries") -> DataFrame:
-    """Line several labelled histograms up in one long table ``label, slot, ...``."""
+def overlay_histograms(hists: Mapping[str, DataFrame], count_name: str = "entries", wide: bool = False) -> DataFrame:
+    """Line several labelled histograms up in one table.
+
+    Long form (default): ``label, slot, bin, low, high, <count_name>``, which
+    suits series on different axes.  ``wide=True`` is for series sharing one
+    axis: one row per slot with one count column per label (a pivot over the
+    known labels, so no extra pass to find them).
+    """
     out = None
     for label, h in hists.items():
         labelled = h.select(F.lit(label).alias("label"), *HISTOGRAM_COLUMNS, F.col(count_name).alias(count_name))
         out = labelled if out is None else out.unionByName(labelled)
-    return out
+    if not wide:
+        return out
+    labels = list(hists)
+    return (
+        out.groupBy(*HISTOGRAM_COLUMNS)
+        .pivot("label", labels)
+        .agg(F.sum(count_name))
+        .select(*HISTOGRAM_COLUMNS, *[F.coalesce(F.col(lb), F.lit(0)).cast("long").alias(lb) for lb in labels])
+    )
 
 
 def histogram_auto(df: DataFrame, value: Column, bins: int) -> DataFrame:

@@ -126,3 +126,14 @@ def test_sql_slot_expression_equals_column_expression(spark):
     axis = Axis(7, -3.3, 10.0)
     rows = df.select(axis.bin_of(F.col("v")).alias("a"), F.expr(axis.bin_sql("v")).alias("b")).collect()
     assert all(r.a == r.b for r in rows)
+
+
+def test_overlay_long_and_wide(spark):
+    from diffract.operators.histograms import overlay_histograms
+
+    df = spark.createDataFrame([(0.5, True), (1.5, False), (1.5, True)], "v double, s boolean")
+    axis = Axis(2, 0.0, 2.0)
+    hists = {"all": fill(df, F.col("v"), axis), "sel": fill(df, F.col("v"), axis, {"entries": F.col("s")})}
+    assert overlay_histograms(hists).count() == 2 * 5
+    wide = {r.bin: (r["all"], r["sel"]) for r in overlay_histograms(hists, wide=True).collect()}
+    assert wide[0] == (1, 1) and wide[1] == (2, 1) and wide[-1] == (0, 0) and len(wide) == 5
