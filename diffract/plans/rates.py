@@ -12,7 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from diffract.config import DIAGONALS, TIME_ORIGIN, TIMESTAMP_MIN
+from diffract.config import (
+    DEFAULT_DIAGONAL,
+    DEFAULT_ENVIRONMENT,
+    DIAGONALS,
+    N_SIGMA,
+    TIME_ORIGIN,
+    TIMESTAMP_MIN,
+    Cut,
+    Environment,
+)
+from diffract.operators.cuts import passes_sql, residual_sql
 from diffract.functions.binning import Axis
 from diffract.operators.histograms import fill, fill_by
 from diffract.operators.kinematics import reconstruct
@@ -30,14 +40,23 @@ from diffract.sources.events import events_in
 from diffract.sources.sinks import fresh_folder, write_histogram
 
 
-def rate_comparison_table(events: DataFrame, axis: Axis = RATE_AXIS, origin: int = TIME_ORIGIN) -> DataFrame:
-    """Per-second counts of distilled events, all and passing cut 1.
+def rate_comparison_table(
+    events: DataFrame,
+    axis: Axis = RATE_AXIS,
+    origin: int = TIME_ORIGIN,
+    diagonal: str = DEFAULT_DIAGONAL,
+    environment: Environment = DEFAULT_ENVIRONMENT,
+    cut: Cut | None = None,
+    n_sigma: float = N_SIGMA,
+) -> DataFrame:
+    """Per-second counts of distilled events, all and passing a cut (cut 1 by default).
 
     Columns ``slot, bin, low, high, all_events, cut1_events``; every slot of
-    the axis is present.
+    the axis is present.  One scan, one narrow stage, one aggregation.
     """
-    kin = reconstruct(distill(events, origin=origin))
-    return fill(kin, F.col("timestamp"), axis, {"all_events": None, "cut1_events": cut1_flag()})
+    kin = reconstruct(distill(events, diagonal, origin), environment)
+    flag = cut1_flag() if cut is None else F.expr(passes_sql(f"({residual_sql(cut)})", cut.si, n_sigma))
+    return fill(kin, F.col("timestamp"), axis, {"all_events": None, "cut1_events": flag})
 
 
 def rate_comparison(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:

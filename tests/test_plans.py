@@ -30,3 +30,18 @@ def test_job_table_and_command_line(spark, sf001, tmp_path, capsys):
     out = tmp_path / "rate"
     assert main(["count_events", sf001, "--out", str(out)]) == 0
     assert spark.read.parquet(str(out)).count() == 1
+
+
+def test_rate_comparison_parameters(spark, odd):
+    from pyspark.sql import functions as F
+
+    from diffract.config import standard_cut
+    from diffract.plans.rates import rate_comparison_table
+
+    events = events_in(spark, odd)
+    default = rate_comparison_table(events).agg(F.sum("cut1_events")).first()[0]
+    same = rate_comparison_table(events, cut=standard_cut(1)).agg(F.sum("cut1_events")).first()[0]
+    tighter = rate_comparison_table(events, cut=standard_cut(2)).agg(F.sum("cut1_events")).first()[0]
+    assert same == default and tighter <= default
+    other = rate_comparison_table(events, diagonal="d45t_56b").agg(F.sum("all_events")).first()[0]
+    assert other >= 0
