@@ -326,7 +326,7 @@ axes AS (
     CAST(timestamp_min AS DOUBLE) - 5e-1 AS lo, CAST(timestamp_max AS DOUBLE) + 5e-1 AS hi
   FROM datasets WHERE dataset IN (SELECT dataset FROM counted)
 ),
-slots AS (SELECT a.*, CAST(s.range AS BIGINT) AS bin FROM axes a, range(-1, 100000000) s WHERE s.range <= a.bins + 1)
+slots AS (SELECT *, CAST(unnest(range(-1, bins + 2)) AS BIGINT) AS bin FROM axes)
 SELECT s.dataset,
   CASE WHEN s.bin = -1 THEN 'underflow' WHEN s.bin = s.bins THEN 'overflow'
        WHEN s.bin = s.bins + 1 THEN 'missing' ELSE 'bin' END AS slot,
@@ -338,15 +338,18 @@ FROM slots s LEFT JOIN counted c ON s.dataset = c.dataset AND s.bin = c.bin"""
 )
 
 OPTICS_CHECK_SQL = """
-WITH pairs AS (
-  SELECT * FROM (VALUES (20, 24, 'L'), (21, 25, 'L'), (120, 124, 'R'), (121, 125, 'R')) p(near_pot, far_pot, arm)
-), ds AS (SELECT DISTINCT dataset FROM optics),
+WITH ds AS (
+  SELECT dataset, unnest([{'near_pot': 20, 'far_pot': 24, 'arm': 'L'}, {'near_pot': 21, 'far_pot': 25, 'arm': 'L'},
+                          {'near_pot': 120, 'far_pot': 124, 'arm': 'R'}, {'near_pot': 121, 'far_pot': 125, 'arm': 'R'}],
+                recursive := true)
+  FROM (SELECT DISTINCT dataset FROM optics)
+),
 w AS (
-  SELECT ds.dataset, p.near_pot, p.far_pot, p.arm,
+  SELECT ds.dataset, ds.near_pot, ds.far_pot, ds.arm,
     n.v_x AS nvx, n.L_x AS nlx, n.v_y AS nvy, n.L_y AS nly, f.v_x AS fvx, f.L_x AS flx, f.v_y AS fvy, f.L_y AS fly
-  FROM ds CROSS JOIN pairs p
-  LEFT JOIN optics n ON n.dataset = ds.dataset AND n.pot_id = p.near_pot
-  LEFT JOIN optics f ON f.dataset = ds.dataset AND f.pot_id = p.far_pot
+  FROM ds
+  LEFT JOIN optics n ON n.dataset = ds.dataset AND n.pot_id = ds.near_pot
+  LEFT JOIN optics f ON f.dataset = ds.dataset AND f.pot_id = ds.far_pot
 )
 SELECT dataset, CAST(near_pot AS INTEGER) AS near_pot, CAST(far_pot AS INTEGER) AS far_pot, arm,
   nvx * flx - fvx * nlx AS d_x, nvy * fly - fvy * nly AS d_y,
@@ -372,7 +375,7 @@ EVENT_RATE_PER_RUN_SQL = (
 c AS (SELECT run_no, "timestamp" AS second, count(*) AS n FROM distilled WHERE "timestamp" IS NOT NULL
       GROUP BY run_no, "timestamp"),
 spans AS (SELECT run_no, min(second) AS first, max(second) AS last FROM c GROUP BY run_no),
-seconds AS (SELECT s.run_no, CAST(g.range AS BIGINT) AS second FROM spans s, range(s.first, s.last + 1) g)
+seconds AS (SELECT run_no, CAST(unnest(range(first, last + 1)) AS BIGINT) AS second FROM spans)
 SELECT s.run_no, s.second, CAST(coalesce(c.n, 0) AS BIGINT) AS events
 FROM seconds s LEFT JOIN c ON s.run_no IS NOT DISTINCT FROM c.run_no AND s.second = c.second"""
 )

@@ -227,7 +227,7 @@ def keyed_histogram_sql(
     )
     zero_cols = ",\n  ".join(f"coalesce(c.{name}, 0) AS {name}" for name in counts)
     groups = groups or f"SELECT DISTINCT {key_list} FROM {source}"
-    join_keys = " AND ".join(f"g.{k} IS NOT DISTINCT FROM c.{k}" for k in keys) + " AND s.bin = c.bin"
+    join_keys = " AND ".join(f"s.{k} IS NOT DISTINCT FROM c.{k}" for k in keys) + " AND s.bin = c.bin"
     return f"""
 {prefix}_binned AS (
   SELECT {key_list}, {bin_sql(value, bins, low, high)} AS bin, * EXCLUDE ({key_list}) FROM {source}
@@ -239,14 +239,13 @@ def keyed_histogram_sql(
 ),
 {prefix}_groups AS ({groups}),
 {prefix} AS (
-  SELECT {", ".join(f"g.{k}" for k in keys)},
+  SELECT {", ".join(f"s.{k}" for k in keys)},
     CASE WHEN s.bin = -1 THEN 'underflow' WHEN s.bin = {bins} THEN 'overflow'
          WHEN s.bin = {bins + 1} THEN 'missing' ELSE 'bin' END AS slot,
     s.bin,
     CASE WHEN s.bin >= 0 AND s.bin < {bins} THEN {sql_double(low)} + s.bin * {width} END AS low,
     CASE WHEN s.bin >= 0 AND s.bin < {bins} THEN {sql_double(low)} + (s.bin + 1) * {width} END AS high,
     {zero_cols}
-  FROM {prefix}_groups g
-  CROSS JOIN (SELECT CAST(range AS BIGINT) AS bin FROM range(-1, {bins + 2})) s
+  FROM (SELECT *, CAST(unnest(range(-1, {bins + 2})) AS BIGINT) AS bin FROM {prefix}_groups) s
   LEFT JOIN {prefix}_counted c ON {join_keys}
 )"""
