@@ -218,17 +218,18 @@ def process_next_files(
     """Fold the next ``max_files`` unprocessed files into the stored histogram.
 
     Files are taken in order of first arrival (then file id).  The batch's
-    file list and the updated, cumulative histogram are written into one new
-    version folder; the version commits when its histogram is complete.
-    Returns the number of files processed (0 when none are left).
+    file list, the cumulative ledger of processed files and the updated,
+    cumulative histogram are written into one new version folder; the
+    version commits when its histogram is complete, so a step interrupted
+    before that is simply redone.  Returns the number of files processed (0
+    when none are left).
     """
     versions = _versions(spark, state, "histogram")
-    done = None
-    for _, folder in versions:
-        part = spark.read.schema(LEDGER_SCHEMA).parquet(f"{folder}/files")
-        done = part if done is None else done.unionByName(part)
+    latest = versions[-1][1] if versions else None
     pending = arrival_order(events, files)
-    if done is not None:
+    if latest is not None:
+        # Each version keeps the cumulative ledger, so only the latest is read.
+        done = spark.read.schema(LEDGER_SCHEMA).parquet(f"{latest}/ledger")
         pending = pending.join(done.select("file_id"), "file_id", "left_anti")
     if pending.limit(1).count() == 0:
         return 0
@@ -237,6 +238,8 @@ def process_next_files(
     target = _new_version(state, number)
     batch.write.parquet(f"{target}/files")
     batch = spark.read.schema(LEDGER_SCHEMA).parquet(f"{target}/files")
+    ledger = batch if latest is None else done.unionByName(batch)
+    ledger.write.parquet(f"{target}/ledger")
     # At most max_files ids: as a literal IN list the filter reaches the
     # Parquet reader, which skips row groups (and partitions) of other files.
     file_ids = [r.file_id for r in batch.select("file_id").collect()]
