@@ -73,3 +73,24 @@ def test_upsert_replaces_only_the_reprocessed_run(spark, odd):
     assert 0 < half < full
     upsert_run_histograms(run, store)
     assert_same_rows(rows_of_spark(read_run_histograms(spark, store)), before)
+
+
+def test_interrupted_step_is_redone(spark, odd):
+    events, files = events_in(spark, odd), table_in(spark, odd, "ntuple_files")
+    state = scratch()
+    assert process_next_files(spark, events, files, state, 5) == 5
+    # A step that died after listing its files but before its histogram
+    # committed leaves a version folder without a histogram.
+    spark.createDataFrame([(999999, None)], "file_id bigint, arrival timestamp").write.parquet(
+        f"{state}/v00000002-interrupted/files"
+    )
+    while process_next_files(spark, events, files, state, 7) > 0:
+        pass
+    assert_same_rows(rows_of_spark(stored_histogram(spark, state)), rows_of_spark(rate_comparison_table(events)))
+
+
+def test_distilled_table_is_published(spark, odd):
+    from diffract.plans.analysis import distill_events
+
+    table = distill_events(spark, odd, view="distilled_for_test")
+    assert spark.table("distilled_for_test").count() == table.count() > 0
