@@ -61,6 +61,7 @@ JOBS: dict[str, Job] = {
     "distinct_events_approx": monitoring.distinct_events_approx,
     "run_time_coverage": monitoring.run_time_coverage,
     "run_summary": monitoring.run_summary,
+    "bunch_rates": monitoring.bunch_rates,
     "reconstruct_with_dataset_optics": calibration.reconstruct_with_dataset_optics,
     "rate_comparison_per_dataset": calibration.rate_comparison_per_dataset,
     "optics_check": calibration.optics_check,

@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 
 from diffract.config import ALL_POTS, pot_column
 from diffract.operators.lookup import bounded_broadcast
+from diffract.operators.cuts import standard_cuts
+from diffract.operators.kinematics import reconstruct
+from diffract.operators.selection import distilled_condition, select_diagonal
 from diffract.plans.cut_studies import CUT_FLOW_PER_RUN_SQL, cut_flow_table
+from diffract.plans.sql_statements import STAGED_FLAGGED_CTE
 from diffract.sources.events import events_in, table_in
 
 def _run() -> Column:
@@ -222,6 +226,24 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def bunch_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run and bunch crossing: raw rows, distilled rows and elastic candidates.
+
+    Bunches are filled very unevenly, so a few (run, bunch) keys hold most of
+    the rows; the counts are conditional sums of one partially aggregated
+    ``groupBy``, so each task sends one row per key it saw whatever the skew.
+    """
+    staged = standard_cuts(reconstruct(select_diagonal(events_in(spark, tables_dir))))
+    kept = F.coalesce(distilled_condition(), F.lit(False))
+    return staged.groupBy(
+        _run().alias("run_no"), F.col("trigger_data_.bunch_num").alias("bunch_num")
+    ).agg(
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(kept).alias("distilled"),
+        F.count_if(kept & F.col("cut1") & F.col("cut2") & F.col("cut7")).alias("elastic"),
+    )
+
+
 # ------------------------------------------------------------------ the same results in plain SQL
 
 _POT_ROWS = "\n  UNION ALL ".join(
@@ -335,3 +357,14 @@ SELECT r.run_no, r.dataset, r.fill_no,
   END AS elastic_rate
 FROM runs r LEFT JOIN flow f ON r.run_no = f.run_no"""
 )
+
+BUNCH_RATES_SQL = (
+    "WITH"
+    + STAGED_FLAGGED_CTE
+    + """
+SELECT run_no, trigger_data_.bunch_num AS bunch_num, CAST(count(*) AS BIGINT) AS raw_rows,
+  CAST(count(*) FILTER (WHERE left_ok AND right_ok AND coincident) AS BIGINT) AS distilled,
+  CAST(count(*) FILTER (WHERE left_ok AND right_ok AND coincident AND cut1 AND cut2 AND cut7) AS BIGINT)
+    AS elastic
+FROM sflag GROUP BY run_no, trigger_data_.bunch_num"""
+)

@@ -29,7 +29,7 @@ def staged_cte(diagonal: str = "d45b_56t", name: str = "staged", source: str = "
     t = {role: f"track_rp_{pot}_" for role, pot in pots.items()}
     return f"""
 {name} AS (
-  SELECT event_id, file_id, event_info_,
+  SELECT event_id, file_id, event_info_, trigger_data_,
          event_info_.run_no AS run_no,
          event_info_.event_no AS event_no,
          event_info_."timestamp" AS raw_timestamp,

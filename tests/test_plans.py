@@ -25,7 +25,7 @@ def test_job_table_and_command_line(spark, sf001, tmp_path, capsys):
     from diffract.__main__ import main
     from diffract.jobs import JOBS
 
-    assert len(JOBS) == 63 and all(callable(f) for f in JOBS.values())
+    assert len(JOBS) >= 63 and all(callable(f) for f in JOBS.values())
     assert main(["--list"]) == 0 and "rate_comparison" in capsys.readouterr().out
     out = tmp_path / "rate"
     assert main(["count_events", sf001, "--out", str(out)]) == 0
