@@ -15,15 +15,19 @@ from pyspark.sql import functions as F
 
 from diffract.config import N_SIGMA
 from diffract.functions.binning import slot_name
-from diffract.operators.histograms import dense_groups
+from diffract.operators.histograms import dense_groups, fill_by
 from diffract.operators.cuts import named_quantity_sql, passes
 from diffract.operators.kinematics import reconstruct
 from diffract.operators.lookup import bounded_broadcast
 from diffract.operators.selection import distill
+from diffract.functions.binning import Axis
 from diffract.plans.analysis import elastic_events
-from diffract.plans.sql_statements import DISTILLED_CTE, FLAGGED_CTE
+from diffract.plans.sql_statements import DISTILLED_CTE, FLAGGED_CTE, keyed_histogram_sql
 from diffract.sources.events import events_in, table_in
 
+T_AXIS = Axis(200, 0.0, 1.0)
+"""|t| in GeV^2: 200 bins over [0, 1)."""
+
 # Pot ids of the reconstruction roles of diagonal 45b_56t.
 RECONSTRUCTION_POTS = {"L_2_N": 21, "L_2_F": 25, "R_2_N": 120, "R_2_F": 124}
 
@@ -145,6 +149,45 @@ def rate_comparison_per_dataset(spark: SparkSession, tables_dir: str, n_sigma: f
     )
 
 
+STANDARD_CUT_IDS = (1, 2, 7)
+
+
+def dataset_cuts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per dataset with cut ``k``'s definition in ``cut<k>_qa`` ... ``cut<k>_si``."""
+    cuts = table_in(spark, tables_dir, "cut_params")
+    spread = [
+        F.max(F.when(F.col("cut_id") == k, F.col(f))).alias(f"cut{k}_{f}")
+        for k in STANDARD_CUT_IDS
+        for f in ("qa", "qb", "a", "b", "c", "si")
+    ]
+    return cuts.groupBy("dataset").agg(*spread)
+
+
+def dataset_cut_flag(cut_id: int, n_sigma: float = N_SIGMA) -> Column:
+    """Pass flag of a dataset's cut ``cut_id``; a cut the dataset does not define passes."""
+    k = cut_id
+    residual = F.expr(
+        f"cut{k}_a * {named_quantity_sql(f'cut{k}_qa')} + cut{k}_b * {named_quantity_sql(f'cut{k}_qb')} + cut{k}_c"
+    )
+    defined = F.col(f"cut{k}_qa").isNotNull()
+    return F.when(defined, passes(residual, F.col(f"cut{k}_si"), n_sigma)).otherwise(F.lit(True))
+
+
+def t_distribution_per_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """|t| histogram of each dataset's elastic candidates, with its own optics, momentum and cuts.
+
+    Candidates pass every cut the cut table defines for their dataset; the
+    dataset's cut definitions (a few rows) are broadcast after a size check.
+    """
+    kin = kinematics_with_dataset_optics(spark, tables_dir)
+    rows = kin.join(bounded_broadcast(dataset_cuts(spark, tables_dir)), "dataset", "left")
+    elastic = None
+    for k in STANDARD_CUT_IDS:
+        flag = dataset_cut_flag(k)
+        elastic = flag if elastic is None else elastic & flag
+    return fill_by(rows.where(elastic), ["dataset"], F.col("t"), T_AXIS)
+
+
 def optics_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reconstruction determinants of each dataset's near/far pot pairs, and usability."""
     optics = table_in(spark, tables_dir, "optics")
@@ -379,3 +422,27 @@ seconds AS (SELECT run_no, CAST(unnest(range(first, last + 1)) AS BIGINT) AS sec
 SELECT s.run_no, s.second, CAST(coalesce(c.n, 0) AS BIGINT) AS events
 FROM seconds s LEFT JOIN c ON s.run_no IS NOT DISTINCT FROM c.run_no AND s.second = c.second"""
 )
+
+
+def _dataset_cut_sql(k: int) -> str:
+    res = f"c.cut{k}_a * {_case(f'c.cut{k}_qa')} + c.cut{k}_b * {_case(f'c.cut{k}_qb')} + c.cut{k}_c"
+    return (
+        f"(c.cut{k}_qa IS NULL OR coalesce(NOT isnan({res}) AND abs({res}) <= 4e0 * c.cut{k}_si, false))"
+    )
+
+
+T_DISTRIBUTION_PER_DATASET_SQL = (
+    "WITH"
+    + DATASET_KINEMATICS_CTE
+    + ",\ndc AS (SELECT dataset, "
+    + ", ".join(
+        f"max(CASE WHEN cut_id = {k} THEN {f} END) AS cut{k}_{f}"
+        for k in STANDARD_CUT_IDS
+        for f in ("qa", "qb", "a", "b", "c", "si")
+    )
+    + " FROM cut_params GROUP BY dataset),\nds_elastic AS (SELECT f.* FROM dfull f LEFT JOIN dc c ON f.dataset = c.dataset WHERE "
+    + " AND ".join(_dataset_cut_sql(k) for k in STANDARD_CUT_IDS)
+    + "),"
+    + keyed_histogram_sql("ds_elastic", ["dataset"], "t", 200, 0.0, 1.0, {"entries": "true"})
+    + "\nSELECT * FROM h"
+)
