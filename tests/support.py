@@ -106,12 +106,3 @@ def events_frame(spark, rows):
 
     ordered = [tuple(r[f.name] for f in EVENT_SCHEMA.fields) for r in rows]
     return spark.createDataFrame(ordered, EVENT_SCHEMA)
-
-
-def write_tables(spark, folder, events_rows, extra: dict | None = None, source_dir: str | None = None):
-    """Write a table folder: the given events plus the bookkeeping tables of ``source_dir``."""
-    events_frame(spark, events_rows).coalesce(1).write.parquet(f"{folder}/rp_events.parquet")
-    if source_dir:
-        for name in ("ntuple_files", "runs", "datasets", "optics", "cut_params"):
-            spark.read.parquet(f"{source_dir}/{name}.parquet").coalesce(1).write.parquet(f"{folder}/{name}.parquet")
-    return folder

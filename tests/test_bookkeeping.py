@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from support import assert_same_rows, rows_of_spark
 from diffract.plans.bookkeeping import (
+    BAD_REASONS,
     arrival_order,
     clean_events,
     ingest,
@@ -30,7 +31,7 @@ def test_ingest_twice_and_in_any_order_gives_the_same_table(spark, odd):
     clean, bad = ingest(spark, events, runs, once)
     first = rows_of_spark(clean)
     reasons = {r.reason for r in bad.select("reason").distinct().collect()}
-    assert reasons <= {"no_event_info", "no_timestamp", "unknown_run"} and reasons
+    assert reasons <= set(BAD_REASONS) and reasons
     assert clean.groupBy("event_id").count().where(F.col("count") > 1).count() == 0
     quarantined = bad.count()
     # A load replaces the partitions it touches: tables are read again after it.
