@@ -207,9 +207,13 @@ def arrival_order(events: DataFrame, files: DataFrame) -> DataFrame:
     Files that hold events but were never registered are included with a
     NULL arrival, so that every event row is eventually counted.
     """
-    registered = files.groupBy("file_id").agg(F.min("arrived_at").alias("arrival"))
     seen = events.select("file_id").distinct()
-    return registered.join(seen, "file_id", "full_outer").select("file_id", "arrival")
+    return registered_files(files).join(seen, "file_id", "full_outer").select("file_id", "arrival")
+
+
+def registered_files(files: DataFrame) -> DataFrame:
+    """Registered files with their first arrival time."""
+    return files.groupBy("file_id").agg(F.min("arrived_at").alias("arrival"))
 
 
 def process_next_files(
@@ -217,7 +221,8 @@ def process_next_files(
 ) -> int:
     """Fold the next ``max_files`` unprocessed files into the stored histogram.
 
-    Files are taken in order of first arrival (then file id).  The batch's
+    Registered files are taken in order of first arrival (then file id);
+    files found in the events but never registered come last.  The batch's
     file list, the cumulative ledger of processed files and the updated,
     cumulative histogram are written into one new version folder; the
     version commits when its histogram is complete, so a step interrupted
@@ -226,19 +231,28 @@ def process_next_files(
     """
     versions = _versions(spark, state, "histogram")
     latest = versions[-1][1] if versions else None
-    pending = arrival_order(events, files)
+    done = None
     if latest is not None:
         # Each version keeps the cumulative ledger, so only the latest is read.
-        done = spark.read.schema(LEDGER_SCHEMA).parquet(f"{latest}/ledger")
-        pending = pending.join(done.select("file_id"), "file_id", "left_anti")
+        done = spark.read.schema(LEDGER_SCHEMA).parquet(f"{latest}/ledger").select("file_id")
+
+    def not_done(candidates: DataFrame) -> DataFrame:
+        return candidates if done is None else candidates.join(done, "file_id", "left_anti")
+
+    # Registered files first, from the small registry alone; only when none
+    # is left are the events searched for files that were never registered.
+    pending = not_done(registered_files(files))
     if pending.limit(1).count() == 0:
-        return 0
+        unregistered = events.select("file_id").distinct().select("file_id", F.lit(None).cast("timestamp").alias("arrival"))
+        pending = not_done(unregistered)
+        if pending.limit(1).count() == 0:
+            return 0
     batch = pending.orderBy(F.col("arrival").asc_nulls_last(), F.col("file_id").asc()).limit(max_files)
     number = versions[-1][0] + 1 if versions else 1
     target = _new_version(state, number)
     batch.write.parquet(f"{target}/files")
     batch = spark.read.schema(LEDGER_SCHEMA).parquet(f"{target}/files")
-    ledger = batch if latest is None else done.unionByName(batch)
+    ledger = batch if latest is None else spark.read.schema(LEDGER_SCHEMA).parquet(f"{latest}/ledger").unionByName(batch)
     ledger.write.parquet(f"{target}/ledger")
     # At most max_files ids: as a literal IN list the filter reaches the
     # Parquet reader, which skips row groups (and partitions) of other files.
@@ -277,7 +291,7 @@ def rate_comparison_incremental(
     state = state or fresh_folder(spark, "rate_incremental")
     events = events_in(spark, tables_dir)
     files = table_in(spark, tables_dir, "ntuple_files")
-    total = arrival_order(events, files).count()
+    total = registered_files(files).count()
     per_step = max(1, math.ceil(total / steps))
     while process_next_files(spark, events, files, state, per_step) > 0:
         pass
