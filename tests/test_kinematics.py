@@ -112,3 +112,27 @@ def test_single_quantity_operators_agree_with_reconstruct(spark):
     full = reconstruct(d).first()
     for name in ("left_th_x", "right_vtx_y", "double_th_y", "th", "phi", "t"):
         assert built[name] == full[name]
+
+
+def test_all_zero_hits_pass_the_standard_cuts(spark):
+    from diffract.operators.cuts import standard_cuts
+
+    pots = {p: track(True, 0.0, 0.0) for p in DIAGONALS["d45b_56t"]}
+    r = standard_cuts(reconstruct(distill(events_frame(spark, [event_row(1, pots=pots)])))).first()
+    assert r.cut1 and r.cut2 and r.cut7
+
+
+def test_null_coordinate_counts_in_the_full_rate_only(spark):
+    from pyspark.sql import functions as F
+
+    from diffract.plans.rates import rate_comparison_table
+
+    good = {p: track(True, 0.0, 0.0) for p in DIAGONALS["d45b_56t"]}
+    broken = dict(good)
+    broken[21] = track(True, None, 0.0)
+    t = 1444860000 + 21000
+    rows = [event_row(1, timestamp=t, pots=good), event_row(2, timestamp=t, pots=broken)]
+    totals = rate_comparison_table(events_frame(spark, rows)).agg(
+        F.sum("all_events").alias("a"), F.sum("cut1_events").alias("c")
+    ).first()
+    assert (totals.a, totals.c) == (2, 1)
