@@ -10,7 +10,8 @@ filled in the same pass.
 Dense output without a join: the empty skeleton of each axis (``bins + 3``
 rows with zero weight) is unioned into the rows before the aggregation, so
 every slot exists; edges are computed from the slot number afterwards.
-Per-group histograms build the skeleton from the groups found.
+Per-group histograms whose groups are only known from the data complete each
+group from a map of its slot counts instead (see :func:`dense_groups`).
 """
 
 from __future__ import annotations
@@ -86,10 +87,9 @@ def fill_by(
 
     With ``known_groups`` (key tuples known up front) their skeletons are
     unioned in before a single aggregation, and every listed group appears
-    even without rows.  Otherwise the groups that have rows are found first:
-    counts are aggregated per (group, slot), the groups found are expanded to
-    all slots, and a second, small aggregation merges the two, so NULL group
-    keys need no special join handling.
+    even without rows.  Otherwise only groups with rows appear: counts are
+    aggregated per (group, slot) and completed to every slot by
+    :func:`dense_groups`, so the events are read once.
     """
     counts = dict(counts or {"entries": None})
     names = list(counts)
