@@ -46,3 +46,25 @@ def test_cut_flow_stream_equals_batch(spark, odd):
     q = start_aggregation(cut_flow_counts(event_stream(spark, source, 1)), f"{work}/ck", f"{work}/out")
     q.awaitTermination()
     assert_same_rows(rows_of_spark(spark.read.parquet(f"{work}/out")), rows_of_spark(cut_flow_table(events)))
+
+
+def test_windowed_stream_counts_very_late_files(spark):
+    from support import event_row, events_frame, track
+
+    from diffract.config import DIAGONALS
+    from diffract.streaming.jobs import minute_rate_counts
+
+    pots = {p: track(True, 0.0, 0.0) for p in DIAGONALS["d45b_56t"]}
+    source = tempfile.mkdtemp(prefix="diffract-src-")
+    work = tempfile.mkdtemp(prefix="diffract-stream-")
+    recent = [event_row(i, run_no=10409, timestamp=1444880000 + 3600 + i, pots=pots) for i in range(3)]
+    # Made-up events a day older than the first file, arriving after it.
+    old = [event_row(100 + i, run_no=10409, timestamp=1444880000 - 86400 + i, pots=pots) for i in range(2)]
+    events_frame(spark, recent).write.mode("append").parquet(source)
+    q = start_aggregation(minute_rate_counts(event_stream(spark, source)), f"{work}/ck", f"{work}/out")
+    q.awaitTermination()
+    events_frame(spark, old).write.mode("append").parquet(source)
+    q = start_aggregation(minute_rate_counts(event_stream(spark, source)), f"{work}/ck", f"{work}/out")
+    q.awaitTermination()
+    got = spark.read.parquet(f"{work}/out").agg(F.sum("events").alias("n"), F.count(F.lit(1)).alias("windows")).first()
+    assert got.n == 5 and got.windows >= 2
