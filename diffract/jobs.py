@@ -65,6 +65,7 @@ JOBS: dict[str, Job] = {
     "reconstruct_with_dataset_optics": calibration.reconstruct_with_dataset_optics,
     "rate_comparison_per_dataset": calibration.rate_comparison_per_dataset,
     "optics_check": calibration.optics_check,
+    "far_pot_residuals": calibration.far_pot_residuals,
     "t_distribution_per_dataset": calibration.t_distribution_per_dataset,
     "vertex_drift": calibration.vertex_drift,
     "event_rate_per_run": calibration.event_rate_per_run,

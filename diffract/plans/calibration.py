@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from diffract.config import N_SIGMA
+from diffract.config import DEFAULT_ENVIRONMENT, DEFAULT_OPTICS, N_SIGMA, Environment
 from diffract.functions.binning import slot_name
 from diffract.operators.histograms import dense_groups, fill_by
 from diffract.operators.cuts import named_quantity_sql, passes
@@ -22,7 +22,8 @@ from diffract.operators.lookup import bounded_broadcast
 from diffract.operators.selection import distill
 from diffract.functions.binning import Axis
 from diffract.plans.analysis import elastic_events
-from diffract.plans.sql_statements import DISTILLED_CTE, FLAGGED_CTE, keyed_histogram_sql
+from diffract.plans.common import kinematics
+from diffract.plans.sql_statements import DISTILLED_CTE, FLAGGED_CTE, KINEMATICS_CTE, keyed_histogram_sql, sql_double
 from diffract.sources.events import events_in, table_in
 
 T_AXIS = Axis(200, 0.0, 1.0)
@@ -188,6 +189,43 @@ def t_distribution_per_dataset(spark: SparkSession, tables_dir: str) -> DataFram
     return fill_by(rows.where(elastic), ["dataset"], F.col("t"), T_AXIS)
 
 
+def far_pot_residuals(spark: SparkSession, tables_dir: str, environment: Environment = DEFAULT_ENVIRONMENT) -> DataFrame:
+    """Measured minus predicted hit in each arm's 1_F pot, per run and arm.
+
+    The angles and vertices reconstructed from the 2_N and 2_F pots predict
+    the 1_F hit through the 1_F optics (x = v_x*vtx_x + s*L_x*th_x, likewise
+    y); with correct optics and alignment the residuals centre on zero.  Rows
+    count when the 1_F pot has a valid track; NULL or NaN residuals are left
+    out of the statistics.  One pass, one keyed aggregate.
+    """
+    kin = kinematics(spark, tables_dir)
+    o = environment.optics
+    arms = []
+    for arm, prefix, role, sign in (("L", "left", "L_1_F", -1), ("R", "right", "R_1_F", 1)):
+        unit = o.role(role)
+        pred_x = F.lit(unit.v_x) * F.col(f"{prefix}_vtx_x") + F.lit(sign * unit.L_x) * F.col(f"{prefix}_th_x")
+        pred_y = F.lit(unit.v_y) * F.col(f"{prefix}_vtx_y") + F.lit(sign * unit.L_y) * F.col(f"{prefix}_th_y")
+        arms.append(
+            F.struct(
+                F.lit(arm).alias("arm"),
+                F.coalesce(F.col(f"{role}.valid"), F.lit(False)).alias("valid"),
+                (F.col(f"{role}.x") - pred_x).alias("dx"),
+                (F.col(f"{role}.y") - pred_y).alias("dy"),
+            )
+        )
+    rows = kin.select("run_no", F.inline(F.array(*arms))).where(F.col("valid"))
+    dx = F.when(~F.isnan("dx"), F.col("dx"))
+    dy = F.when(~F.isnan("dy"), F.col("dy"))
+    return rows.groupBy("run_no", "arm").agg(
+        F.count(F.lit(1)).alias("n_valid"),
+        F.count(dx).alias("n"),
+        F.avg(dx).alias("mean_dx"),
+        F.stddev_samp(dx).alias("std_dx"),
+        F.avg(dy).alias("mean_dy"),
+        F.stddev_samp(dy).alias("std_dy"),
+    )
+
+
 def optics_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reconstruction determinants of each dataset's near/far pot pairs, and usability."""
     optics = table_in(spark, tables_dir, "optics")
@@ -446,3 +484,28 @@ T_DISTRIBUTION_PER_DATASET_SQL = (
     + keyed_histogram_sql("ds_elastic", ["dataset"], "t", 200, 0.0, 1.0, {"entries": "true"})
     + "\nSELECT * FROM h"
 )
+
+
+def _far_pot_sql(arm: str, prefix: str, role: str, sign: int) -> str:
+    u = DEFAULT_OPTICS.role(role)
+    pred_x = f"{sql_double(u.v_x)} * {prefix}_vtx_x + {sql_double(sign * u.L_x)} * {prefix}_th_x"
+    pred_y = f"{sql_double(u.v_y)} * {prefix}_vtx_y + {sql_double(sign * u.L_y)} * {prefix}_th_y"
+    return (
+        f"SELECT run_no, '{arm}' AS arm, {role}.x - ({pred_x}) AS dx, {role}.y - ({pred_y}) AS dy "
+        f"FROM kin WHERE coalesce({role}.valid, false)"
+    )
+
+
+FAR_POT_RESIDUALS_SQL = (
+    "WITH"
+    + KINEMATICS_CTE
+    + ",\nres AS ("
+    + _far_pot_sql("L", "left", "L_1_F", -1)
+    + "\n  UNION ALL "
+    + _far_pot_sql("R", "right", "R_1_F", 1)
+    + """),
+ok AS (SELECT run_no, arm, CASE WHEN NOT isnan(dx) THEN dx END AS dx, CASE WHEN NOT isnan(dy) THEN dy END AS dy FROM res)
+SELECT run_no, arm, CAST(count(*) AS BIGINT) AS n_valid, CAST(count(dx) AS BIGINT) AS n, avg(dx) AS mean_dx,
+  stddev_samp(dx) AS std_dx, avg(dy) AS mean_dy, stddev_samp(dy) AS std_dy
+FROM ok GROUP BY run_no, arm"""
+)

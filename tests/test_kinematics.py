@@ -136,3 +136,20 @@ def test_null_coordinate_counts_in_the_full_rate_only(spark):
         F.sum("all_events").alias("a"), F.sum("cut1_events").alias("c")
     ).first()
     assert (totals.a, totals.c) == (2, 1)
+
+
+def test_far_pot_residuals_vanish_for_consistent_hits(spark, tmp_path):
+    from diffract.plans.calibration import far_pot_residuals
+
+    o = DEFAULT_OPTICS
+    rows = []
+    for i, (ax, vx, ay) in enumerate([(3e-5, 0.01, 4e-5), (-2e-5, -0.02, 5e-5), (1e-5, 0.0, -6e-5)]):
+        pots = hits(ax, vx, ay, 0.0)
+        for pot, unit, s in ((5, o.L_1_F, -1), (104, o.R_1_F, 1)):
+            pots[pot] = track(True, unit.v_x * vx + s * unit.L_x * ax, s * unit.L_y * ay)
+        rows.append(event_row(i, pots=pots))
+    events_frame(spark, rows).write.parquet(str(tmp_path / "rp_events.parquet"))
+    got = far_pot_residuals(spark, str(tmp_path)).collect()
+    assert {r.arm for r in got} == {"L", "R"}
+    for r in got:
+        assert r.n == 3 and abs(r.mean_dx) < 1e-9 and abs(r.mean_dy) < 1e-9
