@@ -24,10 +24,8 @@ from diffract.operators.cuts import standard_cuts
 from diffract.operators.kinematics import reconstruct
 from diffract.operators.selection import distill, distilled_condition, select_diagonal
 from diffract.plans.common import RATE_AXIS, cut1_flag
-from diffract.plans.cut_studies import cut_flow_aggregates
-from diffract.plans.monitoring import pot_rows
-from diffract.plans.cut_studies import CUT_FLOW_PER_RUN_SQL
-from diffract.plans.monitoring import POT_VALIDITY_RATES_SQL
+from diffract.plans.cut_studies import CUT_FLOW_PER_RUN_SQL, cut_flow_aggregates
+from diffract.plans.monitoring import POT_VALIDITY_RATES_SQL, pot_rows
 from diffract.plans.rates import RATE_COMPARISON_SQL
 from diffract.plans.sql_statements import FLAGGED_CTE
 from diffract.sources.events import EVENT_SCHEMA, table_path
