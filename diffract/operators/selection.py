@@ -159,22 +159,20 @@ def distill_diagonals(
         pots = diagonal_pots(name)
         source = {role: pot_column(pot) for role, pot in pots.items()}
         _check_columns(df, source.values())
+        left = " + ".join(f"CAST({source[r]}.valid AS INT)" for r in arm_roles("L"))
+        right = " + ".join(f"CAST({source[r]}.valid AS INT)" for r in arm_roles("R"))
+        both = " AND ".join(f"coalesce({source[r]}.valid, false)" for r in COINCIDENCE_ROLES)
         # Only the fields the analysis reads, so the scan prunes the rest.
-        roles = {
-            role: F.struct(*[F.col(f"{src}.{f}").alias(f) for f in ("valid", "x", "y")])
+        roles = ", ".join(
+            f"'{role}', named_struct('valid', {src}.valid, 'x', {src}.x, 'y', {src}.y)"
             for role, src in source.items()
-        }
-        left = sum_valid([roles["L_1_F"], roles["L_2_N"], roles["L_2_F"]])
-        right = sum_valid([roles["R_1_F"], roles["R_2_N"], roles["R_2_F"]])
-        both = None
-        for role in COINCIDENCE_ROLES:
-            term = F.coalesce(roles[role].getField("valid"), F.lit(False))
-            both = term if both is None else both & term
-        keep = F.coalesce((left >= 2) & (right >= 2) & both, F.lit(False))
+        )
         candidates.append(
-            F.struct(F.lit(name).alias("diagonal"), keep.alias("keep"), *[c.alias(r) for r, c in roles.items()])
+            f"named_struct('diagonal', '{name}', "
+            f"'keep', coalesce(({left}) >= 2 AND ({right}) >= 2 AND {both}, false), {roles})"
         )
-    kept = F.filter(F.array(*candidates), lambda c: c.getField("keep"))
+    # One expression for all diagonals: a single call to build, however many.
+    kept = F.expr(f"filter(array({', '.join(candidates)}), d -> d.keep)")
     exploded = df.select(
         "event_id",
         "file_id",
@@ -188,12 +186,3 @@ def distill_diagonals(
         "event_id", "file_id", "run_no", "event_no", "raw_timestamp", "timestamp",
         F.col("d.diagonal").alias("diagonal"), *[F.col(f"d.{r}").alias(r) for r in ROLES],
     )
-
-
-def sum_valid(tracks: Iterable[Column]) -> Column:
-    """Number of valid tracks among pot struct columns; NULL if any flag is NULL."""
-    total = None
-    for t in tracks:
-        term = t.getField("valid").cast("int")
-        total = term if total is None else total + term
-    return total
