@@ -82,6 +82,23 @@ class Axis:
             f"ELSE least(FLOOR({self.bins} * ({v} - {low}) / {span}), CAST({self.bins - 1} AS BIGINT)) END"
         )
 
+    def slot_sql(self, name: str = "bin") -> str:
+        """Slot label of the slot number in column ``name``, as SQL."""
+        b = f"`{name}`"
+        return (
+            f"CASE WHEN {b} = -1 THEN '{SLOT_UNDERFLOW}' WHEN {b} = {self.bins} THEN '{SLOT_OVERFLOW}' "
+            f"WHEN {b} = {self.bins + 1} THEN '{SLOT_MISSING}' ELSE '{SLOT_BIN}' END"
+        )
+
+    def edge_sql(self, name: str = "bin", upper: bool = False) -> str:
+        """Lower (or upper) edge of the slot in column ``name``, as SQL; NULL for flow slots."""
+        b = f"`{name}`"
+        k = f"({b} + 1)" if upper else b
+        return (
+            f"CASE WHEN {b} >= 0 AND {b} < {self.bins} "
+            f"THEN {double_literal(self.low)} + {k} * {double_literal(self.width)} END"
+        )
+
     def slot_of(self, bin_col: Column) -> Column:
         return slot_name(bin_col, F.lit(self.bins))
 

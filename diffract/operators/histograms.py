@@ -42,13 +42,12 @@ def _skeleton(spark: SparkSession, axis: Axis, count_names: Sequence[str]) -> Da
 
 
 def _finish(df: DataFrame, axis: Axis, keys: Sequence[str], count_names: Sequence[str]) -> DataFrame:
-    b = F.col("bin")
     return df.select(
         *keys,
-        axis.slot_of(b).alias("slot"),
-        b.alias("bin"),
-        axis.low_of(b).alias("low"),
-        axis.high_of(b).alias("high"),
+        F.expr(axis.slot_sql()).alias("slot"),
+        "bin",
+        F.expr(axis.edge_sql()).alias("low"),
+        F.expr(axis.edge_sql(upper=True)).alias("high"),
         *count_names,
     )
 

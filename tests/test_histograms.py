@@ -137,3 +137,14 @@ def test_overlay_long_and_wide(spark):
     assert overlay_histograms(hists).count() == 2 * 5
     wide = {r.bin: (r["all"], r["sel"]) for r in overlay_histograms(hists, wide=True).collect()}
     assert wide[0] == (1, 1) and wide[1] == (2, 1) and wide[-1] == (0, 0) and len(wide) == 5
+
+
+def test_sql_edges_equal_column_edges(spark):
+    axis = Axis(10601, 19899.5, 32500.5)
+    df = spark.range(-1, 10603).select(F.col("id").alias("bin"))
+    rows = df.select(
+        (F.expr(axis.edge_sql()).eqNullSafe(axis.low_of(F.col("bin")))).alias("lo"),
+        (F.expr(axis.edge_sql(upper=True)).eqNullSafe(axis.high_of(F.col("bin")))).alias("hi"),
+        (F.expr(axis.slot_sql()) == axis.slot_of(F.col("bin"))).alias("slot"),
+    )
+    assert rows.where(~(F.col("lo") & F.col("hi") & F.col("slot"))).count() == 0
