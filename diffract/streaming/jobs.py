@@ -52,7 +52,7 @@ def event_stream(spark: SparkSession, source: str, files_per_batch: int | None =
 def rate_counts(events: DataFrame, axis: Axis = RATE_AXIS) -> DataFrame:
     """Running per-slot counts of distilled events, all and passing cut 1."""
     kin = reconstruct(distill(events))
-    return kin.groupBy(axis.bin_of(F.col("timestamp")).alias("bin")).agg(
+    return kin.groupBy(F.expr(axis.bin_sql("timestamp")).alias("bin")).agg(
         F.count(F.lit(1)).alias("all_events"), F.count_if(cut1_flag()).alias("cut1_events")
     )
 
@@ -65,10 +65,13 @@ def dense_rate_table(counts: DataFrame, axis: Axis = RATE_AXIS) -> DataFrame:
     dense = counts.unionByName(skeleton).groupBy("bin").agg(
         F.sum("all_events").alias("all_events"), F.sum("cut1_events").alias("cut1_events")
     )
-    b = F.col("bin")
     return dense.select(
-        axis.slot_of(b).alias("slot"), b, axis.low_of(b).alias("low"), axis.high_of(b).alias("high"),
-        "all_events", "cut1_events",
+        F.expr(axis.slot_sql()).alias("slot"),
+        "bin",
+        F.expr(axis.edge_sql()).alias("low"),
+        F.expr(axis.edge_sql(upper=True)).alias("high"),
+        "all_events",
+        "cut1_events",
     )
 
 
