@@ -112,7 +112,7 @@ TABLE_SCHEMAS: dict[str, StructType] = {
 }
 
 
-def _require_columns(spark: SparkSession, path: str, fmt: str, schema: StructType) -> None:
+def _require_columns(spark: SparkSession, path: str | list[str], fmt: str, schema: StructType) -> None:
     """Fail early, naming every declared top-level column the files lack.
 
     Reading with a declared schema would silently give NULL for a missing
@@ -124,16 +124,24 @@ def _require_columns(spark: SparkSession, path: str, fmt: str, schema: StructTyp
         raise ValueError(f"{path}: missing column(s) {', '.join(missing)}")
 
 
-def scan_events(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def _paths(path: str | list[str] | tuple[str, ...]) -> str | list[str]:
+    return path if isinstance(path, str) else list(path)
+
+
+def scan_events(spark: SparkSession, path: str | list[str], fmt: str = "parquet") -> DataFrame:
     """Read nested event files with the declared event schema.
 
+    ``path`` is a file, a folder, a glob or a list of them (e.g. one folder
+    per run).
+
     Extra fields in the files are ignored, nested types are kept and NULLs are
     preserved.  A file set lacking one of the declared columns is an error.
     Columns and nested fields that later steps do not use are pruned at the
     scan by Spark.
     """
-    _require_columns(spark, path, fmt, EVENT_SCHEMA)
-    return spark.read.format(fmt).schema(EVENT_SCHEMA).load(path)
+    paths = _paths(path)
+    _require_columns(spark, paths, fmt, EVENT_SCHEMA)
+    return spark.read.format(fmt).schema(EVENT_SCHEMA).load(paths)
 
 
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:

@@ -79,3 +79,11 @@ def test_scan_rejects_missing_column_and_tolerates_extras(spark, tmp_path):
     df.drop("track_rp_4_").write.parquet(str(missing))
     with pytest.raises(ValueError, match="track_rp_4_"):
         scan_events(spark, str(missing))
+
+
+def test_scan_reads_several_folders(spark, tmp_path):
+    first, second = str(tmp_path / "run_a"), str(tmp_path / "run_b")
+    events_frame(spark, [event_row(1), event_row(2)]).write.parquet(first)
+    events_frame(spark, [event_row(3)]).write.parquet(second)
+    assert scan_events(spark, [first, second]).count() == 3
+    assert scan_events(spark, first).count() == 2
