@@ -157,8 +157,10 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def events_in(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``rp_events`` table of a folder of tables, with the declared event schema."""
     return scan_events(spark, table_path(tables_dir, "rp_events"))
 
 
 def table_in(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A bookkeeping table (``runs``, ``datasets``, ...) of a folder of tables."""
     return read_table(spark, table_path(tables_dir, name), name)
