@@ -1,0 +1,156 @@
+"""Secrets in texts: known forms by pattern, unknown ones because their characters look random.
+
+A generated key uses its alphabet evenly and without order.  For a truly
+random token the p-value of each randomness test is uniform between 0 and 1,
+while ordinary words, names and numbers pile up near 0.  Among tokens of one
+encoding and length, those with p-values above one half therefore tell how
+many are random, and with that how many false ones any cut-off lets in.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from diffract.llm.spans import find_spans, joined_spans, let
+from diffract.sources.sinks import fresh_folder, write_and_read
+
+PATTERNS = {
+    "assign": r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+    "access": r"AKIA[A-Z0-9]{12,}",
+    "hex": r"[0-9a-f]{32,}",
+    "random": r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{20,}+",
+}
+KNOWN = ("assign", "access", "hex")
+#: Alphabets a token is tried against, narrowest first: characters of three groups of nearly equal size.
+ALPHABETS = {
+    "hex": ("01234", "56789", "abcdef"),
+    "base36": ("0123456789", "ABCDEFGHIJKLM", "NOPQRSTUVWXYZ"),
+    "base36_lower": ("0123456789", "abcdefghijklm", "nopqrstuvwxyz"),
+    "base64": ("0123456789+/_=-", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"),
+}
+#: Largest share of ordinary tokens among those reported, for each encoding and length.
+FALSE_SHARE = 0.1
+#: Number of steps in which cut-offs for p-values are tried.
+STEPS = 20
+
+
+def _two_sided(z: Column) -> Column:
+    """Two-sided p-value of a standard normal value, by a logistic approximation within 0.0002."""
+    z = F.abs(z)
+    return F.least(F.lit(1.0), 2 / (1 + F.exp(1.5976 * z + 0.07056 * z * z * z)))
+
+
+def randomness(token: Column, encoding: str) -> Column:
+    """Combined p-value that a token's characters are drawn evenly and independently.
+
+    Uniformity is a chi-squared test over the alphabet's three groups, order
+    a runs test about the middle of the alphabet and a test of the serial
+    correlation of neighbours.  Fisher's method combines the three.
+    """
+    groups = ALPHABETS[encoding]
+    alphabet, n = "".join(groups), F.length(token).cast("double")
+    middle = (len(alphabet) - 1) / 2
+    places = F.transform(
+        F.sequence(F.lit(1), F.length(token)), lambda i: F.instr(F.lit(alphabet), F.substring(token, i, F.lit(1))) - 1.0
+    )
+
+    def share(group: str) -> Column:
+        expected = n * len(group) / len(alphabet)
+        there = F.length(token) - F.length(F.translate(token, group, ""))
+        return F.pow(there - expected, 2) / expected
+
+    def order(at: Column) -> Column:
+        pairs = F.arrays_zip(F.slice(at, F.lit(1), F.size(at) - 1).alias("x"), F.slice(at, F.lit(2), F.size(at) - 1).alias("y"))
+        high = F.size(F.filter(at, lambda x: x > middle)).cast("double")
+        runs = 1 + F.size(F.filter(pairs, lambda p: (p["x"] > middle) != (p["y"] > middle)))
+        mean = 2 * high * (n - high) / n + 1
+        spread = F.sqrt(F.greatest((mean - 1) * (mean - 2) / (n - 1), F.lit(1e-9)))
+        total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
+        average = total(at) / n
+        around = F.greatest(total(F.transform(at, lambda x: F.pow(x - average, 2))), F.lit(1e-9))
+        serial = total(F.transform(pairs, lambda p: (p["x"] - average) * (p["y"] - average))) / around
+        return F.log(_two_sided((runs - mean) / spread)) + F.log(_two_sided((serial + 1 / n) * F.sqrt(n)))
+
+    uniform = -sum(map(share, groups)) / 2
+    half = -(uniform + let(places, order))
+    return F.exp(-half) * (1 + half + half * half / 2)
+
+
+def _encoding(token: Column) -> Column:
+    """The narrowest alphabet that holds all of a token's characters."""
+    found = F.lit("base64")
+    for name in reversed(list(ALPHABETS)[:-1]):
+        found = F.when(F.translate(token, "".join(ALPHABETS[name]), "") == "", name).otherwise(found)
+    return found
+
+
+def random_tokens(tokens: DataFrame) -> DataFrame:
+    """Those of the distinct ``tokens(match)`` that are random, with at most ``FALSE_SHARE`` ordinary ones.
+
+    The cut-off is the lowest p-value above which the estimated share of
+    ordinary tokens is small enough, for each encoding and power of two of
+    the length.  Only counts for these few classes leave the tasks.
+    """
+    tokens = tokens.select("match").distinct().withColumn("encoding", _encoding(F.col("match")))
+    p = F.lit(None).cast("double")
+    for name in ALPHABETS:
+        p = F.when(F.col("encoding") == name, randomness(F.col("match"), name)).otherwise(p)
+    tokens = tokens.select(
+        "match", "encoding", F.log2(F.length("match")).cast("int").alias("scale"),
+        F.least(F.floor(p * STEPS), F.lit(STEPS - 1)).cast("int").alias("step"),
+    )
+    counts = tokens.groupBy("encoding", "scale", "step").agg(F.count("*").alias("n"))
+    kind = Window.partitionBy("encoding", "scale")
+    above = F.sum("n").over(kind.orderBy(F.desc("step")))
+    random = 2 * F.sum(F.when(F.col("step") >= STEPS // 2, F.col("n")).otherwise(0)).over(kind)
+    ordinary = F.col("above") - F.col("random") * (1 - F.col("step") / STEPS)
+    cuts = counts.select("encoding", "scale", "step", above.alias("above"), random.alias("random"))
+    cuts = cuts.where((F.col("random") > 0) & (ordinary <= FALSE_SHARE * F.col("above")))
+    cuts = cuts.groupBy("encoding", "scale").agg(F.min("step").alias("cut"))
+    return tokens.join(F.broadcast(cuts), ["encoding", "scale"]).where("step >= cut").select("match")
+
+
+def secrets(docs: DataFrame) -> DataFrame:
+    """Spans of secrets in ``docs(doc_id, text)``: ``doc_id, kind, start, end, match``.
+
+    Kinds are ``assign`` (a value given to a name such as password),
+    ``access`` (an access key), ``hex`` (a long hexadecimal number) and
+    ``random`` (any other token that looks generated).  Positions count code
+    points from 0.  A document without secrets has one row with NULLs.
+    ``doc_id`` must be unique; a NULL text is empty; other columns are
+    ignored.
+    """
+    folder = fresh_folder(docs.sparkSession, "secrets")
+    spans = write_and_read(find_spans(docs, PATTERNS).drop("before", "after"), f"{folder}/spans")
+    value = F.regexp_extract("match", PATTERNS["assign"], 2)
+    found = random_tokens(spans.where("kind = 'random'")).withColumn("is_random", F.lit(True))
+    spans = spans.join(found, "match", "left")
+    holds = F.when(F.col("kind") == "assign", F.length(value) >= 8).when(
+        F.col("kind") == "random", F.coalesce("is_random", F.lit(False))
+    ).otherwise(F.col("kind").isNotNull())
+    return spans.select("doc_id", *(F.when(holds, F.col(c)).alias(c) for c in ("kind", "start", "end", "match")))
+
+
+def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: counts of the known forms, a digest of their spans, and all spans.
+
+    A random token that overlaps a known form is not listed again.
+    """
+    found = secrets(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    order = F.array_position(F.array(*map(F.lit, PATTERNS)), F.col("kind"))
+    span = F.struct("kind", order.alias("nth"), "start", "end")
+    found = found.groupBy("doc_id").agg(
+        *(F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in KNOWN),
+        F.collect_list(F.when(F.col("kind").isNotNull(), span)).alias("spans"),
+    )
+    known = F.filter("spans", lambda x: x["kind"] != "random")
+    found = found.withColumn("known", known)
+    apart = F.filter("spans", lambda x: (x["kind"] != "random") | ~F.exists(
+        "known", lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"])
+    ))
+    return found.select(
+        "doc_id", *(f"n_{kind}" for kind in KNOWN),
+        F.sha2(joined_spans(F.col("known"), "start", "nth"), 256).alias("base_sha256"),
+        joined_spans(apart, "start", "nth").alias("spans"),
+    )
