@@ -27,7 +27,13 @@ FREQUENT_SHINGLES = 1 << 17
 FREQUENT_IN_BATCH = 8
 
 _SKETCH = [f"bits{i}" for i in range(4)]
-_SETS = "doc_id long, n_shingles int, set1 long, set2 long, " + ", ".join(f"{c} long" for c in _SKETCH) + ", prefix array<long>"
+_SETS = (
+    "doc_id long, n_shingles int, set1 long, set2 long, "
+    + ", ".join(f"{c} long" for c in _SKETCH)
+    + ", sketch array<long>, prefix array<long>"
+)
+#: Bits of the finer sketch, by which pairs are judged before their texts are read.
+FINE_BITS = 2048
 
 
 def _distinct(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -69,11 +75,11 @@ def _ordered(values: np.ndarray, frequent: np.ndarray) -> np.ndarray:
 
 
 def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per text: number of shingles, 128-bit identity of the set, parity sketch and rare-first prefix.
+    """Per text: number of shingles, 128-bit identity of the set, parity sketches and rare-first prefix.
 
-    Bit ``i`` of the sketch tells whether an odd number of shingles falls in
-    class ``i`` of 256, so two sketches differ in at most as many bits as the
-    sets do in shingles.
+    Bit ``i`` of a sketch tells whether an odd number of shingles falls in
+    class ``i`` of 256 or ``FINE_BITS``, so two sketches differ in at most as
+    many bits as the sets do in shingles.
     """
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, size))
 
@@ -89,8 +95,15 @@ def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 for i, salt in enumerate((0x1234567, 0x7654321)):
                     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values ^ np.uint64(salt)), dtype=np.uint64)])
                     ids[i] = sums[first + n] - sums[first]
-                odd = np.bincount(rows * 256 + (values & np.uint64(255)).astype(np.int64), minlength=texts * 256) & 1
-                bits = np.packbits(odd.astype(np.uint8).reshape(texts, 256), axis=1).view(np.int64)
+                fine = np.zeros((texts, FINE_BITS // 64), np.int64)
+                for at in range(0, texts, 256):
+                    some = slice(*np.searchsorted(rows, (at, at + 256)))
+                    place = (rows[some] - at) * FINE_BITS + (values[some] % np.uint64(FINE_BITS)).astype(np.int64)
+                    odd = (np.bincount(place, minlength=256 * FINE_BITS) & 1).astype(np.uint8)
+                    fine[at : at + 256] = np.packbits(odd.reshape(256, -1), axis=1).view(np.int64)[: texts - at]
+                # Classes of 256 are those of the finer sketch taken together.
+                bits = np.bitwise_xor.reduce(fine.reshape(texts, -1, 4), axis=1)
+                bounds_fine = np.arange(texts + 1, dtype=np.int32) * (FINE_BITS // 64)
                 keep = np.where(n > 0, n + 1 - -(-n * percent // 100), 0)
                 chosen = np.arange(len(rows)) - first[rows] < keep[rows]
                 bounds = np.concatenate([[0], np.cumsum(keep)]).astype(np.int32)
@@ -98,6 +111,7 @@ def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     "doc_id": batch["doc_id"][part], "n_shingles": n.astype(np.int32),
                     "set1": ids[0].view(np.int64), "set2": ids[1].view(np.int64),
                     **{name: np.ascontiguousarray(bits[:, i]) for i, name in enumerate(_SKETCH)},
+                    "sketch": pa.ListArray.from_arrays(pa.array(bounds_fine), pa.array(fine.reshape(-1))),
                     "prefix": pa.ListArray.from_arrays(pa.array(bounds), pa.array(values[chosen].view(np.int64))),
                 }
                 yield pa.RecordBatch.from_pydict(columns)
@@ -130,15 +144,18 @@ def candidate_pairs(sets: DataFrame, percent: int) -> DataFrame:
         f" and {differ} <= a.n_shingles + b.n_shingles - 2 * {overlap}"
     )
     pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & passes)
-    return pairs.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
+    pairs = pairs.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
 
+    for side in "ab":
+        fine = sets.select(F.col("doc_id").alias(side), F.col("sketch").alias(f"{side}_sketch"), F.col("n_shingles").alias(f"{side}_n"))
+        pairs = pairs.join(fine, side)
+    differ = "aggregate(zip_with(a_sketch, b_sketch, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x)"
+    overlap = f"ceil({percent}L * (a_n + b_n) / {100 + percent}D - 1e-9)"
+    return pairs.where(f"{differ} <= a_n + b_n - 2 * {overlap}").select("a", "b")
 
-def verified_pairs(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+
+def verified_pairs(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose texts' shingle sets overlap by ``percent`` of their union or more."""
-    folder = fresh_folder(docs.sparkSession, "candidates")
-    pairs = write_and_read(pairs, f"{folder}/pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = write_and_read(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), f"{folder}/texts")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,6 +178,29 @@ def verified_pairs(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -
     return both.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
 
 
+def linked(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``node, component`` of the graph whose links are the ``pairs`` that hold.
+
+    Each text is first compared with the smallest of its candidates alone.
+    That joins most members of a large group, and only pairs between
+    different components are compared after it.
+    """
+    folder = fresh_folder(docs.sparkSession, "links")
+    pairs = write_and_read(pairs, f"{folder}/pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = write_and_read(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), f"{folder}/texts")
+    closest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    links = write_and_read(verified_pairs(texts, closest, size, percent), f"{folder}/first")
+    groups = write_and_read(connected_components(links), f"{folder}/groups")
+    rest = pairs.join(closest, ["a", "b"], "left_anti")
+    for side in "ab":
+        rest = rest.join(groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group")), side, "left")
+    rest = rest.where("coalesce(a_group, a) <> coalesce(b_group, b)").select("a", "b")
+    return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(
+        verified_pairs(texts, rest, size, percent)
+    ))
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs(doc_id, text)``.
 
@@ -177,8 +217,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     filled = sets.where("n_shingles > 0")
     first = write_and_read(filled.groupBy(*identity).agg(F.min("doc_id").alias("node")), f"{folder}/first")
     nodes = sets.join(first.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-    links = verified_pairs(docs, candidate_pairs(nodes, percent), size, percent)
-    groups = first.join(connected_components(links), "node", "left")
+    groups = first.join(linked(docs, candidate_pairs(nodes, percent), size, percent), "node", "left")
     groups = groups.select(*identity, F.coalesce("component", "node").alias("component_id"))
     found = sets.select("doc_id", *identity).join(groups, identity, "left")
     return found.select("doc_id", F.col("n_shingles").cast("long"), F.coalesce("component_id", "doc_id").alias("component_id"))
