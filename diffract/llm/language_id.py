@@ -138,7 +138,7 @@ def train(docs: DataFrame) -> tuple[list[str], Reader]:
         words = (word for word in row["text"].lower().split() if LETTER.search(word))
         counts.setdefault(row["lang"], Counter()).update(chain.from_iterable(map(split_word, words)))
     languages = sorted(k for k, v in counts.items() if v)
-    reader = Reader.fresh(max(1, len(languages)))
+    reader = Reader.fresh(len(languages))
     if len(languages) > 1:
         parts = [part for name in languages for part in counts[name]]
         label = np.concatenate([np.full(len(counts[name]), i) for i, name in enumerate(languages)])
@@ -156,6 +156,8 @@ def identify(docs: DataFrame, languages: list[str], reader: Reader) -> DataFrame
     A NULL text, one without letters, or a model without languages gives
     ``und`` and 0.
     """
+    if not languages:
+        return docs.select("doc_id", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
     state = docs.sparkSession.sparkContext.broadcast(reader.weights)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,12 +190,12 @@ def identify(docs: DataFrame, languages: list[str], reader: Reader) -> DataFrame
                     if words:
                         totals[i] = values[list(map(known.__getitem__, words))].sum(axis=0, dtype=float)
                 mean = totals[:, :-1] / np.maximum(totals[:, -1:], 1)
-                sure = (totals[:, -1] > 0) & (len(languages) > 0)
-                best = mean.argmax(axis=1) if languages else np.zeros(len(split), int)
+                sure = totals[:, -1] > 0
+                best = mean.argmax(axis=1)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": part["doc_id"],
                     "lang_pred": [languages[b] if s else "und" for b, s in zip(best, sure)],
-                    "score": np.where(sure, np.clip(mean.max(axis=1, initial=0), 0, 1), 0.0),
+                    "score": np.where(sure, np.clip(mean.max(axis=1), 0, 1), 0.0),
                 })
 
     return docs.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
