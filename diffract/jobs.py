@@ -69,6 +69,9 @@ JOBS: dict[str, Job] = {
     "t_distribution_per_dataset": calibration.t_distribution_per_dataset,
     "vertex_drift": calibration.vertex_drift,
     "event_rate_per_run": calibration.event_rate_per_run,
+    "attach_cuts": analysis.cut_records,
+    "publish_histogram": distributions.published_time_histogram,
+    "luminosity_normalised_rate": calibration.luminosity_normalised_rate,
     "ingest_events": bookkeeping.ingest_events,
     "rate_comparison_unique_events": bookkeeping.rate_comparison_unique_events,
     "rate_comparison_incremental": bookkeeping.rate_comparison_incremental,

@@ -40,16 +40,16 @@ def passes(res: Column, si: float | Column, n_sigma: float | Column = N_SIGMA) -
 
 
 def attach_cuts(df: DataFrame, cuts: Iterable[Cut] = STANDARD_CUTS) -> DataFrame:
-    """Add one struct per cut with its two quantities and coefficients."""
+    """Add one struct per cut with its two quantities and coefficients; NULL if a quantity is NULL."""
     return df.withColumns(
         {
-            f"cut{c.cut_id}_record": F.struct(
+            f"cut{c.cut_id}_record": F.when(quantity(c.qa).isNotNull() & quantity(c.qb).isNotNull(), F.struct(
                 quantity(c.qa).alias("cqa"),
                 quantity(c.qb).alias("cqb"),
                 F.struct(
                     F.lit(c.a).alias("a"), F.lit(c.b).alias("b"), F.lit(c.c).alias("c"), F.lit(c.si).alias("si")
                 ).alias("params"),
-            )
+            ))
             for c in cuts
         }
     )

@@ -2,9 +2,10 @@
 
 The bookkeeping tables (runs, datasets, optics, cut parameters) hold a few
 rows per run, however many events there are.  They are broadcast only after
-their size is checked against a bound: the optimizer's size estimate of the
-small side (from file sizes and the columns read, the same figure Spark's own
-broadcast threshold uses; no job is run).  Above the bound, or when no
+their size is checked against a bound: the summed size of the stored tables
+the small side is made from (no job is run).  Lookup tables are joined on
+their keys, so the side is no larger than its tables; the optimizer's estimate
+of the join itself would be their product.  Above the bound, or when no
 estimate is available, the hint is left off and Spark decides -- with
 adaptive execution it still broadcasts a side whose shuffled size turns out
 small, and otherwise keeps a shuffle join, so a large table never reaches
@@ -20,9 +21,10 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of ``df`` in bytes, if it has one."""
+    """Bytes of the tables that ``df`` reads, if the optimizer knows them."""
     try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        tables = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        return sum(int(str(tables.apply(i).stats().sizeInBytes())) for i in range(tables.size()))
     except Exception:
         return None
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from diffract.config import DEFAULT_DIAGONAL, ROLES, TIME_ORIGIN, diagonal_pots, pot_column
+from diffract.config import DEFAULT_DIAGONAL, ROLES, STANDARD_CUTS, TIME_ORIGIN, diagonal_pots, pot_column
+from diffract.operators.cuts import attach_cuts
 from diffract.operators.kinematics import KINEMATICS_COLUMNS, reconstruct, single_arm
 from diffract.operators.selection import (
     arm_roles,
@@ -94,6 +95,13 @@ def flag_standard_cuts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def cut_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The records of cuts 1, 2 and 7 for every distilled row, to judge them again without reconstructing."""
+    attached = attach_cuts(kinematics(spark, tables_dir))
+    records = [F.col(f"cut{c.cut_id}_record").alias(f"cut{c.cut_id}") for c in STANDARD_CUTS]
+    return attached.select("event_id", "run_no", "timestamp", *records)
+
+
 def elastic_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distilled rows passing cuts 1, 2 and 7, with all kinematics columns."""
     return flagged(spark, tables_dir).where(elastic_flag())

@@ -10,19 +10,19 @@ inside one narrow stage.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from diffract.config import DEFAULT_ENVIRONMENT, DEFAULT_OPTICS, N_SIGMA, Environment
 from diffract.functions.binning import slot_name
 from diffract.operators.histograms import dense_groups, fill_by
-from diffract.operators.cuts import named_quantity_sql, passes
+from diffract.operators.cuts import named_quantity, named_quantity_sql, passes
 from diffract.operators.kinematics import reconstruct
 from diffract.operators.lookup import bounded_broadcast
 from diffract.operators.selection import distill
 from diffract.functions.binning import Axis
 from diffract.plans.analysis import elastic_events
-from diffract.plans.common import kinematics
+from diffract.plans.common import flagged, kinematics
 from diffract.plans.sql_statements import DISTILLED_CTE, FLAGGED_CTE, KINEMATICS_CTE, keyed_histogram_sql, sql_double
 from diffract.sources.events import events_in, table_in
 
@@ -150,43 +150,31 @@ def rate_comparison_per_dataset(spark: SparkSession, tables_dir: str, n_sigma: f
     )
 
 
-STANDARD_CUT_IDS = (1, 2, 7)
+def dataset_cuts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per dataset with all cuts that the cut table defines for it, as the array ``cuts``."""
+    cut = F.struct("qa", "qb", "a", "b", "c", "si")
+    return table_in(spark, tables_dir, "cut_params").groupBy("dataset").agg(F.collect_list(cut).alias("cuts"))
 
 
-def dataset_cuts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One row per dataset with cut ``k``'s definition in ``cut<k>_qa`` ... ``cut<k>_si``."""
-    cuts = table_in(spark, tables_dir, "cut_params")
-    spread = [
-        F.max(F.when(F.col("cut_id") == k, F.col(f))).alias(f"cut{k}_{f}")
-        for k in STANDARD_CUT_IDS
-        for f in ("qa", "qb", "a", "b", "c", "si")
-    ]
-    return cuts.groupBy("dataset").agg(*spread)
-
-
-def dataset_cut_flag(cut_id: int, n_sigma: float = N_SIGMA) -> Column:
-    """Pass flag of a dataset's cut ``cut_id``; a cut the dataset does not define passes."""
-    k = cut_id
-    residual = F.expr(
-        f"cut{k}_a * {named_quantity_sql(f'cut{k}_qa')} + cut{k}_b * {named_quantity_sql(f'cut{k}_qb')} + cut{k}_c"
-    )
-    defined = F.col(f"cut{k}_qa").isNotNull()
-    return F.when(defined, passes(residual, F.col(f"cut{k}_si"), n_sigma)).otherwise(F.lit(True))
+def passes_all(cuts: Column, n_sigma: float = N_SIGMA) -> Column:
+    """Whether an event passes every cut of an array made by :func:`dataset_cuts`."""
+    def one(cut: Column) -> Column:
+        residual = cut["a"] * named_quantity(cut["qa"]) + cut["b"] * named_quantity(cut["qb"]) + cut["c"]
+        return passes(residual, cut["si"], n_sigma)
+
+    return F.forall(cuts, one)
 
 
 def t_distribution_per_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """|t| histogram of each dataset's elastic candidates, with its own optics, momentum and cuts.
 
-    Candidates pass every cut the cut table defines for their dataset; the
-    dataset's cut definitions (a few rows) are broadcast after a size check.
+    Candidates pass every cut the cut table defines for their dataset,
+    whatever its number.  A dataset without cuts has no elastic selection and
+    is left out.
     """
     kin = kinematics_with_dataset_optics(spark, tables_dir)
-    rows = kin.join(bounded_broadcast(dataset_cuts(spark, tables_dir)), "dataset", "left")
-    elastic = None
-    for k in STANDARD_CUT_IDS:
-        flag = dataset_cut_flag(k)
-        elastic = flag if elastic is None else elastic & flag
-    return fill_by(rows.where(elastic), ["dataset"], F.col("t"), T_AXIS)
+    rows = kin.join(bounded_broadcast(dataset_cuts(spark, tables_dir)), "dataset")
+    return fill_by(rows.where(passes_all(F.col("cuts"))), ["dataset"], F.col("t"), T_AXIS)
 
 
 def far_pot_residuals(spark: SparkSession, tables_dir: str, environment: Environment = DEFAULT_ENVIRONMENT) -> DataFrame:
@@ -282,15 +270,43 @@ def vertex_drift(spark: SparkSession, tables_dir: str, block_seconds: int = 600)
 def event_rate_per_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events per second over each run's own span of distilled times, empty seconds included.
 
-    Counts per (run, second) are gathered per run into a map -- one entry per
-    second that has events, so bounded by the run's duration, not by its
-    event count -- and each run is expanded over its first to last second.
+    Each second that has events also yields the empty ones up to the next such
+    second, first by the hour and then by the second, so that a gap of any
+    length never becomes one long array.
     """
     d = distill(events_in(spark, tables_dir)).where(F.col("timestamp").isNotNull())
-    counted = d.groupBy("run_no", F.col("timestamp").alias("bin")).agg(F.count(F.lit(1)).alias("events"))
-    keys = F.map_keys(F.col("m"))
-    dense = dense_groups(counted, ["run_no"], ["events"], F.array_min(keys), F.array_max(keys))
-    return dense.select("run_no", F.col("bin").alias("second"), "events")
+    counted = d.groupBy("run_no", F.col("timestamp").alias("at")).agg(F.count(F.lit(1)).alias("n"))
+    following = F.lead("at").over(Window.partitionBy("run_no").orderBy("at"))
+    counted = counted.withColumn("last", F.coalesce(following - 1, F.col("at")))
+    hours = counted.select("*", F.explode(F.expr("sequence(0L, (last - at) div 3600)")).alias("hour"))
+    seconds = hours.select(
+        "run_no", "at", "n",
+        F.explode(F.expr("sequence(at + hour * 3600, least(last, at + hour * 3600 + 3599))")).alias("second"),
+    )
+    return seconds.select("run_no", "second", F.when(F.col("second") == F.col("at"), F.col("n")).otherwise(0).alias("events"))
+
+
+def luminosity_normalised_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distilled events of every second, all and those passing cut 1, per unit of luminosity.
+
+    A row for each run and second with an event or a luminosity reading.
+    Rates are NULL where the luminosity is not above 0.  Events meet the
+    readings as counts per second, never one by one.
+    """
+    events = flagged(spark, tables_dir).where("run_no is not null and raw_timestamp is not null")
+    counts = events.groupBy("run_no", F.col("raw_timestamp").alias("second")).agg(
+        F.count(F.lit(1)).alias("all_events"), F.count_if("cut1").alias("cut1_events")
+    )
+    readings = spark.read.parquet(f"{tables_dir}/luminosity.parquet").select("run_no", "second", "luminosity")
+    fills = table_in(spark, tables_dir, "runs").select("run_no", "fill_no")
+    rates = readings.join(counts, ["run_no", "second"], "full").join(bounded_broadcast(fills), "run_no", "left")
+    counts = {c: F.coalesce(c, F.lit(0)) for c in ("all_events", "cut1_events")}
+    usable = F.when((F.col("luminosity") > 0) & ~F.isnan("luminosity"), F.col("luminosity"))
+    return rates.select(
+        "run_no", F.col("second").cast("long").alias("second"), "fill_no", "luminosity",
+        *(n.alias(c) for c, n in counts.items()),
+        (counts["all_events"] / usable).alias("all_per_luminosity"), (counts["cut1_events"] / usable).alias("cut1_per_luminosity"),
+    )
 
 
 # ------------------------------------------------------------------ the same results in plain SQL
@@ -462,25 +478,16 @@ FROM seconds s LEFT JOIN c ON s.run_no IS NOT DISTINCT FROM c.run_no AND s.secon
 )
 
 
-def _dataset_cut_sql(k: int) -> str:
-    res = f"c.cut{k}_a * {_case(f'c.cut{k}_qa')} + c.cut{k}_b * {_case(f'c.cut{k}_qb')} + c.cut{k}_c"
-    return (
-        f"(c.cut{k}_qa IS NULL OR coalesce(NOT isnan({res}) AND abs({res}) <= 4e0 * c.cut{k}_si, false))"
-    )
-
+_CUT_RESIDUAL_SQL = f"(c.a * {_case('c.qa')} + c.b * {_case('c.qb')} + c.c)"
 
 T_DISTRIBUTION_PER_DATASET_SQL = (
     "WITH"
     + DATASET_KINEMATICS_CTE
-    + ",\ndc AS (SELECT dataset, "
-    + ", ".join(
-        f"max(CASE WHEN cut_id = {k} THEN {f} END) AS cut{k}_{f}"
-        for k in STANDARD_CUT_IDS
-        for f in ("qa", "qb", "a", "b", "c", "si")
-    )
-    + " FROM cut_params GROUP BY dataset),\nds_elastic AS (SELECT f.* FROM dfull f LEFT JOIN dc c ON f.dataset = c.dataset WHERE "
-    + " AND ".join(_dataset_cut_sql(k) for k in STANDARD_CUT_IDS)
-    + "),"
+    + f""",
+numbered AS (SELECT row_number() OVER () AS nth, * FROM dfull),
+passing AS (SELECT nth FROM numbered f JOIN cut_params c ON f.dataset = c.dataset GROUP BY nth
+            HAVING bool_and(coalesce(NOT isnan({_CUT_RESIDUAL_SQL}) AND abs({_CUT_RESIDUAL_SQL}) <= 4e0 * c.si, false))),
+ds_elastic AS (SELECT * FROM numbered WHERE nth IN (SELECT nth FROM passing)),"""
     + keyed_histogram_sql("ds_elastic", ["dataset"], "t", 200, 0.0, 1.0, {"entries": "true"})
     + "\nSELECT * FROM h"
 )
