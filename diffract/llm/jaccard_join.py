@@ -60,8 +60,8 @@ def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
             yield pa.RecordBatch.from_pydict({"shingle": values[often].view(np.int64), "n": n[often].astype(np.int64)})
 
     counts = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES).toPandas()
-    table = np.stack([top["shingle"].to_numpy(np.int64).view(np.uint64), np.log2(top["n"].to_numpy(float)).astype(np.uint64)])
+    top = counts.orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES).toArrow()
+    table = np.stack([top["shingle"].to_numpy().view(np.uint64), np.log2(top["n"].to_numpy()).astype(np.uint64)])
     return table[:, np.argsort(table[0])]
 
 
