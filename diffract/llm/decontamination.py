@@ -8,6 +8,8 @@ missed.  Each common fingerprint is then extended word by word.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from diffract.sources.sinks import fresh_folder, write_and_read
 SPAN_WORDS = 10
 GRAM_WORDS = 5
 WINDOW = SPAN_WORDS - GRAM_WORDS + 1
+#: Enough for the place of every word of the longest possible string; the other 34 bits hold the gram's hash.
+PLACE_BITS = 30
 
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -29,33 +33,43 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(small(w)))
 
 
+def _runs(values: Column, size: int, combine: Callable[[Column, Column, int], Column]) -> Column:
+    """One value for every ``size`` neighbours of a non-empty array, from values of ever longer runs."""
+    def longer(runs: Column, width: int) -> Column:
+        if width == size:
+            return F.slice(runs, F.lit(1), F.greatest(F.size(runs) - size + 1, F.lit(0)))
+        step = min(width, size - width)
+        later = F.slice(runs, F.lit(step + 1), F.size(runs))
+        return let(F.zip_with(runs, later, lambda x, y: combine(x, y, width + step)), lambda r: longer(r, width + step))
+    return longer(values, 1)
+
+
 def _grams(words: Column, size: int) -> Column:
     """Hashes of all runs of ``size`` words; the size is part of the hash."""
-    starts = F.sequence(F.lit(0), F.size(words) - size)
-    grams = F.transform(starts, lambda i: F.xxhash64(F.lit(size), *(F.get(words, i + j) for j in range(size))))
-    return F.when(F.size(words) >= size, grams)
+    return _runs(words, size, lambda x, y, width: F.xxhash64(x, y, F.lit(width)))
 
 
 def fingerprints(words: Column, short: list[int]) -> Column:
-    """Fingerprints ``gram, at`` of an array of word hashes.
+    """Fingerprints of an array of word hashes, each a number with the gram's hash above its place.
 
-    For lengths in ``short``, those of items below ten words, every gram of
-    that length is one.
+    The least number of a window is then its least gram, the first of equal
+    ones.  For lengths in ``short``, those of items below ten words, every
+    gram of that length is a fingerprint.
     """
-    def least(grams: Column) -> Column:
-        def one(i: Column) -> Column:
-            return let(F.slice(grams, i + 1, F.lit(WINDOW)), lambda w: let(
-                F.array_min(w), lambda m: F.struct(m.alias("gram"), (F.array_position(w, m).cast("int") - 1 + i).alias("at"))
-            ))
-        chosen = F.transform(F.sequence(F.lit(0), F.size(grams) - WINDOW), one)
-        return let(chosen, lambda c: F.filter(c, lambda x, i: (i == 0) | (F.get(c, i - 1)["at"] != x["at"])))
-
-    none = F.slice(F.array(F.struct(F.lit(0).cast("long").alias("gram"), F.lit(0).alias("at"))), 1, 0)
-    every = [F.when(F.size(words) >= SPAN_WORDS, let(_grams(words, GRAM_WORDS), least)).otherwise(none)]
-    for size in short:
-        whole = F.transform(_grams(words, size), lambda g, i: F.struct(g.alias("gram"), i.alias("at")))
-        every.append(F.coalesce(whole, none))
-    return F.concat(*every)
+    def placed(grams: Column) -> Column:
+        return F.transform(grams, lambda g, i: F.shiftleft(g, PLACE_BITS).bitwiseOR(i))
+
+    none = F.array().cast("array<long>")
+    least = let(placed(_grams(words, GRAM_WORDS)), lambda g: _runs(g, WINDOW, lambda x, y, width: F.least(x, y)))
+    every = [F.when(F.size(words) >= SPAN_WORDS, F.array_distinct(least)).otherwise(none)]
+    return F.concat(*every, *(placed(_grams(words, size)) for size in short))
+
+
+def _exploded(docs: DataFrame, words: str, short: list[int], place: str) -> DataFrame:
+    """A row for each fingerprint of ``words``, as ``gram`` and its place."""
+    prints = docs.withColumn("print", F.explode(fingerprints(F.col(words), short)))
+    at = F.col("print").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int")
+    return prints.withColumns({"gram": F.shiftright("print", PLACE_BITS), place: at}).drop("print")
 
 
 def shared_places(words: Column, item: Column, shift: Column) -> Column:
@@ -86,11 +100,10 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.select("item_id", word_hashes(F.col("text")).alias("item")).where(F.size("item") > 0).distinct()
     items = write_and_read(items, f"{folder}/items")
     short = [r[0] for r in items.select(F.size("item")).distinct().where(F.size("item") < SPAN_WORDS).collect()]
-    prints = items.select("item_id", "item", F.explode(fingerprints(F.col("item"), short)).alias("x"))
-    prints = write_and_read(prints.select("item_id", "item", "x.gram", F.col("x.at").alias("item_at")), f"{folder}/prints")
+    prints = write_and_read(_exploded(items, "item", short, "item_at"), f"{folder}/prints")
 
     found = docs.select("doc_id", word_hashes(F.col("text")).alias("words"))
-    found = found.select("doc_id", F.explode(fingerprints(F.col("words"), short)).alias("x")).select("doc_id", "x.gram", "x.at")
+    found = _exploded(found, "words", short, "at").drop("words")
     found = found.join(bounded_broadcast(prints.select("gram", "item_id", "item_at")), "gram")
     found = found.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
     found = found.join(bounded_broadcast(items), found["item_id"].eqNullSafe(items["item_id"])).drop(items["item_id"])
