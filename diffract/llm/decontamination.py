@@ -110,11 +110,16 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = found.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "shift", "item")).alias("_over"))
     found = write_and_read(found, f"{folder}/found")
 
-    docs = docs.join(found, "doc_id", "left").withColumn("words", word_hashes(F.col("text")))
+    ids = bounded_broadcast(write_and_read(found.select("doc_id"), f"{folder}/ids"))
+
+    # Only texts with a common fingerprint move to where their items are.
+    words = word_hashes(F.col("text"))
     over = F.transform("_over", lambda x: F.struct(
         x["item_id"].alias("item_id"), shared_places(F.col("words"), x["item"], x["shift"]).alias("places")
     ))
-    return docs.withColumn("found", F.filter(over, lambda x: F.size(x["places"]) > 0)).drop("_over")
+    met = docs.join(ids, "doc_id", "left_semi").join(found, "doc_id").withColumn("words", words)
+    met = met.withColumn("found", F.filter(over, lambda x: F.size(x["places"]) > 0)).drop("_over")
+    return met.unionByName(docs.join(ids, "doc_id", "left_anti").withColumn("words", words), allowMissingColumns=True)
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
