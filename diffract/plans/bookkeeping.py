@@ -314,10 +314,14 @@ def upsert_run_histograms(events: DataFrame, store: str) -> None:
 
     The table is partitioned by run; dynamic partition overwrite rewrites
     the partitions of the runs written and leaves all others untouched.  The
-    events given must hold all rows of each run they touch.
+    events given must hold all rows of each run they touch.  Every run also
+    gets a row without a slot, so that the old histogram of a run goes even
+    if none of its events passes the selection any more.
     """
+    touched = events.select(F.col("event_info_.run_no").alias("run_no")).distinct()
     (
         run_histograms(events)
+        .unionByName(touched, allowMissingColumns=True)
         .hint("rebalance", "run_no")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -327,7 +331,8 @@ def upsert_run_histograms(events: DataFrame, store: str) -> None:
 
 
 def read_run_histograms(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(store).select(
+    """The stored per-run histograms, without the rows that only mark a run as processed."""
+    return spark.read.parquet(store).where("slot IS NOT NULL").select(
         F.col("run_no").cast("int").alias("run_no"), *HISTOGRAM_COLUMNS, "all_events", "cut1_events"
     )
 

@@ -76,6 +76,16 @@ def test_upsert_replaces_only_the_reprocessed_run(spark, odd):
     assert_same_rows(rows_of_spark(read_run_histograms(spark, store)), before)
 
 
+def test_upsert_empties_a_run_without_selected_events(spark, odd):
+    events, store = events_in(spark, odd), scratch()
+    upsert_run_histograms(events, store)
+    before = rows_of_spark(read_run_histograms(spark, store))
+    run = events.where(F.col("event_info_.run_no") == 10409)
+    upsert_run_histograms(run.withColumn("track_rp_5_", F.lit(None).cast(run.schema["track_rp_5_"].dataType))
+                          .withColumn("track_rp_25_", F.lit(None).cast(run.schema["track_rp_25_"].dataType)), store)
+    assert_same_rows(rows_of_spark(read_run_histograms(spark, store)), [r for r in before if r[0] != 10409])
+
+
 def test_interrupted_step_is_redone(spark, odd):
     events, files = events_in(spark, odd), table_in(spark, odd, "ntuple_files")
     state = scratch()
