@@ -14,9 +14,11 @@ from diffract.llm.spans import let
 from diffract.sources.sinks import fresh_folder, write_and_read
 
 SYMBOLS = "#*$%&|<>"
-#: Measures that speak against a document when high, with the smallest limit each may get.
-LIMITS = {"symbol_share": 0.04, "capital_share": 0.3, "repeat_share": 0.2, "duplicate_line_share": 0.3, "mean_word_chars": 14.0}
-#: The limit is the median plus so many times its distance to the first decile.
+#: Measures that speak against a document when high, with the least spread assumed where most of a group is equal.
+SPREADS = {"symbol_share": 0.005, "capital_share": 0.005, "repeat_share": 0.01, "duplicate_line_share": 0.01, "mean_word_chars": 0.1}
+#: The spread of a group is the distance from its median to this quantile: one standard deviation if it were normal.
+UPPER = 0.84
+#: The limit is the median plus so many times the spread.
 FENCE = 6.0
 #: Groups of fewer documents use the merged sketches of their language.
 SMALL_GROUP = 200
@@ -43,7 +45,7 @@ def repeated_words(words: Column, size: int = 5) -> Column:
 
 
 def measures(docs: DataFrame) -> DataFrame:
-    """Per document its id, language, source, counts and the measures of ``LIMITS``; no text."""
+    """Per document its id, language, source, counts and the measures of ``SPREADS``; no text."""
     text = F.coalesce("text", F.lit(""))
     docs = docs.select("doc_id", "lang", "source", text.alias("text"))
     docs = docs.withColumn("words", F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda w: w != ""))
@@ -66,21 +68,26 @@ def measures(docs: DataFrame) -> DataFrame:
     ).drop("capitals", "n_lines")
 
 
+def base_failed() -> Column:
+    """Whether a document is too short or repeats itself too much to be usual anywhere."""
+    return (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+
+
 def group_limits(measured: DataFrame) -> DataFrame:
-    """The limits ``max_<measure>`` for every ``lang_key, source_key``."""
+    """The limits ``max_<measure>`` for every ``lang_key, source_key``, from its documents that pass ``base_failed``."""
     folder = fresh_folder(measured.sparkSession, "limits")
-    sketches = measured.groupBy("lang_key", "source_key").agg(
-        F.count("*").alias("n"), *(F.kll_sketch_agg_double(m).alias(m) for m in LIMITS)
+    sketches = measured.where(~base_failed()).groupBy("lang_key", "source_key").agg(
+        F.count("*").alias("n"), *(F.kll_sketch_agg_double(m).alias(m) for m in SPREADS)
     )
     sketches = write_and_read(sketches, f"{folder}/sketches")
-    whole = sketches.groupBy("lang_key").agg(*(F.kll_merge_agg_double(m).alias(f"all_{m}") for m in LIMITS))
+    whole = sketches.groupBy("lang_key").agg(*(F.kll_merge_agg_double(m).alias(f"all_{m}") for m in SPREADS))
 
     def limit(measure: str) -> Column:
         sketch = F.when(F.col("n") < SMALL_GROUP, F.col(f"all_{measure}")).otherwise(F.col(measure))
-        middle, low = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.1))
-        return F.greatest(F.lit(LIMITS[measure]), middle + FENCE * (middle - low)).alias(f"max_{measure}")
+        middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, UPPER))
+        return (middle + FENCE * F.greatest(F.lit(SPREADS[measure]), high - middle)).alias(f"max_{measure}")
 
-    limits = sketches.join(whole, "lang_key").select("lang_key", "source_key", *map(limit, LIMITS))
+    limits = sketches.join(whole, "lang_key").select("lang_key", "source_key", *map(limit, SPREADS))
     return write_and_read(limits, f"{folder}/limits")
 
 
@@ -98,9 +105,9 @@ def judge(docs: DataFrame) -> DataFrame:
     measured = write_and_read(measures(docs).withColumns(keys), f"{folder}/measures")
     judged = measured.join(group_limits(measured), ["lang_key", "source_key"], "left")
     usual = F.lit(True)
-    for measure in LIMITS:
+    for measure in SPREADS:
         usual = usual & (F.col(measure) <= F.col(f"max_{measure}"))
-    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    failed = base_failed()
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & usual).alias("kept"),

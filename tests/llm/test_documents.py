@@ -35,6 +35,20 @@ def test_limits_follow_the_group(spark):
     assert judge(documents(spark, [])).count() == 0
 
 
+def test_moderate_values_fail_where_the_group_has_none(spark):
+    usual = [prose(i, 80) for i in range(40)]
+    words = prose(77, 80).split()
+    lines = [prose(100 + i, 20) for i in range(8)]
+    odd = [
+        " ".join(w.upper() if i % 8 == 0 else w for i, w in enumerate(words)),
+        "\n".join([*lines, "read on", "read on", "read on"]),
+        " ".join(w * 2 for w in words),
+    ]
+    rows = {r.doc_id: r for r in judge(documents(spark, usual + odd)).collect()}
+    assert all(rows[i].kept for i in range(40))
+    assert not any(rows[i].base_failed or rows[i].kept for i in range(40, 43))
+
+
 def test_benchmark_passages(spark):
     item = LONG.split()
     items = [" ".join(item[50:90]), "short item of six words here", None, "", " ".join(item[60:75]), "9 " * 12]
