@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from diffract.llm.spans import CONTEXT, find_spans, joined_spans, let, with_matches
+from diffract.llm.spans import find_spans, joined_spans, let, with_matches
 
 #: Characters of an account number by country code, also for countries that use the format without being registered.
 IBAN_LENGTHS = {
@@ -114,7 +114,7 @@ def redact(docs: DataFrame) -> DataFrame:
     """
     def masked(kind: str) -> Column:
         def piece(x: Column) -> Column:
-            found = score(kind, x["m"], F.right(x["g"], F.lit(CONTEXT)), F.left(x["n"], F.lit(CONTEXT))) >= THRESHOLD
+            found = score(kind, x["m"], x["before"], x["after"]) >= THRESHOLD
             return F.concat(x["g"], F.when(found, F.lit(f"[{kind}]")).otherwise(x["m"]))
 
         return F.concat(F.array_join(F.transform("_found", piece), ""), F.element_at("_found", -1)["n"])
