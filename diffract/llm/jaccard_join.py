@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from diffract.llm.components import connected_components
-from diffract.llm.text import Words, chunks, mix
+from diffract.llm.linking import SKETCH_BITS, least_overlap, similar_groups, sketches_allow
+from diffract.llm.text import Words, chunks, distinct, list_column, parity_sketch, set_identity
 from diffract.sources.sinks import fresh_folder, write_and_read
 
 #: Shingles whose frequency decides their order; the rest count as equally rare.
@@ -26,24 +26,7 @@ FREQUENT_SHINGLES = 1 << 17
 #: A shingle is a candidate for that list from so many texts of one batch on.
 FREQUENT_IN_BATCH = 8
 
-_SKETCH = [f"bits{i}" for i in range(4)]
-_SETS = (
-    "doc_id long, n_shingles int, set1 long, set2 long, "
-    + ", ".join(f"{c} long" for c in _SKETCH)
-    + ", sketch array<long>, prefix array<long>"
-)
-#: Bits of the finer sketch, by which pairs are judged before their texts are read.
-FINE_BITS = 2048
-
-
-def _distinct(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs sorted by row, then value, each once."""
-    order = np.argsort(values, kind="stable")
-    order = order[np.argsort(rows[order].astype(np.uint16), kind="stable")]
-    rows, values = rows[order], values[order]
-    new = np.ones(len(rows), bool)
-    new[1:] = (rows[1:] != rows[:-1]) | (values[1:] != values[:-1])
-    return rows[new], values[new]
+_SETS = "doc_id long, n_shingles int, set1 long, set2 long, bits array<long>, sketch array<long>, prefix array<long>"
 
 
 def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
@@ -54,7 +37,7 @@ def frequent_shingles(docs: DataFrame, size: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [_distinct(*Words(data, ends).shingles(size))[1] for _, data, ends in chunks(batch["text"])]
+            found = [distinct(*Words(data, ends).shingles(size))[1] for _, data, ends in chunks(batch["text"])]
             values, n = np.unique(np.concatenate(found or [np.zeros(0, np.uint64)]), return_counts=True)
             often = n >= FREQUENT_IN_BATCH
             yield pa.RecordBatch.from_pydict({"shingle": values[often].view(np.int64), "n": n[often].astype(np.int64)})
@@ -78,7 +61,7 @@ def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per text: number of shingles, 128-bit identity of the set, parity sketches and rare-first prefix.
 
     Bit ``i`` of a sketch tells whether an odd number of shingles falls in
-    class ``i`` of 256 or ``FINE_BITS``, so two sketches differ in at most as
+    class ``i`` of 256 or ``SKETCH_BITS``, so two sketches differ in at most as
     many bits as the sets do in shingles.
     """
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, size))
@@ -87,31 +70,20 @@ def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
         for batch in batches:
             for part, data, ends in chunks(batch["text"]):
                 rows, values = Words(data, ends).shingles(size)
-                rows, values = _distinct(rows, _ordered(values, frequent.value))
+                rows, values = distinct(rows, _ordered(values, frequent.value))
                 texts = len(ends) - 1
                 n = np.bincount(rows, minlength=texts)
                 first = np.cumsum(n) - n
-                ids = np.zeros((2, texts), np.uint64)
-                for i, salt in enumerate((0x1234567, 0x7654321)):
-                    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values ^ np.uint64(salt)), dtype=np.uint64)])
-                    ids[i] = sums[first + n] - sums[first]
-                fine = np.zeros((texts, FINE_BITS // 64), np.int64)
-                for at in range(0, texts, 256):
-                    some = slice(*np.searchsorted(rows, (at, at + 256)))
-                    place = (rows[some] - at) * FINE_BITS + (values[some] % np.uint64(FINE_BITS)).astype(np.int64)
-                    odd = (np.bincount(place, minlength=256 * FINE_BITS) & 1).astype(np.uint8)
-                    fine[at : at + 256] = np.packbits(odd.reshape(256, -1), axis=1).view(np.int64)[: texts - at]
+                ids = set_identity(first, n, values)
+                sketch = parity_sketch(rows, values, texts, SKETCH_BITS)
                 # Classes of 256 are those of the finer sketch taken together.
-                bits = np.bitwise_xor.reduce(fine.reshape(texts, -1, 4), axis=1)
-                bounds_fine = np.arange(texts + 1, dtype=np.int32) * (FINE_BITS // 64)
+                bits = np.bitwise_xor.reduce(sketch.reshape(texts, -1, 4), axis=1)
                 keep = np.where(n > 0, n + 1 - -(-n * percent // 100), 0)
                 chosen = np.arange(len(rows)) - first[rows] < keep[rows]
                 bounds = np.concatenate([[0], np.cumsum(keep)]).astype(np.int32)
                 columns = {
                     "doc_id": batch["doc_id"][part], "n_shingles": n.astype(np.int32),
-                    "set1": ids[0].view(np.int64), "set2": ids[1].view(np.int64),
-                    **{name: np.ascontiguousarray(bits[:, i]) for i, name in enumerate(_SKETCH)},
-                    "sketch": pa.ListArray.from_arrays(pa.array(bounds_fine), pa.array(fine.reshape(-1))),
+                    "set1": ids[0], "set2": ids[1], "bits": list_column(bits), "sketch": list_column(sketch),
                     "prefix": pa.ListArray.from_arrays(pa.array(bounds), pa.array(values[chosen].view(np.int64))),
                 }
                 yield pa.RecordBatch.from_pydict(columns)
@@ -119,86 +91,27 @@ def shingle_sets(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(describe, _SETS)
 
 
-def candidate_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a < b`` of sets with a common prefix shingle that no bound excludes.
-
-    A pair meets at each shingle that both prefixes hold.  It is kept where
-    their preceding prefix shingles differ, which is always so at the first
-    one, so few pairs are met twice.
-    """
-    spark, folder = sets.sparkSession, fresh_folder(sets.sparkSession, "prefixes")
-    entries = sets.select("doc_id", "prefix", F.posexplode("prefix").alias("pos", "shingle")).select(
-        "doc_id", "shingle", "pos", F.when(F.col("pos") > 0, F.expr("prefix[pos - 1]")).alias("before")
-    )
-    common = entries.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
-    entries = entries.join(common, "shingle", "left_semi").join(sets.select("doc_id", "n_shingles", *_SKETCH), "doc_id")
-    entries = write_and_read(entries, f"{folder}/entries")
-    a, b = entries.alias("a"), entries.alias("b")
-    overlap = f"ceil({percent}L * (a.n_shingles + b.n_shingles) / {100 + percent}D - 1e-9)"
-    differ = " + ".join(f"bit_count(a.{c} ^ b.{c})" for c in _SKETCH)
-    passes = F.expr(
-        f"a.doc_id < b.doc_id"
-        f" and least(a.n_shingles, b.n_shingles) * 100L >= greatest(a.n_shingles, b.n_shingles) * {percent}L"
-        f" and not (a.before <=> b.before and a.before is not null)"
-        f" and 1 + least(a.n_shingles - a.pos, b.n_shingles - b.pos) - 1 >= {overlap}"
-        f" and {differ} <= a.n_shingles + b.n_shingles - 2 * {overlap}"
+def prefix_entries(nodes: DataFrame) -> DataFrame:
+    """``key, node, pos, before``: every text under each shingle of its prefix, with the shingle before it."""
+    return nodes.select(F.col("doc_id").alias("node"), "prefix", F.posexplode("prefix").alias("pos", "key")).select(
+        "key", "node", "pos", F.when(F.col("pos") > 0, F.expr("prefix[pos - 1]")).alias("before")
     )
-    pairs = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & passes)
-    pairs = pairs.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
-
-    for side in "ab":
-        fine = sets.select(F.col("doc_id").alias(side), F.col("sketch").alias(f"{side}_sketch"), F.col("n_shingles").alias(f"{side}_n"))
-        pairs = pairs.join(fine, side)
-    differ = "aggregate(zip_with(a_sketch, b_sketch, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x)"
-    overlap = f"ceil({percent}L * (a_n + b_n) / {100 + percent}D - 1e-9)"
-    return pairs.where(f"{differ} <= a_n + b_n - 2 * {overlap}").select("a", "b")
 
 
-def verified_pairs(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose texts' shingle sets overlap by ``percent`` of their union or more."""
+def prefixes_allow(percent: int) -> str:
+    """SQL for whether two entries of one shingle can be of texts that overlap enough.
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, data, ends in chunks(batch["text_a"]):
-                n = part.stop - part.start
-                sets = [_distinct(*Words(data, ends).shingles(size))]
-                other = batch["text_b"][part]
-                sets += [
-                    (rows + rest.start, values)
-                    for rest, data, ends in chunks(other)
-                    for rows, values in [_distinct(*Words(data, ends).shingles(size))]
-                ]
-                rows, values = (np.concatenate(x) for x in zip(*sets))
-                union = np.bincount(_distinct(rows, values)[0], minlength=n)
-                shared = np.bincount(rows, minlength=n) - union
-                yield batch.select(["a", "b"])[part].filter(pa.array(shared * 100 >= union * percent))
-
-    both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
-    both = both.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-    return both.select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
-
-
-def linked(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``node, component`` of the graph whose links are the ``pairs`` that hold.
-
-    Each text is first compared with the smallest of its candidates alone.
-    That joins most members of a large group, and only pairs between
-    different components are compared after it.
+    Their lengths, the shingles left from this one on and the coarse sketches
+    leave room for the overlap.  A pair meets at each shingle that both
+    prefixes hold; it counts where their preceding shingles differ, which is
+    always so at the first one, so few pairs are met twice.
     """
-    folder = fresh_folder(docs.sparkSession, "links")
-    pairs = write_and_read(pairs, f"{folder}/pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = write_and_read(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), f"{folder}/texts")
-    closest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    links = write_and_read(verified_pairs(texts, closest, size, percent), f"{folder}/first")
-    groups = write_and_read(connected_components(links), f"{folder}/groups")
-    rest = pairs.join(closest, ["a", "b"], "left_anti")
-    for side in "ab":
-        rest = rest.join(groups.select(F.col("node").alias(side), F.col("component").alias(f"{side}_group")), side, "left")
-    rest = rest.where("coalesce(a_group, a) <> coalesce(b_group, b)").select("a", "b")
-    return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(
-        verified_pairs(texts, rest, size, percent)
-    ))
+    return (
+        f"least(a.n_shingles, b.n_shingles) * 100L >= greatest(a.n_shingles, b.n_shingles) * {percent}L"
+        f" and not (a.before <=> b.before and a.before is not null)"
+        f" and least(a.n_shingles - a.pos, b.n_shingles - b.pos) >= {least_overlap(percent)}"
+        f" and {sketches_allow(percent, 'bits', 4)}"
+    )
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -217,7 +130,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     filled = sets.where("n_shingles > 0")
     first = write_and_read(filled.groupBy(*identity).agg(F.min("doc_id").alias("node")), f"{folder}/first")
     nodes = sets.join(first.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-    groups = first.join(linked(docs, candidate_pairs(nodes, percent), size, percent), "node", "left")
+    traits = nodes.select(F.col("doc_id").alias("node"), "n_shingles", "bits", "sketch")
+    links = similar_groups(docs, prefix_entries(nodes), traits, prefixes_allow(percent), size, percent)
+    groups = first.join(links, "node", "left")
     groups = groups.select(*identity, F.coalesce("component", "node").alias("component_id"))
     found = sets.select("doc_id", *identity).join(groups, identity, "left")
     return found.select("doc_id", F.col("n_shingles").cast("long"), F.coalesce("component_id", "doc_id").alias("component_id"))

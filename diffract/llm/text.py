@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at a time; working memory is about 60 times this.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -66,13 +66,17 @@ def chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[slice, n
 
 
 class Words:
-    """Positions, owners and hashes of the words of consecutive texts."""
+    """Positions, owners and hashes of the words of consecutive texts.
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray):
+    ``gaps`` tells for each byte value whether it separates words; with
+    ``fold`` false, capitals are kept apart.
+    """
+
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACE, fold: bool = True):
         self.rows = len(offsets) - 1
-        self.data = LOWER[data]
+        self.data = LOWER[data] if fold else data
         gap = np.ones(len(data) + 2, bool)
-        gap[1:-1] = SPACE[data]
+        gap[1:-1] = gaps[data]
         first = ~gap[1:-1] & gap[:-2]
         last = ~gap[1:-1] & gap[2:]
         edges = offsets[1:-1][(offsets[1:-1] > 0) & (offsets[1:-1] < len(data))]
@@ -106,3 +110,42 @@ class Words:
             few = mix(few + self.per_row[short].astype(np.uint64))
             rows, values = np.concatenate([rows, short]), np.concatenate([values, few])
         return rows, values
+
+
+def distinct(rows: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs sorted by row, then value, each once; rows are below 65536."""
+    order = np.argsort(values, kind="stable")
+    order = order[np.argsort(rows[order].astype(np.uint16), kind="stable")]
+    rows, values = rows[order], values[order]
+    new = np.ones(len(rows), bool)
+    new[1:] = (rows[1:] != rows[:-1]) | (values[1:] != values[:-1])
+    return rows[new], values[new]
+
+
+def set_identity(first: np.ndarray, n: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Two 64-bit sums per set that equal sets share; set ``i`` is ``n[i]`` distinct values from ``first[i]`` on."""
+    ids = np.zeros((2, len(n)), np.int64)
+    for i, salt in enumerate((0x1234567, 0x7654321)):
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values ^ np.uint64(salt)), dtype=np.uint64)])
+        ids[i] = (sums[first + n] - sums[first]).view(np.int64)
+    return ids
+
+
+def parity_sketch(rows: np.ndarray, values: np.ndarray, texts: int, bits: int) -> np.ndarray:
+    """Per text, whether an odd number of its distinct values falls in each of ``bits`` classes, as 64-bit numbers.
+
+    Two sketches differ in at most as many bits as the sets do in values.
+    """
+    sketch = np.zeros((texts, bits // 64), np.int64)
+    for at in range(0, texts, 256):
+        some = slice(*np.searchsorted(rows, (at, at + 256)))
+        place = (rows[some] - at) * bits + (values[some] % np.uint64(bits)).astype(np.int64)
+        odd = (np.bincount(place, minlength=256 * bits) & 1).astype(np.uint8)
+        sketch[at : at + 256] = np.packbits(odd.reshape(256, -1), axis=1).view(np.int64)[: texts - at]
+    return sketch
+
+
+def list_column(values: np.ndarray) -> pa.ListArray:
+    """A two-dimensional array as an Arrow column of equally long lists."""
+    ends = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.ascontiguousarray(values).reshape(-1)))

@@ -3,8 +3,8 @@
 import pytest
 from samples import ODD_TEXTS, documents, prose, words
 
+from diffract.llm import jaccard_join, linking, signature_join
 from diffract.llm.components import connected_components
-from diffract.llm.jaccard_join import near_duplicates
 
 
 def brute_force(texts, size, percent):
@@ -20,21 +20,45 @@ def brute_force(texts, size, percent):
     return {i: (len(s), g) for i, (s, g) in enumerate(zip(sets, group))}
 
 
-@pytest.mark.parametrize("size, percent", [(3, 90), (5, 80)])
-def test_groups_equal_those_of_all_pairs(spark, size, percent):
-    edited = []
-    for i in range(60):  # copies of one text with ever more words changed
+def near_copies(n, changes):
+    """Copies of one text, copy ``i`` with ``changes(i)`` of its words replaced."""
+    texts = []
+    for i in range(n):
         w = prose(9, 200).split()
-        for k in range(i // 4):
+        for k in range(changes(i)):
             w[(37 * k + i) % 200] = f"new{i}"
-        edited.append(" ".join(w))
-    texts = ODD_TEXTS + edited + [prose(100 + i, 12) for i in range(20)]
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(documents(spark, texts), size, percent).collect()}
-    assert got == brute_force(texts, size, percent)
+        texts.append(" ".join(w))
+    return texts
 
 
-def test_empty_table(spark):
-    assert near_duplicates(documents(spark, []), 5, 80).count() == 0
+@pytest.mark.parametrize("method", [jaccard_join, signature_join])
+@pytest.mark.parametrize("size, percent", [(3, 90), (4, 80), (5, 80)])
+def test_groups_equal_those_of_all_pairs(spark, method, size, percent):
+    texts = ODD_TEXTS + near_copies(60, lambda i: i // 4) + [prose(100 + i, 12) for i in range(20)]
+    found = method.near_duplicates(documents(spark, texts), size, percent).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(texts, size, percent)
+
+
+@pytest.mark.parametrize("method", [jaccard_join, signature_join])
+def test_groups_need_few_comparisons_a_member(spark, method, monkeypatch):
+    compared = []
+    verify = linking.verified_pairs
+    monkeypatch.setattr(linking, "verified_pairs", lambda d, pairs, *a: compared.append(pairs.count()) or verify(d, pairs, *a))
+    texts = near_copies(200, lambda i: i % 3)
+    found = method.near_duplicates(documents(spark, texts), 5, 80)
+    assert found.where("component_id = 0").count() == 200
+    assert sum(compared) < 200 * 12  # all pairs would be 19,900
+
+
+@pytest.mark.parametrize("method", [jaccard_join, signature_join])
+def test_empty_table(spark, method):
+    assert method.near_duplicates(documents(spark, []), 5, 80).count() == 0
+
+
+def test_one_document_of_each_group_is_kept(spark):
+    found = signature_join.near_duplicates(documents(spark), 4, 80).collect()
+    assert all(r.kept == (r.doc_id == r.component_id) for r in found)
+    assert {r.doc_id for r in found if not r.kept} == {1, 2, 3, 10}
 
 
 def test_components_of_a_long_path_and_a_star(spark):
