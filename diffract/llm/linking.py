@@ -116,7 +116,10 @@ def similar_groups(
         fine = traits.select("node", "n_shingles", "sketch")
         close = pairs.join(fine.alias("a"), F.expr("p.a = a.node")).join(fine.alias("b"), F.expr("p.b = b.node"))
         close = write_and_read(close.where(sketches_allow(percent, "sketch", SKETCH_BITS // 64)).select("p.a", "p.b"), f"{folder}/close{level}")
-        links = write_and_read(verified_pairs(docs, close, size, percent), f"{folder}/links{level}")
+        # A list of ids is small enough to be sent to the texts, so that only theirs are shuffled.
+        wanted = close.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
+        links = write_and_read(verified_pairs(texts, close, size, percent), f"{folder}/links{level}")
         if groups is None:
             groups = connected_components(links)
         elif not links.isEmpty():
