@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from diffract.plans import analysis, bookkeeping, calibration, cut_studies, distributions, monitoring, rates
+from diffract.plans import analysis, bookkeeping, calibration, conditions, cut_studies, distributions, elastic, monitoring, rates
 from diffract.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -72,6 +72,18 @@ JOBS: dict[str, Job] = {
     "attach_cuts": analysis.cut_records,
     "publish_histogram": distributions.published_time_histogram,
     "luminosity_normalised_rate": calibration.luminosity_normalised_rate,
+    "t_acceptance_correction": elastic.t_acceptance_correction,
+    "differential_cross_section": elastic.differential_cross_section,
+    "elastic_slope_fit": elastic.elastic_slope_fit,
+    "elastic_slope_errors": elastic.elastic_slope_errors,
+    "mixed_event_background": elastic.mixed_event_background,
+    "pot_efficiency_per_run": elastic.pot_efficiency_per_run,
+    "t_distribution_unfolded": elastic.t_distribution_unfolded,
+    "optics_fit": elastic.optics_fit,
+    "align_events": elastic.align_events,
+    "cut_efficiency_per_run": cut_studies.cut_efficiency_per_run,
+    "stable_rate_ranges": conditions.stable_rate_ranges,
+    "events_with_conditions": conditions.events_with_conditions,
     "ingest_events": bookkeeping.ingest_events,
     "rate_comparison_unique_events": bookkeeping.rate_comparison_unique_events,
     "rate_comparison_incremental": bookkeeping.rate_comparison_incremental,

@@ -33,11 +33,12 @@ def _weight(selection: Column | None) -> Column:
     return F.when(F.coalesce(selection, F.lit(False)), F.lit(1)).otherwise(F.lit(0)).cast("long")
 
 
-def _skeleton(spark: SparkSession, axis: Axis, count_names: Sequence[str]) -> DataFrame:
+def _skeleton(spark: SparkSession, axis: Axis, count_names: Sequence[str], sum_names: Sequence[str] = ()) -> DataFrame:
     b = F.col("id")
     return spark.range(-1, axis.bins + 2, numPartitions=1).select(
         b.alias("bin"),
         *[F.lit(0).cast("long").alias(n) for n in count_names],
+        *[F.lit(0.0).alias(n) for n in sum_names],
     )
 
 
@@ -57,19 +58,21 @@ def fill(
     value: Column,
     axis: Axis,
     counts: Mapping[str, Column | None] | None = None,
+    sums: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Histogram of ``value`` with one count column per selection.
+    """Histogram of ``value`` with one count column per selection and one total per weight.
 
     ``counts`` maps an output column to a boolean selection (``None`` counts
-    every row); a NULL selection does not count.  All series share one scan
+    every row); a NULL selection does not count.  ``sums`` maps one to a
+    weight that is added up; NULL adds nothing.  All series share one scan
     and one aggregation.
     """
-    counts = dict(counts or {"entries": None})
-    names = list(counts)
-    rows = df.select(value.alias("value"), *[_weight(s).alias(n) for n, s in counts.items()]).select(
-        F.expr(axis.bin_sql("value")).alias("bin"), *names
-    )
-    skeleton = _skeleton(df.sparkSession, axis, names)
+    counts, sums = dict(counts or {"entries": None}), dict(sums or {})
+    names = [*counts, *sums]
+    rows = df.select(
+        value.alias("value"), *[_weight(s).alias(n) for n, s in counts.items()], *[w.alias(n) for n, w in sums.items()]
+    ).select(F.expr(axis.bin_sql("value")).alias("bin"), *names)
+    skeleton = _skeleton(df.sparkSession, axis, list(counts), list(sums))
     agg = rows.unionByName(skeleton).groupBy("bin").agg(*[F.sum(n).alias(n) for n in names])
     return _finish(agg, axis, [], names)
 

@@ -20,12 +20,13 @@ from __future__ import annotations
 
 import math
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from diffract.config import ALL_POTS
+from diffract.config import ALL_POTS, pot_column
 from diffract.operators.histograms import HISTOGRAM_COLUMNS, fill_by
 from diffract.operators.kinematics import reconstruct
 from diffract.operators.lookup import bounded_broadcast
@@ -86,17 +87,24 @@ def split_bad_rows(events: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataF
 
 
 def one_row_per_event(rows: DataFrame) -> DataFrame:
-    """Keep, for each ``event_id``, the row with the smallest ``file_id``.
+    """Keep, for each ``event_id``, the row with the smallest ``file_id``, with the columns it has.
 
     Copies of an event differ at most in ``file_id``, so the choice is well
-    defined.  ``min_by`` aggregates per task before the shuffle, so copies in
-    the same task collapse early.
+    defined.  Nearly all events have one row, so the rows are dealt out first
+    and sorted once, where they are reduced.
     """
-    rest = [c for c in EVENT_COLUMNS if c != "event_id"]
-    kept = rows.groupBy("event_id").agg(F.min_by(F.struct(*rest), F.col("file_id")).alias("row"))
+    rest = [c for c in rows.columns if c != "event_id"]
+    kept = rows.repartition("event_id").groupBy("event_id").agg(F.min_by(F.struct(*rest), F.col("file_id")).alias("row"))
     return kept.select("event_id", *[F.col(f"row.{c}").alias(c) for c in rest])
 
 
+def unique_events(spark: SparkSession, tables_dir: str, pots: Iterable[int] = ALL_POTS) -> DataFrame:
+    """The rows that :func:`ingest_events` keeps, with the given pots only and without storing them."""
+    columns = ["event_id", "file_id", "event_info_", *(pot_column(p) for p in pots)]
+    good, _ = split_bad_rows(events_in(spark, tables_dir), table_in(spark, tables_dir, "runs"))
+    return one_row_per_event(good.select(*columns))
+
+
 def _replace_partitions(spark: SparkSession, rows: DataFrame, table: str, staging: str) -> None:
     """Replace the ``run_no`` partitions of ``table`` present in ``rows``.
 

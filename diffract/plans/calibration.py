@@ -58,9 +58,12 @@ def run_parameters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.join(dataset_parameters(spark, tables_dir), "dataset", "left")
 
 
-def kinematics_with_dataset_optics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distilled rows of known runs, reconstructed with their dataset's optics and momentum."""
-    d = distill(events_in(spark, tables_dir))
+def kinematics_with_dataset_optics(spark: SparkSession, tables_dir: str, events: DataFrame | None = None) -> DataFrame:
+    """Distilled rows of known runs, reconstructed with their dataset's optics and momentum.
+
+    ``events`` replaces the stored event rows, e.g. by one row per event.
+    """
+    d = distill(events_in(spark, tables_dir) if events is None else events)
     params = bounded_broadcast(run_parameters(spark, tables_dir))
     joined = d.join(params, "run_no")
     prefixes = {role: f"{role}_" for role in RECONSTRUCTION_POTS}

@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BooleanType,
@@ -109,19 +114,74 @@ TABLE_SCHEMAS: dict[str, StructType] = {
             StructField("si", DoubleType()),
         ]
     ),
+    "luminosity": StructType(
+        [
+            StructField("run_no", IntegerType()),
+            StructField("second", LongType()),
+            StructField("luminosity", DoubleType()),
+        ]
+    ),
+    "pot_limits": StructType(
+        [
+            StructField("pot_id", IntegerType()),
+            StructField("x_min", DoubleType()),
+            StructField("x_max", DoubleType()),
+            StructField("y_min", DoubleType()),
+            StructField("y_max", DoubleType()),
+        ]
+    ),
 }
 
 
-def _require_columns(spark: SparkSession, path: str | list[str], fmt: str, schema: StructType) -> None:
-    """Fail early, naming every declared top-level column the files lack.
+def _parquet_columns(uri: str) -> list[str] | None:
+    """Top-level columns named in a Parquet file's footer, or None if pyarrow cannot open its storage."""
+    import pyarrow.parquet as pq
+    from pyarrow import ArrowException, fs
+
+    try:
+        storage, path = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", unquote(uri)))
+        return pq.read_schema(path, filesystem=storage).names
+    except (ArrowException, OSError, ValueError):
+        return None
+
+
+def require_columns(spark: SparkSession, path: str | list[str], fmt: str, schema: StructType) -> None:
+    """Fail early, naming every declared top-level column that a file lacks, and the file.
 
     Reading with a declared schema would silently give NULL for a missing
-    column; this reads only the file footers to compare names.
+    column.  Only file footers are read: of many files by the executors, and
+    of files whose storage only Spark can open one by one by Spark.
     """
-    found = set(spark.read.format(fmt).load(path).columns)
-    missing = [f.name for f in schema.fields if f.name not in found]
-    if missing:
-        raise ValueError(f"{path}: missing column(s) {', '.join(missing)}")
+    declared = schema.names
+    files = spark.read.format(fmt).schema(schema).load(path).inputFiles()
+    if len(files) == 1:
+        names = spark.read.format(fmt).load(path).columns
+        lacking = [(path, [c for c in declared if c not in names])]
+    elif not files:
+        lacking = []
+    else:
+        def footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = [(uri, _parquet_columns(uri) if fmt == "parquet" else None) for uri in batch["file"].to_pylist()]
+                # A column may also be named in the path, as that of a partitioned table.
+                lacks = [
+                    None if names is None else [c for c in declared if c not in names and f"/{c}=" not in uri] for uri, names in found
+                ]
+                rows = [i for i, missing in enumerate(lacks) if missing != []]
+                yield pa.RecordBatch.from_pydict(
+                    {"file": batch["file"].take(pa.array(rows, pa.int64())), "missing": pa.array([lacks[i] for i in rows], pa.list_(pa.string()))}
+                )
+
+        tasks = min(len(files), 4 * spark.sparkContext.defaultParallelism)
+        listed = spark.createDataFrame([(f,) for f in files], "file string").repartition(tasks)
+        found = listed.mapInArrow(footers, "file string, missing array<string>").collect()
+        lacking = [(r.file, r.missing) for r in found if r.missing is not None]
+        for file in (r.file for r in found if r.missing is None):
+            names = spark.read.format(fmt).load(file).columns
+            lacking.append((file, [c for c in declared if c not in names and f"/{c}=" not in file]))
+    faults = [f"{file}: missing column(s) {', '.join(missing)}" for file, missing in sorted(lacking, key=str) if missing]
+    if faults:
+        raise ValueError("; ".join(faults[:20]))
 
 
 def _paths(path: str | list[str] | tuple[str, ...]) -> str | list[str]:
@@ -135,19 +195,19 @@ def scan_events(spark: SparkSession, path: str | list[str], fmt: str = "parquet"
     per run).
 
     Extra fields in the files are ignored, nested types are kept and NULLs are
-    preserved.  A file set lacking one of the declared columns is an error.
+    preserved.  A file lacking one of the declared columns is an error.
     Columns and nested fields that later steps do not use are pruned at the
     scan by Spark.
     """
     paths = _paths(path)
-    _require_columns(spark, paths, fmt, EVENT_SCHEMA)
+    require_columns(spark, paths, fmt, EVENT_SCHEMA)
     return spark.read.format(fmt).schema(EVENT_SCHEMA).load(paths)
 
 
 def read_table(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one of the bookkeeping tables (runs, datasets, optics, ...) by name."""
     schema = TABLE_SCHEMAS[name]
-    _require_columns(spark, path, fmt, schema)
+    require_columns(spark, path, fmt, schema)
     return spark.read.format(fmt).schema(schema).load(path)
 
 

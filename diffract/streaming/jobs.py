@@ -28,7 +28,7 @@ from diffract.plans.cut_studies import CUT_FLOW_PER_RUN_SQL, cut_flow_aggregates
 from diffract.plans.monitoring import POT_VALIDITY_RATES_SQL, pot_rows
 from diffract.plans.rates import RATE_COMPARISON_SQL
 from diffract.plans.sql_statements import FLAGGED_CTE
-from diffract.sources.events import EVENT_SCHEMA, table_path
+from diffract.sources.events import EVENT_SCHEMA, require_columns, table_path
 from diffract.sources.sinks import fresh_folder, is_committed, is_folder
 
 
@@ -41,8 +41,12 @@ def stream_source(spark: SparkSession, path: str) -> str:
 
 
 def event_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """Event files under ``source`` (a folder, glob or single file) as a stream, oldest first."""
+    """Event files under ``source`` (a folder, glob or single file) as a stream, oldest first.
+
+    Files that are there at the start must have all declared columns.
+    """
     source = stream_source(spark, source)
+    require_columns(spark, source, "parquet", EVENT_SCHEMA)
     reader = spark.readStream.schema(EVENT_SCHEMA).option("latestFirst", "false")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
