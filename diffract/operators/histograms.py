@@ -77,6 +77,12 @@ def fill(
     return _finish(agg, axis, [], names)
 
 
+def dense_counts(counts: DataFrame, axis: Axis, names: Sequence[str]) -> DataFrame:
+    """Sparse counts ``bin, names`` completed to every slot of the axis, with edges."""
+    dense = counts.select("bin", *names).unionByName(_skeleton(counts.sparkSession, axis, names))
+    return _finish(dense.groupBy("bin").agg(*[F.sum(n).alias(n) for n in names]), axis, [], names)
+
+
 def fill_by(
     df: DataFrame,
     keys: Sequence[str | Column],

@@ -8,7 +8,7 @@ partitions being replaced.
 
 * :func:`ingest` -- validate raw rows, quarantine the bad ones with a reason,
   keep one row per event and upsert by ``event_id`` into a table partitioned
-  by run, replacing only the runs a load touches.
+  by run, writing only the runs a load touches.
 * :func:`process_next_files` -- fold the next ntuple files, in order of
   arrival, into a stored rate histogram; the processed-file ledger and the
   histogram are committed together.
@@ -18,7 +18,6 @@ partitions being replaced.
 
 from __future__ import annotations
 
-import math
 import uuid
 from collections.abc import Iterable
 
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from diffract.config import ALL_POTS, pot_column
-from diffract.operators.histograms import HISTOGRAM_COLUMNS, fill_by
+from diffract.operators.histograms import HISTOGRAM_COLUMNS, dense_counts, fill_by
 from diffract.operators.kinematics import reconstruct
 from diffract.operators.lookup import bounded_broadcast
 from diffract.operators.selection import distill
@@ -42,7 +41,7 @@ from diffract.plans.sql_statements import (
     kinematics_cte,
 )
 from diffract.sources.events import EVENT_COLUMNS, EVENT_SCHEMA, events_in, table_in
-from diffract.sources.sinks import fresh_folder, is_committed, list_folders, path_exists
+from diffract.sources.sinks import fresh_folder, is_committed, list_folders
 
 # ---------------------------------------------------------------- versions
 
@@ -105,91 +104,77 @@ def unique_events(spark: SparkSession, tables_dir: str, pots: Iterable[int] = AL
     return one_row_per_event(good.select(*columns))
 
 
-def _replace_partitions(spark: SparkSession, rows: DataFrame, table: str, staging: str) -> None:
-    """Replace the ``run_no`` partitions of ``table`` present in ``rows``.
-
-    The rows are first written to a staging table, then copied over with a
-    dynamic partition overwrite, so the job never overwrites what it reads.
-    Other runs' partitions are left untouched.  The ``rebalance`` hint groups
-    rows by run for the write but lets adaptive execution split a run that
-    holds a large share of the rows over several tasks (and files).
-    """
-    rows.hint("rebalance", "run_no").write.partitionBy("run_no").parquet(staging)
-    (
-        spark.read.parquet(staging)
-        .hint("rebalance", "run_no")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_no")
-        .parquet(table)
-    )
-
-
-def _stored(spark: SparkSession, table: str, schema, runs: list) -> DataFrame | None:
-    """Rows of the given runs of a run-partitioned table, or None if it does not exist."""
-    if not path_exists(spark, table):
-        return None
-    stored = spark.read.schema(schema).parquet(table)
-    known = [r for r in runs if r is not None]
-    cond = F.col("run_no").isin(known) if known else F.lit(False)
-    if None in runs:
-        cond = cond | F.col("run_no").isNull()
-    return stored.where(cond)
+CLEAN_SCHEMA = StructType(EVENT_SCHEMA.fields + [StructField("run_no", IntegerType())])
+QUARANTINE_SCHEMA = StructType(
+    EVENT_SCHEMA.fields + [StructField("reason", StringType()), StructField("run_no", IntegerType())]
+)
+STORED_SCHEMAS = {"clean": CLEAN_SCHEMA, "quarantine": QUARANTINE_SCHEMA}
 
 
 def _one_row_per_event_by_run(rows: DataFrame) -> DataFrame:
     return one_row_per_event(rows.drop("run_no")).withColumn("run_no", F.col("event_info_.run_no"))
 
 
-CLEAN_SCHEMA = StructType(EVENT_SCHEMA.fields + [StructField("run_no", IntegerType())])
-QUARANTINE_SCHEMA = StructType(
-    EVENT_SCHEMA.fields + [StructField("reason", StringType()), StructField("run_no", IntegerType())]
-)
+def _run_folders(spark: SparkSession, store: str) -> dict[int | None, str]:
+    """The load folder that holds the present rows of each run; as many entries as runs."""
+    versions = _versions(spark, store, "runs")
+    if not versions:
+        return {}
+    return {r.run_no: f"{store}/{r.load}" for r in spark.read.parquet(f"{versions[-1][1]}/runs").collect()}
+
+
+def _stored(spark: SparkSession, folders: dict[int | None, str], table: str) -> DataFrame:
+    """Rows of the ``table`` (clean or quarantine) of the given runs."""
+    found = spark.createDataFrame([], STORED_SCHEMAS[table])
+    for folder in sorted(set(folders.values())):
+        runs = [run for run, at in folders.items() if at == folder]
+        wanted = F.col("run_no").isin([run for run in runs if run is not None])
+        wanted = wanted | F.col("run_no").isNull() if None in runs else wanted
+        found = found.unionByName(spark.read.schema(STORED_SCHEMAS[table]).parquet(f"{folder}/{table}").where(wanted))
+    return found
 
 
 def ingest(spark: SparkSession, events: DataFrame, runs: DataFrame, store: str) -> tuple[DataFrame, DataFrame]:
     """Load raw rows into the clean event table at ``store`` and quarantine bad rows.
 
-    The clean table is partitioned by run.  Upsert: for each run the load
-    touches, the stored rows and the new good rows are reduced to one row per
-    event by the same rule, and only those runs' partitions are replaced, so
-    a load costs in proportion to the runs it touches, and loading the same
-    rows again, or loads in any order, give the same table.  Bad rows go to a
-    quarantine table, also per run and without repeats.  Returns the clean
-    and quarantine tables.
+    Every load writes a folder of its own, partitioned by run.  It holds, for
+    each run that the load touches, the stored and the new rows together: good
+    ones reduced to one row per event, bad ones without repeats.  A last small
+    table then tells which folder has each run's present rows.  Until it is
+    complete, all earlier loads stay as they were, so a load that stops at
+    any point loses nothing and can be repeated; loading the same rows again,
+    or loads in any order, give the same tables.  Folders that no run refers
+    to any more are left for the owner of the store to remove.
+
+    Returns the clean and quarantine tables.
     """
-    good, bad = split_bad_rows(events, runs)
-    good = good.withColumn("run_no", F.col("event_info_.run_no"))
-    bad = bad.withColumn("run_no", F.col("event_info_.run_no"))
-    stage = f"{store}/staging-{uuid.uuid4().hex[:12]}"
-    for rows, table, schema, reduce in (
-        (good, f"{store}/clean", CLEAN_SCHEMA, _one_row_per_event_by_run),
-        (bad, f"{store}/quarantine", QUARANTINE_SCHEMA, DataFrame.distinct),
-    ):
-        if not path_exists(spark, table):
-            # First load: nothing stored to merge with, write the table directly.
-            reduce(rows).hint("rebalance", "run_no").write.partitionBy("run_no").parquet(table)
-            continue
+    good, bad = (rows.withColumn("run_no", F.col("event_info_.run_no")) for rows in split_bad_rows(events, runs))
+    versions, folders = _versions(spark, store, "runs"), _run_folders(spark, store)
+    target = _new_version(store, versions[-1][0] + 1 if versions else 1)
+    if folders:
         # The run list is bounded by the number of runs, not by the events.
-        touched = [r.run_no for r in rows.select("run_no").distinct().collect()]
-        if touched:
-            merged = reduce(_stored(spark, table, schema, touched).unionByName(rows))
-            _replace_partitions(spark, merged, table, f"{stage}/{table.rsplit('/', 1)[1]}")
+        touched = {r[0] for r in events.select("event_info_.run_no").distinct().collect()}
+        before = {run: folder for run, folder in folders.items() if run in touched}
+        good, bad = (_stored(spark, before, table).unionByName(rows) for table, rows in (("clean", good), ("quarantine", bad)))
+    # The hint groups rows by run, but lets a run with a large share of them go to several tasks and files.
+    for table, rows in (("clean", _one_row_per_event_by_run(good)), ("quarantine", bad.distinct())):
+        rows.hint("rebalance", "run_no").write.partitionBy("run_no").parquet(f"{target}/{table}")
+    written = {name.split("=")[1] for table in STORED_SCHEMAS for name in list_folders(spark, f"{target}/{table}") if "=" in name}
+    load = target.rsplit("/", 1)[1]
+    present = {run: folder.rsplit("/", 1)[1] for run, folder in folders.items()}
+    present |= {int(run) if run.isdigit() else None: load for run in written}
+    spark.createDataFrame(list(present.items()), "run_no int, load string").repartition(1).write.parquet(f"{target}/runs")
     return clean_events(spark, store), quarantine(spark, store)
 
 
 def clean_events(spark: SparkSession, store: str) -> DataFrame:
     """The clean event table of ``store`` (one row per event)."""
-    if not path_exists(spark, f"{store}/clean"):
-        return spark.createDataFrame([], EVENT_SCHEMA)
-    return spark.read.schema(CLEAN_SCHEMA).parquet(f"{store}/clean").select(*EVENT_COLUMNS)
+    return _stored(spark, _run_folders(spark, store), "clean").select(*EVENT_COLUMNS)
 
 
 def quarantine(spark: SparkSession, store: str) -> DataFrame:
     """Quarantined rows of ``store`` with the reason they were rejected."""
-    if not path_exists(spark, f"{store}/quarantine"):
-        return spark.createDataFrame([], StructType(QUARANTINE_SCHEMA.fields[:-1]))
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{store}/quarantine").select(*EVENT_COLUMNS, "reason")
+    return _stored(spark, _run_folders(spark, store), "quarantine").select(*EVENT_COLUMNS, "reason")
 
 
 def ingest_events(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
@@ -206,7 +191,9 @@ def rate_comparison_unique_events(spark: SparkSession, tables_dir: str, store: s
 
 # ---------------------------------------------------------------- incremental
 
-LEDGER_SCHEMA = "file_id bigint, arrival timestamp"
+LEDGER_SCHEMA = "file_id bigint, arrival timestamp, rows bigint, version bigint"
+COUNTS_SCHEMA = "file_id bigint, version bigint, bin bigint, all_events bigint, cut1_events bigint"
+SERIES = ("all_events", "cut1_events")
 
 
 def arrival_order(events: DataFrame, files: DataFrame) -> DataFrame:
@@ -224,57 +211,87 @@ def registered_files(files: DataFrame) -> DataFrame:
     return files.groupBy("file_id").agg(F.min("arrived_at").alias("arrival"))
 
 
+def _pending_files(events: DataFrame, files: DataFrame, ledger: DataFrame | None) -> DataFrame:
+    """``file_id, arrival`` of the files to process, from the cheapest source that has any.
+
+    Registered files that were never processed come first, from the small
+    registry alone.  Only when none is left are the rows of every file
+    counted, one column of the events, to find files that were never
+    registered and files that have gained or lost rows since.
+    """
+    registered = registered_files(files)
+    if ledger is None:
+        pending = registered
+    else:
+        pending = registered.join(ledger, "file_id", "left_anti")
+    if not pending.isEmpty():
+        return pending
+    pending = events.groupBy("file_id").agg(F.count("*").alias("found")).join(registered, "file_id", "left")
+    if ledger is not None:
+        known = ledger.select("file_id", "rows")
+        pending = pending.join(known, "file_id", "full").where("coalesce(found, 0) <> coalesce(rows, 0)")
+    return pending.select("file_id", "arrival")
+
+
+def _file_counts(events: DataFrame, version: int) -> DataFrame:
+    """Counts of distilled events per file and slot of the rate axis, as :data:`COUNTS_SCHEMA`."""
+    slots = reconstruct(distill(events)).select(
+        "file_id", F.lit(version).cast("long").alias("version"), F.expr(RATE_AXIS.bin_sql("timestamp")).alias("bin"), cut1_flag().alias("cut1")
+    )
+    return slots.groupBy("file_id", "version", "bin").agg(
+        F.count("*").alias("all_events"), F.count_if("cut1").alias("cut1_events")
+    )
+
+
 def process_next_files(
     spark: SparkSession, events: DataFrame, files: DataFrame, state: str, max_files: int
 ) -> int:
-    """Fold the next ``max_files`` unprocessed files into the stored histogram.
+    """Fold the next ``max_files`` files into the stored histogram.
 
     Registered files are taken in order of first arrival (then file id);
-    files found in the events but never registered come last.  The batch's
-    file list, the cumulative ledger of processed files and the updated,
-    cumulative histogram are written into one new version folder; the
-    version commits when its histogram is complete, so a step interrupted
-    before that is simply redone.  Returns the number of files processed (0
-    when none are left).
+    files found in the events but never registered come last, and so do
+    processed files whose number of rows has changed.  Those are counted
+    anew: their new counts are added and the old ones taken off, so that
+    rows which arrive late count once.
+
+    One new version folder takes the counts of the step's files, the ledger
+    of all processed files with the rows each had, and the updated
+    histogram.  It commits when its histogram is complete, so a step
+    interrupted before that is simply redone.  Returns the number of files
+    processed (0 when none are left).
     """
     versions = _versions(spark, state, "histogram")
-    latest = versions[-1][1] if versions else None
-    done = None
-    if latest is not None:
-        # Each version keeps the cumulative ledger, so only the latest is read.
-        done = spark.read.schema(LEDGER_SCHEMA).parquet(f"{latest}/ledger").select("file_id")
-
-    def not_done(candidates: DataFrame) -> DataFrame:
-        return candidates if done is None else candidates.join(done, "file_id", "left_anti")
-
-    # Registered files first, from the small registry alone; only when none
-    # is left are the events searched for files that were never registered.
-    pending = not_done(registered_files(files))
-    if pending.limit(1).count() == 0:
-        unregistered = events.select("file_id").distinct().select("file_id", F.lit(None).cast("timestamp").alias("arrival"))
-        pending = not_done(unregistered)
-        if pending.limit(1).count() == 0:
-            return 0
-    batch = pending.orderBy(F.col("arrival").asc_nulls_last(), F.col("file_id").asc()).limit(max_files)
     number = versions[-1][0] + 1 if versions else 1
-    target = _new_version(state, number)
-    batch.write.parquet(f"{target}/files")
-    batch = spark.read.schema(LEDGER_SCHEMA).parquet(f"{target}/files")
-    ledger = batch if latest is None else spark.read.schema(LEDGER_SCHEMA).parquet(f"{latest}/ledger").unionByName(batch)
-    ledger.write.parquet(f"{target}/ledger")
+    ledger = spark.read.schema(LEDGER_SCHEMA).parquet(f"{versions[-1][1]}/ledger") if versions else None
+    batch = _pending_files(events, files, ledger).orderBy(F.col("arrival").asc_nulls_last(), "file_id").limit(max_files)
     # At most max_files ids: as a literal IN list the filter reaches the
     # Parquet reader, which skips row groups (and partitions) of other files.
     file_ids = [r.file_id for r in batch.select("file_id").collect()]
-    n = len(file_ids)
-    new_rows = events.where(F.col("file_id").isin(file_ids))
-    counts = rate_comparison_table(new_rows)
+    if not file_ids:
+        return 0
+    in_batch = F.col("file_id").isin(file_ids)
+    target = _new_version(state, number)
+    rows = events.where(in_batch)
+    _file_counts(rows, number).write.parquet(f"{target}/counts")
+    arrivals = registered_files(files.where(in_batch))
+    done = spark.createDataFrame([(i,) for i in file_ids], "file_id bigint").join(arrivals, "file_id", "left")
+    done = done.join(rows.groupBy("file_id").agg(F.count("*").alias("rows")), "file_id", "left").select(
+        "file_id", "arrival", F.coalesce("rows", F.lit(0)).alias("rows"), F.lit(number).cast("long").alias("version")
+    )
+    done.unionByName(ledger.where(~in_batch) if versions else done.limit(0)).write.parquet(f"{target}/ledger")
+
+    changes = spark.read.schema(COUNTS_SCHEMA).parquet(f"{target}/counts").select("bin", *SERIES)
     if versions:
-        previous = spark.read.parquet(f"{versions[-1][1]}/histogram")
-        counts = previous.unionByName(counts).groupBy(*HISTOGRAM_COLUMNS).agg(
-            F.sum("all_events").alias("all_events"), F.sum("cut1_events").alias("cut1_events")
-        )
-    counts.repartition(1).write.parquet(f"{target}/histogram")
-    return n
+        changes = changes.unionByName(spark.read.parquet(f"{versions[-1][1]}/histogram").select("bin", *SERIES))
+        again = [(r.file_id, r.version) for r in ledger.where(in_batch).select("file_id", "version").collect()]
+        if again:
+            counted = {version for _, version in again}
+            old = spark.read.schema(COUNTS_SCHEMA).parquet(*(f"{folder}/counts" for n, folder in versions if n in counted))
+            old = old.join(F.broadcast(spark.createDataFrame(again, "file_id bigint, version bigint")), ["file_id", "version"])
+            changes = changes.unionByName(old.select("bin", *((-F.col(c)).alias(c) for c in SERIES)))
+    totals = changes.groupBy("bin").agg(*(F.sum(c).alias(c) for c in SERIES))
+    dense_counts(totals, RATE_AXIS, SERIES).repartition(1).write.parquet(f"{target}/histogram")
+    return len(file_ids)
 
 
 def stored_histogram(spark: SparkSession, state: str) -> DataFrame:
@@ -288,9 +305,9 @@ def stored_histogram(spark: SparkSession, state: str) -> DataFrame:
 
 
 def rate_comparison_incremental(
-    spark: SparkSession, tables_dir: str, state: str | None = None, steps: int = 4
+    spark: SparkSession, tables_dir: str, state: str | None = None, files_per_step: int = 1000
 ) -> DataFrame:
-    """Process all ntuple files in about ``steps`` resumable steps; return the stored histogram.
+    """Process all ntuple files in resumable steps of ``files_per_step``; return the stored histogram.
 
     Each step is an independent run that reads the committed state, so
     stopping between (or during) steps and calling again resumes without
@@ -299,9 +316,7 @@ def rate_comparison_incremental(
     state = state or fresh_folder(spark, "rate_incremental")
     events = events_in(spark, tables_dir)
     files = table_in(spark, tables_dir, "ntuple_files")
-    total = registered_files(files).count()
-    per_step = max(1, math.ceil(total / steps))
-    while process_next_files(spark, events, files, state, per_step) > 0:
+    while process_next_files(spark, events, files, state, files_per_step) > 0:
         pass
     return stored_histogram(spark, state)
 

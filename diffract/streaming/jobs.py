@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from diffract.functions.binning import Axis
 from diffract.operators.cuts import standard_cuts
+from diffract.operators.histograms import dense_counts
 from diffract.operators.kinematics import reconstruct
 from diffract.operators.selection import distill, distilled_condition, select_diagonal
 from diffract.plans.common import RATE_AXIS, cut1_flag
@@ -63,20 +64,7 @@ def rate_counts(events: DataFrame, axis: Axis = RATE_AXIS) -> DataFrame:
 
 def dense_rate_table(counts: DataFrame, axis: Axis = RATE_AXIS) -> DataFrame:
     """Sparse per-slot counts completed to every slot of the axis, with edges."""
-    skeleton = counts.sparkSession.range(-1, axis.bins + 2, numPartitions=1).select(
-        F.col("id").alias("bin"), F.lit(0).cast("long").alias("all_events"), F.lit(0).cast("long").alias("cut1_events")
-    )
-    dense = counts.unionByName(skeleton).groupBy("bin").agg(
-        F.sum("all_events").alias("all_events"), F.sum("cut1_events").alias("cut1_events")
-    )
-    return dense.select(
-        F.expr(axis.slot_sql()).alias("slot"),
-        "bin",
-        F.expr(axis.edge_sql()).alias("low"),
-        F.expr(axis.edge_sql(upper=True)).alias("high"),
-        "all_events",
-        "cut1_events",
-    )
+    return dense_counts(counts, axis, ("all_events", "cut1_events"))
 
 
 def pot_validity_counts(events: DataFrame) -> DataFrame:

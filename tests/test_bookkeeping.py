@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from support import assert_same_rows, rows_of_spark
@@ -19,6 +20,7 @@ from diffract.plans.bookkeeping import (
 )
 from diffract.plans.rates import rate_comparison_table
 from diffract.sources.events import events_in, table_in
+from diffract.sources.sinks import list_folders
 
 
 def scratch() -> str:
@@ -44,6 +46,22 @@ def test_ingest_twice_and_in_any_order_gives_the_same_table(spark, odd):
     assert_same_rows(rows_of_spark(clean_events(spark, split)), first)
 
 
+def test_a_load_that_stops_loses_nothing(spark, odd, monkeypatch):
+    events, runs, store = events_in(spark, odd), table_in(spark, odd, "runs"), scratch()
+    half = events.where(F.col("event_id") % 2 == 0)
+    ingest(spark, half, runs, store)
+    before = rows_of_spark(clean_events(spark, store))
+    with monkeypatch.context() as stopped:
+        stopped.setattr("diffract.plans.bookkeeping.list_folders", lambda *a: 1 / 0 if "/v00000002" in a[1] else list_folders(*a))
+        with pytest.raises(ZeroDivisionError):  # both tables are written, the load is not committed
+            ingest(spark, events, runs, store)
+    assert_same_rows(rows_of_spark(clean_events(spark, store)), before)
+    ingest(spark, events, runs, store)
+    whole = scratch()
+    ingest(spark, events, runs, whole)
+    assert_same_rows(rows_of_spark(clean_events(spark, store)), rows_of_spark(clean_events(spark, whole)))
+
+
 def test_incremental_steps_with_restarts_equal_one_pass(spark, odd):
     events, files = events_in(spark, odd), table_in(spark, odd, "ntuple_files")
     state = scratch()
@@ -57,6 +75,16 @@ def test_incremental_steps_with_restarts_equal_one_pass(spark, odd):
     assert_same_rows(rows_of_spark(stored_histogram(spark, state)), rows_of_spark(rate_comparison_table(events)))
 
 
+def test_rows_that_arrive_for_a_processed_file_count_once(spark, odd):
+    events, files, state = events_in(spark, odd), table_in(spark, odd, "ntuple_files"), scratch()
+    ids = [r.file_id for r in events.select("file_id").distinct().orderBy("file_id").limit(3).collect()]
+    early = events.where(~F.col("file_id").isin(ids) | (F.col("event_id") % 2 == 0))
+    for rows in (early, events, early):
+        while process_next_files(spark, rows, files, state, 500) > 0:
+            pass
+        assert_same_rows(rows_of_spark(stored_histogram(spark, state)), rows_of_spark(rate_comparison_table(rows)))
+
+
 def test_upsert_replaces_only_the_reprocessed_run(spark, odd):
     events = events_in(spark, odd)
     store = scratch()
