@@ -11,7 +11,6 @@ then handed to the pieces by their rank among those of the same length.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,76 +19,118 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from diffract.llm.text import Words, chunks, slices
 from diffract.sources.sinks import fresh_folder, write_and_read
 
-#: Tokens by which lengths are rounded up when patterns are planned.
-GRAIN = 16
+#: Different lengths that patterns are planned for; others count as the next larger one.
+PLANNED_LENGTHS = 96
 #: Planning stops when a better plan could save at most this share of the sequences.
-PLAN_GAP = 0.001
+PLAN_GAP = 0.005
 #: Words whose ids a task remembers before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
 
+_BREAKS, _CAPITALS, _LETTERS, _MARKS = np.zeros((4, 256), bool)
+_BREAKS[list(b" \n")] = True
+_CAPITALS[0x41:0x5B] = True
+_LETTERS[0x61:0x7B] = _LETTERS[0x41:0x5B] = True
+_MARKS[list(b".,;:!?#$%&*|")] = True
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 
 
-class WordTokenizer:
-    """Ids of texts whose tokenizer drops white space, so that each word's ids can be remembered.
+def tokenizer_words(data: np.ndarray, ends: np.ndarray) -> Words:
+    """The words of texts between blanks and line ends, in fewer different forms.
 
-    A word of Latin letters followed by punctuation is the word and the
-    punctuation side by side; only parts not met before are tokenized.
+    Letters with only punctuation after them, the usual word, become two words,
+    and ``A``-``Z`` count as lower case in them.  A tokenizer that ignores case
+    and keeps letters and punctuation apart gives the same ids for both forms.
     """
+    words = Words(data, ends, _BREAKS, fold=False)
+    # Letters are those of ASCII and, in two bytes of which the first is C3, those from U+00C0 to U+00FF.
+    second = np.zeros(len(data), bool)
+    second[1:] = (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)
+    letter = _LETTERS[data] | second
+    letter[:-1] |= second[1:]
+    mark = _MARKS[data]
+    back = np.zeros(len(data), bool)
+    back[1:] = mark[:-1] & letter[1:]
+
+    def count(found: np.ndarray) -> np.ndarray:
+        sums = np.concatenate([[0], np.cumsum(found)])
+        return sums[words.end] - sums[words.start]
+
+    letters, marks = count(letter), count(mark)
+    usual = (letters > 0) & (letters + marks == words.end - words.start) & letter[words.start] & (count(back) == 0)
+    change = np.zeros(len(data) + 1, np.int8)
+    change[words.start[usual]] += 1
+    change[words.end[usual]] -= 1
+    words.data = np.where(np.cumsum(change[:-1], dtype=np.int8) > 0, words.data | (_CAPITALS[data] * np.uint8(0x20)), words.data)
+    parts = 1 + (usual & (marks > 0))
+    tail = np.cumsum(parts)[parts == 2] - 1
+    border = (words.start + letters)[parts == 2]
+    words.start, words.end, words.row = (np.repeat(x, parts) for x in (words.start, words.end, words.row))
+    words.start[tail], words.end[tail - 1] = border, border
+    return words
+
 
-    PARTS = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%&*|]*)")
+class WordTokenizer:
+    """Ids of texts whose tokenizer drops white space, so that each different word is tokenized once."""
 
     def __init__(self, file: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(file)
-        self.tokenizer.encode_special_tokens = True
-        self.mark = self._encode("\0")
-        self.words: dict[str, bytes] = {"": b""}
-        self.parts: dict[str, bytes] = {"": b""}
+        self.mark = self._encode("\0")[0]
+        self._forget()
+
+    def _forget(self) -> None:
+        """Hashes of the known words, ascending, where the ids of each begin, and how many they are."""
+        self.known, self.at, self.n = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
 
     def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-
-    def _learn_parts(self, parts: list[str]) -> None:
-        """Tokenize many parts as one text, with a mark that none of them holds after each."""
-        for i in range(0, len(parts), 20_000):
-            some = parts[i : i + 20_000]
-            ids = self._encode(" \0 ".join(some) + " \0")
-            ends = np.flatnonzero(ids == self.mark[0]).tolist()
-            raw, start = ids.tobytes(), 0
-            for part, end in zip(some, ends, strict=True):
-                self.parts[part] = raw[4 * start : 4 * end]
-                start = end + 1
-
-    def _learn(self, words: set[str]) -> None:
-        if len(self.words) + len(words) > REMEMBERED_WORDS:
-            self.words, self.parts = {"": b""}, {"": b""}
-        split = {}
-        for word in words:
-            found = self.PARTS.fullmatch(word)
-            if found:
-                split[word] = (found[1].lower(), found[2])
-            else:
-                self.words[word] = self._encode(word).tobytes()
-        self._learn_parts(list({part for both in split.values() for part in both}.difference(self.parts)))
-        parts = self.parts
-        self.words.update((word, parts[head] + parts[tail]) for word, (head, tail) in split.items())
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        needed = set().union(*split)
-        new = needed.difference(self.words)
-        if new:
-            self._learn(new)
-            if len(new) < len(needed) and not needed <= self.words.keys():
-                self._learn(needed.difference(self.words))
-        get = self.words.__getitem__
-        return [b"".join(map(get, words)) for words in split]
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Tokenize many words as one text, with a mark after each; the few that hold the mark themselves alone."""
+        odd = np.array(["\0" in word for word in words])
+        usual = [word for word in words if "\0" not in word] if odd.any() else words
+        found, at, n, size = [self.ids], [self.at], [self.n], len(self.ids)
+        for i in range(0, len(usual), 20_000):
+            ids = self._encode(" \0 ".join(usual[i : i + 20_000]) + " \0")
+            ends = np.flatnonzero(ids == self.mark)
+            found.append(ids)
+            n.append(np.diff(ends, prepend=-1) - 1)
+            at.append(size + ends - n[-1])
+            size += len(ids)
+        for i in np.flatnonzero(odd):
+            found.append(self._encode(words[i]))
+            n.append(np.array([len(found[-1])]))
+            at.append(np.array([size]))
+            size += len(found[-1])
+        known = np.concatenate([self.known, hashes[~odd], hashes[odd]])
+        order = np.argsort(known, kind="stable")
+        self.ids, self.known = np.concatenate(found), known[order]
+        self.at, self.n = np.concatenate(at)[order], np.concatenate(n)[order]
+
+    def encode(self, data: np.ndarray, ends: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of consecutive texts, each followed by ``end_id``, and how many each text has."""
+        words = tokenizer_words(data, ends)
+        hashes, first, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
+        if len(self.known) + len(hashes) > REMEMBERED_WORDS:
+            self._forget()
+        new = np.flatnonzero(~np.isin(hashes, self.known, assume_unique=True))
+        if len(new):
+            self._learn(hashes[new], slices(words.data, words.start[first[new]], words.end[first[new]]).to_pylist())
+        place = np.searchsorted(self.known, hashes)[which]
+        n = self.n[place]
+        # The ids of a word follow those of all earlier words and the ends of all earlier texts.
+        before = np.cumsum(n) - n
+        inside = np.arange(n.sum())
+        per_text = np.bincount(words.row, n, words.rows).astype(np.int64) + 1
+        ids = np.full(per_text.sum(), end_id, np.uint32)
+        ids[np.repeat(words.row, n) + inside] = self.ids[np.repeat(self.at[place] - before, n) + inside]
+        return ids, per_text
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 2048) -> DataFrame:
@@ -103,46 +144,58 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, end = WordTokenizer(tokenizer_file), np.uint32(end_id).tobytes()
+        tokenizer = WordTokenizer(tokenizer_file)
         for batch in batches:
-            for i in range(0, len(batch), 500):
-                part = batch.slice(i, 500)
-                rows = []
-                texts = [text or "" for text in part["text"].to_pylist()]
-                for doc_id, ids in zip(part["doc_id"].to_pylist(), tokenizer.encode(texts)):
-                    ids += end
-                    n = len(ids) // 4
-                    rows += [
-                        (doc_id, at, min(capacity, n - at), n, ids[4 * at : 4 * (at + capacity)])
-                        for at in range(0, n, capacity)
-                    ]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, kind) for x, kind in zip(zip(*rows), [pa.int64()] * 4 + [pa.binary()])],
-                    ["doc_id", "start", "length", "doc_tokens", "ids"],
-                )
+            for part, data, ends in chunks(batch["text"]):
+                ids, n = tokenizer.encode(data, ends, end_id)
+                pieces = -(-n // capacity)
+                row = np.repeat(np.arange(len(n)), pieces)
+                start = (np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * capacity
+                length = np.minimum(capacity, n[row] - start)
+                bounds = pa.py_buffer(np.concatenate([[0], np.cumsum(length)]).astype(np.int32) * 4)
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": batch["doc_id"][part].take(pa.array(row)), "start": start, "length": length, "doc_tokens": n[row],
+                    "ids": pa.Array.from_buffers(pa.binary(), len(row), [None, bounds, pa.py_buffer(ids.astype("<u4"))]),
+                })
 
     return docs.select("doc_id", "text").mapInArrow(cut, _PIECES)
 
 
+def planned_lengths(counts: np.ndarray) -> np.ndarray:
+    """For each length, the one that it counts as when patterns are planned: itself or the next larger one kept.
+
+    ``counts`` has the number of pieces of every length from 0 on.  Of all
+    lengths that occur, those whose pieces would lose least by counting as
+    the next larger one are given up, until ``PLANNED_LENGTHS`` are left.
+    """
+    lengths = np.flatnonzero(counts)
+    n = counts[lengths].astype(float)
+    while len(lengths) > PLANNED_LENGTHS:
+        least = int((n[:-1] * np.diff(lengths)).argmin())
+        n[least + 1] += n[least]
+        lengths, n = np.delete(lengths, least), np.delete(n, least)
+    return lengths[np.searchsorted(lengths, np.arange(lengths[-1] + 1))] if len(lengths) else lengths
+
+
 def best_pattern(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[float, np.ndarray]:
-    """The most valuable multiset of sizes that fits the capacity, by dynamic programming."""
-    value, choice = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-    for room in range(1, capacity + 1):
-        fits = np.searchsorted(sizes, room, "right")
-        value[room] = value[room - 1]
-        if fits:
-            worth = value[room - sizes[:fits]] + prices[:fits]
-            best = int(worth.argmax())
-            if worth[best] > value[room] + 1e-12:
-                value[room], choice[room] = worth[best], best
+    """The most valuable multiset of sizes that fits the capacity, by dynamic programming.
+
+    Sizes come in one after another.  How many pieces of one are best for
+    every room follows from running maxima over rooms that are its multiples apart.
+    """
+    values = [np.zeros(capacity + 1)]
+    for size, price in zip(sizes.tolist(), prices.tolist()):
+        rows = capacity // size + 1
+        earlier = np.full(rows * size, -np.inf)
+        earlier[: capacity + 1] = values[-1]
+        spent = np.arange(rows)[:, None] * price
+        values.append((np.maximum.accumulate(earlier.reshape(rows, size) - spent) + spent).ravel()[: capacity + 1])
     pattern, room = np.zeros(len(sizes)), capacity
-    while room > 0:
-        if choice[room] < 0:
-            room -= 1
-        else:
-            pattern[choice[room]] += 1
-            room -= sizes[choice[room]]
-    return float(value[capacity]), pattern
+    for i in range(len(sizes) - 1, -1, -1):
+        options = values[i][room % sizes[i] : room + 1 : sizes[i]][::-1]
+        pattern[i] = (options + np.arange(len(options)) * prices[i]).argmax()
+        room -= int(pattern[i] * sizes[i])
+    return float(pattern @ prices), pattern
 
 
 def plan_patterns(demand: dict[int, int], capacity: int) -> list[tuple[int, dict[int, int]]]:
@@ -192,45 +245,52 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     Lengths are 1 to ``capacity``.  The pieces of a sequence follow one
     another without gaps from 0 and never exceed it.  All other columns stay
     as they are; their names must not be ``sequence_id``, ``offset``,
-    ``size``, ``block`` or ``place``.
+    ``block`` or ``place``.
     """
     folder = fresh_folder(pieces.sparkSession, "packing")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Number the pieces of each size within this task."""
-        block, seen = TaskContext.get().partitionId(), np.zeros(-(-capacity // GRAIN) + 1, np.int64)
+        """Number the pieces of each length within this task."""
+        block, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
         for batch in batches:
-            size = -(-batch["length"].to_numpy(zero_copy_only=False) // GRAIN)
-            order = np.argsort(size, kind="stable")
-            counts = np.bincount(size, minlength=len(seen))
-            rank = np.empty(len(size), np.int64)
-            rank[order] = np.arange(len(size)) - (np.cumsum(counts) - counts)[size[order]]
-            columns = [pa.array(size.astype(np.int32)), pa.array(np.full(len(size), block, np.int32)), pa.array(rank + seen[size])]
+            length = batch["length"].to_numpy(zero_copy_only=False)
+            order = np.argsort(length, kind="stable")
+            counts = np.bincount(length, minlength=len(seen))
+            rank = np.empty(len(length), np.int64)
+            rank[order] = np.arange(len(length)) - (np.cumsum(counts) - counts)[length[order]]
+            columns = [pa.array(np.full(len(length), block, np.int32)), pa.array(rank + seen[length])]
             seen += counts
-            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, "size", "block", "place"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, "block", "place"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    placed = write_and_read(pieces.mapInArrow(place, f"{schema}, size int, block int, place long"), f"{folder}/pieces")
-
-    counts = write_and_read(placed.groupBy("size", "block").agg(F.count("*").alias("n")), f"{folder}/counts")
-    demand = {row["size"]: row["n"] for row in counts.groupBy("size").agg(F.sum("n").alias("n")).collect()}
+    placed = write_and_read(pieces.mapInArrow(place, f"{schema}, block int, place long"), f"{folder}/pieces")
+
+    counts = write_and_read(placed.groupBy("length", "block").agg(F.count("*").alias("n")), f"{folder}/counts")
+    found = np.zeros(capacity + 1, np.int64)
+    for row in counts.groupBy("length").agg(F.sum("n").alias("n")).collect():
+        found[row["length"]] = row["n"]
+    size_of = planned_lengths(found)
+    demand = np.bincount(size_of, found[: len(size_of)]).astype(np.int64)
+    demand = {size: int(demand[size]) for size in np.flatnonzero(demand).tolist()}
     runs, sequence = [], 0
     served = dict.fromkeys(demand, 0)
-    for times, pattern in plan_patterns(demand, capacity // GRAIN):
+    for times, pattern in plan_patterns(demand, capacity):
         for size, each in pattern.items():
             runs.append((size, served[size], served[size] + times * each, each, sequence))
             served[size] += times * each
         sequence += times
-    plan = placed.sparkSession.createDataFrame(runs, "size int, from_rank long, to_rank long, each int, first_sequence long")
+    spark = placed.sparkSession
+    plan = spark.createDataFrame(runs, "size int, from_rank long, to_rank long, each int, first_sequence long")
+    sizes = spark.createDataFrame([(i, int(s)) for i, s in enumerate(size_of.tolist())], "length long, size int")
 
-    before = Window.partitionBy("size").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("size", "block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"), "n")
-    # A block's pieces of one size are a range of ranks; it meets the patterns that serve part of it.
+    before = Window.partitionBy("size").orderBy("length", "block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.join(F.broadcast(sizes), "length").withColumn("earlier", F.coalesce(F.sum("n").over(before), F.lit(0)))
+    # A block's pieces of one length are a range of ranks; it meets the patterns that serve part of it.
     ranges = starts.join(F.broadcast(plan), "size").where("earlier < to_rank and earlier + n > from_rank")
-    ranges = ranges.groupBy("size", "block", "earlier").agg(
+    ranges = ranges.groupBy("length", "block", "size", "earlier").agg(
         F.array_sort(F.collect_list(F.struct("from_rank", "to_rank", "each", "first_sequence"))).alias("runs")
     )
-    ranked = placed.join(ranges, ["size", "block"]).withColumn("rank", F.col("earlier") + F.col("place"))
+    ranked = placed.join(ranges, ["length", "block"]).withColumn("rank", F.col("earlier") + F.col("place"))
     run = F.expr("filter(runs, r -> rank >= r.from_rank and rank < r.to_rank)[0]")
     ranked = ranked.withColumn("run", run).withColumn(
         "sequence_id", F.expr("run.first_sequence + (rank - run.from_rank) div run.each")

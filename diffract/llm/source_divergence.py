@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from diffract.llm.text import Words, chunks, mix
+from diffract.llm.text import Words, chunks, mix, slices
 from diffract.sources.sinks import fresh_folder, write_and_read
 
 #: Documents of a language that a term must occur in.
@@ -28,20 +28,13 @@ SMOOTHING = 5
 UNIT = 1_000_000_000
 #: Most terms that are listed per source.
 TOP_TERMS = 50
-#: Counts of terms that one task turns into runs, about.
+#: Most counts of terms that one task turns into runs, about.
 BLOCK_COUNTS = 1 << 18
 
 _GAPS = np.zeros(256, bool)
 _GAPS[[*range(0x00, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]] = True
 
 
-def _slices(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
-    """The strings at the given places of UTF-8 bytes."""
-    ends = np.concatenate([[0], np.cumsum(end - start)])
-    at = np.repeat(start - ends[:-1], end - start) + np.arange(ends[-1])
-    return pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data[at])).cast(pa.string())
-
-
 def term_counts(docs: DataFrame) -> DataFrame:
     """``lang, source, term, n, documents``: occurrences of every term and the documents that hold it."""
 
@@ -66,7 +59,7 @@ def term_counts(docs: DataFrame) -> DataFrame:
                 place, rows = order[first], example[owner[order[first]].astype(np.int64)]
                 yield pa.RecordBatch.from_pydict({
                     "lang": batch["lang"].take(pa.array(rows)), "source": batch["source"].take(pa.array(rows)),
-                    "term": _slices(words.data, words.start[place], words.end[place]),
+                    "term": slices(words.data, words.start[place], words.end[place]),
                     "n": np.diff(bounds).astype(np.int64), "documents": documents.astype(np.int64),
                 })
 
@@ -135,17 +128,18 @@ def source_distances(counts: DataFrame, groups: DataFrame) -> DataFrame:
     """``lang, a, b, value`` for each pair of a language's sources: the summed difference of their frequencies.
 
     ``counts(lang, source, term, n)`` holds the kept terms that occur,
-    ``groups(lang, source, total)`` every source with its divisor.
+    ``groups(lang, source, total)`` every source with its divisor.  The terms
+    are dealt over blocks, so that one language is compared by many tasks.
     """
-    blocks = counts.groupBy("lang").agg(F.ceil(F.count("*") / BLOCK_COUNTS).alias("blocks"))
-    marks = groups.join(blocks, "lang", "left").select(
+    blocks = max(1, -(-counts.count() // BLOCK_COUNTS))
+    marks = groups.select(
         "lang", "source", F.lit(None).cast("long").alias("term"), F.lit(0).cast("long").alias("n"), "total",
-        F.explode(F.expr("sequence(0L, coalesce(blocks, 1L) - 1)")).alias("block"),
+        F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
     )
     # The block comes from other bits of the hash than those that tell terms apart within it.
-    terms = counts.join(blocks, "lang").select(
+    terms = counts.select(
         "lang", "source", F.xxhash64("term").alias("term"), "n", F.lit(0).cast("long").alias("total"),
-        F.expr("pmod(xxhash64(term, 1), blocks)").alias("block"),
+        F.expr(f"int(pmod(xxhash64(term, 1), {blocks}))").alias("block"),
     )
     compared = marks.union(terms).groupBy("lang", "block").applyInArrow(
         _block_distances, "lang string, a string, b string, value long"

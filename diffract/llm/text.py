@@ -149,3 +149,10 @@ def list_column(values: np.ndarray) -> pa.ListArray:
     """A two-dimensional array as an Arrow column of equally long lists."""
     ends = np.arange(len(values) + 1, dtype=np.int32) * values.shape[1]
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.ascontiguousarray(values).reshape(-1)))
+
+
+def slices(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The strings at the given places of UTF-8 bytes."""
+    ends = np.concatenate([[0], np.cumsum(end - start)])
+    at = np.repeat(start - ends[:-1], end - start) + np.arange(ends[-1])
+    return pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data[at])).cast(pa.string())

@@ -3,9 +3,10 @@
 import os
 
 import numpy as np
+import pytest
 from samples import ODD_TEXTS, documents, prose
 
-from diffract.llm.packing import best_pattern, pack, plan_patterns, tokenized_pieces
+from diffract.llm.packing import best_pattern, pack, plan_patterns, planned_lengths, tokenized_pieces
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -14,8 +15,7 @@ def test_round_trip(spark):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(FILE)
-    tokenizer.encode_special_tokens = True
-    texts = ODD_TEXTS + ["don't we'll 3rd <|endoftext|> CAFÉ, Straße! é"] + [prose(i, 10 + 7 * i) for i in range(150)]
+    texts = ODD_TEXTS + ["a<|endoftext|>b <|STARTOFTEXT|> <|startoftext|>,", "don't we'll 3rd <|endoftext|> CAFÉ, Straße! é"] + [prose(i, 10 + 7 * i) for i in range(150)]
     packed = pack(tokenized_pieces(documents(spark, texts), FILE, end_id=1)).toPandas()
     for doc_id, pieces in packed.groupby("doc_id"):
         ids = np.concatenate([np.frombuffer(x, "<u4") for x in pieces.sort_values("start").ids])
@@ -29,6 +29,20 @@ def test_round_trip(spark):
     assert sequences <= packed.length.sum() / 2048 * 1.03 + 2
 
 
+@pytest.mark.parametrize("length", [1, 20, 50, 100, 200])
+def test_equal_short_pieces_fill_their_sequences(spark, length):
+    pieces = spark.range(30_000).selectExpr("id", f"{length}L as length")
+    used = pack(pieces).groupBy("sequence_id").agg({"length": "sum"}).toPandas()
+    assert used.iloc[:, 1].max() <= 2048 and 30_000 * length >= 0.95 * 2048 * (len(used) - 1)
+
+
+def test_many_lengths_are_planned_as_few():
+    counts = np.random.default_rng(4).integers(0, 50, 2049) * (np.arange(2049) > 0)
+    size_of = planned_lengths(counts)
+    assert (size_of >= np.arange(2049)).all() and len(set(size_of[counts > 0].tolist())) == 96
+    assert (counts * size_of).sum() < 1.02 * (counts * np.arange(2049)).sum()
+
+
 def test_empty_table(spark):
     assert pack(tokenized_pieces(documents(spark, []), FILE, end_id=1)).count() == 0
 
