@@ -23,6 +23,9 @@ WINDOW = SPAN_WORDS - GRAM_WORDS + 1
 #: Enough for the place of every word of the longest possible string; the other 34 bits hold the gram's hash.
 PLACE_BITS = 30
 
+#: Ways an item lies over a text that are compared as one row.
+WAYS_PER_ROW = 1024
+
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -89,12 +92,11 @@ def shared_places(words: Column, item: Column, shift: Column) -> Column:
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``doc_id, words, found`` for ``docs(doc_id, text)``, all other columns of ``docs`` included.
+    """``doc_id, item_id, places`` for ``docs(doc_id, text)``: places of words in spans shared with an item.
 
-    ``words`` are the hashes of the document's words and ``found`` has, for
-    each way an item of ``benchmark(item_id, text)`` lies over the document,
-    the ``item_id`` and the ``places`` of the words in shared spans.  NULL
-    and empty texts have no words and no hits.  ``doc_id`` must be unique.
+    A document and an item of ``benchmark(item_id, text)`` that share spans
+    have one or more rows; a place may be in several.  NULL and empty texts
+    share none.  ``doc_id`` must be unique; other columns are ignored.
     """
     folder = fresh_folder(docs.sparkSession, "benchmark")
     items = benchmark.select("item_id", word_hashes(F.col("text")).alias("item")).where(F.size("item") > 0).distinct()
@@ -106,33 +108,32 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = _exploded(found, "words", short, "at").drop("words")
     found = found.join(bounded_broadcast(prints.select("gram", "item_id", "item_at")), "gram")
     found = found.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
-    found = found.join(bounded_broadcast(items), found["item_id"].eqNullSafe(items["item_id"])).drop(items["item_id"])
-    found = found.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "shift", "item")).alias("_over"))
-    found = write_and_read(found, f"{folder}/found")
-
-    ids = bounded_broadcast(write_and_read(found.select("doc_id"), f"{folder}/ids"))
+    # However often an item's words repeat in a text, a row holds a bounded number of the ways it lies over it.
+    block = F.floor(F.col("shift") / WAYS_PER_ROW)
+    found = found.groupBy("doc_id", "item_id", block.alias("block")).agg(F.collect_list("shift").alias("shifts"))
+    found = write_and_read(found.drop("block"), f"{folder}/found")
 
     # Only texts with a common fingerprint move to where their items are.
-    words = word_hashes(F.col("text"))
-    over = F.transform("_over", lambda x: F.struct(
-        x["item_id"].alias("item_id"), shared_places(F.col("words"), x["item"], x["shift"]).alias("places")
-    ))
-    met = docs.join(ids, "doc_id", "left_semi").join(found, "doc_id").withColumn("words", words)
-    met = met.withColumn("found", F.filter(over, lambda x: F.size(x["places"]) > 0)).drop("_over")
-    return met.unionByName(docs.join(ids, "doc_id", "left_anti").withColumn("words", words), allowMissingColumns=True)
+    ids = bounded_broadcast(write_and_read(found.select("doc_id").distinct(), f"{folder}/ids"))
+    met = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").select("doc_id", word_hashes(F.col("text")).alias("words"))
+    met = met.join(found, "doc_id").join(bounded_broadcast(items), found["item_id"].eqNullSafe(items["item_id"])).drop(items["item_id"])
+    places = F.flatten(F.transform("shifts", lambda shift: shared_places(F.col("words"), F.col("item"), shift)))
+    return met.select("doc_id", "item_id", F.array_distinct(places).alias("places")).where(F.size("places") > 0)
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its words, those in benchmark passages, and the items they come from."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     found = benchmark_hits(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    none = F.lit(0).cast("long")
-    found = found.select(
-        "doc_id", F.size("words").cast("long").alias("n_words"),
-        F.coalesce(F.size(F.array_distinct(F.flatten("found.places"))).cast("long"), none).alias("n_hit"),
-        F.coalesce(F.array_sort(F.array_distinct(F.transform("found.item_id", lambda x: x.cast("string")))), F.array().cast("array<string>")).alias("items"),
-    )
+    found = write_and_read(found, f"{fresh_folder(spark, 'contaminated')}/hits")
+    words = found.select("doc_id", F.explode("places").alias("place")).distinct().groupBy("doc_id").agg(F.count("*").alias("n_hit"))
+    # In a struct, so that an item without id counts as well.
+    items = found.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct(F.col("item_id").cast("string").alias("id"))).getField("id")).alias("items"))
+    found = docs.select("doc_id", F.size(word_hashes(F.col("text"))).cast("long").alias("n_words"))
+    found = found.join(bounded_broadcast(words.join(items, "doc_id")), "doc_id", "left")
+    items = F.coalesce("items", F.array().cast("array<string>"))
+    n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     return found.select(
-        "doc_id", "n_words", F.greatest("n_hit", none).alias("n_hit"), F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+        "doc_id", "n_words", n_hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"),
     )

@@ -8,7 +8,6 @@ word is read once per task.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
@@ -18,16 +17,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from diffract.llm.text import spread_sample
+
 HIDDEN = 12
 #: Longer words are read in parts of this many bytes.
 PART_BYTES = 24
-#: Training texts per language, and characters used of each.
+#: Training texts per language, and characters used of each, from all its parts.
 SAMPLE_TEXTS, SAMPLE_CHARS = 256, 4000
 STEPS, BATCH, RATE = 300, 512, 0.02
 #: Words whose labels a task remembers before it starts afresh.
 REMEMBERED_WORDS = 500_000
 
-LETTER = re.compile(r"[^\W\d_]")
+
+def has_letter(word: str) -> bool:
+    return any(map(str.isalpha, word))
 
 
 def encode(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -132,10 +135,10 @@ def train(docs: DataFrame) -> tuple[list[str], Reader]:
     docs = docs.where("text is not null and lang is not null")
     bucket = F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_TEXTS))
     chosen = docs.groupBy("lang", bucket.alias("bucket")).agg(F.min("doc_id").alias("doc_id")).select("doc_id")
-    sample = docs.select("doc_id", "lang", F.left("text", F.lit(SAMPLE_CHARS)).alias("text")).join(chosen, "doc_id", "left_semi")
+    sample = docs.select("doc_id", "lang", spread_sample(F.col("text"), SAMPLE_CHARS).alias("text")).join(chosen, "doc_id", "left_semi")
     counts: dict[str, Counter] = {}
     for row in sample.orderBy("doc_id").toLocalIterator():
-        words = (word for word in row["text"].lower().split() if LETTER.search(word))
+        words = (word for word in row["text"].lower().split() if has_letter(word))
         counts.setdefault(row["lang"], Counter()).update(chain.from_iterable(map(split_word, words)))
     languages = sorted(k for k, v in counts.items() if v)
     reader = Reader.fresh(len(languages))
@@ -174,7 +177,7 @@ def identify(docs: DataFrame, languages: list[str], reader: Reader) -> DataFrame
                 found = [values]
                 for i in range(0, len(new), 4096):
                     words = new[i : i + 4096]
-                    pieces = [split_word(word) if LETTER.search(word) else [] for word in words]
+                    pieces = [split_word(word) if has_letter(word) else [] for word in words]
                     owner = np.repeat(np.arange(len(words)), list(map(len, pieces)))
                     sums = np.zeros((len(words), len(languages) + 1), np.float32)
                     flat = list(chain.from_iterable(pieces))

@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from diffract.llm.text import Words, chunks
+from diffract.llm.text import Words, chunks, spread_sample
 
-#: Labelled documents the model is fitted on, and characters used of each.
+#: Labelled documents the model is fitted on, and characters used of each, from all its parts.
 SAMPLE_DOCUMENTS, SAMPLE_CHARS = 4000, 20_000
 STEPS, RATE, DECAY = 300, 0.1, 1e-3
 
@@ -128,7 +128,7 @@ def train(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray, n
     """A model for ``docs(doc_id, text)`` from at most ``SAMPLE_DOCUMENTS`` rows of ``labels(doc_id, quality)``."""
     chosen = labels.where("quality in (0, 1)").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
     chosen = chosen.select("doc_id", "quality")
-    texts = docs.select("doc_id", F.left(F.coalesce("text", F.lit("")), F.lit(SAMPLE_CHARS)).alias("text"))
+    texts = docs.select("doc_id", spread_sample(F.coalesce("text", F.lit("")), SAMPLE_CHARS).alias("text"))
     sample = texts.join(F.broadcast(chosen), "doc_id").orderBy("doc_id").select("text", "quality").toArrow().combine_chunks()
     if not len(sample):
         return fit(pa.array([], pa.string()), np.zeros(0))

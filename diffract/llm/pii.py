@@ -28,7 +28,7 @@ PATTERNS = {
     "card": r"[0-9]++(?:[ -][0-9]++)*+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
     "iban": rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBANS})(?![A-Za-z0-9])",
-    "local_phone": r"(?<![0-9A-Za-z+.-])\(?0[0-9]{1,4}\)?[ /-]?[0-9]{3,4}[ -]?[0-9]{3,5}(?![0-9A-Za-z-])",
+    "local_phone": r"(?<![0-9A-Za-z+.-])\(?0[0-9]{1,4}\)?[ /-]?[0-9]{3,4}[ -]?[0-9]{3,5}(?![0-9A-Za-z-]|[A-Za-z0-9._%+-]*+@)",
 }
 #: Kinds reported whenever their check holds; the others also need a fitting word nearby.
 CERTAIN = ("email", "ip", "card", "phone")
@@ -42,7 +42,8 @@ CONTEXT_WORDS = {
     "card": r"(?i)\b(card|visa|mastercard|credit|debit|payment|karte|tarjeta|carte)\b",
     "phone": r"(?i)\b(phone|tel|call|mobile|fax|telefon|tel[eé]fono|t[eé]l[eé]phone)\b",
     "iban": r"(?i)\b(iban|account|bank|konto|cuenta|compte)\b",
-    "local_phone": r"(?i)\b(phone|tel|call|mobile|fax|telefon|tel[eé]fono|t[eé]l[eé]phone)\b",
+    # A word in brackets is what redaction leaves of another number.
+    "local_phone": r"(?i)(?<!\[)\b(phone|tel|call|mobile|fax|telefon|tel[eé]fono|t[eé]l[eé]phone)\b",
 }
 
 
@@ -109,8 +110,9 @@ def personal_data(docs: DataFrame) -> DataFrame:
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with every span of personal data in ``text`` replaced by its kind in brackets.
 
-    Kinds are replaced one after another.  A NULL text stays NULL and all
-    other columns stay as they are.
+    These are the spans of :func:`personal_data`; of spans that overlap, one
+    is replaced first and the other where it is still found.  A NULL text
+    stays NULL and all other columns stay as they are.
     """
     def masked(kind: str) -> Column:
         def piece(x: Column) -> Column:
@@ -120,8 +122,9 @@ def redact(docs: DataFrame) -> DataFrame:
         return F.concat(F.array_join(F.transform("_found", piece), ""), F.element_at("_found", -1)["n"])
 
     columns = docs.columns
-    for kind, pattern in PATTERNS.items():
-        docs = with_matches(docs, "text", pattern, "_found")
+    # Local numbers need a fitting word nearby, which may be part of an address, so addresses come last.
+    for kind in sorted(PATTERNS, key=lambda kind: kind == "email"):
+        docs = with_matches(docs, "text", PATTERNS[kind], "_found")
         docs = docs.withColumn("text", F.when(F.size("_found") > 0, masked(kind)).otherwise(F.col("text"))).select(*columns)
     return docs
 

@@ -4,7 +4,7 @@ A generated key uses its alphabet evenly and without order.  For a truly
 random token the p-value of each randomness test is uniform between 0 and 1,
 while ordinary words, names and numbers pile up near 0.  Among tokens of one
 encoding and length, those with p-values above one half therefore tell how
-many are random, and with that how many false ones any cut-off lets in.
+many are random, and with that how many false ones a cut-off lets in.
 """
 
 from __future__ import annotations
@@ -22,17 +22,19 @@ PATTERNS = {
     "random": r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[A-Za-z0-9+/_=-]{20,}+",
 }
 KNOWN = ("assign", "access", "hex")
-#: Alphabets a token is tried against, narrowest first: characters of three groups of nearly equal size.
+#: Alphabets a token is tried against, narrowest first, each in three groups of characters.
+#: In the languages of texts, the letters of one group are far more frequent than a random key's.
 ALPHABETS = {
     "hex": ("01234", "56789", "abcdef"),
-    "base36": ("0123456789", "ABCDEFGHIJKLM", "NOPQRSTUVWXYZ"),
-    "base36_lower": ("0123456789", "abcdefghijklm", "nopqrstuvwxyz"),
-    "base64": ("0123456789+/_=-", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"),
+    "hex_upper": ("01234", "56789", "ABCDEF"),
+    "base36": ("0123456789", "AEINORST", "BCDFGHJKLMPQUVWXYZ"),
+    "base36_lower": ("0123456789", "aeinorst", "bcdfghjklmpquvwxyz"),
+    "base64": ("0123456789+/_=-ABCDEFGHIJKLMNOPQRSTUVWXYZ", "aeinorst", "bcdfghjklmpquvwxyz"),
 }
-#: Largest share of ordinary tokens among those reported, for each encoding and length.
+#: Largest share of ordinary tokens among those reported, for each encoding and length, as far as the cut-offs allow.
 FALSE_SHARE = 0.1
-#: Number of steps in which cut-offs for p-values are tried.
-STEPS = 20
+#: p-values are told apart in so many steps, and cut-offs lie within these: a random token is lost with at most that probability.
+STEPS, FIRST_CUT, LAST_CUT = 200, 4, 14
 
 
 def _two_sided(z: Column) -> Column:
@@ -86,11 +88,14 @@ def _encoding(token: Column) -> Column:
 
 
 def random_tokens(tokens: DataFrame) -> DataFrame:
-    """Those of the distinct ``tokens(match)`` that are random, with at most ``FALSE_SHARE`` ordinary ones.
-
-    The cut-off is the lowest p-value above which the estimated share of
-    ordinary tokens is small enough, for each encoding and power of two of
-    the length.  Only counts for these few classes leave the tasks.
+    """Those of the distinct ``tokens(match)`` that are random, with few ordinary ones.
+
+    A token is reported unless the tests clearly reject randomness.  How
+    clearly depends on its encoding and power of two of its length: the
+    cut-off is the lowest p-value above which the estimated share of ordinary
+    tokens is at most ``FALSE_SHARE``, but never so high that other tokens of
+    its class could hide a random one.  Only counts for these few classes
+    leave the tasks.
     """
     tokens = tokens.select("match").distinct().withColumn("encoding", _encoding(F.col("match")))
     p = F.lit(None).cast("double")
@@ -106,8 +111,9 @@ def random_tokens(tokens: DataFrame) -> DataFrame:
     random = 2 * F.sum(F.when(F.col("step") >= STEPS // 2, F.col("n")).otherwise(0)).over(kind)
     ordinary = F.col("above") - F.col("random") * (1 - F.col("step") / STEPS)
     cuts = counts.select("encoding", "scale", "step", above.alias("above"), random.alias("random"))
-    cuts = cuts.where((F.col("random") > 0) & (ordinary <= FALSE_SHARE * F.col("above")))
-    cuts = cuts.groupBy("encoding", "scale").agg(F.min("step").alias("cut"))
+    clean = (F.col("step") >= FIRST_CUT) & (ordinary <= FALSE_SHARE * F.col("above"))
+    cuts = cuts.groupBy("encoding", "scale").agg(F.min(F.when(clean, F.col("step"))).alias("clean"))
+    cuts = cuts.select("encoding", "scale", F.least(F.coalesce("clean", F.lit(LAST_CUT)), F.lit(LAST_CUT)).alias("cut"))
     return tokens.join(F.broadcast(cuts), ["encoding", "scale"]).where("step >= cut").select("match")
 
 
@@ -125,7 +131,9 @@ def secrets(docs: DataFrame) -> DataFrame:
     spans = write_and_read(find_spans(docs, PATTERNS).drop("before", "after"), f"{folder}/spans")
     value = F.regexp_extract("match", PATTERNS["assign"], 2)
     found = random_tokens(spans.where("kind = 'random'")).withColumn("is_random", F.lit(True))
-    spans = spans.join(found, "match", "left")
+    # Only proposed tokens are looked up; rows without one would all have the same key.
+    proposed = F.col("kind").eqNullSafe("random")
+    spans = spans.where(~proposed).unionByName(spans.where(proposed).join(found, "match", "left"), allowMissingColumns=True)
     holds = F.when(F.col("kind") == "assign", F.length(value) >= 8).when(
         F.col("kind") == "random", F.coalesce("is_random", F.lit(False))
     ).otherwise(F.col("kind").isNotNull())

@@ -12,6 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 #: Bytes of text handled at a time; working memory is about 60 times this.
 CHUNK_BYTES = 1 << 19
@@ -156,3 +158,11 @@ def slices(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
     ends = np.concatenate([[0], np.cumsum(end - start)])
     at = np.repeat(start - ends[:-1], end - start) + np.arange(ends[-1])
     return pa.LargeStringArray.from_buffers(len(start), pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data[at])).cast(pa.string())
+
+
+def spread_sample(text: Column, chars: int, parts: int = 8) -> Column:
+    """A text of at most ``chars`` characters whole, else ``parts`` stretches from its start to its end, a line each."""
+    part = chars // parts
+    step = (F.length(text) - part) / (parts - 1)
+    stretches = F.transform(F.sequence(F.lit(0), F.lit(parts - 1)), lambda i: F.substring(text, F.floor(i * step).cast("int") + 1, F.lit(part)))
+    return F.when(F.length(text) <= chars, text).otherwise(F.array_join(stretches, "\n"))

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from samples import LONG, ODD_TEXTS, documents, prose, words
 
 from diffract.llm.decontamination import benchmark_hits
@@ -59,13 +60,16 @@ def test_benchmark_passages(spark):
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
     split = lambda x: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), x or ""))
     windows = {(i, tuple(w[j : j + 10])) for i, w in enumerate(map(split, items)) if w for j in range(max(1, len(w) - 9))}
-    for r in benchmark_hits(documents(spark, texts), benchmark).collect():
-        w = split(texts[r.doc_id])
+    found = {}
+    for r in benchmark_hits(documents(spark, texts).withColumn("found", F.lit(1)), benchmark).collect():
+        found.setdefault(r.doc_id, {}).setdefault(r.item_id, set()).update(r.places)
+    for doc_id, text in enumerate(texts):
+        w = split(text)
         hits = [(i, at, len(x)) for i, x in windows for at in range(len(w) - len(x) + 1) if tuple(w[at : at + len(x)]) == x]
-        assert len(r.words) == len(w)
-        assert {p for f in r.found or [] for p in f.places} == {at + k for _, at, n in hits for k in range(n)}
-        assert {f.item_id for f in r.found or []} == {i for i, _, _ in hits}
-    assert benchmark_hits(documents(spark, ["a b"]), benchmark.limit(0)).first().found is None
+        assert set().union(*found.get(doc_id, {}).values()) == {at + k for _, at, n in hits for k in range(n)}
+        assert set(found.get(doc_id, {})) == {i for i, _, _ in hits}
+    assert benchmark_hits(documents(spark, ["a b"]), benchmark.limit(0)).count() == 0
+    assert benchmark_hits(documents(spark, []), benchmark).count() == 0
 
 
 def test_archive_round_trip(spark, tmp_path):
