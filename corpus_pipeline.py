@@ -33,7 +33,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that share ten words in a row, or a whole shorter item, with the benchmark."""
     found = benchmark_hits(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return found.where(F.coalesce(F.size("found"), F.lit(0)) <= 0).select(*docs.columns)
+    return docs.join(found.select("doc_id"), "doc_id", "left_anti")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
