@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from diffract.llm.text import Words, chunks, slices
+from diffract.operators.lookup import bounded_broadcast
 from diffract.sources.sinks import fresh_folder, write_and_read
 
 #: Different lengths that patterns are planned for; others count as the next larger one.
@@ -133,6 +134,16 @@ class WordTokenizer:
         return ids, per_text
 
 
+def shared_tokenizer(file: str) -> WordTokenizer:
+    """The tokenizer of this Python process, which keeps the words it knows from one task to the next."""
+    import tokenizers
+
+    kept = vars(tokenizers).setdefault("_word_tokenizers", {})
+    if file not in kept:
+        kept[file] = WordTokenizer(file)
+    return kept[file]
+
+
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 2048) -> DataFrame:
     """Every document's ids, cut into pieces of at most ``capacity``.
 
@@ -144,7 +155,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_file)
+        tokenizer = shared_tokenizer(tokenizer_file)
         for batch in batches:
             for part, data, ends in chunks(batch["text"]):
                 ids, n = tokenizer.encode(data, ends, end_id)
@@ -290,6 +301,8 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     ranges = ranges.groupBy("length", "block", "size", "earlier").agg(
         F.array_sort(F.collect_list(F.struct("from_rank", "to_rank", "each", "first_sequence"))).alias("runs")
     )
+    # The ranges go to the pieces if they are small, so that the pieces are shuffled only once, by sequence.
+    ranges = bounded_broadcast(write_and_read(ranges, f"{folder}/ranges"))
     ranked = placed.join(ranges, ["length", "block"]).withColumn("rank", F.col("earlier") + F.col("place"))
     run = F.expr("filter(runs, r -> rank >= r.from_rank and rank < r.to_rank)[0]")
     ranked = ranked.withColumn("run", run).withColumn(
