@@ -302,7 +302,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("from_rank", "to_rank", "each", "first_sequence"))).alias("runs")
     )
     # The ranges go to the pieces if they are small, so that the pieces are shuffled only once, by sequence.
-    ranges = bounded_broadcast(write_and_read(ranges, f"{folder}/ranges"))
+    ranges = bounded_broadcast(write_and_read(ranges, f"{folder}/ranges"), max_bytes=8 << 20)
     ranked = placed.join(ranges, ["length", "block"]).withColumn("rank", F.col("earlier") + F.col("place"))
     run = F.expr("filter(runs, r -> rank >= r.from_rank and rank < r.to_rank)[0]")
     ranked = ranked.withColumn("run", run).withColumn(
