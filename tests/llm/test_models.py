@@ -5,15 +5,23 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from samples import ODD_TEXTS, documents, prose, words
 
 from diffract.llm import language_id, line_quality
-from diffract.llm.context_mixing import score_texts
+from diffract.llm.context_mixing import Evidence, Part, Places, Speller, score_texts, scored_documents, spelled
+
+
+def gibberish(seed, n):
+    """Made-up words of random letters, which no other text holds."""
+    draw = np.random.default_rng(seed)
+    return " ".join("".join(draw.choice(list("bcdfghjklmnpqrstvwxyz"), 7)) for _ in range(n))
 
 
 def test_language_model_counts_and_scores(spark):
-    texts = ODD_TEXTS + [prose(i, 120) for i in range(60)] + ["qzx wvk jjq " * 40]
+    copied = gibberish(5, 80)
+    texts = ODD_TEXTS + [prose(i, 120) for i in range(60)] + [gibberish(6, 80), "qzx wvk jjq " * 40, copied, copied, gibberish(7, 80)]
     learn = lambda i: i % 10 != 0
     docs = documents(spark, texts).withColumn("learn", F.col("doc_id") % 10 != 0)
     counts = Counter(w for i, x in enumerate(texts) if learn(i) for w in [*words(x), None])
@@ -25,7 +33,54 @@ def test_language_model_counts_and_scores(spark):
         base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (distinct + 1))) for w in every)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(every), sum(counts[w] > 0 for w in every), total)
         assert math.isclose(r.base_score, base, rel_tol=1e-9) and r.score < 0
-    assert scores[len(texts) - 1].bits_per_byte > 2 * scores[20].bits_per_byte
+    alone, repeated, first_copy, second_copy, last = (scores[len(texts) - k].bits_per_byte for k in (5, 4, 3, 2, 1))
+    assert min(alone, last) > 2 * scores[20].bits_per_byte
+    assert max(first_copy, second_copy, repeated) < alone / 2
+
+
+def test_language_model_without_texts_and_with_missing_ids(spark):
+    docs = documents(spark).withColumn("learn", F.lit(True))
+    assert score_texts(docs.where("doc_id < 0")).count() == 0
+    unlearned = score_texts(docs.select(F.lit(None).cast("long").alias("doc_id"), "text", F.lit(None).cast("boolean").alias("learn"))).collect()
+    assert len(unlearned) == docs.count() and all(r.score < 0 and r.n_known == r.train_tokens == 0 for r in unlearned)
+
+
+def test_records_leave_out_the_text_itself():
+    texts = ["a b a b c", "", "b a b", "c a b a"]
+    learn = np.array([True, True, False, True])
+    part = Part.of(pa.array(texts).cast(pa.binary()))
+    split = [[*x.split(), None] for x in texts]
+    answers = []
+    for kind, keys in enumerate(part.keys()):
+        places = Places.of(keys, part.row)
+        totals = np.bincount(places.index, learn[part.row])
+        answers.append({"kind": kind, "bucket": 0, "n": len(totals), "counts": totals.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()})
+    tokens = sum(len(x) for x, there in zip(split, learn) if there)
+    found, at = Evidence.of(part, learn, pa.Table.from_pylist(answers), tokens, int(learn.sum())), 0
+    for i, text in enumerate(split):
+        others = [x for k, x in enumerate(split) if k != i and learn[k]]
+        for k, word in enumerate(text):
+            before = [w for x in [*others, text[:k]] for w in x]
+            pairs = [p for x in [*others, text[:k]] for p in zip(["start", *x], x)]
+            previous = text[k - 1] if k else "start"
+            follows = [b for a, b in pairs if a == previous] if k else [x[0] for x in others]
+            assert math.isclose(found.alone[at], before.count(word) / len(before))
+            assert math.isclose(found.after[at], follows.count(word) / max(len(follows), 1))
+            at += 1
+
+
+def test_spelled_words_share_one_probability():
+    draw = np.random.default_rng(1)
+    speller = Speller(draw.integers(0, 1 << 16, (5, 1 << 20)).astype(np.uint16), draw.normal(0.2, 0.1, (6, Speller.GATES)))
+    ends = speller.log10([bytes([i]) for i in range(256)], np.zeros(256, bool))
+    data, starts = spelled([b"ab", b"", b"c"])
+    assert data.tobytes() == b"ab  c " and starts.tolist() == [0, 3, 4, 6]
+    assert 0 < (10**ends).sum() < 1
+
+
+def test_language_model_beats_word_frequencies(spark, sf01):
+    unseen = scored_documents(spark, sf01).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
+    assert unseen[0] > 0.9 * unseen[1]
 
 
 def test_recurrent_network_gradients():
