@@ -1,47 +1,48 @@
-"""Language identification by a bidirectional recurrent network that reads words byte by byte.
+"""Language identification by a bidirectional recurrent network that reads running text byte by byte.
 
-The network labels every byte with a distribution over languages, given all
-bytes of its word on either side.  A document's distribution is the mean over
-its bytes.  As a word's labels do not depend on its neighbours, each distinct
-word is read once per task.
+The network labels every letter with a distribution over languages, given the
+text on either side.  A document's distribution is the mean over its letters.
+Texts are read in windows that cover them whole; each window starts and ends a
+few bytes outside the part that it labels, so that no label lacks its context.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from diffract.llm.text import spread_sample
+from diffract.llm.text import LOWER, chunks, spread_sample
 
 HIDDEN = 12
-#: Longer words are read in parts of this many bytes.
-PART_BYTES = 24
+#: Bytes that a window labels, and bytes that it reads on either side of them.
+LABELLED, AROUND = 256, 16
+#: Windows read side by side; their states stay in a core's cache.
+WINDOWS = 768
 #: Training texts per language, and characters used of each, from all its parts.
 SAMPLE_TEXTS, SAMPLE_CHARS = 256, 4000
-STEPS, BATCH, RATE = 300, 512, 0.02
-#: Words whose labels a task remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+STEPS, BATCH, TRAINING_BYTES, RATE = 300, 192, 48, 0.02
+#: Stands for a byte beyond a text's end; it leaves a state as it is.
+PADDING = 256
+#: Bytes that belong to letters, as far as a single byte can tell.
+LETTER = np.zeros(257, bool)
+LETTER[0x61:0x7B] = LETTER[0x80:PADDING] = True
 
 
-def has_letter(word: str) -> bool:
-    return any(map(str.isalpha, word))
-
-
-def encode(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes of word parts side by side, padded with 0, and their lengths."""
-    lengths = np.fromiter(map(len, parts), np.int64, len(parts))
-    width = int(lengths.max(initial=1))
-    return np.array(parts, f"S{width}").view(np.uint8).reshape(len(parts), width).astype(np.int64), lengths
+def read_windows(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Bytes ``start`` to ``end`` of each window, one column per window, in lower case and padded at the end."""
+    place = start + np.arange(int((end - start).max(initial=1)))[:, None]
+    return np.where(place < end, LOWER[data[np.minimum(place, len(data) - 1)]].astype(np.intp), PADDING)
 
 
 class Reader:
-    """Two gated recurrent layers, one for each direction, and a softmax at every byte."""
+    """Two gated recurrent layers, one for each direction, and a softmax at every byte.
+
+    A gate is ``(1 + tanh(x)) / 2``.  Arrays hold one column per window.
+    """
 
     def __init__(self, weights: dict[str, np.ndarray]):
         self.weights = weights
@@ -49,81 +50,111 @@ class Reader:
     @staticmethod
     def fresh(languages: int, seed: int = 7) -> Reader:
         draw, h = np.random.default_rng(seed), HIDDEN
-        weights = {"out": draw.normal(0, 0.3, (2 * h, languages)), "bias": np.zeros(languages)}
+        weights = {"bias": np.zeros((languages, 1))}
         for way in "fb":
-            weights |= {f"in_{way}": draw.normal(0, 0.3, (256, 3 * h)), f"re_{way}": draw.normal(0, 0.3, (h, 3 * h))}
+            table = draw.normal(0, 0.3, (PADDING + 1, 3 * h))
+            table[PADDING, :h] = -1000
+            weights |= {f"bytes_{way}": table, f"gates_{way}": draw.normal(0, 0.2, (2 * h, h))}
+            weights |= {f"new_{way}": draw.normal(0, 0.3, (h, h)), f"out_{way}": draw.normal(0, 0.3, (languages, h))}
         return Reader({k: v.astype(np.float32) for k, v in weights.items()})
 
-    def _run(self, data: np.ndarray, there: np.ndarray, way: str) -> tuple[np.ndarray, list]:
-        """States after each byte in one direction; padding leaves a state as it is."""
-        n, width = data.shape
-        state, states, kept = np.zeros((n, HIDDEN), np.float32), np.zeros((n, width, HIDDEN), np.float32), []
-        inner, outer = self.weights[f"re_{way}"], self.weights[f"in_{way}"]
-        for t in range(width) if way == "f" else range(width - 1, -1, -1):
-            x = outer[data[:, t]]
-            gates = 1 / (1 + np.exp(-(x[:, : 2 * HIDDEN] + state @ inner[:, : 2 * HIDDEN])))
-            update, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-            new = np.tanh(x[:, 2 * HIDDEN :] + (reset * state) @ inner[:, 2 * HIDDEN :])
-            update = update * there[:, t, None]
-            kept.append((t, state, update, reset, new))
-            state = state + update * (new - state)
-            states[:, t] = state
-        return states, kept
-
-    def labels(self, data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, tuple]:
-        there = (np.arange(data.shape[1]) < lengths[:, None]).astype(np.float32)
-        ahead, kept_f = self._run(data, there, "f")
-        back, kept_b = self._run(data, there, "b")
-        both = np.concatenate([ahead, back], axis=2)
-        logits = both @ self.weights["out"] + self.weights["bias"]
-        chance = np.exp(logits - logits.max(axis=2, keepdims=True))
-        return chance / chance.sum(axis=2, keepdims=True), (there, both, kept_f, kept_b)
-
-    def slopes(self, data: np.ndarray, lengths: np.ndarray, label: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradients of the mean cross-entropy over all bytes, by backpropagation through time."""
-        chance, (there, both, *kept) = self.labels(data, lengths)
-        error = chance.copy()
-        error[np.arange(len(label)), :, label] -= 1
-        error *= there[..., None] / there.sum()
-        slopes = {"out": np.einsum("nth,ntk->hk", both, error), "bias": error.sum(axis=(0, 1))}
-        from_out = error @ self.weights["out"].T
-        h = HIDDEN
-        for way, steps, part in zip("fb", kept, (from_out[..., :h], from_out[..., h:])):
-            inner = self.weights[f"re_{way}"]
-            d_inner, d_outer = np.zeros_like(inner), np.zeros_like(self.weights[f"in_{way}"])
-            d_state = np.zeros((len(data), h), np.float32)
-            for t, state, update, reset, new in reversed(steps):
-                d_state = d_state + part[:, t]
+    def _run(self, windows: np.ndarray, way: str, logits: np.ndarray, kept: list | None) -> None:
+        """Add one direction's share to the logits of every byte; ``kept`` takes what learning needs."""
+        table, gates_in, new_in, out = (self.weights[f"{name}_{way}"] for name in ("bytes", "gates", "new", "out"))
+        state = np.zeros((HIDDEN, windows.shape[1]), table.dtype)
+        for t in range(len(windows)) if way == "f" else range(len(windows) - 1, -1, -1):
+            seen = np.ascontiguousarray(table[windows[t]].T)
+            gates = gates_in @ state
+            gates += seen[: 2 * HIDDEN]
+            np.tanh(gates, out=gates)
+            gates += 1
+            gates *= 0.5
+            new = new_in @ (gates[HIDDEN:] * state)
+            new += seen[2 * HIDDEN :]
+            np.tanh(new, out=new)
+            before, state = state, state + gates[:HIDDEN] * (new - state)
+            logits[t] += out @ state
+            if kept is not None:
+                kept.append((t, before, gates, new, state))
+
+    def labels(self, windows: np.ndarray, kept: dict[str, list] | None = None) -> np.ndarray:
+        """Probabilities of the languages at every byte: byte, language, window."""
+        bias = self.weights["bias"]
+        logits = np.broadcast_to(bias[:, :1], (len(windows), len(bias), windows.shape[1])).copy()
+        for way in "fb":
+            self._run(windows, way, logits, None if kept is None else kept.setdefault(way, []))
+        logits -= logits.max(axis=1, keepdims=True)
+        np.exp(logits, out=logits)
+        logits /= logits.sum(axis=1, keepdims=True)
+        return logits
+
+    def slopes(self, windows: np.ndarray, label: np.ndarray) -> dict[str, np.ndarray]:
+        """Gradients of the mean cross-entropy over all letters, by backpropagation through time."""
+        kept: dict[str, list] = {}
+        error = self.labels(windows, kept)
+        error[:, label, np.arange(len(label))] -= 1
+        letters = LETTER[windows]
+        error *= (letters / max(letters.sum(), 1)).astype(error.dtype)[:, None]
+        slopes, h = {"bias": error.sum(axis=(0, 2))[:, None]}, HIDDEN
+        for way, steps in kept.items():
+            gates_in, new_in, out = (self.weights[f"{name}_{way}"] for name in ("gates", "new", "out"))
+            d_gates_in, d_new_in, d_out = np.zeros_like(gates_in), np.zeros_like(new_in), np.zeros_like(out)
+            d_seen = np.zeros((len(windows), 3 * h, windows.shape[1]), out.dtype)
+            d_state = np.zeros((h, windows.shape[1]), out.dtype)
+            for t, before, gates, new, state in reversed(steps):
+                update, reset = gates[:h], gates[h:]
+                d_out += error[t] @ state.T
+                d_state = d_state + out.T @ error[t]
                 d_new = d_state * update * (1 - new**2)
-                d_update = d_state * (new - state) * update * (1 - update) * there[:, t, None]
-                d_mixed = d_new @ inner[:, 2 * h :].T
-                d_reset = d_mixed * state * reset * (1 - reset)
-                d_gates = np.concatenate([d_update, d_reset], axis=1)
-                d_inner[:, 2 * h :] += (reset * state).T @ d_new
-                d_inner[:, : 2 * h] += state.T @ d_gates
-                np.add.at(d_outer, data[:, t], np.concatenate([d_gates, d_new], axis=1))
-                d_state = d_state * (1 - update) + d_mixed * reset + d_gates @ inner[:, : 2 * h].T
-            slopes |= {f"re_{way}": d_inner, f"in_{way}": d_outer}
+                d_mixed = new_in.T @ d_new
+                d_gates = np.concatenate([d_state * (new - before), d_mixed * before]) * 2 * gates * (1 - gates)
+                d_new_in += d_new @ (reset * before).T
+                d_gates_in += d_gates @ before.T
+                d_seen[t] = np.concatenate([d_gates, d_new])
+                d_state = d_state * (1 - update) + d_mixed * reset + gates_in.T @ d_gates
+            flat = windows.reshape(-1)
+            d_bytes = [np.bincount(flat, column.reshape(-1), PADDING + 1) for column in d_seen.transpose(1, 0, 2)]
+            slopes |= {f"bytes_{way}": np.stack(d_bytes, axis=1), f"gates_{way}": d_gates_in, f"new_{way}": d_new_in, f"out_{way}": d_out}
         return slopes
 
-    def fit(self, parts: list[bytes], label: np.ndarray, times: np.ndarray) -> None:
-        """Adam steps on batches of word parts, drawn as often as they occur."""
-        draw, chance = np.random.default_rng(11), times / times.sum()
+    def fit(self, texts: list[list[bytes]]) -> None:
+        """Adam steps on windows from anywhere in the texts of each language; all languages weigh the same."""
+        draw = np.random.default_rng(11)
+        data = np.frombuffer(b"".join(text for some in texts for text in some), np.uint8)
+        ends = np.cumsum([len(text) for some in texts for text in some])
+        begins = np.concatenate([[0], ends[:-1]])
+        number = np.array(list(map(len, texts)))
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}
         second = {k: np.zeros_like(v) for k, v in self.weights.items()}
         for step in range(1, STEPS + 1):
-            chosen = draw.choice(len(parts), BATCH, p=chance)
-            data, lengths = encode([parts[i] for i in chosen])
-            for k, slope in self.slopes(data, lengths, label[chosen]).items():
+            label = draw.integers(0, len(texts), BATCH)
+            text = np.cumsum(number)[label] - 1 - draw.integers(0, number[label])
+            start = draw.integers(begins[text], np.maximum(ends[text] - TRAINING_BYTES, begins[text]) + 1)
+            windows = read_windows(data, start, np.minimum(start + TRAINING_BYTES, ends[text]))
+            for k, slope in self.slopes(windows, label).items():
                 first[k] = 0.9 * first[k] + 0.1 * slope
                 second[k] = 0.99 * second[k] + 0.01 * slope**2
                 rate = RATE * (1 - step / (STEPS + 1)) / (1 - 0.9**step)
                 self.weights[k] -= (rate * first[k] / (np.sqrt(second[k] / (1 - 0.99**step)) + 1e-6)).astype(np.float32)
 
-
-def split_word(word: str) -> list[bytes]:
-    raw = word.encode()
-    return [raw[i : i + PART_BYTES] for i in range(0, len(raw), PART_BYTES)]
+    def pooled(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Mean probabilities of the languages over the letters of each text; 0 for a text without."""
+        parts = -(-np.diff(offsets) // LABELLED)
+        owner = np.repeat(np.arange(len(parts)), parts)
+        low = offsets[owner] + LABELLED * (np.arange(len(owner)) - np.repeat(np.cumsum(parts) - parts, parts))
+        high = np.minimum(low + LABELLED, offsets[owner + 1])
+        start, end = np.maximum(low - AROUND, offsets[owner]), np.minimum(high + AROUND, offsets[owner + 1])
+        sums = np.zeros((len(parts), len(self.weights["bias"]) + 1))
+        # Windows of like length are read together, so that little padding is.
+        order = np.argsort(end - start, kind="stable")
+        for at in range(0, len(order), WINDOWS):
+            some = order[at : at + WINDOWS]
+            windows = read_windows(data, start[some], end[some])
+            place = start[some] + np.arange(len(windows))[:, None]
+            counted = (LETTER[windows] & (place >= low[some]) & (place < high[some])).astype(np.float32)
+            chance = np.einsum("tkn,tn->nk", self.labels(windows), counted)
+            np.add.at(sums, owner[some], np.concatenate([chance, counted.sum(axis=0)[:, None]], axis=1))
+        return sums[:, :-1] / np.maximum(sums[:, -1:], 1)
 
 
 def train(docs: DataFrame) -> tuple[list[str], Reader]:
@@ -132,30 +163,24 @@ def train(docs: DataFrame) -> tuple[list[str], Reader]:
     At most ``SAMPLE_TEXTS`` texts of each language are used, the first by a
     hash of their ids, so every language is represented.
     """
-    docs = docs.where("text is not null and lang is not null")
+    docs = docs.where(r"text rlike '\\p{L}' and lang is not null")
     bucket = F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLE_TEXTS))
     chosen = docs.groupBy("lang", bucket.alias("bucket")).agg(F.min("doc_id").alias("doc_id")).select("doc_id")
     sample = docs.select("doc_id", "lang", spread_sample(F.col("text"), SAMPLE_CHARS).alias("text")).join(chosen, "doc_id", "left_semi")
-    counts: dict[str, Counter] = {}
+    texts: dict[str, list[bytes]] = {}
     for row in sample.orderBy("doc_id").toLocalIterator():
-        words = (word for word in row["text"].lower().split() if has_letter(word))
-        counts.setdefault(row["lang"], Counter()).update(chain.from_iterable(map(split_word, words)))
-    languages = sorted(k for k, v in counts.items() if v)
+        texts.setdefault(row["lang"], []).append(row["text"].encode())
+    languages = sorted(texts)
     reader = Reader.fresh(len(languages))
     if len(languages) > 1:
-        parts = [part for name in languages for part in counts[name]]
-        label = np.concatenate([np.full(len(counts[name]), i) for i, name in enumerate(languages)])
-        # Every language weighs the same, however many texts it has.
-        times = np.concatenate([np.sqrt(np.array(list(counts[name].values()), float)) for name in languages])
-        times /= np.bincount(label, times)[label]
-        reader.fit(parts, label, times)
+        reader.fit([texts[name] for name in languages])
     return languages, reader
 
 
 def identify(docs: DataFrame, languages: list[str], reader: Reader) -> DataFrame:
     """``doc_id, lang_pred, score`` for every row of ``docs(doc_id, text)``.
 
-    ``score`` is the mean probability of the language over the text's bytes.
+    ``score`` is the mean probability of the language over the text's letters.
     A NULL text, one without letters, or a model without languages gives
     ``und`` and 0.
     """
@@ -164,44 +189,20 @@ def identify(docs: DataFrame, languages: list[str], reader: Reader) -> DataFrame
     state = docs.sparkSession.sparkContext.broadcast(reader.weights)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, known, values = Reader(state.value), {}, np.zeros((0, len(languages) + 1), np.float32)
+        reader, names = Reader(state.value), np.array([*languages, "und"], object)
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
-                split = [(text or "").lower().split() for text in part["text"].to_pylist()]
-                new = sorted(set().union(*split).difference(known), key=len)
-                if len(known) + len(new) > REMEMBERED_WORDS:
-                    known, values = {}, values[:0]
-                    new = sorted(set().union(*split), key=len)
-                known.update(zip(new, range(len(known), len(known) + len(new))))
-                found = [values]
-                for i in range(0, len(new), 4096):
-                    words = new[i : i + 4096]
-                    pieces = [split_word(word) if has_letter(word) else [] for word in words]
-                    owner = np.repeat(np.arange(len(words)), list(map(len, pieces)))
-                    sums = np.zeros((len(words), len(languages) + 1), np.float32)
-                    flat = list(chain.from_iterable(pieces))
-                    for j in range(0, len(flat), 4096):
-                        data, lengths = encode(flat[j : j + 4096])
-                        chance, (there, *_) = reader.labels(data, lengths)
-                        total = np.concatenate([np.einsum("ntk,nt->nk", chance, there), lengths[:, None]], axis=1)
-                        np.add.at(sums, owner[j : j + 4096], total.astype(np.float32))
-                    found.append(sums)
-                values = np.concatenate(found)
-                totals = np.zeros((len(split), len(languages) + 1))
-                for i, words in enumerate(split):
-                    if words:
-                        totals[i] = values[list(map(known.__getitem__, words))].sum(axis=0, dtype=float)
-                mean = totals[:, :-1] / np.maximum(totals[:, -1:], 1)
-                sure = totals[:, -1] > 0
-                best = mean.argmax(axis=1)
+            for rows, data, offsets in chunks(batch["text"]):
+                part = batch.slice(rows.start, rows.stop - rows.start)
+                mean = reader.pooled(data, offsets)
+                sure = part["letters"].to_numpy(zero_copy_only=False)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": part["doc_id"],
-                    "lang_pred": [languages[b] if s else "und" for b, s in zip(best, sure)],
+                    "lang_pred": pa.array(names[np.where(sure, mean.argmax(axis=1), -1)], pa.string()),
                     "score": np.where(sure, np.clip(mean.max(axis=1), 0, 1), 0.0),
                 })
 
-    return docs.select("doc_id", "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    letters = F.expr(r"coalesce(text rlike '\\p{L}', false)").alias("letters")
+    return docs.select("doc_id", "text", letters).mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from samples import ODD_TEXTS, documents, prose, words
 
 from diffract.llm import language_id, line_quality
 from diffract.llm.context_mixing import Evidence, Part, Places, Speller, score_texts, scored_documents, spelled
+from diffract.llm.text import LOWER
 
 
 def gibberish(seed, n):
@@ -86,23 +87,44 @@ def test_language_model_beats_word_frequencies(spark, sf01):
 def test_recurrent_network_gradients():
     reader = language_id.Reader.fresh(3)
     reader.weights = {k: v.astype(float) for k, v in reader.weights.items()}
-    data, lengths = language_id.encode([b"ab", b"xyzzy", b"q"])
-    label = np.array([0, 2, 1])
+    data = np.frombuffer(b"Ab xyzzyq", np.uint8)
+    windows = language_id.read_windows(data, np.array([0, 3, 8]), np.array([3, 8, 9]))
+    assert [bytes(w[w < 256].tolist()) for w in windows.T] == [b"ab ", b"xyzzy", b"q"]
+    label, letters = np.array([0, 2, 1]), language_id.LETTER[windows]
 
     def loss():
-        chance, (there, *_) = reader.labels(data, lengths)
-        return -(np.log(chance[np.arange(3), :, label]) * there).sum() / there.sum()
+        return -(np.log(reader.labels(windows)[:, label, np.arange(3)]) * letters).sum() / 8
 
-    slopes = reader.slopes(data, lengths, label)
-    for name, at in (("re_f", (2, 5)), ("re_b", (1, 30)), ("in_f", (ord("z"), 14)), ("in_b", (ord("x"), 3)), ("out", (4, 1))):
+    slopes = reader.slopes(windows, label)
+    places = ("gates_f", (5, 2)), ("gates_b", (14, 1)), ("new_f", (3, 4)), ("bytes_f", (ord("z"), 14)), ("bytes_b", (ord("x"), 3)), ("out_b", (1, 4))
+    for name, at in places:
         before = reader.weights[name][at]
         reader.weights[name][at] = before + 1e-3
         up = loss()
         reader.weights[name][at] = before - 1e-3
-        assert abs((up - loss()) / 2e-3 - slopes[name][at]) < 1e-4
+        assert abs((up - loss()) / 2e-3 - slopes[name][at]) < 1e-6
         reader.weights[name][at] = before
 
 
+def test_windows_cover_texts_and_see_their_surroundings():
+    reader = language_id.Reader.fresh(3)
+    texts = [prose(1, 200), "", "a", "é" * 300, "1 2 3", prose(2, 40), "word " * 200]
+    raw = [text.encode() for text in texts]
+    offsets = np.cumsum([0, *map(len, raw)])
+    got = reader.pooled(np.frombuffer(b"".join(raw), np.uint8), offsets)
+    for text, found in zip(raw, got):
+        total, letters = np.zeros(3), 0
+        for low in range(0, len(text), language_id.LABELLED):
+            start = max(low - language_id.AROUND, 0)
+            part = np.frombuffer(text[start : low + language_id.LABELLED + language_id.AROUND], np.uint8)
+            chance = reader.labels(LOWER[part].astype(int)[:, None])[:, :, 0]
+            for i in range(low - start, min(low - start + language_id.LABELLED, len(part))):
+                if chr(part[i]).isascii() and not chr(part[i]).isalpha():
+                    continue
+                total, letters = total + chance[i], letters + 1
+        assert np.allclose(found, total / max(letters, 1), atol=1e-5)
+
+
 def test_languages(spark):
     english, other = prose, lambda i, n: prose(i, n, "der fluß stein licht markt fenster garten papier über morgen lehrer flasche wald".split())
     texts = [(english if i % 2 else other)(i, 30) for i in range(120)]
