@@ -2,9 +2,9 @@
 
 Each quantity is a native Column expression over the hit coordinates of the
 near (2_N) and far (2_F) pots of each arm, so the whole reconstruction runs
-inside whole-stage generated code.  With fixed optics the determinants are
-computed once in Python and enter the plan as literals; with per-dataset
-optics they are columns brought in by a join.
+inside whole-stage generated code.  Fixed optics enter the plan as literals,
+whose determinants Spark folds once; per-dataset optics are columns brought in
+by a join.
 
 For one arm with near pot N, far pot F and sign s (-1 left, +1 right):
 
@@ -19,7 +19,7 @@ The double-arm values are the left/right means; th, phi and t follow from them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,24 +37,9 @@ KINEMATICS_COLUMNS = (
 COORDINATES = tuple(f"{role}.{axis}" for role in ("L_2_N", "L_2_F", "R_2_N", "R_2_F") for axis in ("x", "y"))
 
 
-@dataclass(frozen=True)
-class OpticsColumns:
-    """Optics of one pot as Columns (literals or per-row values from a join)."""
-
-    v_x: Column
-    L_x: Column
-    v_y: Column
-    L_y: Column
-
-    @staticmethod
-    def of(optics: UnitOptics) -> "OpticsColumns":
-        return OpticsColumns(F.lit(optics.v_x), F.lit(optics.L_x), F.lit(optics.v_y), F.lit(optics.L_y))
-
-    @staticmethod
-    def from_prefix(prefix: str) -> "OpticsColumns":
-        return OpticsColumns(
-            F.col(f"{prefix}v_x"), F.col(f"{prefix}L_x"), F.col(f"{prefix}v_y"), F.col(f"{prefix}L_y")
-        )
+OPTICS_TERMS = ("v_x", "L_x", "v_y", "L_y")
+#: Near pot, far pot, sign and column prefix of each arm.
+ARMS = {"L": ("L_2_N", "L_2_F", -1, "left"), "R": ("R_2_N", "R_2_F", 1, "right")}
 
 
 def determinants(near: UnitOptics, far: UnitOptics) -> tuple[float, float]:
@@ -71,110 +56,49 @@ def check_pair(near: UnitOptics, far: UnitOptics, label: str) -> None:
         raise ValueError(f"optics of {label} cannot reconstruct: D_x={d_x}, D_y={d_y}")
 
 
-def _divide(num: Column, den: Column, safe: bool) -> Column:
-    return F.try_divide(num, den) if safe else num / den
+def arm_expressions(arm: str, optics: Optics | dict[str, str]) -> dict[str, str]:
+    """SQL expressions of th_x, th_y, vtx_x, vtx_y of arm 'L' or 'R'.
 
-
-def arm_reconstruction(
-    near: str,
-    far: str,
-    o_near: OpticsColumns,
-    o_far: OpticsColumns,
-    sign: int,
-    safe: bool = False,
-) -> dict[str, Column]:
-    """th_x, th_y, vtx_x, vtx_y of one arm from its near and far pot structs.
-
-    ``safe`` divides with ``try_divide`` for per-row optics whose determinants
-    are not known up front; a zero determinant then yields NULL.
+    ``optics`` holds either fixed values, whose determinants must not be zero,
+    or per role the prefix of its ``v_x`` ... ``L_y`` columns; there a zero
+    determinant gives NULL.  Spark folds what is constant.
     """
-    x_n, x_f = F.col(f"{near}.x"), F.col(f"{far}.x")
-    y_n, y_f = F.col(f"{near}.y"), F.col(f"{far}.y")
-    d_x = o_near.v_x * o_far.L_x - o_far.v_x * o_near.L_x
-    d_y = o_near.v_y * o_far.L_y - o_far.v_y * o_near.L_y
-    th_x = _divide(o_near.v_x * x_f - o_far.v_x * x_n, d_x, safe)
-    vtx_x = _divide(x_n * o_far.L_x - x_f * o_near.L_x, d_x, safe)
-    th_y = (_divide(y_n, o_near.L_y, safe) + _divide(y_f, o_far.L_y, safe)) / F.lit(2.0)
-    vtx_y = _divide(y_n * o_far.L_y - y_f * o_near.L_y, d_y, safe)
-    if sign < 0:
-        th_x, th_y = -th_x, -th_y
-    return {"th_x": th_x, "th_y": th_y, "vtx_x": vtx_x, "vtx_y": vtx_y}
-
-
-def _all_present(names) -> Column:
-    cond = None
-    for name in names:
-        term = F.col(name).isNotNull()
-        cond = term if cond is None else cond & term
-    return cond
+    if arm not in ARMS:
+        raise ValueError(f"arm must be 'L' or 'R', got {arm!r}")
+    near, far, sign, _ = ARMS[arm]
+    if isinstance(optics, Optics):
+        check_pair(optics.role(near), optics.role(far), f"{near}/{far}")
+        n, f = ({k: double_literal(getattr(optics.role(role), k)) for k in OPTICS_TERMS} for role in (near, far))
+    else:
+        n, f = ({k: f"`{optics[role]}{k}`" for k in OPTICS_TERMS} for role in (near, far))
+    d_x = f"{n['v_x']} * {f['L_x']} - {f['v_x']} * {n['L_x']}"
+    d_y = f"{n['v_y']} * {f['L_y']} - {f['v_y']} * {n['L_y']}"
+    minus = "-" if sign < 0 else ""
+    return {
+        "th_x": f"{minus}try_divide({n['v_x']} * {far}.x - {f['v_x']} * {near}.x, {d_x})",
+        "th_y": f"{minus}(try_divide({near}.y, {n['L_y']}) + try_divide({far}.y, {f['L_y']})) / 2.0e0",
+        "vtx_x": f"try_divide({near}.x * {f['L_x']} - {far}.x * {n['L_x']}, {d_x})",
+        "vtx_y": f"try_divide({near}.y * {f['L_y']} - {far}.y * {n['L_y']}, {d_y})",
+    }
 
 
-def _arm_columns(df: DataFrame, prefix: str, arm: dict[str, Column], guard: Column) -> DataFrame:
-    return df.withColumns({f"{prefix}_{k}": F.when(guard, v) for k, v in arm.items()})
+def _arm_columns(arm: str, optics: Optics | dict[str, str], coordinates: Iterable[str]) -> dict[str, Column]:
+    """The four columns of one arm, NULL where any of ``coordinates`` is."""
+    guard = " AND ".join(f"{c} IS NOT NULL" for c in coordinates)
+    return {f"{ARMS[arm][3]}_{k}": F.expr(f"CASE WHEN {guard} THEN {v} END") for k, v in arm_expressions(arm, optics).items()}
 
 
-def single_arm(
-    df: DataFrame,
-    arm: str,
-    environment: Environment = DEFAULT_ENVIRONMENT,
-    optics: tuple[OpticsColumns, OpticsColumns] | None = None,
-) -> DataFrame:
+def single_arm(df: DataFrame, arm: str, environment: Environment = DEFAULT_ENVIRONMENT) -> DataFrame:
     """Add ``<arm>_th_x``, ``_th_y``, ``_vtx_x``, ``_vtx_y`` for arm 'L' or 'R'.
 
     A NULL coordinate of the arm makes all four of its values NULL.
     """
-    near, far = (("L_2_N", "L_2_F") if arm == "L" else ("R_2_N", "R_2_F"))
-    prefix = "left" if arm == "L" else "right"
-    if optics is None:
-        o = environment.optics
-        check_pair(o.role(near), o.role(far), f"{near}/{far}")
-        optics = (OpticsColumns.of(o.role(near)), OpticsColumns.of(o.role(far)))
-        safe = False
-    else:
-        safe = True
-    cols = arm_reconstruction(near, far, optics[0], optics[1], -1 if arm == "L" else 1, safe)
-    guard = _all_present([f"{near}.x", f"{near}.y", f"{far}.x", f"{far}.y"])
-    return _arm_columns(df, prefix, cols, guard)
-
-
-def arm_expressions(near: str, far: str, o_near: UnitOptics, o_far: UnitOptics, sign: int) -> dict[str, str]:
-    """SQL expressions of th_x, th_y, vtx_x, vtx_y of one arm with fixed optics.
-
-    The determinants are folded here, once; each expression then costs one
-    call to build, however many events it is applied to.
-    """
-    d_x, d_y = determinants(o_near, o_far)
-    th_x = f"({double_literal(o_near.v_x)} * {far}.x - {double_literal(o_far.v_x)} * {near}.x) / {double_literal(d_x)}"
-    vtx_x = f"({near}.x * {double_literal(o_far.L_x)} - {far}.x * {double_literal(o_near.L_x)}) / {double_literal(d_x)}"
-    th_y = f"({near}.y / {double_literal(o_near.L_y)} + {far}.y / {double_literal(o_far.L_y)}) / 2.0e0"
-    vtx_y = f"({near}.y * {double_literal(o_far.L_y)} - {far}.y * {double_literal(o_near.L_y)}) / {double_literal(d_y)}"
-    if sign < 0:
-        th_x, th_y = f"-({th_x})", f"-({th_y})"
-    return {"th_x": th_x, "th_y": th_y, "vtx_x": vtx_x, "vtx_y": vtx_y}
-
-
-def arm_expressions_per_row(near: str, far: str, near_prefix: str, far_prefix: str, sign: int) -> dict[str, str]:
-    """SQL expressions of one arm with optics read from per-row columns.
-
-    ``<prefix>v_x`` ... ``<prefix>L_y`` hold each pot's optics (joined in per
-    run); determinants are formed per row and a zero one gives NULL.
-    """
-    n, f = near_prefix, far_prefix
-    d_x = f"(`{n}v_x` * `{f}L_x` - `{f}v_x` * `{n}L_x`)"
-    d_y = f"(`{n}v_y` * `{f}L_y` - `{f}v_y` * `{n}L_y`)"
-    th_x = f"try_divide(`{n}v_x` * {far}.x - `{f}v_x` * {near}.x, {d_x})"
-    vtx_x = f"try_divide({near}.x * `{f}L_x` - {far}.x * `{n}L_x`, {d_x})"
-    th_y = f"(try_divide({near}.y, `{n}L_y`) + try_divide({far}.y, `{f}L_y`)) / 2.0e0"
-    vtx_y = f"try_divide({near}.y * `{f}L_y` - {far}.y * `{n}L_y`, {d_y})"
-    if sign < 0:
-        th_x, th_y = f"-({th_x})", f"-({th_y})"
-    return {"th_x": th_x, "th_y": th_y, "vtx_x": vtx_x, "vtx_y": vtx_y}
+    return df.withColumns(_arm_columns(arm, environment.optics, [c for c in COORDINATES if c.startswith(arm)]))
 
 
 def reconstruct(
     df: DataFrame,
     environment: Environment = DEFAULT_ENVIRONMENT,
-    optics_columns: dict[str, OpticsColumns] | None = None,
     momentum: Column | None = None,
     optics_prefixes: dict[str, str] | None = None,
 ) -> DataFrame:
@@ -182,43 +106,14 @@ def reconstruct(
 
     Any NULL among the eight coordinates makes all seventeen NULL, as for a
     per-event function of the eight values; NaN propagates.  By default the
-    optics and momentum of ``environment`` are used.  Per-row optics come
-    either as ``optics_prefixes`` (role -> prefix of its ``v_x`` ... ``L_y``
-    columns) or as ``optics_columns`` (role -> OpticsColumns); ``momentum``
-    takes a per-row beam momentum.
+    optics and momentum of ``environment`` are used.  ``optics_prefixes``
+    (role -> prefix of its ``v_x`` ... ``L_y`` columns) takes per-row optics
+    and ``momentum`` a per-row beam momentum.
     """
-    if optics_prefixes is not None:
-        guard = " AND ".join(f"{c} IS NOT NULL" for c in COORDINATES)
-        left = arm_expressions_per_row("L_2_N", "L_2_F", optics_prefixes["L_2_N"], optics_prefixes["L_2_F"], -1)
-        right = arm_expressions_per_row("R_2_N", "R_2_F", optics_prefixes["R_2_N"], optics_prefixes["R_2_F"], 1)
-        out = {}
-        for k in ARM_FIELDS:
-            out[f"left_{k}"] = F.expr(f"CASE WHEN {guard} THEN {left[k]} END")
-            out[f"right_{k}"] = F.expr(f"CASE WHEN {guard} THEN {right[k]} END")
-        p = float(environment.momentum.p) if momentum is None else momentum
-        return momentum_transfer(polar_angles(combine_arms(df.withColumns(out))), p)
-    if optics_columns is None:
-        o = environment.optics
-        check_pair(o.L_2_N, o.L_2_F, "L_2_N/L_2_F")
-        check_pair(o.R_2_N, o.R_2_F, "R_2_N/R_2_F")
-        guard = " AND ".join(f"{c} IS NOT NULL" for c in COORDINATES)
-        left = arm_expressions("L_2_N", "L_2_F", o.L_2_N, o.L_2_F, -1)
-        right = arm_expressions("R_2_N", "R_2_F", o.R_2_N, o.R_2_F, 1)
-        out = {}
-        for k in ARM_FIELDS:
-            out[f"left_{k}"] = F.expr(f"CASE WHEN {guard} THEN {left[k]} END")
-            out[f"right_{k}"] = F.expr(f"CASE WHEN {guard} THEN {right[k]} END")
-        p = float(environment.momentum.p) if momentum is None else momentum
-        return momentum_transfer(polar_angles(combine_arms(df.withColumns(out))), p)
+    optics = optics_prefixes or environment.optics
+    arms = df.withColumns(_arm_columns("L", optics, COORDINATES) | _arm_columns("R", optics, COORDINATES))
     p = float(environment.momentum.p) if momentum is None else momentum
-    left_c = arm_reconstruction("L_2_N", "L_2_F", optics_columns["L_2_N"], optics_columns["L_2_F"], -1, True)
-    right_c = arm_reconstruction("R_2_N", "R_2_F", optics_columns["R_2_N"], optics_columns["R_2_F"], 1, True)
-    guard_c = _all_present(COORDINATES)
-    out = {}
-    for k in ARM_FIELDS:
-        out[f"left_{k}"] = F.when(guard_c, left_c[k])
-        out[f"right_{k}"] = F.when(guard_c, right_c[k])
-    return momentum_transfer(polar_angles(combine_arms(df.withColumns(out))), p)
+    return momentum_transfer(polar_angles(combine_arms(arms)), p)
 
 
 def combine_arms(df: DataFrame) -> DataFrame:
@@ -228,19 +123,9 @@ def combine_arms(df: DataFrame) -> DataFrame:
     )
 
 
-def _arm_parts(arm: str, optics: Optics) -> tuple[str, str, int, OpticsColumns, OpticsColumns]:
-    if arm not in ("L", "R"):
-        raise ValueError(f"arm must be 'L' or 'R', got {arm!r}")
-    near, far = ("L_2_N", "L_2_F") if arm == "L" else ("R_2_N", "R_2_F")
-    check_pair(optics.role(near), optics.role(far), f"{near}/{far}")
-    return near, far, (-1 if arm == "L" else 1), OpticsColumns.of(optics.role(near)), OpticsColumns.of(optics.role(far))
-
-
 def _arm_quantity(df: DataFrame, arm: str, optics: Optics, field: str) -> DataFrame:
-    near, far, sign, o_n, o_f = _arm_parts(arm, optics)
-    value = arm_reconstruction(near, far, o_n, o_f, sign)[field]
-    prefix = "left" if arm == "L" else "right"
-    return df.withColumn(f"{prefix}_{field}", value)
+    value = arm_expressions(arm, optics)[field]
+    return df.withColumn(f"{ARMS[arm][3]}_{field}", F.expr(value))
 
 
 def arm_angle_x(df: DataFrame, arm: str, optics: Optics = DEFAULT_ENVIRONMENT.optics) -> DataFrame:
