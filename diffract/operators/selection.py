@@ -151,10 +151,11 @@ def distill_diagonals(
 
     Each event row yields one row per diagonal that keeps it (a row may be
     kept by several), built by exploding an array of per-diagonal structs:
-    one scan and one narrow stage however many diagonals.  The role columns
-    carry ``valid``, ``x`` and ``y`` only.
+    one scan and one narrow stage however many diagonals.  Rows that no
+    diagonal can keep are filtered out first, in the Parquet reader.  The role
+    columns carry ``valid``, ``x`` and ``y`` only.
     """
-    candidates = []
+    candidates, coincidences = [], []
     for name in diagonals:
         pots = diagonal_pots(name)
         source = {role: pot_column(pot) for role, pot in pots.items()}
@@ -162,6 +163,8 @@ def distill_diagonals(
         left = " + ".join(f"CAST({source[r]}.valid AS INT)" for r in arm_roles("L"))
         right = " + ".join(f"CAST({source[r]}.valid AS INT)" for r in arm_roles("R"))
         both = " AND ".join(f"coalesce({source[r]}.valid, false)" for r in COINCIDENCE_ROLES)
+        # Plain flags, which the reader can test; NULL counts as false in a filter.
+        coincidences.append("(" + " AND ".join(f"{source[r]}.valid" for r in COINCIDENCE_ROLES) + ")")
         # Only the fields the analysis reads, so the scan prunes the rest.
         roles = ", ".join(
             f"'{role}', named_struct('valid', {src}.valid, 'x', {src}.x, 'y', {src}.y)"
@@ -173,7 +176,7 @@ def distill_diagonals(
         )
     # One expression for all diagonals: a single call to build, however many.
     kept = F.expr(f"filter(array({', '.join(candidates)}), d -> d.keep)")
-    exploded = df.select(
+    exploded = df.where(" OR ".join(coincidences)).select(
         "event_id",
         "file_id",
         F.col("event_info_.run_no").alias("run_no"),

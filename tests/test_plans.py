@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from diffract.plans.rates import rate_comparison_table
+from diffract.plans.rates import diagonal_rate_comparison, rate_comparison_table
 from diffract.sources.events import events_in
 
 
@@ -21,6 +21,17 @@ def test_flagship_plan_shape(spark, sf01):
     assert "trigger_data_" not in read_schema.split("\n")[0]
 
 
+def test_diagonals_are_filtered_in_the_reader(spark, sf01):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10000)
+    try:
+        plan = plan_text(diagonal_rate_comparison(spark, sf01))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert plan.count("FileScan parquet") == 1
+    pushed = plan[plan.index("PushedFilters"):].split("ReadSchema")[0]
+    assert all(f"track_rp_{pot}_.valid" in pushed for pot in (20, 21, 24, 25, 120, 121, 124, 125)), pushed
+
+
 def test_job_table_and_command_line(spark, sf001, tmp_path, capsys):
     from diffract.__main__ import main
     from diffract.jobs import JOBS
