@@ -41,7 +41,7 @@ from diffract.plans.sql_statements import (
     kinematics_cte,
 )
 from diffract.sources.events import EVENT_COLUMNS, EVENT_SCHEMA, events_in, table_in
-from diffract.sources.sinks import fresh_folder, is_committed, list_folders
+from diffract.sources.sinks import fresh_folder, is_committed, is_folder, list_folders
 
 # ---------------------------------------------------------------- versions
 
@@ -368,8 +368,15 @@ def rate_histogram_upsert(spark: SparkSession, tables_dir: str, store: str | Non
 
 
 def merge_run_histograms(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """Add the stored per-run histograms of each dataset into one histogram per dataset."""
-    per_run = rate_histogram_upsert(spark, tables_dir, store)
+    """Add the stored per-run histograms of each dataset into one histogram per dataset.
+
+    A ``store`` that is there is read as it is, without a look at the events;
+    otherwise the histograms of all runs are stored first.
+    """
+    if store and is_folder(spark, store):
+        per_run = read_run_histograms(spark, store)
+    else:
+        per_run = rate_histogram_upsert(spark, tables_dir, store)
     runs = table_in(spark, tables_dir, "runs").select("run_no", "dataset")
     joined = per_run.join(bounded_broadcast(runs), "run_no", "left")
     return joined.groupBy("dataset", *HISTOGRAM_COLUMNS).agg(

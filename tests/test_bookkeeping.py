@@ -13,6 +13,7 @@ from diffract.plans.bookkeeping import (
     arrival_order,
     clean_events,
     ingest,
+    merge_run_histograms,
     process_next_files,
     read_run_histograms,
     stored_histogram,
@@ -85,6 +86,14 @@ def test_rows_that_arrive_for_a_processed_file_count_once(spark, odd):
         assert_same_rows(rows_of_spark(stored_histogram(spark, state)), rows_of_spark(rate_comparison_table(rows)))
 
 
+def test_merging_stored_histograms_does_not_read_events(spark, odd):
+    store = f"{scratch()}/runs"
+    first = rows_of_spark(merge_run_histograms(spark, odd, store))
+    again = merge_run_histograms(spark, odd, store)
+    assert not any("rp_events" in file for file in again.inputFiles())
+    assert_same_rows(rows_of_spark(again), first)
+
+
 def test_upsert_replaces_only_the_reprocessed_run(spark, odd):
     events = events_in(spark, odd)
     store = scratch()
