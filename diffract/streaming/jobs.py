@@ -1,19 +1,20 @@
 """Structured Streaming versions of the rate, detector-health and cut-flow jobs.
 
 Event files are read as a file stream with the declared event schema.  Each
-job is a streaming aggregation in complete output mode: Spark keeps running
-counts per key in its checkpointed state store, so a restarted query resumes
-from the last committed micro-batch without losing or double counting a
-file, and no row is ever dropped for arriving late (there is no watermark;
-the state is bounded by the number of keys -- slots, runs, pots, minutes --
-not by the number of events).  Every micro-batch replaces the output table
-with the current totals through ``foreachBatch``, so rewriting a batch after
-a failure is harmless.
+job is a streaming aggregation in update mode: Spark keeps running counts per
+key in its checkpointed state store, so a restarted query resumes from the
+last committed micro-batch without losing or double counting a file, and no
+row is ever dropped for arriving late (there is no watermark; the state is
+bounded by the number of keys -- slots, runs, pots, minutes -- not by the
+number of events).  Every micro-batch appends the new counts of the keys that
+it changed, so its cost follows the new files and readers always find the
+table.  Running counts never fall: the current count of a key is its largest,
+also if a batch is written again after a failure.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,68 +96,60 @@ def minute_rate_counts(events: DataFrame) -> DataFrame:
 
 
 def start_aggregation(
-    counts: DataFrame,
-    checkpoint: str,
-    output: str,
-    finish: Callable[[DataFrame], DataFrame] | None = None,
-    available_now: bool = True,
-    name: str | None = None,
+    counts: DataFrame, checkpoint: str, output: str, available_now: bool = True, name: str | None = None
 ) -> StreamingQuery:
-    """Run a streaming aggregation in complete mode, replacing ``output`` each batch.
+    """Run a streaming count, appending changed counts to ``output``; read it with ``current_counts``.
 
-    ``finish`` turns the current totals into the published table (e.g. adds
-    empty slots).  ``available_now`` processes what is there and stops;
-    otherwise the query keeps running and picks up new files.
+    ``available_now`` processes what is there and stops; otherwise the query
+    keeps running and picks up new files.
     """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        table = finish(batch) if finish else batch
-        table.repartition(1).write.mode("overwrite").parquet(output)
+        batch.hint("rebalance").write.mode("append").parquet(output)
 
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
-    )
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(publish)
     if name:
         writer = writer.queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
+def current_counts(spark: SparkSession, output: str, keys: Sequence[str]) -> DataFrame:
+    """The latest counts of every key that a streaming count has written to ``output``."""
+    written = spark.read.parquet(output)
+    return written.groupBy(*keys).agg(*(F.max(c).alias(c) for c in written.columns if c not in keys))
+
+
 def run_to_end(
     spark: SparkSession,
     source: str,
     build: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
     folder: str,
-    finish: Callable[[DataFrame], DataFrame] | None = None,
     restarts: int = 1,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Process every file under ``source``, stopping and restarting ``restarts`` times.
 
     Each start reads the same checkpoint, so later starts find no new files
-    and the totals stay exact.  Returns the published table.
+    and the totals stay exact.  Returns the final counts.
     """
     checkpoint, output = f"{folder}/checkpoint", f"{folder}/output"
     for _ in range(restarts + 1):
-        query = start_aggregation(build(event_stream(spark, source, files_per_batch)), checkpoint, output, finish)
+        query = start_aggregation(build(event_stream(spark, source, files_per_batch)), checkpoint, output)
         query.awaitTermination()
         if query.exception() is not None:
             raise RuntimeError(f"streaming query failed: {query.exception()}")
     if not is_committed(spark, output):
         # No micro-batch ever ran: the source held no files.
-        empty = build(spark.createDataFrame([], EVENT_SCHEMA))
-        return finish(empty) if finish else empty
-    return spark.read.parquet(output)
+        return build(spark.createDataFrame([], EVENT_SCHEMA))
+    return current_counts(spark, output, keys)
 
 
 def rate_comparison_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming rate comparison of a table folder's event files, run to the end."""
-    out = run_to_end(
-        spark, table_path(tables_dir, "rp_events"), rate_counts, fresh_folder(spark, "rate_stream"), dense_rate_table
-    )
-    return out.select("slot", "bin", "low", "high", "all_events", "cut1_events")
+    counts = run_to_end(spark, table_path(tables_dir, "rp_events"), rate_counts, ["bin"], fresh_folder(spark, "rate_stream"))
+    return dense_rate_table(counts).select("slot", "bin", "low", "high", "all_events", "cut1_events")
 
 
 def pot_validity_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,6 +158,7 @@ def pot_validity_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark,
         table_path(tables_dir, "rp_events"),
         pot_validity_counts,
+        ["run_no", "pot_id"],
         fresh_folder(spark, "pot_validity_stream"),
     )
     return out.withColumn("valid_fraction", F.col("valid_true") / F.col("rows"))
@@ -173,14 +167,18 @@ def pot_validity_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cut_flow_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming per-run cut flow, run to the end."""
     return run_to_end(
-        spark, table_path(tables_dir, "rp_events"), cut_flow_counts, fresh_folder(spark, "cut_flow_stream")
+        spark, table_path(tables_dir, "rp_events"), cut_flow_counts, ["run_no"], fresh_folder(spark, "cut_flow_stream")
     )
 
 
 def windowed_rate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming per-run event rate in one-minute windows, run to the end."""
     return run_to_end(
-        spark, table_path(tables_dir, "rp_events"), minute_rate_counts, fresh_folder(spark, "windowed_rate_stream")
+        spark,
+        table_path(tables_dir, "rp_events"),
+        minute_rate_counts,
+        ["run_no", "window_start"],
+        fresh_folder(spark, "windowed_rate_stream"),
     )
 
 

@@ -11,6 +11,7 @@ from diffract.plans.cut_studies import cut_flow_table
 from diffract.plans.rates import rate_comparison_table
 from diffract.sources.events import events_in
 from diffract.streaming.jobs import (
+    current_counts,
     cut_flow_counts,
     dense_rate_table,
     event_stream,
@@ -27,14 +28,14 @@ def test_stream_over_arriving_files_survives_restart(spark, odd):
     half = file_ids[len(file_ids) // 2]
     # First half of the files arrives, the query runs and stops.
     events.where(F.col("file_id") < half).repartition(4).write.mode("append").parquet(source)
-    q = start_aggregation(rate_counts(event_stream(spark, source, 2)), f"{work}/ck", f"{work}/out", dense_rate_table)
+    q = start_aggregation(rate_counts(event_stream(spark, source, 2)), f"{work}/ck", f"{work}/out")
     q.awaitTermination()
     # The rest arrives, including rows far later in time; the query restarts.
     events.where(F.col("file_id") >= half).repartition(3).write.mode("append").parquet(source)
     for _ in range(2):
-        q = start_aggregation(rate_counts(event_stream(spark, source, 2)), f"{work}/ck", f"{work}/out", dense_rate_table)
+        q = start_aggregation(rate_counts(event_stream(spark, source, 2)), f"{work}/ck", f"{work}/out")
         q.awaitTermination()
-    got = spark.read.parquet(f"{work}/out").select("slot", "bin", "low", "high", "all_events", "cut1_events")
+    got = dense_rate_table(current_counts(spark, f"{work}/out", ["bin"])).select("slot", "bin", "low", "high", "all_events", "cut1_events")
     assert_same_rows(rows_of_spark(got), rows_of_spark(rate_comparison_table(events)))
 
 
@@ -45,7 +46,8 @@ def test_cut_flow_stream_equals_batch(spark, odd):
     events.repartition(5).write.mode("append").parquet(source)
     q = start_aggregation(cut_flow_counts(event_stream(spark, source, 1)), f"{work}/ck", f"{work}/out")
     q.awaitTermination()
-    assert_same_rows(rows_of_spark(spark.read.parquet(f"{work}/out")), rows_of_spark(cut_flow_table(events)))
+    got = current_counts(spark, f"{work}/out", ["run_no"])
+    assert_same_rows(rows_of_spark(got), rows_of_spark(cut_flow_table(events)))
 
 
 def test_windowed_stream_counts_very_late_files(spark):
@@ -66,5 +68,9 @@ def test_windowed_stream_counts_very_late_files(spark):
     events_frame(spark, old).write.mode("append").parquet(source)
     q = start_aggregation(minute_rate_counts(event_stream(spark, source)), f"{work}/ck", f"{work}/out")
     q.awaitTermination()
-    got = spark.read.parquet(f"{work}/out").agg(F.sum("events").alias("n"), F.count(F.lit(1)).alias("windows")).first()
+    written = spark.read.parquet(f"{work}/out")
+    got = current_counts(spark, f"{work}/out", ["run_no", "window_start"])
+    got = got.agg(F.sum("events").alias("n"), F.count(F.lit(1)).alias("windows")).first()
     assert got.n == 5 and got.windows >= 2
+    # The second start wrote only the minutes of the late events.
+    assert written.count() == got.windows
