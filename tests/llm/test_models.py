@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 from samples import ODD_TEXTS, documents, prose, words
 
-from diffract.llm import language_id, line_quality
+from diffract.llm import context_mixing, language_id, line_quality
 from diffract.llm.context_mixing import Evidence, Part, Places, Speller, score_texts, scored_documents, spelled
 from diffract.llm.text import LOWER
 
@@ -39,6 +39,16 @@ def test_language_model_counts_and_scores(spark):
     assert max(first_copy, second_copy, repeated) < alone / 2
 
 
+def test_language_model_learns_from_all_parts(spark, monkeypatch):
+    texts = [gibberish(100 + i, 20) for i in range(60)]
+    docs = documents(spark, texts).withColumn("learn", F.col("doc_id") % 10 != 0)
+    taught, train = [], context_mixing.train_speller
+    monkeypatch.setattr(context_mixing, "PART_BYTES", 300)
+    monkeypatch.setattr(context_mixing, "train_speller", lambda found: taught.extend(r.word.decode() for r in found.collect()) or train(found))
+    assert score_texts(docs).count() == 60
+    assert sorted(w for w in taught if w) == sorted(w for i, x in enumerate(texts) if i % 10 for w in words(x))
+
+
 def test_language_model_without_texts_and_with_missing_ids(spark):
     docs = documents(spark).withColumn("learn", F.lit(True))
     assert score_texts(docs.where("doc_id < 0")).count() == 0
