@@ -39,8 +39,7 @@ STEPS, FIRST_CUT, LAST_CUT = 200, 4, 14
 
 def _two_sided(z: Column) -> Column:
     """Two-sided p-value of a standard normal value, by a logistic approximation within 0.0002."""
-    z = F.abs(z)
-    return F.least(F.lit(1.0), 2 / (1 + F.exp(1.5976 * z + 0.07056 * z * z * z)))
+    return let(F.abs(z), lambda z: F.least(F.lit(1.0), 2 / (1 + F.exp(1.5976 * z + 0.07056 * z * z * z))))
 
 
 def randomness(token: Column, encoding: str) -> Column:
@@ -48,7 +47,10 @@ def randomness(token: Column, encoding: str) -> Column:
 
     Uniformity is a chi-squared test over the alphabet's three groups, order
     a runs test about the middle of the alphabet and a test of the serial
-    correlation of neighbours.  Fisher's method combines the three.
+    correlation of neighbours.  Fisher's method combines the three.  Values
+    that a formula uses more than once are named with ``let``: written out in
+    each place, the expression grows until planning it takes most of a
+    driver's memory.
     """
     groups = ALPHABETS[encoding]
     alphabet, n = "".join(groups), F.length(token).cast("double")
@@ -62,21 +64,30 @@ def randomness(token: Column, encoding: str) -> Column:
         there = F.length(token) - F.length(F.translate(token, group, ""))
         return F.pow(there - expected, 2) / expected
 
-    def order(at: Column) -> Column:
-        pairs = F.arrays_zip(F.slice(at, F.lit(1), F.size(at) - 1).alias("x"), F.slice(at, F.lit(2), F.size(at) - 1).alias("y"))
+    total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
+
+    def order(at: Column, pairs: Column) -> Column:
+        def by_runs(high: Column) -> Column:
+            runs = 1 + F.size(F.filter(pairs, lambda p: (p["x"] > middle) != (p["y"] > middle)))
+            return let(2 * high * (n - high) / n + 1, lambda mean: F.log(_two_sided(
+                (runs - mean) / F.sqrt(F.greatest((mean - 1) * (mean - 2) / (n - 1), F.lit(1e-9)))
+            )))
+
+        def by_neighbours(average: Column) -> Column:
+            around = F.greatest(total(F.transform(at, lambda x: F.pow(x - average, 2))), F.lit(1e-9))
+            serial = total(F.transform(pairs, lambda p: (p["x"] - average) * (p["y"] - average))) / around
+            return F.log(_two_sided((serial + 1 / n) * F.sqrt(n)))
+
         high = F.size(F.filter(at, lambda x: x > middle)).cast("double")
-        runs = 1 + F.size(F.filter(pairs, lambda p: (p["x"] > middle) != (p["y"] > middle)))
-        mean = 2 * high * (n - high) / n + 1
-        spread = F.sqrt(F.greatest((mean - 1) * (mean - 2) / (n - 1), F.lit(1e-9)))
-        total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
-        average = total(at) / n
-        around = F.greatest(total(F.transform(at, lambda x: F.pow(x - average, 2))), F.lit(1e-9))
-        serial = total(F.transform(pairs, lambda p: (p["x"] - average) * (p["y"] - average))) / around
-        return F.log(_two_sided((runs - mean) / spread)) + F.log(_two_sided((serial + 1 / n) * F.sqrt(n)))
+        return let(high, by_runs) + let(total(at) / n, by_neighbours)
+
+    def paired(at: Column) -> Column:
+        following = F.slice(at, F.lit(2), F.size(at) - 1)
+        return F.arrays_zip(F.slice(at, F.lit(1), F.size(at) - 1).alias("x"), following.alias("y"))
 
     uniform = -sum(map(share, groups)) / 2
-    half = -(uniform + let(places, order))
-    return F.exp(-half) * (1 + half + half * half / 2)
+    half = -(uniform + let(places, lambda at: let(paired(at), lambda pairs: order(at, pairs))))
+    return let(half, lambda half: F.exp(-half) * (1 + half + half * half / 2))
 
 
 def _encoding(token: Column) -> Column:
