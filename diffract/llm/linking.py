@@ -86,23 +86,27 @@ def _contested(entries: DataFrame, groups: DataFrame | None, pivots: int) -> Dat
 
 
 def similar_groups(
-    docs: DataFrame, entries: DataFrame, traits: DataFrame, similar: str, size: int, percent: int
+    docs: DataFrame, entries: DataFrame, traits: DataFrame, similar: str, size: int, percent: int,
+    alike: str = "true", details: tuple[str, ...] = (),
 ) -> DataFrame:
     """``node, component`` for the texts that a link joins with others: the smallest ``doc_id`` that links reach.
 
     ``entries(key, node, ...)`` names the texts that share a key; every pair
     that must be found has a key in common.  ``traits(node, n_shingles,
     sketch, ...)`` describes each text.  ``similar`` is an SQL condition on
-    two entries ``a`` and ``b`` with their traits other than ``sketch``;
-    pairs that it or the sketches exclude are not compared.
+    two entries ``a`` and ``b`` with their traits other than ``sketch`` and
+    ``details``.  ``alike`` is one on the ``details`` of the pairs it leaves,
+    each looked at once.  Pairs that either or the sketches exclude are not
+    compared.
     """
+    details = ("sketch", *details)
     spark, folder = docs.sparkSession, fresh_folder(docs.sparkSession, "links")
     columns, groups, pivots, level = entries.columns, None, PIVOTS, 0
     while True:
         contested = _contested(entries, groups, pivots)
         if level == 0:
-            columns = columns + [c for c in traits.columns if c not in ("node", "sketch")]
-            contested = contested.join(traits.drop("sketch"), "node")
+            columns = columns + [c for c in traits.columns if c not in ("node", *details)]
+            contested = contested.join(traits.drop(*details), "node")
         contested = write_and_read(contested, f"{folder}/keys{level}")
         a = contested.where("minor").withColumn("task", F.expr("pmod(xxhash64(node, 1), tasks)"))
         b = contested.where("pivot").withColumn("task", F.explode(F.expr("sequence(0L, tasks - 1)")))
@@ -113,9 +117,10 @@ def similar_groups(
         pairs = a.alias("a").join(b.alias("b"), meet & F.expr(similar))
         pairs = pairs.select(F.expr("least(a.node, b.node) a"), F.expr("greatest(a.node, b.node) b")).distinct()
         pairs = write_and_read(pairs, f"{folder}/pairs{level}").alias("p")
-        fine = traits.select("node", "n_shingles", "sketch")
+        fine = traits.select("node", "n_shingles", *details)
         close = pairs.join(fine.alias("a"), F.expr("p.a = a.node")).join(fine.alias("b"), F.expr("p.b = b.node"))
-        close = write_and_read(close.where(sketches_allow(percent, "sketch", SKETCH_BITS // 64)).select("p.a", "p.b"), f"{folder}/close{level}")
+        close = close.where(sketches_allow(percent, "sketch", SKETCH_BITS // 64)).where(alike)
+        close = write_and_read(close.select("p.a", "p.b"), f"{folder}/close{level}")
         # A list of ids is small enough to be sent to the texts, so that only theirs are shuffled.
         wanted = close.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
         texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")

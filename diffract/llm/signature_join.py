@@ -66,29 +66,27 @@ def shingle_signatures(docs: DataFrame, size: int) -> DataFrame:
 
 
 def chunk_entries(nodes: DataFrame) -> DataFrame:
-    """``key, node, chunk, left_out``: every text under each chunk of its signature with one value left out."""
+    """``key, node, value, left_out``: every text under each chunk of its signature with one value left out."""
     masks = F.array(*(F.lit(~lane) for lane in _LANES))
     chunk = nodes.select(F.col("doc_id").alias("node"), F.posexplode("signature").alias("chunk", "value"))
     kept = chunk.select("node", "chunk", "value", F.posexplode(masks).alias("left_out", "mask"))
-    return kept.select(F.expr("xxhash64(chunk, left_out, value & mask)").alias("key"), "node", "chunk", "left_out")
+    return kept.select(F.expr("xxhash64(chunk, left_out, value & mask)").alias("key"), "node", "value", "left_out")
 
 
-def signatures_allow() -> str:
-    """SQL for whether two entries of one key are the first at which their signatures meet, and differ little.
+def entries_allow(percent: int) -> str:
+    """SQL for whether two entries of one key can be of texts that overlap enough.
 
-    They meet first in the first chunk with at most one different value: at
-    the key without that value, or without the first value if all are equal.
+    Equal chunks share a key for each value left out, and count at the first.
+    Whole signatures are compared later: here, where the texts of a key meet,
+    the condition must stay short to be fast.
     """
-    errors = [
-        " + ".join(f"int((a.signature[{i}] ^ b.signature[{i}]) & {lane}L <> 0)" for lane in _LANES) for i in range(CHUNKS)
-    ]
-    first = " ".join(f"when {e} <= 1 then {i}" for i, e in enumerate(errors))
-    here = "(a.signature[a.chunk] ^ b.signature[b.chunk])"
-    lane = " ".join(f"when {i} then {lane}L" for i, lane in enumerate(_LANES))
-    return (
-        f"(a.left_out = 0 or {here} & (case a.left_out {lane} end) <> 0)"
-        f" and (case {first} end) = a.chunk and {' + '.join(errors)} <= {MOST_ERRORS}"
-    )
+    return f"(a.left_out = 0 or a.value <> b.value) and {sketches_allow(percent, 'bits', 8)}"
+
+
+def signatures_allow() -> str:
+    """SQL for whether the signatures of two texts differ in few enough values."""
+    errors = (f"int((a.signature[{i}] ^ b.signature[{i}]) & {lane}L <> 0)" for i in range(CHUNKS) for lane in _LANES)
+    return f"{' + '.join(errors)} <= {MOST_ERRORS}"
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -109,8 +107,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     first = write_and_read(first, f"{folder}/first")
     nodes = sets.join(first.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
     traits = nodes.select(F.col("doc_id").alias("node"), "n_shingles", "bits", "signature", "sketch")
-    similar = f"{sketches_allow(percent, 'bits', 8)} and {signatures_allow()}"
-    groups = first.join(similar_groups(docs, chunk_entries(nodes), traits, similar, size, percent), "node", "left")
+    links = similar_groups(docs, chunk_entries(nodes), traits, entries_allow(percent), size, percent, signatures_allow(), ("signature",))
+    groups = first.join(links, "node", "left")
     groups = groups.select(*identity, F.coalesce("component", "node").alias("component_id"))
     found = sets.select("doc_id", *identity).join(groups, identity, "left")
     found = found.select("doc_id", F.col("n_shingles").cast("long"), F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -50,6 +50,16 @@ def test_groups_need_few_comparisons_a_member(spark, method, monkeypatch):
     assert sum(compared) < 200 * 12  # all pairs would be 19,900
 
 
+def test_signatures_are_compared_once_a_pair(spark, monkeypatch):
+    """Texts around one passage share many keys; what is compared in each must be little."""
+    stored, write = {}, linking.write_and_read
+    monkeypatch.setattr(linking, "write_and_read", lambda df, path: stored.setdefault(path.split("/")[-1], df.columns) and write(df, path))
+    texts = [prose(9, 150) + " " + prose(200 + i // 2, 40 + i % 2) for i in range(80)]
+    found = signature_join.near_duplicates(documents(spark, texts), 4, 80).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(texts, 4, 80)
+    assert "keys1" in stored and not any("signature" in columns for columns in stored.values())
+
+
 @pytest.mark.parametrize("method", [jaccard_join, signature_join])
 def test_empty_table(spark, method):
     assert method.near_duplicates(documents(spark, []), 5, 80).count() == 0
