@@ -12,7 +12,7 @@ while no link is lost.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,8 @@ from diffract.sources.sinks import fresh_folder, write_and_read
 PIVOTS = 4
 #: How many times as many they are in each further round.
 GROWTH = 8
+#: Texts of a key from which on finer keys, if there are any, take its place.
+CROWD = PIVOTS * GROWTH + 1
 #: Bits of the sketches by which pairs are judged before their texts are read.
 SKETCH_BITS = 2048
 #: Comparisons of one key that one task makes; a key with more is dealt over several.
@@ -87,7 +89,7 @@ def _contested(entries: DataFrame, groups: DataFrame | None, pivots: int) -> Dat
 
 def similar_groups(
     docs: DataFrame, entries: DataFrame, traits: DataFrame, similar: str, size: int, percent: int,
-    alike: str = "true", details: tuple[str, ...] = (),
+    alike: str = "true", details: tuple[str, ...] = (), finer: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """``node, component`` for the texts that a link joins with others: the smallest ``doc_id`` that links reach.
 
@@ -97,7 +99,9 @@ def similar_groups(
     two entries ``a`` and ``b`` with their traits other than ``sketch`` and
     ``details``.  ``alike`` is one on the ``details`` of the pairs it leaves,
     each looked at once.  Pairs that either or the sketches exclude are not
-    compared.
+    compared.  ``finer``, if given, takes the texts ``node`` of all keys with
+    ``CROWD`` texts or more and returns entries that replace those of such
+    keys: again, every pair of these texts that must be found has one in common.
     """
     details = ("sketch", *details)
     spark, folder = docs.sparkSession, fresh_folder(docs.sparkSession, "links")
@@ -108,6 +112,12 @@ def similar_groups(
             columns = columns + [c for c in traits.columns if c not in ("node", *details)]
             contested = contested.join(traits.drop(*details), "node")
         contested = write_and_read(contested, f"{folder}/keys{level}")
+        if level == 0 and finer is not None:
+            others = finer(contested.where(F.col("members") >= CROWD).select("node").distinct())
+            columns = columns + [c for c in others.columns if c not in columns]
+            others = _contested(others, None, pivots).join(traits.drop(*details), "node")
+            contested = contested.where(F.col("members") < CROWD).unionByName(others, allowMissingColumns=True)
+            contested = write_and_read(contested, f"{folder}/finer-keys")
         a = contested.where("minor").withColumn("task", F.expr("pmod(xxhash64(node, 1), tasks)"))
         b = contested.where("pivot").withColumn("task", F.explode(F.expr("sequence(0L, tasks - 1)")))
         meet = F.expr(

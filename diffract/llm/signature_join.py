@@ -8,6 +8,10 @@ values each, at least one then differs in one value or none, so the two agree
 in a key made of a chunk with one of its values left out.  Of texts that
 overlap by 80 percent, 3 pairs in a million differ in more values.  Pairs
 found are confirmed on their full shingle sets.
+
+A passage that very many texts hold gives them equal values, and so keys that
+say little.  The texts of such keys meet at their rare shingles instead, of
+which any two that overlap enough share one.
 """
 
 from __future__ import annotations
@@ -19,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from diffract.llm.jaccard_join import prefix_entries, prefixes_allow, shingle_sets
 from diffract.llm.linking import SKETCH_BITS, similar_groups, sketches_allow
 from diffract.llm.text import Words, chunks, distinct, list_column, parity_sketch, set_identity
 from diffract.sources.sinks import fresh_folder, write_and_read
@@ -107,7 +112,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     first = write_and_read(first, f"{folder}/first")
     nodes = sets.join(first.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
     traits = nodes.select(F.col("doc_id").alias("node"), "n_shingles", "bits", "signature", "sketch")
-    links = similar_groups(docs, chunk_entries(nodes), traits, entries_allow(percent), size, percent, signatures_allow(), ("signature",))
+
+    def rare_shingles(texts: DataFrame) -> DataFrame:
+        some = docs.join(texts.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
+        return prefix_entries(write_and_read(shingle_sets(some, size, percent), f"{folder}/crowded"))
+
+    similar = f"if(a.pos is null, {entries_allow(percent)}, {prefixes_allow(percent)})"
+    links = similar_groups(
+        docs, chunk_entries(nodes), traits, similar, size, percent, signatures_allow(), ("signature",), rare_shingles
+    )
     groups = first.join(links, "node", "left")
     groups = groups.select(*identity, F.coalesce("component", "node").alias("component_id"))
     found = sets.select("doc_id", *identity).join(groups, identity, "left")

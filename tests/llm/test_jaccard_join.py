@@ -1,6 +1,7 @@
 """Near-duplicate groups against a comparison of all pairs."""
 
 import pytest
+from pyspark.sql import functions as F
 from samples import ODD_TEXTS, documents, prose, words
 
 from diffract.llm import jaccard_join, linking, signature_join
@@ -60,6 +61,23 @@ def test_signatures_are_compared_once_a_pair(spark, monkeypatch):
     assert "keys1" in stored and not any("signature" in columns for columns in stored.values())
 
 
+def test_texts_around_one_passage_are_not_all_compared(spark, monkeypatch):
+    met, write = [], linking.write_and_read
+
+    def count(df, path):
+        stored = write(df, path)
+        if "keys" in path.split("/")[-1]:
+            keys = stored.groupBy("key").agg(F.expr("count_if(minor) * count_if(pivot)").alias("n"))
+            met.append(keys.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0])
+        return stored
+
+    monkeypatch.setattr(linking, "write_and_read", count)
+    texts = [prose(9, 140) + " " + prose(200 + i - i % 50 // 49, 60) for i in range(300)]
+    found = signature_join.near_duplicates(documents(spark, texts), 4, 80).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_force(texts, 4, 80)
+    assert sum(met) < 300 * 150, met
+
+
 @pytest.mark.parametrize("method", [jaccard_join, signature_join])
 def test_empty_table(spark, method):
     assert method.near_duplicates(documents(spark, []), 5, 80).count() == 0
